@@ -10,6 +10,8 @@ LABELS = ("toxic", "not nice", "neutral", "somewhat nice", "nice")
 TOXIC_BELOW = -0.5
 NICE_FROM = 0.5
 
+BAND_COLUMNS = tuple(band.replace(" ", "_") for band in LABELS)
+
 
 def is_scored(score: str = SCORE) -> Column:
     """Whether a score lies in [-1, 1]. NaN does not."""
@@ -21,26 +23,20 @@ def is_toxic(score: str = SCORE) -> Column:
     return (F.col(score) >= -1.0) & (F.col(score) < TOXIC_BELOW)
 
 
-def label(score: str = SCORE) -> Column:
-    """The band of a score; null for a score that is null, NaN or outside [-1, 1].
-
-    The bands are [-1, -0.5), [-0.5, 0), exactly 0, (0, 0.5) and [0.5, 1].
-    """
-    toxic, not_nice, neutral, somewhat_nice, nice = LABELS
+def _band_tests(score: str) -> list[Column]:
     value = F.col(score)
-    band = (
-        F.when(value < TOXIC_BELOW, toxic)
-        .when(value < 0, not_nice)
-        .when(value == 0, neutral)
-        .when(value < NICE_FROM, somewhat_nice)
-        .otherwise(nice)
-    )
-    return F.when(is_scored(score), band)
+    return [
+        is_toxic(score),
+        (value >= TOXIC_BELOW) & (value < 0),
+        value == 0,
+        (value > 0) & (value < NICE_FROM),
+        value.between(NICE_FROM, 1.0),
+    ]
 
 
-def column_name(band: str) -> str:
-    """A band's label as a column name."""
-    return band.replace(" ", "_")
+def label(score: str = SCORE) -> Column:
+    """The band of a score; null for a score that is null, NaN or outside [-1, 1]."""
+    return F.coalesce(*map(F.when, _band_tests(score), LABELS))
 
 
 def unsigned_zero(score: str = SCORE) -> Column:
@@ -82,6 +78,17 @@ def mean_score() -> Column:
     return F.avg(F.when(is_scored(), F.col(SCORE))).alias("mean_score")
 
 
+def mood_measures() -> list[Column]:
+    """Aggregates ``messages``, ``scored``, ``toxic``, ``toxic_share`` and ``mean_score``."""
+    return [message_count(), scored_count(), toxic_count(), toxic_share(), mean_score()]
+
+
+def band_counts() -> list[Column]:
+    """One aggregate for each of `BAND_COLUMNS`: the rows in that band."""
+    tests = zip(BAND_COLUMNS, _band_tests(SCORE), strict=True)
+    return [F.count_if(test).alias(name) for name, test in tests]
+
+
 def score_sum() -> Column:
     """Aggregate ``score_sum``: unlike a mean, it can be added up across loads."""
     return F.sum(F.when(is_scored(), F.col(SCORE))).alias("score_sum")

@@ -12,6 +12,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
+def distinct_tokens(text: Column | str) -> Column:
+    """The `tokens` of a text, each once."""
+    return F.array_distinct(tokens(text))
+
+
 def is_token(text: Column | str) -> Column:
     """Whether a text is one token and nothing else."""
     return F.rlike(text, F.lit(rf"\A{_TOKEN}\z"))

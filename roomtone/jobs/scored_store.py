@@ -1,14 +1,16 @@
 """Filling a store of scored messages that is split by day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomtone.functions import bands
+from roomtone.functions.bands import SCORE, label
 from roomtone.functions.times import utc_day, week_of
 from roomtone.operators.lexicon import Lexicon
-from roomtone.operators.merging import upsert
-from roomtone.operators.records import POSITION, dead_letters, triage, usable_messages
+from roomtone.operators.merging import cached, upsert
+from roomtone.operators.records import POSITION, triage
 from roomtone.operators.sentiment import with_score
 from roomtone.session import run_together
+from roomtone.sources.scratch import write_and_read
 from roomtone.sources.store import Table
 
 
@@ -35,34 +37,43 @@ def load_entries(entries: DataFrame, store: Table) -> None:
     store.append(store.arrange(entries.withColumn("day", utc_day("ts"))))
 
 
+def split_topic(records: DataFrame, destination: str) -> DataFrame:
+    """Write each position to ``route=usable`` or ``route=dead`` in a new folder; return the dead."""
+    route = F.when(F.isnull("reason"), "usable").otherwise("dead")
+    written = write_and_read(triage(records).withColumn("route", route), destination, "route")
+    return written.where(F.col("route") == "dead").drop("route")
+
+
 def backfill(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Replace the days of the store that ``records`` have messages for, and keep the others.
 
     ``records`` must therefore hold the whole history of those days, late arrivals included.
     """
-    triaged = triage(records)
-    run_together(
-        store.spark,
-        lambda: store.overwrite_partitions(store.arrange(_scored_messages(triaged, lexicon))),
-        lambda: _quarantine(triaged, quarantine),
-    )
+    with cached(with_score(triage(records), lexicon)) as scored:
+        run_together(
+            store.spark,
+            lambda: store.overwrite_partitions(store.arrange(_usable(scored))),
+            lambda: upsert(quarantine, _dead(scored), POSITION),
+        )
 
 
 def upsert_records(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Add the positions that the tables lack, and bring the scores of the others up to date."""
-    triaged = triage(records)
-    run_together(
-        store.spark,
-        lambda: upsert(store, _scored_messages(triaged, lexicon), POSITION, [bands.SCORE]),
-        lambda: _quarantine(triaged, quarantine),
+    with cached(with_score(triage(records), lexicon)) as scored:
+        run_together(
+            store.spark,
+            lambda: upsert(store, _usable(scored), POSITION, mutable=[SCORE]),
+            lambda: upsert(quarantine, _dead(scored), POSITION),
+        )
+
+
+def _usable(scored: DataFrame) -> DataFrame:
+    messages = scored.where(F.isnull("reason"))
+    return messages.select(*POSITION, "username", "message", "ts", "channel", SCORE).withColumns(
+        {"label": label(), "day": utc_day("ts")}
     )
 
 
-def _scored_messages(triaged: DataFrame, lexicon: Lexicon) -> DataFrame:
-    scored = with_score(usable_messages(triaged), lexicon)
-    return scored.withColumns({"label": bands.label(), "day": utc_day("ts")})
-
-
-def _quarantine(triaged: DataFrame, quarantine: Table) -> None:
-    dead = dead_letters(triaged).withColumn("week", week_of(utc_day("broker_ts")))
-    upsert(quarantine, dead, POSITION)
+def _dead(scored: DataFrame) -> DataFrame:
+    letters = scored.where(F.isnotnull("reason")).select(*POSITION, "broker_ts", "value", "reason")
+    return letters.withColumn("week", week_of(utc_day("broker_ts")))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from roomtone.learning import abuse, score_model, segments
+from roomtone.learning import abuse, score_model, segments, topics
 from roomtone.learning.abuse import AbuseModel
 from roomtone.learning.score_model import ScoreModel
 from roomtone.sources.scratch import Scratch, write_and_read
@@ -50,6 +50,12 @@ def segment_chatters(messages: DataFrame, destination: str) -> DataFrame:
     return chatters
 
 
+def discover_topics(messages: DataFrame, stop_words: DataFrame | None, destination: str) -> DataFrame:
+    """Write the ``words`` of each topic and the ``moods`` of the topics. Returns the moods."""
+    words = write_and_read(topics.learn_topic_words(messages, stop_words), f"{destination}/words")
+    return write_and_read(topics.topic_mood(messages, words), f"{destination}/moods")
+
+
 def _report(quality: DataFrame, destination: str) -> None:
     figures = write_and_read(quality, f"{destination}/quality").first()
     logger.info("quality of %s/model on held-out entries: %s", destination, figures.asDict())

@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from roomtone.functions import bands
 from roomtone.operators.filters import having
 
-SHARES = tuple(f"{bands.column_name(band)}_share" for band in bands.LABELS)
+SHARES = tuple(f"{band}_share" for band in bands.BAND_COLUMNS)
 
 
 def mood_mixes(messages: DataFrame, min_scored: int = 10) -> DataFrame:
     """For each chatter with enough scored messages, the share of them in every band."""
-    shares = [
-        (F.count_if(F.col("label") == band) / F.count("*")).alias(name)
-        for band, name in zip(bands.LABELS, SHARES, strict=True)
-    ]
     return (
         having(messages, "username")
         .where(bands.is_scored())
-        .select("username", bands.label().alias("label"))
         .groupBy("username")
-        .agg(*shares, bands.message_count())
+        .agg(*bands.band_counts(), bands.message_count())
         .where(F.col("messages") >= min_scored)
-        .drop("messages")
+        .select("username", *[F.col(band) / F.col("messages") for band in bands.BAND_COLUMNS])
+        .toDF("username", *SHARES)
     )
 
 

@@ -1,13 +1,30 @@
-"""Guessing the polarity of unlisted words from the company they keep."""
+"""Guessing the polarity of unlisted words from the company they keep.
 
+Texts are dealt into blocks of a fixed size, and every block holds its own copy of the values of
+its tokens. An iteration works inside the blocks and then shuffles only those copies, to bring
+them back in line. So nothing is broadcast, a word in every text costs one row per block, and
+pairs of words are never formed.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.functions.text import tokens
+from roomtone.functions.text import distinct_tokens
 from roomtone.operators.filters import having, without_stop_words
 from roomtone.operators.lexicon import POLARITY, UNIT
+from roomtone.session import ship_with_tasks
 from roomtone.sources.scratch import Scratch
 
+ship_with_tasks(__name__)
+
+_BLOCK_BYTES = 32 * 2**20
+_SUMS = "block bigint, token string, listed double, texts bigint, total double"
+
 
 def spread_polarity(
     messages: DataFrame,
@@ -19,45 +36,66 @@ def spread_polarity(
     """A suggested ``polarity`` for each unlisted token of at least ``min_texts`` distinct texts.
 
     Polarity words keep their listed value, and all other tokens start at 0. In each iteration a
-    text takes the mean of its tokens, and then a free token the mean of its texts. Values travel
-    between texts and tokens only, so pairs of words are never formed.
+    text takes the mean of its tokens, and then a free token the mean of its texts.
     """
+    if iterations < 1:
+        raise ValueError("polarity needs at least one iteration to spread")
     spark = messages.sparkSession
     with Scratch(spark, "polarity") as scratch:
-        links = scratch.save(_free_token_links(messages, words, stop_words))
-        values = _token_means(links.withColumn("text_value", F.col("listed_sum") / F.col("size")))
-        for _ in range(iterations - 1):
-            free_sum = F.sum("polarity").over(Window.partitionBy("text_id"))
-            valued = links.join(scratch.save(values.drop("texts")), "token")
-            text_value = (F.col("listed_sum") + free_sum) / F.col("size")
-            values = _token_means(valued.withColumn("text_value", text_value))
-        suggestions = values.where(F.col("texts") >= min_texts).join(
-            words, F.col("token") == F.col("word"), "left_anti"
+        texts = scratch.save(_text_blocks(messages))
+        values = _starting_values(texts, words, stop_words)
+        copies = Window.partitionBy("token")
+        for _ in range(iterations):
+            blocks = texts.groupBy("text_block").cogroup(values.groupBy("block"))
+            sums = blocks.applyInArrow(_sum_text_means, _SUMS)
+            mean = F.sum("total").over(copies) / F.sum("texts").over(copies)
+            values = sums.select("block", "token", "listed", F.coalesce("listed", mean).alias("value"))
+
+        suggestions = (
+            sums.groupBy("token")
+            .agg(F.sum("texts").alias("texts"), (F.sum("total") / F.sum("texts")).alias("polarity"))
+            .where(F.col("texts") >= min_texts)
+            .join(words, F.col("token") == F.col("word"), "left_anti")
         )
         return Scratch(spark, "suggestions").save(suggestions)
 
 
-def _free_token_links(
-    messages: DataFrame, words: DataFrame, stop_words: DataFrame | None
-) -> DataFrame:
-    """Each text's tokens that have no listed polarity, with its ``size`` and ``listed_sum``."""
+def _text_blocks(messages: DataFrame) -> DataFrame:
+    """Each distinct text's ``text_block``, and its distinct ``tokens`` with spaces between."""
+    size = messages.agg(F.sum(F.octet_length("message"))).first()[0] or 0
+    parallelism = messages.sparkSession.sparkContext.defaultParallelism
+    block = F.pmod(F.xxhash64("message"), F.lit(max(math.ceil(size / _BLOCK_BYTES), 2 * parallelism)))
     texts = having(messages, "message").select("message").distinct()
-    links = texts.select(
-        F.unhex(F.md5("message")).alias("text_id"), F.array_distinct(tokens("message")).alias("all")
-    ).select("text_id", F.explode_outer("all").alias("token"))
-    listed = words.where(F.col("kind") == POLARITY).select(F.col("word").alias("token"), "weight")
-    text = Window.partitionBy("text_id")
+    tokens = F.array_join(distinct_tokens("message"), " ")
+    return texts.select(block.alias("text_block"), tokens.alias("tokens"))
+
+
+def _starting_values(texts: DataFrame, words: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+    held = texts.where(F.col("tokens") != "").select(
+        F.col("text_block").alias("block"), F.explode(F.split("tokens", " ")).alias("token")
+    )
+    listed = words.where(F.col("kind") == POLARITY).select(
+        F.col("word").alias("token"), (F.col("weight") / UNIT).alias("listed")
+    )
     return (
-        without_stop_words(having(links, "token"), stop_words)
+        without_stop_words(held.distinct(), stop_words)
         .join(listed, "token", "left")
-        .withColumn("size", F.count("*").over(text))
-        .withColumn("listed_sum", F.zeroifnull(F.sum("weight").over(text)) / UNIT)
-        .where(F.isnull("weight"))
-        .drop("weight")
+        .withColumn("value", F.zeroifnull("listed"))
     )
 
 
-def _token_means(links: DataFrame) -> DataFrame:
-    return links.groupBy("token").agg(
-        F.count("*").alias("texts"), F.avg("text_value").alias("polarity")
+def _sum_text_means(texts: pa.Table, values: pa.Table) -> pa.Table:
+    """For each token of one block, the number of its texts and the sum of their mean values."""
+    tokens = pc.split_pattern(texts["tokens"].combine_chunks(), " ")
+    found = pc.index_in(tokens.flatten(), values["token"])
+    # One entry per occurrence. Stop words have no value, and so drop out here.
+    token = found.drop_null().to_numpy()
+    text = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
+
+    value = values["value"].to_numpy()[token]
+    text_mean = np.bincount(text, value)[text] / np.bincount(text)[text]
+    return (
+        values.select(["block", "token", "listed"])
+        .append_column("texts", [np.bincount(token, minlength=len(values))])
+        .append_column("total", [np.bincount(token, text_mean, len(values)).astype(float)])
     )

@@ -1,20 +1,23 @@
 """What the models that learn from message texts have in common."""
 
-from typing import ClassVar, Self
+from typing import Self
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import HashingTF
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtone.functions.text import tokens
+from roomtone.functions.lookup import MAX_INLINE_ENTRIES, InlineMap
+from roomtone.functions.text import distinct_tokens
 from roomtone.operators.merging import cached
 
-# Tokens are hashed into this many features, so a model's size does not depend on the vocabulary.
-FEATURE_COUNT = 2**17
-
 _TEST_EVERY = 5
 
+_WEIGHTS = "token string, weight double"
+# No token is empty, so this row of the weights is free to hold the intercept.
+_INTERCEPT = ""
+
 
 def split(has_target: Column, otherwise: str) -> Column:
     """``test`` for every fifth entry id that has a target, and ``train`` for the other four."""
@@ -22,22 +25,30 @@ def split(has_target: Column, otherwise: str) -> Column:
     return F.when(has_target, F.when(held_out, "test").otherwise("train")).otherwise(otherwise)
 
 
+def commonest(uses: DataFrame, size: int) -> dict[str, int]:
+    """The ``size`` commonest values of ``token`` with their counts: a model's vocabulary."""
+    return dict(uses.groupBy("token").count().orderBy(F.desc("count"), "token").take(size))
+
+
 class TextModel:
-    """A linear Spark ML model over the set of tokens in ``message``."""
+    """A linear model over the set of tokens in ``message``.
 
-    model_class: ClassVar[type[Model]]
+    Spark ML fits it. What is kept is a plain table of ``token`` and ``weight``, which people can
+    read and which is applied by built-in expressions. It covers the commonest training tokens,
+    as many as an `InlineMap` holds, so its size does not grow with the data.
+    """
 
-    def __init__(self, model: Model):
-        self._model = model
+    def __init__(self, weights: DataFrame):
+        self.weights = weights
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model saved at ``path``."""
-        return cls(cls.model_class.read().session(spark).load(path))
+        return cls(spark.read.schema(_WEIGHTS).parquet(path))
 
     def save(self, path: str) -> None:
         """Save the model to a new folder."""
-        self._model.save(path)
+        self.weights.write.parquet(path)
 
     @classmethod
     def _fit(cls, estimator: Estimator, examples: DataFrame, extremes: list[float]) -> Self:
@@ -46,20 +57,22 @@ class TextModel:
         An empty text with each of the ``extremes`` as its label acts as a prior on the base
         rate. It keeps the fit defined when the examples are all alike, or when there are none.
         """
-        prior = examples.sparkSession.range(1, numPartitions=1).select(
+        spark = examples.sparkSession
+        prior = spark.range(1, numPartitions=1).select(
             F.lit("").alias("message"), F.explode(F.lit(extremes)).alias("label")
         )
-        rows = _with_features(examples.unionByName(prior), FEATURE_COUNT).drop("message")
-        with cached(rows):
-            return cls(estimator.fit(rows, {estimator.regParam: 1 / rows.count()}))
-
-    def _predict(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value``, an expression over the model's output; null for a null message."""
-        predicted = self._model.transform(_with_features(rows, self._model.numFeatures))
-        return predicted.select(*rows.columns, F.when(F.isnotnull("message"), value).alias(name))
-
-
-def _with_features(rows: DataFrame, count: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=count, binary=True)
-    tokenised = rows.withColumn("_tokens", tokens(F.coalesce("message", F.lit(""))))
-    return hasher.transform(tokenised).drop("_tokens")
+        texts = examples.unionByName(prior).select(distinct_tokens("message").alias("tokens"), "label")
+        with cached(texts):
+            penalty = {estimator.regParam: 1 / texts.count(), estimator.standardization: False}
+            uses = texts.select(F.explode("tokens").alias("token"))
+            vocabulary = [_INTERCEPT, *commonest(uses, MAX_INLINE_ENTRIES - 1)]
+            vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+            fitted = estimator.fit(vectoriser.transform(texts), penalty)
+        weights = [fitted.intercept, *fitted.coefficients.toArray()[1:]]
+        return cls(spark.createDataFrame(pa.table({"token": vocabulary, "weight": weights})))
+
+    def _margin(self) -> Column:
+        """The intercept plus the weights of the message's tokens; null for a null message."""
+        weights = InlineMap.of(self.weights)
+        terms = F.array_append(distinct_tokens("message"), _INTERCEPT)
+        return F.aggregate(terms, F.lit(0.0), lambda sum_, term: sum_ + F.zeroifnull(weights.get(term)))

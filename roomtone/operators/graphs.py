@@ -4,19 +4,32 @@ Every step is saved to shared storage, so a lost executor costs at most the step
 are folded on the map side in aggregations, and Spark splits their partitions in joins.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtone.session import ship_with_tasks
 from roomtone.sources.scratch import Scratch
 
+ship_with_tasks(__name__)
+
+# A task looks at this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges ``source``-``target`` with an id of its ``component``.
+    """Each ``node`` of the edges between the names ``source`` and ``target``, and its ``component``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020). Every node merges into the neighbour, or itself, with the lowest hash,
-    and the shrunken graph is treated alike until no edge is left. A constant share of the nodes
-    goes in each step, so even a long chain takes only a logarithmic number of them.
+    analysis", ICDE 2020). Every node draws a hash and merges into the lowest draw that it is
+    seen to be connected with, and the shrunken graph is treated alike until no edge is left.
+    A node sees at least its neighbours, so a constant share of the nodes goes in each step, and
+    even a long chain takes only a logarithmic number of them.
     """
     spark = edges.sparkSession
     with Scratch(spark, "contraction") as scratch:
@@ -43,12 +56,38 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("holder"))
-
-    winner = F.least(ticket("source"), ticket("target")).alias("ticket")
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), winner)
-    return offers.groupBy("node").agg(F.min("ticket")["holder"].alias("leader"))
+    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    offers = edges.withColumns(draws).mapInArrow(
+        _offer_leaders, "node string, leader string, draw bigint"
+    )
+    return offers.groupBy("node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of some edges, the lowest draw that those edges alone connect it with."""
+    for part in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(part)
+        ends = [
+            pa.table({"node": edges[end], "draw": edges[f"{end}_draw"]})
+            for end in ("source", "target")
+        ]
+        nodes = pa.concat_tables(ends).group_by(["node", "draw"]).aggregate([]).sort_by("draw")
+        sources = pc.index_in(edges["source"], nodes["node"]).to_numpy()
+        targets = pc.index_in(edges["target"], nodes["node"]).to_numpy()
+        leaders = nodes.take(_lowest_connected(len(nodes), sources, targets))
+        offers = {"node": nodes["node"], "leader": leaders["node"], "draw": leaders["draw"]}
+        yield from pa.table(offers).to_batches()
+
+
+def _lowest_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The lowest number in each node's component, by hooking roots together and shortcutting."""
+    root = np.arange(count)
+    while (root[sources] != root[targets]).any():
+        low, high = np.sort([root[sources], root[targets]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -1,58 +1,39 @@
 """The word list that messages are scored with."""
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtone.functions.lookup import MAX_INLINE_ENTRIES, InlineMap, TooLargeToInlineError
+
 POLARITY, INTENSIFIER, NEGATOR = KINDS = ("polarity", "intensifier", "negator")
 
 # Weights are in thousandths. A negator turns a value around and halves it.
 UNIT = 1000
 NEGATOR_WEIGHT = -500
 
-# A list of up to this many words travels inside the query plan, at about 50 bytes a word.
-MAX_INLINE_WORDS = 50_000
-
-_ROLE = "struct<polarity: bigint, factor: bigint, negates: boolean>"
-
 
 class Lexicon:
     """A table of ``word``, ``kind`` and ``weight`` in which no word occurs twice.
 
-    ``roles`` has one row per word, with a struct ``role`` in which exactly one of ``polarity``,
-    ``factor`` and ``negates`` is set.
+    ``roles`` is its `word_roles`. ``inline`` holds the same for lookups, or is None if the list
+    has over ``max_inline_words`` words and must be joined.
     """
 
-    def __init__(self, words: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
-        self.words = words.select("word", "kind", "weight")
+    def __init__(self, words: DataFrame, max_inline_words: int = MAX_INLINE_ENTRIES):
         self.roles = word_roles(words)
-        self._buckets = _hash_buckets(self.roles, max_inline_words)
-
-    @property
-    def is_inline(self) -> bool:
-        """Whether the list is small enough for `look_up`. A larger one has to be joined."""
-        return self._buckets is not None
-
-    def look_up(self, token: Column) -> Column:
-        """The role of a token, null for an unlisted one.
-
-        Spark searches a map literal from end to end. Spreading the words by hash over an array
-        of tiny maps makes the cost of a lookup independent of the length of the list.
-        """
-        text = json.dumps(self._buckets, separators=(",", ":"))
-        buckets = F.from_json(F.lit(text), f"array<map<string, {_ROLE}>>")
-        bucket = F.get(buckets, F.pmod(F.hash(token), F.lit(len(self._buckets))))
-        return F.try_element_at(bucket, token)
+        try:
+            self.inline: InlineMap | None = InlineMap.of(self.roles, max_inline_words)
+        except TooLargeToInlineError:
+            self.inline = None
 
     def fingerprint(self) -> str:
         """A short text that changes whenever a word, kind or weight does."""
-        mixed = F.coalesce(F.bit_xor(F.xxhash64("word", "kind", "weight")), F.lit(0))
-        return self.words.agg(F.hex(mixed)).first()[0]
+        mixed = F.bit_xor(F.xxhash64("word", F.to_json("role")))
+        return self.roles.agg(F.hex(F.zeroifnull(mixed))).first()[0]
 
 
 def word_roles(words: DataFrame) -> DataFrame:
-    """Each ``word`` with the ``role`` that it plays in a score."""
+    """Each ``word`` with its ``role``, a struct with one of ``polarity``, ``factor``, ``negates``."""
     # Any weight beyond this already saturates a hit, and cutting it there rules out overflow.
     limit = UNIT * UNIT
     weight = F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col("weight"))).cast("bigint")
@@ -63,14 +44,3 @@ def word_roles(words: DataFrame) -> DataFrame:
         F.when(kind == NEGATOR, True).alias("negates"),
     )
     return words.select("word", role.alias("role"))
-
-
-def _hash_buckets(roles: DataFrame, max_words: int) -> list[dict] | None:
-    entries = roles.select("word", "role", F.hash("word")).take(max_words + 1)
-    if len(entries) > max_words:
-        return None
-    buckets: list[dict] = [{} for _ in range(len(entries) + 1)]
-    for word, role, word_hash in entries:
-        fields = {name: value for name, value in role.asDict().items() if value is not None}
-        buckets[word_hash % len(buckets)][word] = fields
-    return buckets

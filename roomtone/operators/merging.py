@@ -57,29 +57,31 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
 
     A key must always fall in the same partition, and only its ``mutable`` columns may differ
     between deliveries. New keys are appended and repeated rows cost no write. A partition is
-    rewritten only if one of its stored rows really changes.
+    rewritten only if one of its stored rows really changes. ``rows`` is read more than once.
     """
     if not table.exists():
         table.append(table.arrange(rows))
         return
 
-    with cached(rows):
-        stored = table.read(table.folders(table.partitions_of(rows)))
-        known = _within_key_range(stored, rows, keys).select(
-            *keys, F.struct(table.partition_by, *mutable).alias("_stored")
-        )
-        differs = ~F.col("_stored").eqNullSafe(F.struct(table.partition_by, *mutable))
-        with cached(rows.join(known, list(keys), "left").where(differs)) as changes:
-            if changes.isEmpty():
-                return
-            outdated = table.folders(table.partitions_of(changes.where(F.isnotnull("_stored"))))
+    content = F.struct(table.partition_by, *mutable)
+    known = _stored_near(table, rows, keys).select(*keys, content.alias("_stored"))
+    differs = ~F.col("_stored").eqNullSafe(content)
+    with cached(rows.join(known, list(keys), "left").where(differs)) as changes:
+        touched = changes.groupBy(table.partition_name()).agg(F.count("_stored")).collect()
+        if touched:
+            outdated = table.folders({partition for partition, updates in touched if updates})
             merged = replacing(*keys)(table.read(outdated), changes.drop("_stored"))
             table.replace(outdated, table.arrange(merged))
 
 
-def _within_key_range(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow a scan so that Parquet statistics skip the files that cannot hold the rows' keys."""
-    bounds = rows.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first()
-    for key in keys:
-        stored = stored.where(F.col(key).between(*bounds[key]))
+def _stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows in the partitions and the key ranges of ``rows``.
+
+    Parquet statistics let this skip most files when keys rise with time, as offsets do.
+    """
+    ranges = [F.array(F.min(key), F.max(key)) for key in keys]
+    partitions, *bounds = rows.agg(F.collect_set(table.partition_name()), *ranges).first()
+    stored = table.read(table.folders(set(partitions)))
+    for key, (low, high) in zip(keys, bounds, strict=True):
+        stored = stored.where(F.col(key).between(low, high))
     return stored

@@ -1,7 +1,7 @@
 """Scoring messages with any Python function from text to a number."""
 
 import importlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,24 +22,13 @@ def with_plugin_score(rows: DataFrame, scorer: Scorer) -> DataFrame:
     The status is ``no_message`` for a null message, which the scorer never sees, ``failed`` if
     the scorer raised an error or returned no number, and otherwise ``ok``.
     """
-    return with_loaded_score(rows, lambda: scorer)
-
-
-def with_loaded_score(rows: DataFrame, load_scorer: Callable[[], Scorer]) -> DataFrame:
-    """Like `with_plugin_score`, for a scorer that each task has to set up first.
-
-    An error in ``load_scorer`` does stop the job: a worker without the model is a fault of the
-    deployment, and must not pass for a run of unscorable messages.
-    """
 
     @F.arrow_udf("sentiment_score float, status string")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = load_scorer()
-        for messages in batches:
-            yield pa.array([_attempt(scorer, text) for text in messages.to_pylist()], _OUTCOME)
+    def score(messages: pa.Array) -> pa.Array:
+        return pa.array([_attempt(scorer, text) for text in messages.to_pylist()], _OUTCOME)
 
-    scored = rows.withColumn("_outcome", score("message"))
-    return scored.withColumns({f.name: F.col("_outcome")[f.name] for f in _OUTCOME}).drop("_outcome")
+    fields = {field.name: F.col("_outcome")[field.name] for field in _OUTCOME}
+    return rows.withColumn("_outcome", score("message")).withColumns(fields).drop("_outcome")
 
 
 def _attempt(scorer: Scorer, message: str | None) -> tuple[float | None, str]:
@@ -60,7 +49,18 @@ def emoticon_balance(message: str) -> float:
     return (smiles - frowns) / (smiles + frowns) if smiles + frowns else 0.0
 
 
-def load_textblob() -> Scorer:
-    """The polarity scorer of the optional ``textblob`` package, for `with_loaded_score`."""
-    analyzer = importlib.import_module("textblob.sentiments").PatternAnalyzer()
-    return lambda message: analyzer.analyze(message).polarity
+class TextBlobScorer:
+    """The polarity of the optional ``textblob`` package, which every worker must have.
+
+    The analyser is set up anew wherever the scorer is unpickled. A worker without the package
+    therefore fails its task, instead of marking every message as unscorable.
+    """
+
+    def __init__(self):
+        self._analyser = importlib.import_module("textblob.sentiments").PatternAnalyzer()
+
+    def __reduce__(self):
+        return TextBlobScorer, ()
+
+    def __call__(self, message: str) -> float:
+        return self._analyser.analyze(message).polarity

@@ -38,33 +38,20 @@ def with_valid_time(payloads: DataFrame) -> DataFrame:
 
 
 def triage(records: DataFrame) -> DataFrame:
-    """Decode records and add the ``reason`` why one cannot be used, null for a usable one."""
+    """Decode each position once, with the ``reason`` why it cannot be used, or null if it can.
+
+    A usable record has a ``message`` and a ``ts``. The others are dead letters, and only they
+    keep their original bytes in ``value``.
+    """
     reason = (
         F.when(F.isnull("value") | (F.octet_length("value") == 0), "unparsed")
         .when(F.isnull("message"), "no_message")
         .when(F.isnull("ts"), "bad_time")
     )
-    return with_time(with_payload(records)).withColumn("reason", reason)
-
-
-def usable_messages(triaged: DataFrame) -> DataFrame:
-    """The messages among `triage`'s rows that can be scored and dated, each position once."""
-    usable = triaged.where(F.isnull("reason"))
-    return usable.select(*POSITION, "username", "message", "ts", "channel").distinct()
-
-
-def dead_letters(triaged: DataFrame) -> DataFrame:
-    """The rest of `triage`'s rows with their original bytes, each position once."""
-    dead = triaged.where(F.isnotnull("reason"))
-    return dead.select(*POSITION, "broker_ts", "value", "reason").distinct()
-
-
-def route(triaged: DataFrame) -> DataFrame:
-    """Add ``route``, ``usable`` or ``dead``, so that one pass can write both to their folders.
-
-    Only dead letters keep their original bytes.
-    """
-    is_dead = F.isnotnull("reason")
-    return triaged.withColumns(
-        {"value": F.when(is_dead, F.col("value")), "route": F.when(is_dead, "dead").otherwise("usable")}
+    return (
+        with_time(with_payload(records))
+        .withColumn("reason", reason)
+        .withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+        .drop("timestamp")
+        .distinct()
     )

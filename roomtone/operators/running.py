@@ -15,9 +15,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``cumulative_<value>`` and ``total_<value>`` for each value, within each ``by`` group.
 
-    ``order`` must be unique in a group, ``block`` must never fall as it rises, and neither they
-    nor ``by`` may be null. Blocks are summed up in parallel; only the closing row of each goes
-    into the step that adds the earlier blocks.
+    ``order`` must be unique in a group and never null, and ``block`` must never fall as it rises.
+    Blocks are summed up in parallel; only the closing row of each goes into the step that adds
+    the earlier blocks.
     """
     keys = [*by, "_block"]
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -25,14 +25,16 @@ def running_totals(
         {f"cumulative_{name}": F.sum(name).over(so_far) for name in values}
     )
 
-    # Taking the whole closing row lets Spark compute ``rows`` once for both sides of the join.
+    # Spark computes ``rows`` once for both sides of the join only if it plans them alike. Taking
+    # the whole closing row keeps their columns the same, and a struct key adds no null filters.
+    block_key = F.struct(*keys).alias("_key")
     closing = within.groupBy(*keys).agg(F.max_by(F.struct("*"), order).alias("row"))
     group = Window.partitionBy(*by).orderBy("_block")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.sum(f"row.cumulative_{name}") for name in values}
     offsets = closing.select(
-        *keys,
+        block_key,
         F.struct(*[sums[name].over(earlier).alias(name) for name in values]).alias("_earlier"),
         *[sums[name].over(whole).alias(f"total_{name}") for name in values],
     )
@@ -42,7 +44,8 @@ def running_totals(
         for name in values
     }
     added = [*cumulative, *(f"total_{name}" for name in values)]
-    return within.join(offsets, keys).withColumns(cumulative).select(*rows.columns, *added)
+    joined = within.select("*", block_key).join(offsets, "_key")
+    return joined.withColumns(cumulative).select(*rows.columns, *added)
 
 
 def ranked_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

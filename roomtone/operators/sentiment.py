@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomtone.functions.bands import SCORE
 from roomtone.functions.evaluation import let, once
+from roomtone.functions.lookup import InlineMap
 from roomtone.functions.text import tokens
 from roomtone.operators.joins import skewed_join
 from roomtone.operators.lexicon import NEGATOR_WEIGHT, UNIT, Lexicon
@@ -32,8 +33,8 @@ def with_sentiment(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     With an inline lexicon this is one expression: no shuffle, no Python, and fit for streams.
     A larger lexicon is joined, which a stream can do only batch by batch.
     """
-    if lexicon.is_inline:
-        return rows.withColumn("sentiment", once(_inline_sentiment(lexicon)))
+    if lexicon.inline:
+        return rows.withColumn("sentiment", once(_inline_sentiment(lexicon.inline)))
     if rows.isStreaming:
         raise ValueError("a word list this large must be applied to each batch of the stream")
     return _joined_sentiment(rows, lexicon.roles)
@@ -91,7 +92,7 @@ def _sentiment(token_count: Column, hits: Column, total: Column) -> Column:
     )
 
 
-def _inline_sentiment(lexicon: Lexicon) -> Column:
+def _inline_sentiment(words: InlineMap) -> Column:
     def summarise(roles: Column) -> Column:
         def value_if_hit(role: Column, index: Column) -> Column:
             value = _hit_value(role, F.get(roles, index - 1), F.get(roles, index - 2))
@@ -103,7 +104,7 @@ def _inline_sentiment(lexicon: Lexicon) -> Column:
 
         return let(F.filter(F.transform(roles, value_if_hit), F.isnotnull), mean)
 
-    roles = F.transform(tokens("message"), lexicon.look_up)
+    roles = F.transform(tokens("message"), words.get)
     return F.when(F.isnotnull("message"), let(roles, summarise))
 
 

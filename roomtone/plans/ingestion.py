@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtone.functions.wire import PAYLOAD_FIELDS
+from roomtone.jobs.scored_store import split_topic
 from roomtone.operators import records
 from roomtone.operators.events import rejected_events
 from roomtone.operators.records import POSITION
@@ -72,11 +73,9 @@ SELECT log_partition, log_offset, username, message, "timestamp", channel, ts FR
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into usable records and dead letters, and list the latter."""
-    routed = records.route(records.triage(read_table(spark, data_dir, "topic_records").distinct()))
-    written = write_and_read(routed, new_folder(spark, "triage"), partition_by="route")
-    return written.where(F.col("route") == "dead").select(
-        *POSITION, "reason", F.octet_length("value").cast("bigint").alias("value_bytes")
-    )
+    dead = split_topic(read_table(spark, data_dir, "topic_records"), new_folder(spark, "triage"))
+    size = F.octet_length("value").cast("bigint")
+    return dead.select(*POSITION, "reason", size.alias("value_bytes"))
 
 
 TOPIC_DEAD_LETTERS_SQL = f"""

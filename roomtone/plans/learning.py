@@ -44,6 +44,12 @@ def chatter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.segment_chatters(read_index(spark, data_dir), new_folder(spark, "segments"))
 
 
+def chat_topic_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the topics of the talk, and show the keywords and the toxic share of each."""
+    entries, stop_words = read_index(spark, data_dir), read_table(spark, data_dir, "stop_words")
+    return training.discover_topics(entries, stop_words, new_folder(spark, "topics"))
+
+
 def spread_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested polarities for the common words that the word list lacks."""
     words, stop_words = (read_table(spark, data_dir, name) for name in ("mood_words", "stop_words"))

@@ -140,6 +140,20 @@ FROM {_SCORED_POSTS} GROUP BY ALL
 """
 
 
+def stream_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of posts per exact score."""
+    path, schedule = _new_view(spark, "score-counts")
+    table, lexicon = mood.score_counts_table(spark, path), _lexicon(spark, data_dir)
+    mood.start_score_counts(_posts(spark, data_dir), lexicon, table, schedule).wait()
+    return table.read()
+
+
+STREAM_SCORE_COUNTS_SQL = f"""
+SELECT sentiment_score, count(*) AS messages
+FROM {sql.scored('chat_posts')} WHERE message IS NOT NULL GROUP BY sentiment_score
+"""
+
+
 def stream_toxicity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rooms and windows in which at least a quarter of five or more posts are toxic."""
     path, schedule = _new_view(spark, "alerts")

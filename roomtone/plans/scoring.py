@@ -73,7 +73,7 @@ def score_with_outside_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = read_table(spark, data_dir, "chat_posts")
     if importlib.util.find_spec("textblob"):
-        scorer, scored = "textblob", plugins.with_loaded_score(posts, plugins.load_textblob)
+        scorer, scored = "textblob", plugins.with_plugin_score(posts, plugins.TextBlobScorer())
     else:
         logger.warning("textblob is not installed; scoring with the word list instead")
         status = F.when(F.isnull("message"), "no_message").otherwise("ok")

@@ -9,7 +9,7 @@ from roomtone.plans import sql
 from roomtone.reports import word_list
 from roomtone.sources import schemas
 from roomtone.sources.scratch import new_folder
-from roomtone.sources.tables import read_table
+from roomtone.sources.tables import read_index, read_table
 
 _CHECKED_EDITS = r"""(
     SELECT *, trim(lower(word), ' ') AS clean_word, CASE
@@ -68,6 +68,25 @@ WHERE was.message IS NOT NULL GROUP BY ALL
 """
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word list agrees with the scorer that filled the index, band by band."""
+    lexicon = Lexicon(read_table(spark, data_dir, "mood_words"))
+    return word_list.scorer_agreement(read_index(spark, data_dir), lexicon)
+
+
+_STORED = f"""(
+    SELECT message, sentiment_score::DOUBLE AS stored
+    FROM indexed_messages WHERE message IS NOT NULL AND {sql.SCORED})"""
+
+SCORER_AGREEMENT_SQL = f"""
+SELECT *, messages / sum(messages) OVER (PARTITION BY stored_label) AS share
+FROM (
+    SELECT {sql.label('stored')} AS stored_label, {sql.label()} AS list_label, count(*) AS messages,
+        avg(abs(sentiment_score - stored)) AS mean_gap
+    FROM {sql.scored(_STORED)} GROUP BY ALL)
+"""
+
+
 def mood_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each polarity word is hit, intensified and negated, and what it adds up to."""
     posts, words = (read_table(spark, data_dir, name) for name in ("chat_posts", "mood_words"))

@@ -28,13 +28,8 @@ def heatmap_by_hour(messages: DataFrame) -> DataFrame:
 
 def heatmap_by_channel(messages: DataFrame) -> DataFrame:
     """One line per room, with a count per band and one for messages without a band."""
-    label = F.col("label")
-    cells = [F.count_if(label == band).alias(bands.column_name(band)) for band in bands.LABELS]
-    return (
-        messages.select("channel", bands.label().alias("label"))
-        .groupBy("channel")
-        .agg(*cells, F.count_if(label.isNull()).alias("unlabelled"))
-    )
+    unlabelled = F.count("*") - F.count_if(bands.is_scored())
+    return messages.groupBy("channel").agg(*bands.band_counts(), unlabelled.alias("unlabelled"))
 
 
 def room_heatmap(messages: DataFrame) -> DataFrame:

@@ -59,11 +59,16 @@ def chatter_sessions(entries: DataFrame, gap: timedelta = timedelta(minutes=30))
 def message_floods(
     messages: DataFrame, gap: timedelta = timedelta(seconds=60), min_posts: int = 3
 ) -> DataFrame:
-    """Runs in which a chatter repeats one line in one room. Stored copies count as one post."""
+    """Runs in which a chatter repeats one line in one room. Stored copies count as one post.
+
+    Most lines are written too rarely to make a run. Counting hashes rules those out before the
+    shuffles that carry text; a collision only lets a line through to the exact test.
+    """
     line = ["username", "channel", "message"]
-    slots = session_slots(
-        having(messages, *line, "ts"), line, gap, F.count_distinct("ts").alias("posts")
-    )
+    posts = having(messages, *line, "ts").withColumn("line_hash", F.xxhash64(*line))
+    repeated = posts.groupBy("line_hash").count().where(F.col("count") >= min_posts)
+    candidates = skewed_join(posts, repeated, ["line_hash"], "left_semi")
+    slots = session_slots(candidates, line, gap, F.count_distinct("ts").alias("posts"))
     runs = fold_sessions(slots, line, F.sum("posts").alias("posts"))
     return runs.where(F.col("posts") >= min_posts)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
-from roomtone.functions.text import tokens
+from roomtone.functions.text import distinct_tokens, tokens
 from roomtone.functions.times import utc_day
 from roomtone.operators.filters import having, without_stop_words
 from roomtone.operators.ranking import top, top_per_group
@@ -88,7 +88,7 @@ def toxic_keywords(messages: DataFrame, words: DataFrame, min_toxic: int = 5) ->
     ]
     totals = scored.agg(F.struct(*tallies)).scalar()
     counts = (
-        scored.select(bands.SCORE, F.explode(F.array_distinct(tokens("message"))).alias("token"))
+        scored.select(bands.SCORE, F.explode(distinct_tokens("message")).alias("token"))
         .groupBy("token")
         .agg(*tallies)
         .where(F.col("toxic_messages") >= min_toxic)

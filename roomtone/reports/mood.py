@@ -18,13 +18,7 @@ _EPOCH_HOUR_OF_WEEK = 3 * 24
 
 def mood_summary(messages: DataFrame) -> DataFrame:
     """Counts, toxic share and mean score at each ``level``: ``all``, ``channel`` and ``user``."""
-    measures = [
-        bands.message_count(),
-        bands.scored_count(),
-        bands.toxic_count(),
-        bands.toxic_share(),
-        bands.mean_score(),
-    ]
+    measures = bands.mood_measures()
     # Kept out of the grouping sets, where an empty input would lose it.
     overall = messages.agg(
         F.lit("all").alias("level"), F.lit(None).cast("string").alias("name"), *measures

@@ -4,7 +4,7 @@ A repeated post must count once. Posts are scored first and told apart afterward
 shuffle carries a few numbers per post instead of its text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
@@ -50,6 +50,21 @@ def neutral_breakdown(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def scorer_agreement(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The bands of stored scores against those that the word list would give.
+
+    ``share`` is taken within the stored band, and ``mean_gap`` is the mean absolute difference
+    of the two scores.
+    """
+    scored = with_score(having(messages, "message").where(bands.is_scored()), lexicon, "list_score")
+    gap = F.abs(F.col("list_score").cast("double") - F.col(bands.SCORE))
+    cells = scored.groupBy(
+        bands.label().alias("stored_label"), bands.label("list_score").alias("list_label")
+    ).agg(bands.message_count(), F.avg(gap).alias("mean_gap"))
+    band_total = F.sum("messages").over(Window.partitionBy("stored_label"))
+    return cells.withColumn("share", F.col("messages") / band_total)
+
+
 def change_impact(posts: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     """How many posts a new word list would move from each band to each band."""
     scored = with_score(with_score(having(posts, "message"), old, "old_score"), new, "new_score")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -26,6 +27,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the keys would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -95,7 +98,12 @@ class StreamJob:
         Returns the `totals` of this run: the sums of all observed counts, and ``late_drops``,
         the rows that a stateful step refused because they were behind its watermark.
         """
-        wait_for(self, seconds=seconds)
+        deadline = math.inf if seconds is None else time.monotonic() + seconds
+        try:
+            while (running := self._poll()) and time.monotonic() < deadline:
+                running[0].awaitTermination(1)
+        finally:
+            self.stop()
         return self.totals
 
     def stop(self) -> None:
@@ -103,7 +111,7 @@ class StreamJob:
         for query in self.queries.values():
             query.stop()
 
-    def poll(self) -> list[StreamingQuery]:
+    def _poll(self) -> list[StreamingQuery]:
         """Log and count new progress, raise a query's error, and return the running queries."""
         running = [query for query in self.queries.values() if query.isActive]
         for name, query in self.queries.items():
@@ -147,19 +155,6 @@ class StreamJob:
             )
 
 
-def wait_for(*jobs: StreamJob, seconds: float | None = None) -> None:
-    """Block until all jobs end or ``seconds`` pass, then stop them. The first error is raised."""
-    started = time.monotonic()
-    try:
-        while running := [query for job in jobs for query in job.poll()]:
-            if seconds is not None and time.monotonic() - started >= seconds:
-                return
-            running[0].awaitTermination(1)
-    finally:
-        for job in jobs:
-            job.stop()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query keeps the settings that it started with."""

@@ -1,4 +1,4 @@
-"""Live views of the mood: the heat map, toxicity alerts and chatter profiles.
+"""Live views of the mood: the heat map, score counts, toxicity alerts and chatter profiles.
 
 These jobs keep their state in their tables. Each batch is scored, summed up, and merged into the
 partitions that it touches, in one commit with its load, so a batch that runs twice counts once.
@@ -19,6 +19,7 @@ from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.merging import adding, cached, merge
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.sentiment import with_score
+from roomtone.reports.charts import messages_per_score
 from roomtone.sources.store import Load, Table
 from roomtone.streaming.boards import CHATTER_BUCKETS, chatter_bucket
 from roomtone.streaming.job import BatchHandler, Schedule, StreamJob
@@ -64,6 +65,23 @@ def start_heatmap(posts: DataFrame, lexicon: Lexicon, table: Table, schedule: Sc
     return StreamJob(schedule).for_each_batch("heatmap", posts, add, once_per=table)
 
 
+def score_counts_table(spark: SparkSession, path: str) -> Table:
+    """The table that `start_score_counts` maintains."""
+    return Table(spark, path, schema="sentiment_score float, messages bigint")
+
+
+def start_score_counts(
+    posts: DataFrame, lexicon: Lexicon, table: Table, schedule: Schedule
+) -> StreamJob:
+    """Keep the number of posts per exact score, whatever their time. Repeats count."""
+
+    def add(batch: DataFrame, load: Load) -> None:
+        counts = messages_per_score(with_score(batch, lexicon))
+        table.overwrite(adding(SCORE)(table.read(), counts), load)
+
+    return StreamJob(schedule).for_each_batch("scores", posts, add, once_per=table)
+
+
 def alerts_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_alerts` maintains."""
     columns = (

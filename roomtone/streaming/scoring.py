@@ -88,7 +88,7 @@ def _append_scored(
 ) -> StreamJob:
     """Stream straight into a sink where possible. A table or a joined word list takes batches."""
     job = StreamJob(schedule)
-    needs_join = isinstance(scorer, Lexicon) and not scorer.is_inline
+    needs_join = isinstance(scorer, Lexicon) and not scorer.inline
     if isinstance(destination, Sink) and not needs_join:
         return job.append(name, score(stream), destination)
     return job.for_each_batch(

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from roomtone.operators.lexicon import Lexicon
 from roomtone.sources import schemas
-from tests.samples import WORDS
+from tests.samples import WORDS, AwkwardChat
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,18 +29,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_tables() -> dict[str, list[tuple]]:
+    return AwkwardChat(seed=7).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, awkward_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(scope="session")
 def words(spark):
-    return spark.createDataFrame(WORDS, schemas.MOOD_WORDS)
+    return frame(spark, WORDS, schemas.MOOD_WORDS)
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,23 @@
 """Helpers for building rows and comparing results."""
 
+import io
+import itertools
 import math
+import struct
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roomtone.sources import schemas
+from roomtone.sources.endpoints import Source
 
 
 def _plain(value):
@@ -23,9 +32,9 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, in a fixed order."""
-    return sorted(tuples((frame.select(*columns) if columns else frame).toArrow()), key=_order)
+    return sorted(tuples((result.select(*columns) if columns else result).toArrow()), key=_order)
 
 
 def _order(row: tuple) -> tuple:
@@ -59,12 +68,78 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as a SQL statement gives."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+    actual, expected = result.toArrow(), run_sql(data_dir, statement)
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def arrow_table(data: list[tuple], schema: str) -> pa.Table:
+    """Rows under a schema in Spark's DDL. Needs a running session."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in data], fields)
+
+
+def frame(spark: SparkSession, data: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(arrow_table(data, schema), schema)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write all input tables to a folder. Those that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in schemas.BY_TABLE_NAME.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+class Inbox:
+    """A folder that a test fills file by file while a stream reads it."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str):
+        folder.mkdir()
+        self.path = str(folder)
+        self.stream = Source(self.path).stream(spark, schema)
+        self._schema = schema
+        self._numbers = itertools.count()
+
+    def add(self, data: list[tuple]) -> None:
+        """Deliver rows as one more file, which appears whole."""
+        hidden = Path(self.path, "_arriving")
+        pq.write_table(arrow_table(data, self._schema), hidden)
+        hidden.rename(hidden.with_name(f"{next(self._numbers)}.parquet"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame, *, run: bool = False) -> str:
+    """The physical plan, before or after adaptive execution has had its say."""
+    if run:
+        result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def as_float(value: float) -> float:
+    """A number as a column of 32-bit floats holds it."""
+    return struct.unpack("f", struct.pack("f", value))[0]

@@ -38,8 +38,12 @@ POSTS = f"""(
     SELECT * REPLACE ({utc('arrived_at')} AS arrived_at), {_PARSED_TIME} AS ts FROM chat_posts)"""
 DISTINCT_POSTS = f"(SELECT DISTINCT * FROM {POSTS})"
 
+# DuckDB marks a bad byte with a question mark, so the real ones are first written as escapes.
+_UTF8_TEXT = r"""replace(
+    decode(replace(value::VARCHAR, '?', '\x5Cu003f')::BLOB, 'replace'), '?', chr(65533))"""
+
 RECORDS = f"""(
-    WITH texts AS (SELECT *, decode(value, 'replace') AS text FROM topic_records),
+    WITH texts AS (SELECT *, {_UTF8_TEXT} AS text FROM topic_records),
     objects AS (
         SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS object FROM texts),
     payloads AS (

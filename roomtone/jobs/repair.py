@@ -27,10 +27,17 @@ def remove_replays(entries: DataFrame, repaired: Table, removed: Table) -> None:
 
     # Structs are equal where their fields are both null, as copies may be.
     identity = F.struct(*_IDENTITY).alias("identity")
-    kept = repaired.read().where(F.col("copies") > 1)
-    removed.overwrite(
-        entries.select("entry_id", identity)
-        .join(kept.select(F.col("entry_id").alias("kept_entry_id"), identity), "identity")
-        .where(F.col("entry_id") != F.col("kept_entry_id"))
-        .select("entry_id", "kept_entry_id")
+    originals = (
+        repaired.read()
+        .where(F.col("copies") > 1)
+        .select(F.col("entry_id").alias("kept_entry_id"), "copies", identity)
     )
+    matched = salted_join(
+        entries.select("entry_id", identity),
+        originals,
+        ["identity"],
+        size="copies",
+        spread_by="entry_id",
+    )
+    replays = matched.where(F.col("entry_id") != F.col("kept_entry_id"))
+    removed.overwrite(replays.select("entry_id", "kept_entry_id"))

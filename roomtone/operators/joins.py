@@ -5,8 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SALT = 100_000
 
-def skewed_join(
+# The list of hot keys is broadcast at 16 bytes a key. A key that misses the list holds less than
+# 1 / _MAX_HOT_KEYS of the rows, and is joined like any other.
+_MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    size: str,
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Inner join of ``rows`` to a ``lookup`` that has one row per key and knows the key's ``size``.
+
+    The rows of a large key are dealt over several tasks by their column ``spread_by``, and each
+    of those tasks gets a copy of the key's lookup row.
+    """
+    route = F.xxhash64(*keys).alias("_route")
+    salts = F.least(F.ceil(F.sum(size) / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts")
+    large = lookup.where(F.col(size) > rows_per_salt).groupBy(route).agg(salts)
+    hot_keys = F.broadcast(large.orderBy(F.desc("_salts"), "_route").limit(_MAX_HOT_KEYS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.select("*", route).join(hot_keys, "_route", "left").fillna({"_salts": 1})
+
+    own_salt = F.pmod(F.xxhash64(spread_by), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    dealt = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
+    copied = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, in a way that lets Spark split hot keys.

@@ -15,7 +15,7 @@ from roomtone.functions.bands import SCORE
 from roomtone.functions.evaluation import let, once
 from roomtone.functions.lookup import InlineMap
 from roomtone.functions.text import tokens
-from roomtone.operators.joins import skewed_join
+from roomtone.operators.joins import splittable_join
 from roomtone.operators.lexicon import NEGATOR_WEIGHT, UNIT, Lexicon
 
 VALUE_SCALE = UNIT**3
@@ -118,6 +118,6 @@ def _joined_sentiment(rows: DataFrame, roles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_hits"), F.sum("value").alias("_total"))
     )
     sentiment = _sentiment(F.size(tokens("message")), F.zeroifnull("_hits"), F.col("_total"))
-    return skewed_join(rows.withColumn("_digest", digest), sums, ["_digest"], "left").select(
+    return splittable_join(rows.withColumn("_digest", digest), sums, ["_digest"], "left").select(
         *rows.columns, F.when(F.isnotnull("message"), sentiment).alias("sentiment")
     )

@@ -9,7 +9,7 @@ from roomtone.functions import bands
 from roomtone.functions.bands import SCORE
 from roomtone.functions.times import TEN_MINUTES, micros, micros_between, slot, utc_day
 from roomtone.operators.filters import having
-from roomtone.operators.joins import skewed_join
+from roomtone.operators.joins import splittable_join
 from roomtone.operators.ranking import top_per_group
 from roomtone.operators.sequences import MAX_BLOCK_ROWS, neighbours, with_blocks
 from roomtone.operators.sessions import fold_sessions, session_slots
@@ -25,7 +25,7 @@ def toxic_episodes(
         F.count("*").alias("toxic"), F.min(SCORE).alias("worst_score")
     )
     episodes = fold_sessions(
-        skewed_join(shares, slots, ["channel", "slot"]),
+        splittable_join(shares, slots, ["channel", "slot"]),
         ["channel"],
         F.sum("toxic").alias("toxic"),
         F.count_distinct("username").alias("chatters"),
@@ -59,16 +59,10 @@ def chatter_sessions(entries: DataFrame, gap: timedelta = timedelta(minutes=30))
 def message_floods(
     messages: DataFrame, gap: timedelta = timedelta(seconds=60), min_posts: int = 3
 ) -> DataFrame:
-    """Runs in which a chatter repeats one line in one room. Stored copies count as one post.
-
-    Most lines are written too rarely to make a run. Counting hashes rules those out before the
-    shuffles that carry text; a collision only lets a line through to the exact test.
-    """
+    """Runs in which a chatter repeats one line in one room. Stored copies count as one post."""
     line = ["username", "channel", "message"]
-    posts = having(messages, *line, "ts").withColumn("line_hash", F.xxhash64(*line))
-    repeated = posts.groupBy("line_hash").count().where(F.col("count") >= min_posts)
-    candidates = skewed_join(posts, repeated, ["line_hash"], "left_semi")
-    slots = session_slots(candidates, line, gap, F.count_distinct("ts").alias("posts"))
+    posts = having(messages, *line, "ts")
+    slots = session_slots(posts, line, gap, F.count_distinct("ts").alias("posts"))
     runs = fold_sessions(slots, line, F.sum("posts").alias("posts"))
     return runs.where(F.col("posts") >= min_posts)
 
@@ -114,7 +108,7 @@ def newcomer_return(
 
     met_toxicity = F.coalesce(F.exists("witnesses", follows_debut), F.lit(False))
     return (
-        skewed_join(debuts, _toxic_witnesses(talk, exposure), ["channel", "slot"], "left")
+        splittable_join(debuts, _toxic_witnesses(talk, exposure), ["channel", "slot"], "left")
         .groupBy(utc_day("ts").alias("debut_day"), met_toxicity.alias("met_toxicity"))
         .agg(F.count("*").alias("newcomers"), F.count_if("returned").alias("returned"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomtone.functions import bands
 from roomtone.functions.text import salutation
 from roomtone.operators.graphs import connected_components, page_rank
-from roomtone.operators.joins import skewed_join
+from roomtone.operators.joins import salted_join, splittable_join
 
 
 def _addressed(messages: DataFrame, chatters: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _addressed(messages: DataFrame, chatters: DataFrame) -> DataFrame:
         .agg(bands.message_count(), bands.toxic_count())
     )
     names = chatters.select(F.col("username").alias("addressee")).distinct()
-    return skewed_join(pairs, names, ["addressee"]).select(*pairs.columns)
+    return splittable_join(pairs, names, ["addressee"]).select(*pairs.columns)
 
 
 def address_pairs(messages: DataFrame) -> DataFrame:
@@ -38,9 +38,8 @@ def hostile_groups(messages: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
-    return skewed_join(members, groups, ["component"]).select(
-        F.col("node").alias("username"), "group_name", "group_size"
-    )
+    named = salted_join(members, groups, ["component"], size="group_size", spread_by="node")
+    return named.select(F.col("node").alias("username"), "group_name", "group_size")
 
 
 def chatter_influence(messages: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtone.operators.joins import salted_join
 from roomtone.sources.store import Table
 
 _IDENTITY = ("ts", "username", "message", "channel")

@@ -19,7 +19,7 @@ def train_abuse_model(entries: DataFrame, reviews: DataFrame, destination: str)
     """
     judged = abuse.with_verdicts(entries, reviews)
     AbuseModel.train(judged).save(f"{destination}/model")
-    model = AbuseModel.load(entries.sparkSession, f"{destination}/model")
+    model = AbuseModel.load(f"{destination}/model")
     ratings = write_and_read(model.rate(judged).drop("message"), f"{destination}/ratings")
     _report(abuse.quality(ratings), destination)
     return ratings
@@ -32,8 +32,10 @@ def train_score_model(entries: DataFrame, destination: str) -> DataFrame:
     """
     examples = score_model.with_split(entries)
     ScoreModel.train(examples).save(f"{destination}/model")
-    model = ScoreModel.load(entries.sparkSession, f"{destination}/model")
-    predicted = write_and_read(model.predict(examples).drop("message"), f"{destination}/predictions")
+    model = ScoreModel.load(f"{destination}/model")
+    predicted = write_and_read(
+        model.predict(examples).drop("message"), f"{destination}/predictions"
+    )
     _report(score_model.quality(predicted), destination)
     return predicted
 
@@ -50,7 +52,9 @@ def segment_chatters(messages: DataFrame, destination: str) -> DataFrame:
     return chatters
 
 
-def discover_topics(messages: DataFrame, stop_words: DataFrame | None, destination: str) -> DataFrame:
+def discover_topics(
+    messages: DataFrame, stop_words: DataFrame | None, destination: str
+) -> DataFrame:
     """Write the ``words`` of each topic and the ``moods`` of the topics. Returns the moods."""
     words = write_and_read(topics.learn_topic_words(messages, stop_words), f"{destination}/words")
     return write_and_read(topics.topic_mood(messages, words), f"{destination}/moods")

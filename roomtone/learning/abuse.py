@@ -2,7 +2,8 @@
 
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +19,22 @@ _RANK_STEPS = 2**20
 class AbuseModel(TextModel):
     """A logistic regression from a message's tokens to the verdict on it."""
 
+    model_class = LogisticRegressionModel
+
     @classmethod
     def train(cls, judged: DataFrame, iterations: int = 20) -> Self:
         """Learn from ``message`` and ``abusive`` of the ``train`` rows of `with_verdicts`."""
         examples = judged.where(F.col("split") == "train").select(
             "message", F.col("abusive").cast("double").alias("label")
         )
-        return cls._fit(LogisticRegression(maxIter=iterations), examples, [0.0, 1.0])
+        estimator = LogisticRegression(
+            maxIter=iterations, rawPredictionCol="_margins", probabilityCol="_chances"
+        )
+        return cls._fit(estimator, examples, [0.0, 1.0])
 
     def rate(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` that each ``message`` is abusive. Also works on a stream."""
-        return rows.withColumn("probability", 1 / (1 + F.exp(-self._margin())))
+        return self._apply(rows, "probability", vector_to_array("_chances")[1])
 
 
 def with_verdicts(entries: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ from roomtone.operators.filters import having
 class ScoreModel(TextModel):
     """A ridge regression from a message's tokens to its score."""
 
+    model_class = LinearRegressionModel
+
     @classmethod
     def train(cls, entries: DataFrame, iterations: int = 15) -> Self:
         """Learn from the text and the score of the ``train`` rows of `with_split`."""
@@ -26,8 +28,8 @@ class ScoreModel(TextModel):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``predicted_score`` in [-1, 1] for each ``message``. Also works on a stream."""
-        in_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), self._margin()))
-        return rows.withColumn("predicted_score", F.when(F.isnotnull("message"), in_range))
+        in_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "_prediction"))
+        return self._apply(rows, "predicted_score", in_range)
 
 
 def with_split(entries: DataFrame) -> DataFrame:

@@ -26,9 +26,11 @@ def mood_mixes(messages: DataFrame, min_scored: int = 10) -> DataFrame:
 
 def with_segments(mixes: DataFrame, k: int = 4, iterations: int = 12, seed: int = 1) -> DataFrame:
     """Add each of `mood_mixes`' k-means ``segment``. The input is read several times."""
-    if mixes.isEmpty():
+    mix = F.array(*SHARES)
+    # Spark's k-means fails on fewer than two different points.
+    if not mixes.agg(F.min(mix) != F.max(mix)).first()[0]:
         return mixes.withColumn("segment", F.lit(0))
-    points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = mixes.withColumn("features", array_to_vector(mix))
     model = KMeans(k=k, maxIter=iterations, seed=seed, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 

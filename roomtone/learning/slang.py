@@ -45,11 +45,11 @@ def spread_polarity(
         texts = scratch.save(_text_blocks(messages))
         values = _starting_values(texts, words, stop_words)
         copies = Window.partitionBy("token")
+        value = F.coalesce("listed", F.sum("total").over(copies) / F.sum("texts").over(copies))
         for _ in range(iterations):
             blocks = texts.groupBy("text_block").cogroup(values.groupBy("block"))
             sums = blocks.applyInArrow(_sum_text_means, _SUMS)
-            mean = F.sum("total").over(copies) / F.sum("texts").over(copies)
-            values = sums.select("block", "token", "listed", F.coalesce("listed", mean).alias("value"))
+            values = sums.select("block", "token", "listed", value.alias("value"))
 
         suggestions = (
             sums.groupBy("token")
@@ -64,7 +64,8 @@ def _text_blocks(messages: DataFrame) -> DataFrame:
     """Each distinct text's ``text_block``, and its distinct ``tokens`` with spaces between."""
     size = messages.agg(F.sum(F.octet_length("message"))).first()[0] or 0
     parallelism = messages.sparkSession.sparkContext.defaultParallelism
-    block = F.pmod(F.xxhash64("message"), F.lit(max(math.ceil(size / _BLOCK_BYTES), 2 * parallelism)))
+    block_count = max(math.ceil(size / _BLOCK_BYTES), 2 * parallelism)
+    block = F.pmod(F.xxhash64("message"), F.lit(block_count))
     texts = having(messages, "message").select("message").distinct()
     tokens = F.array_join(distinct_tokens("message"), " ")
     return texts.select(block.alias("text_block"), tokens.alias("tokens"))

@@ -1,22 +1,20 @@
 """What the models that learn from message texts have in common."""
 
-from typing import Self
+from collections.abc import Sequence
+from typing import ClassVar, Self
 
-import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.util import MLReadable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.functions.lookup import MAX_INLINE_ENTRIES, InlineMap
-from roomtone.functions.text import distinct_tokens
+from roomtone.functions.text import tokens
 from roomtone.operators.merging import cached
 
-_TEST_EVERY = 5
+HASH_SLOTS = 2**18
 
-_WEIGHTS = "token string, weight double"
-# No token is empty, so this row of the weights is free to hold the intercept.
-_INTERCEPT = ""
+_TEST_EVERY = 5
 
 
 def split(has_target: Column, otherwise: str) -> Column:
@@ -25,54 +23,53 @@ def split(has_target: Column, otherwise: str) -> Column:
     return F.when(has_target, F.when(held_out, "test").otherwise("train")).otherwise(otherwise)
 
 
-def commonest(uses: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` commonest values of ``token`` with their counts: a model's vocabulary."""
-    return dict(uses.groupBy("token").count().orderBy(F.desc("count"), "token").take(size))
-
-
 class TextModel:
-    """A linear model over the set of tokens in ``message``.
+    """A linear Spark ML model over the set of tokens in ``message``.
 
-    Spark ML fits it. What is kept is a plain table of ``token`` and ``weight``, which people can
-    read and which is applied by built-in expressions. It covers the commonest training tokens,
-    as many as an `InlineMap` holds, so its size does not grow with the data.
+    Tokens are hashed into a fixed number of slots. So there is no vocabulary to build or cut, and
+    the model's size does not grow with the data.
     """
 
-    def __init__(self, weights: DataFrame):
-        self.weights = weights
+    model_class: ClassVar[type[MLReadable]]
+
+    def __init__(self, model: Model):
+        self._model = model
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, path: str) -> Self:
         """The model saved at ``path``."""
-        return cls(spark.read.schema(_WEIGHTS).parquet(path))
+        return cls(cls.model_class.load(path))
 
     def save(self, path: str) -> None:
         """Save the model to a new folder."""
-        self.weights.write.parquet(path)
+        self._model.save(path)
 
     @classmethod
-    def _fit(cls, estimator: Estimator, examples: DataFrame, extremes: list[float]) -> Self:
+    def _fit(cls, estimator: Estimator, examples: DataFrame, extremes: Sequence[float]) -> Self:
         """Fit to ``message`` and ``label``, with a ridge penalty worth one example.
 
         An empty text with each of the ``extremes`` as its label acts as a prior on the base
         rate. It keeps the fit defined when the examples are all alike, or when there are none.
         """
-        spark = examples.sparkSession
-        prior = spark.range(1, numPartitions=1).select(
-            F.lit("").alias("message"), F.explode(F.lit(extremes)).alias("label")
+        prior = examples.sparkSession.range(1, numPartitions=1).select(
+            F.lit("").alias("message"), F.explode(F.lit(list(extremes))).alias("label")
         )
-        texts = examples.unionByName(prior).select(distinct_tokens("message").alias("tokens"), "label")
-        with cached(texts):
-            penalty = {estimator.regParam: 1 / texts.count(), estimator.standardization: False}
-            uses = texts.select(F.explode("tokens").alias("token"))
-            vocabulary = [_INTERCEPT, *commonest(uses, MAX_INLINE_ENTRIES - 1)]
-            vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-            fitted = estimator.fit(vectoriser.transform(texts), penalty)
-        weights = [fitted.intercept, *fitted.coefficients.toArray()[1:]]
-        return cls(spark.createDataFrame(pa.table({"token": vocabulary, "weight": weights})))
-
-    def _margin(self) -> Column:
-        """The intercept plus the weights of the message's tokens; null for a null message."""
-        weights = InlineMap.of(self.weights)
-        terms = F.array_append(distinct_tokens("message"), _INTERCEPT)
-        return F.aggregate(terms, F.lit(0.0), lambda sum_, term: sum_ + F.zeroifnull(weights.get(term)))
+        vectors = _with_features(examples.unionByName(prior), HASH_SLOTS)
+        with cached(vectors.select("_features", "label")) as training:
+            estimator.setParams(
+                featuresCol="_features",
+                predictionCol="_prediction",
+                regParam=1 / training.count(),
+                standardization=False,
+            )
+            return cls(estimator.fit(training))
+
+    def _apply(self, rows: DataFrame, name: str, result: Column) -> DataFrame:
+        """Add a ``result`` made of the model's output columns; null for a null message."""
+        predicted = self._model.transform(_with_features(rows, self._model.numFeatures))
+        return predicted.select(*rows.columns, F.when(F.isnotnull("message"), result).alias(name))
+
+
+def _with_features(rows: DataFrame, slots: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=slots, binary=True, inputCol="_tokens", outputCol="_features")
+    return hasher.transform(rows.withColumn("_tokens", tokens(F.coalesce("message", F.lit("")))))

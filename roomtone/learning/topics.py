@@ -1,19 +1,19 @@
 """What the community talks about, and in what mood.
 
-A single chat line is too short to show a topic, but a room stays on one for a while. So the
-talk is cut into conversations, which are clustered by their words with spherical k-means on
-TF-IDF vectors (Dhillon and Modha, "Concept decompositions for large sparse text data using
-clustering", 2001). A word belongs to a topic if most of its weight lies in that cluster, which
-leaves out the words that go with any topic. A message is then placed by its own words.
+A single chat line is too short to show a topic, but a room stays on one for a while. So the talk
+is cut into conversations, and Spark sums up in one matrix how often the common words meet in
+them. Its size is set by the vocabulary alone. The leading eigenvectors place words that keep the
+same company in the same direction, and each topic is gathered around an anchor word (Arora et
+al., "A practical algorithm for topic modeling with provable guarantees", ICML 2013).
 """
 
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +21,7 @@ from roomtone.functions import bands
 from roomtone.functions.lookup import InlineMap
 from roomtone.functions.text import distinct_tokens, tokens
 from roomtone.functions.times import micros, slot
-from roomtone.learning.text_model import commonest
 from roomtone.operators.filters import having, without_stop_words
-from roomtone.operators.merging import cached
 from roomtone.operators.ranking import top_per_group
 from roomtone.sources.scratch import Scratch
 
@@ -31,43 +29,42 @@ from roomtone.sources.scratch import Scratch
 _CONVERSATION_LENGTH = timedelta(minutes=30)
 _CONVERSATION_MESSAGES = 500
 
-_MIN_WORD_SHARE = 0.5
+# A word joins the vocabulary with this many messages, and a topic with this cosine to its anchor.
+_MIN_MESSAGES = 8
+_MIN_CLOSENESS = 0.7
+
 _TOPIC_WORDS = pa.schema({"token": pa.string(), "topic": pa.int32(), "weight": pa.float64()})
 
 
 def learn_topic_words(
     messages: DataFrame,
     stop_words: DataFrame | None = None,
-    topics: int = 24,
-    vocabulary_size: int = 2000,
-    iterations: int = 10,
-    seed: int = 1,
+    topics: int = 20,
+    vocabulary_size: int = 1500,
 ) -> DataFrame:
     """The words of up to ``topics`` topics: ``token``, its ``topic`` and its ``weight`` there."""
     spark = messages.sparkSession
+    vocabulary = _common_words(messages, stop_words, vocabulary_size)
+    if not vocabulary:
+        return spark.createDataFrame(_TOPIC_WORDS.empty_table())
     with Scratch(spark, "topics") as scratch:
-        said = _with_conversation(messages, scratch).select(
-            "conversation", F.explode(distinct_tokens("message")).alias("token")
-        )
-        said = scratch.save(without_stop_words(said.distinct(), stop_words))
-        frequencies = commonest(said, vocabulary_size)
-        if not frequencies:
-            return spark.createDataFrame(_TOPIC_WORDS.empty_table())
-        mass = _cluster(said, frequencies, KMeans(k=topics, maxIter=iterations, seed=seed))
-
-    words = pa.table([list(frequencies), mass.argmax(axis=0), mass.max(axis=0)], schema=_TOPIC_WORDS)
-    return spark.createDataFrame(words.filter(mass.max(axis=0) > _MIN_WORD_SHARE * mass.sum(axis=0)))
+        meetings = _meetings(_with_conversation(messages, scratch), vocabulary)
+    return spark.createDataFrame(_gather(vocabulary, _directions(meetings, topics)))
 
 
-def with_topic(messages: DataFrame, topic_words: DataFrame) -> DataFrame:
-    """Add the ``topic`` of each message's weightiest topic word; null if it has none."""
-    claims = InlineMap.of(topic_words.select("token", F.struct("weight", "topic").alias("claim")))
-    strongest = F.array_max(F.transform(tokens("message"), claims.get))
-    return messages.withColumn("topic", strongest["topic"])
+def with_topics(messages: DataFrame, topic_words: DataFrame) -> DataFrame:
+    """Each message once for every ``topic`` that it has a word of, or once with a null topic."""
+    topic_of = InlineMap.of(topic_words.select("token", "topic"))
+    touched = F.array_compact(F.array_distinct(F.transform(tokens("message"), topic_of.get)))
+    return messages.withColumn("topic", F.explode_outer(touched))
 
 
 def topic_mood(messages: DataFrame, topic_words: DataFrame, keywords: int = 8) -> DataFrame:
-    """Each topic's leading ``keywords`` and mood. Messages without a topic share a null one."""
+    """Each topic's leading ``keywords``, and the mood of the messages that touch on it.
+
+    Insults tend to form a topic of their own. As a message counts for all its topics, they do not
+    draw the toxic messages away from the subjects that provoked them.
+    """
     ranked = F.sort_array(F.collect_list(F.struct("rank", "token")))
     names = (
         top_per_group(topic_words, ["topic"], keywords, F.desc("weight"), "token")
@@ -75,13 +72,20 @@ def topic_mood(messages: DataFrame, topic_words: DataFrame, keywords: int = 8) -
         .agg(F.array_join(ranked["token"], " ").alias("keywords"))
     )
     moods = (
-        with_topic(having(messages, "message"), topic_words)
+        with_topics(having(messages, "message"), topic_words)
         .groupBy("topic")
         .agg(*bands.mood_measures())
     )
     return moods.join(names, "topic", "left").select(*names.columns, *moods.columns[1:])
 
 
+def _common_words(messages: DataFrame, stop_words: DataFrame | None, size: int) -> list[str]:
+    used = messages.select(F.explode(distinct_tokens("message")).alias("token"))
+    counts = used.groupBy("token").count().where(F.col("count") >= _MIN_MESSAGES)
+    commonest = without_stop_words(counts, stop_words).orderBy(F.desc("count"), "token")
+    return [row.token for row in commonest.take(size)]
+
+
 def _with_conversation(messages: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``message`` with an id of its ``conversation``."""
     period = F.xxhash64("channel", slot("ts", _CONVERSATION_LENGTH))
@@ -95,23 +99,40 @@ def _with_conversation(messages: DataFrame, scratch: Scratch) -> DataFrame:
     return talk.join(busy, "period", "left").select(conversation, "message")
 
 
-def _cluster(said: DataFrame, frequencies: dict[str, int], k_means: KMeans) -> np.ndarray:
-    """The weight that each cluster (row) holds of each word of the vocabulary (column)."""
-    vocabulary = list(frequencies)
-    known = said.sparkSession.createDataFrame(pa.table({"token": vocabulary}))
-    # A conversation has each word once, so no list is longer than the vocabulary.
+def _meetings(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two words share a conversation. One with n words counts 1 / n for each pair."""
+    known = talk.sparkSession.createDataFrame(pa.table({"token": vocabulary}))
+    # However busy a conversation is, its set of words is no larger than the vocabulary.
     conversations = (
-        said.join(F.broadcast(known), "token")
+        talk.select("conversation", F.explode(tokens("message")).alias("token"))
+        .join(F.broadcast(known), "token")
         .groupBy("conversation")
-        .agg(F.collect_list("token").alias("tokens"))
+        .agg(F.collect_set("token").alias("tokens"))
     )
-    with cached(conversations):
-        rarity = np.log1p(conversations.count() / np.array(list(frequencies.values())))
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present")
-        weigher = ElementwiseProduct(
-            scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="features"
-        )
-        vectors = weigher.transform(counter.transform(conversations))
-        model = k_means.setDistanceMeasure("cosine").fit(vectors)
-        centres = np.array(model.clusterCenters())
-        return centres * np.array(model.summary.clusterSizes[: len(centres)])[:, None]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present")
+    scaler = Normalizer(inputCol="present", outputCol="vector")
+    vectors = scaler.transform(counter.transform(conversations)).select("vector")
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+
+
+def _directions(meetings: np.ndarray, dimensions: int) -> np.ndarray:
+    """One point per word. It lies the further out, the more the word sticks to its own company."""
+    root_frequency = np.sqrt(meetings.sum(axis=0))
+    by_chance = np.outer(root_frequency, root_frequency)
+    excess = meetings / by_chance - by_chance / meetings.sum()
+    np.fill_diagonal(excess, 0)
+    strengths, axes = np.linalg.eigh(excess)
+    return axes[:, -dimensions:] * np.maximum(strengths[-dimensions:], 0)
+
+
+def _gather(vocabulary: list[str], points: np.ndarray) -> pa.Table:
+    """Make the outermost word that has no topic yet the anchor of the next, while any is left."""
+    lengths = np.linalg.norm(points, axis=1)
+    topic, weight = np.full(len(points), -1), _MIN_CLOSENESS * lengths
+    for number in range(points.shape[1]):
+        free = np.where(topic < 0, lengths, 0)
+        if np.isclose(free.max(), 0):
+            break
+        pull = points @ points[free.argmax()] / free.max()
+        topic, weight = np.where(pull > weight, number, topic), np.maximum(pull, weight)
+    return pa.table([vocabulary, topic, weight], schema=_TOPIC_WORDS).filter(topic >= 0)

@@ -5,13 +5,15 @@ import logging
 from collections.abc import Sequence
 
 from roomtone.cli import batch, streams
-from roomtone.cli.arguments import Command
-from roomtone.session import build_session
+from roomtone.cli.arguments import SETTINGS, Command
+from roomtone.session import build_session, single_machine
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result has the chosen job's function in ``run``."""
-    parser = argparse.ArgumentParser("roomtone", description="Measure the mood of a chat community.")
+    parser = argparse.ArgumentParser("roomtone", description="Measure the mood of a chat.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    parser.add_argument("--conf", help="a Spark setting", **SETTINGS)
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for member in (*vars(streams).values(), *vars(batch).values()):
         if isinstance(member, Command):
@@ -24,4 +26,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roomtone").setLevel(logging.INFO)
-    args.run(build_session(f"roomtone {args.job}"), args)
+    settings = (single_machine(args.local) if args.local else {}) | dict(args.conf)
+    args.run(build_session(f"roomtone {args.job}", settings), args)

@@ -15,6 +15,17 @@ Options = Callable[[ArgumentParser], object]
 Run = Callable[[SparkSession, Namespace], object]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
+# The details of an option that can be repeated to collect settings.
+SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+
+
 @dataclass(frozen=True)
 class Command:
     """A subcommand, named after its function and described by that function's docstring."""
@@ -52,11 +63,12 @@ def endpoint(name: str, text: str, default_format: str = "parquet") -> Options:
     def add(parser: ArgumentParser) -> None:
         parser.add_argument(f"--{name}", metavar="PATH", help=f"{text}; a connector needs no path")
         parser.add_argument(
-            f"--{name}-format", default=default_format, metavar="FORMAT", help="default: %(default)s"
-        )
-        parser.add_argument(
-            f"--{name}-option", action="append", default=[], type=_setting, metavar="KEY=VALUE"
+            f"--{name}-format",
+            default=default_format,
+            metavar="FORMAT",
+            help="default: %(default)s",
         )
+        parser.add_argument(f"--{name}-option", help="a setting of the format", **SETTINGS)
 
     return add
 
@@ -85,15 +97,8 @@ def stop_words_of(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return Source(args.stop_words).read(spark, schemas.STOP_WORDS) if args.stop_words else None
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not separator:
-        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
-    return key, value
-
-
 def _address(args: Namespace, name: str) -> tuple[str | None, str, dict[str, str]]:
     path, kind, settings = (getattr(args, name + suffix) for suffix in ("", "_format", "_option"))
     if path is None and not settings and kind != "console":
-        raise SystemExit(f"give --{name}, or choose a connector by --{name}-format and --{name}-option")
+        raise SystemExit(f"give --{name}, or a connector by --{name}-format and --{name}-option")
     return path, kind, dict(settings)

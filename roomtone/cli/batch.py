@@ -35,7 +35,9 @@ DESTINATION = required("destination", "the folder to write to")
 
 def _index(spark: SparkSession, args: Namespace) -> DataFrame:
     table = Table(spark, args.index)
-    return table.read() if table.exists() else Source(args.index).read(spark, schemas.INDEXED_MESSAGES)
+    if table.exists():
+        return table.read()
+    return Source(args.index).read(spark, schemas.INDEXED_MESSAGES)
 
 
 @command(
@@ -97,7 +99,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 @command(
     INDEX,
     DESTINATION,
-    required("until", "the UTC time up to which the index is complete", type=datetime.fromisoformat),
+    required("until", "how far the index is complete, in UTC", type=datetime.fromisoformat),
 )
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Merge the newly indexed entries into the daily mood table of the rooms."""
@@ -141,7 +143,9 @@ def _query_choice(parser: ArgumentParser) -> None:
     queries = all_queries()
     parser.add_argument("name", choices=queries, metavar="NAME")
     parser.formatter_class = RawDescriptionHelpFormatter
-    summaries = [f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()]
+    summaries = [
+        f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()
+    ]
     parser.epilog = "\n".join(["queries:", *summaries]).replace("%", "%%")
 
 

@@ -25,6 +25,7 @@ from roomtone.cli.arguments import (
 from roomtone.jobs.scored_store import message_store, quarantine_store
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import Scorer, TextBlobScorer
+from roomtone.operators.records import as_posts
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.store import Table
@@ -38,8 +39,8 @@ logger = logging.getLogger(__name__)
 Start = Callable[[SparkSession, Namespace, Schedule], StreamJob]
 
 EVENTS = endpoint("events", "the chat clients' events")
-POSTS = endpoint("posts", "the posts that reach the relay")
-TOPIC_IN = endpoint("topic", "the message topic: text for JSON lines, parquet for a capture", "text")
+POSTS = endpoint("posts", "the posts that reach the relay, or a Kafka topic of payloads")
+TOPIC_IN = endpoint("topic", "the topic: text for JSON lines, parquet for a capture", "text")
 TOPIC_OUT = endpoint("output", "the topic to publish to", "text")
 OUTPUT = endpoint("output", "where to append the result")
 TABLE = required("table", "the folder of the table to keep current")
@@ -81,7 +82,10 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _posts(spark: SparkSession, args: Namespace) -> DataFrame:
-    return source_of(args, "posts").stream(spark, schemas.CHAT_POSTS)
+    source = source_of(args, "posts")
+    if source.format == "kafka":
+        return as_posts(read_topic(spark, source, streaming=True))
+    return source.stream(spark, schemas.CHAT_POSTS)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,7 +142,8 @@ def publish_scored(spark: SparkSession, args: Namespace, schedule: Schedule) ->
 def upsert(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Store each position of the topic once, even after a lost checkpoint."""
     tables = message_store(spark, args.store), quarantine_store(spark, args.quarantine)
-    return scoring.start_upserting(_records(spark, args), lexicon_of(spark, args), *tables, schedule)
+    records, lexicon = _records(spark, args), lexicon_of(spark, args)
+    return scoring.start_upserting(records, lexicon, *tables, schedule)
 
 
 @stream_command(POSTS, WORDS, required("model", "a model that train-abuse has saved"), OUTPUT)

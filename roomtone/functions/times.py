@@ -86,7 +86,8 @@ def format_utc(time: Column | str) -> Column:
     """Write a timestamp as `parse_utc` reads it, without the fraction when that is zero."""
     value = F.unix_micros(time)
     fraction = F.pmod(value, F.lit(1_000_000))
-    wall_clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.lit(_MICROSECOND) * (value - fraction)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = epoch + F.lit(_MICROSECOND) * (value - fraction)
     digits = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
     return F.concat(
         F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The declared top-level members of a message. All four are text.
 PAYLOAD_FIELDS = ("username", "message", "timestamp", "channel")
 
+# The field in which `decode` keeps the text of a value that it could not read to the end.
+UNREAD = "_unread"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,11 +23,12 @@ def decode(value: str, fields: Sequence[str] = PAYLOAD_FIELDS, **typed_fields: s
     """A struct of the named top-level members of a UTF-8 JSON object.
 
     ``fields`` are read as text and ``typed_fields`` as the given SQL types. A missing member is
-    null, and so is every member of a value that is not a JSON object.
+    null. If `UNREAD` is set, the value is no JSON object and its members mean nothing.
     """
-    types = dict.fromkeys(fields, "string") | typed_fields
+    types = dict.fromkeys(fields, "string") | typed_fields | {UNREAD: "string"}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    return F.from_json(F.col(value).cast("string"), schema, _STRICT_JSON)
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": UNREAD}
+    return F.from_json(F.col(value).cast("string"), schema, options)
 
 
 def members(value: str) -> Column:

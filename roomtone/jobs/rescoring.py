@@ -24,7 +24,10 @@ def rescore(store: Table, lexicon: Lexicon, partitions_per_commit: int = 31) ->
     for first in range(0, len(pending), partitions_per_commit):
         folders = store.folders(pending[first : first + partitions_per_commit])
         entries = _with_history(store.read(folders)).withColumn("scored_with", F.lit(fingerprint))
-        store.replace(folders, with_score(entries, lexicon))
+        rescored = with_score(entries, lexicon)
+        if "label" in rescored.columns:
+            rescored = rescored.withColumn("label", bands.label())
+        store.replace(folders, rescored)
     return len(pending)
 
 

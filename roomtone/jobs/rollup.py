@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtone.functions import bands
 from roomtone.functions.times import epoch_micros, from_epoch_micros, instant, utc_day, week_of
 from roomtone.operators.filters import having
-from roomtone.operators.merging import adding, merge
+from roomtone.operators.merging import add_up, merge
 from roomtone.sources.store import Load, Table
 
 _WRITER = "indexed_at"
@@ -45,7 +45,7 @@ class DailyRollup:
             bands.message_count(), bands.scored_count(), bands.toxic_count(), bands.score_sum()
         )
         changes = days.withColumn("week", week_of("day"))
-        merge(self._table, changes, adding("day", "channel", "week"), load)
+        merge(self._table, changes, lambda rows: add_up(rows, "day", "channel", "week"), load)
 
     def read(self) -> DataFrame:
         """Messages, scored and toxic messages, and the mean score per UTC day and room."""

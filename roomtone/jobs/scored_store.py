@@ -38,7 +38,10 @@ def load_entries(entries: DataFrame, store: Table) -> None:
 
 
 def split_topic(records: DataFrame, destination: str) -> DataFrame:
-    """Write each position to ``route=usable`` or ``route=dead`` in a new folder; return the dead."""
+    """Write each position to ``route=usable`` or ``route=dead`` in a new folder.
+
+    Returns the dead letters.
+    """
     route = F.when(F.isnull("reason"), "usable").otherwise("dead")
     written = write_and_read(triage(records).withColumn("route", route), destination, "route")
     return written.where(F.col("route") == "dead").drop("route")
@@ -47,18 +50,23 @@ def split_topic(records: DataFrame, destination: str) -> DataFrame:
 def backfill(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Replace the days of the store that ``records`` have messages for, and keep the others.
 
-    ``records`` must therefore hold the whole history of those days, late arrivals included.
+    ``records`` must therefore hold the whole history of those days, late arrivals included. That
+    is too much to cache, so it is decoded once for each table.
     """
-    with cached(with_score(triage(records), lexicon)) as scored:
-        run_together(
-            store.spark,
-            lambda: store.overwrite_partitions(store.arrange(_usable(scored))),
-            lambda: upsert(quarantine, _dead(scored), POSITION),
-        )
+    sorted_out = triage(records)
+
+    def keep_messages() -> None:
+        store.overwrite_partitions(store.arrange(_usable(with_score(sorted_out, lexicon))))
+
+    def keep_dead_letters() -> None:
+        with cached(_dead(sorted_out)) as letters:
+            upsert(quarantine, letters, POSITION)
+
+    run_together(store.spark, keep_messages, keep_dead_letters)
 
 
 def upsert_records(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
-    """Add the positions that the tables lack, and bring the scores of the others up to date."""
+    """Add a batch's positions that the tables lack, and update the scores of the others."""
     with cached(with_score(triage(records), lexicon)) as scored:
         run_together(
             store.spark,

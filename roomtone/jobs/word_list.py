@@ -18,11 +18,12 @@ def publish_word_list(words: DataFrame, edits: DataFrame, destination: str) -> s
     folder, draft = Folder(spark, destination), draft_name()
     path = f"{folder.path}/{draft}"
     edited = apply_edits(words, edits)
+    rejected = check_edits(edits).where(F.col("status") != VALID)
     run_together(
         spark,
         lambda: edited.write.parquet(f"{path}/words"),
         lambda: words.write.parquet(f"{path}/previous"),
-        lambda: check_edits(edits).where(F.col("status") != VALID).write.parquet(f"{path}/rejected"),
+        lambda: rejected.write.parquet(f"{path}/rejected"),
     )
 
     entries = spark.read.schema(edited.schema).parquet(f"{path}/words").groupBy("word").count()

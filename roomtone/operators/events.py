@@ -11,7 +11,7 @@ PUBLIC_MESSAGE = "pubmsg"
 
 
 def _is_message() -> Column:
-    return F.col("event_type") == PUBLIC_MESSAGE
+    return F.col("event_type").eqNullSafe(PUBLIC_MESSAGE)
 
 
 def _defect() -> Column:

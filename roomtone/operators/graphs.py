@@ -23,7 +23,7 @@ _BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges between the names ``source`` and ``target``, and its ``component``.
+    """The ``component`` of each ``node`` of the edges between the names ``source`` and ``target``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020). Every node draws a hash and merges into the lowest draw that it is

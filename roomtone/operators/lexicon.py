@@ -33,7 +33,7 @@ class Lexicon:
 
 
 def word_roles(words: DataFrame) -> DataFrame:
-    """Each ``word`` with its ``role``, a struct with one of ``polarity``, ``factor``, ``negates``."""
+    """Each ``word`` and its ``role``, a struct with ``polarity``, ``factor`` or ``negates``."""
     # Any weight beyond this already saturates a hit, and cutting it there rules out overflow.
     limit = UNIT * UNIT
     weight = F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col("weight"))).cast("bigint")

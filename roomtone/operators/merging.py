@@ -1,4 +1,4 @@
-"""Merging rows into a partitioned `Table`. Only the partitions concerned are read or written."""
+"""Merging new rows into stored ones."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtone.sources.store import Load, Table
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
@@ -21,39 +21,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def merge(table: Table, changes: DataFrame, combine: Combine, load: Load | None = None) -> set[str]:
-    """Replace the partitions that ``changes`` touch with ``combine(stored rows, changes)``.
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the sum of every other column. A null key matches null."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def keep_highest(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the maximum of every other column: the latest of a growing count."""
+    maxima = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*maxima)
+
+
+def merge(table: Table, changes: DataFrame, fold: Fold, load: Load | None = None) -> set[str]:
+    """Replace the partitions that ``changes`` touch with ``fold`` of their rows and the changes.
 
     A load that the table already has is left out. Returns the touched partitions either way.
     """
     with cached(changes):
         partitions = table.partitions_of(changes)
         folders = table.folders(partitions)
-        table.replace(folders, table.arrange(combine(table.read(folders), changes)), load)
+        merged = fold(table.read(folders).unionByName(changes))
+        table.replace(folders, table.arrange(merged), load)
     return partitions
 
 
-def adding(*keys: str) -> Combine:
-    """For `merge`: sum all other columns of rows with equal keys. A null key matches null."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
-
-    return combine
-
-
-def replacing(*keys: str) -> Combine:
-    """For `merge`: a change takes the place of the stored row with the same non-null keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-    return combine
-
-
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence[str] = ()) -> None:
-    """Store rows with distinct keys in a table that is too large to rewrite for every load.
+    """Store rows with distinct keys in a partitioned table that is too large to rewrite.
 
     A key must always fall in the same partition, and only its ``mutable`` columns may differ
     between deliveries. New keys are appended and repeated rows cost no write. A partition is
@@ -70,7 +64,8 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
         touched = changes.groupBy(table.partition_name()).agg(F.count("_stored")).collect()
         if touched:
             outdated = table.folders({partition for partition, updates in touched if updates})
-            merged = replacing(*keys)(table.read(outdated), changes.drop("_stored"))
+            kept = table.read(outdated).join(changes, list(keys), "left_anti")
+            merged = kept.unionByName(changes.drop("_stored"), allowMissingColumns=True)
             table.replace(outdated, table.arrange(merged))
 
 

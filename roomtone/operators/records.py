@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions import wire
@@ -13,6 +13,14 @@ from roomtone.functions.wire import PAYLOAD_FIELDS
 # Together these identify a record. Rows at the same position are redeliveries of it.
 POSITION = ("log_partition", "log_offset")
 
+# A record's id leaves room for this many partitions.
+_MAX_PARTITIONS = 2**16
+
+
+def record_id() -> Column:
+    """A record's position as one number, which stays the same however often it is delivered."""
+    return F.col("log_offset") * _MAX_PARTITIONS + F.col("log_partition")
+
 
 def to_records(rows: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """One JSON ``value`` per row, ready for a topic."""
@@ -23,8 +31,17 @@ def with_payload(
     records: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, **typed_fields: str
 ) -> DataFrame:
     """Add the members of each record's ``value`` as columns. An unreadable record gets nulls."""
-    payload = once(wire.decode("value", fields, **typed_fields))
-    return records.withColumn("payload", payload).select(*records.columns, "payload.*")
+    decoded = records.withColumn("payload", once(wire.decode("value", fields, **typed_fields)))
+    intact = F.when(F.isnull(f"payload.{wire.UNREAD}"), F.col("payload"))
+    members = [intact[name].alias(name) for name in (*fields, *typed_fields)]
+    return decoded.select(*records.columns, *members)
+
+
+def as_posts(records: DataFrame) -> DataFrame:
+    """Records in the shape of the relay's posts, so that the live views can follow a topic."""
+    return with_payload(records).select(
+        record_id().alias("msg_id"), *PAYLOAD_FIELDS, F.col("broker_ts").alias("arrived_at")
+    )
 
 
 def with_time(payloads: DataFrame) -> DataFrame:

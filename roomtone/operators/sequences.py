@@ -25,7 +25,8 @@ def with_blocks(
     if largest is None or largest <= max_rows:
         return hourly
     ranged = rows.repartitionByRange(*keys, time, tiebreak)
-    return Scratch(rows.sparkSession, "blocks").save(ranged.withColumn("block", F.spark_partition_id()))
+    numbered = ranged.withColumn("block", F.spark_partition_id())
+    return Scratch(rows.sparkSession, "blocks").save(numbered)
 
 
 def neighbours(blocked: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:

@@ -37,7 +37,7 @@ FROM {sql.EVENTS} WHERE event_type = 'pubmsg' AND source IS NOT NULL AND len(arg
 
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the public messages that cannot become a payload, and list them with the reason."""
+    """Quarantine the public messages that cannot become a payload, and list the reasons."""
     rejects = rejected_events(read_table(spark, data_dir, "chat_events"))
     quarantined = write_and_read(rejects, new_folder(spark, "rejected-events"))
     return quarantined.select("event_id", "channel", "received_at", "reason")

@@ -1,10 +1,13 @@
 """What the chat talks about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtone.functions import bands
 from roomtone.plans import sql
 from roomtone.reports import keywords
+from roomtone.reports.search import search
 from roomtone.sources.tables import read_index, read_table
 
 _TOKEN_USES = f"(SELECT *, {sql.label()} AS label, unnest({sql.TOKENS}) AS token FROM {sql.INDEX})"
@@ -107,3 +110,28 @@ def frequent_keywords_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords with at least 0.2% of all uses, found in bounded memory."""
     stop_words = read_table(spark, data_dir, "stop_words")
     return keywords.frequent_keywords(read_index(spark, data_dir), stop_words)
+
+
+def search_messages(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("stupid", "idiot")
+) -> DataFrame:
+    """The hundred messages that match some search terms best, with who wrote them and where."""
+    return search(read_index(spark, data_dir).drop("indexed_at"), terms)
+
+
+SEARCH_MESSAGES_SQL = sql.top(
+    f"""WITH uses AS (
+        SELECT entry_id, token, count(*) AS n, count(*) OVER (PARTITION BY token) AS holders,
+            length(any_value(message))
+                / (SELECT avg(length(message)) FROM indexed_messages) AS relative_length
+        FROM {_TOKEN_USES} WHERE token IN ('stupid', 'idiot') GROUP BY entry_id, token),
+    matches AS (
+        SELECT entry_id, sum(
+            ln((SELECT count(message) + 1 FROM indexed_messages) / (holders + 0.5))
+                * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * relative_length))) AS relevance
+        FROM uses GROUP BY entry_id)
+    SELECT entry_id, username, message, ts, channel, sentiment_score, relevance
+    FROM {sql.INDEX} JOIN matches USING (entry_id)""",
+    order="relevance DESC, entry_id",
+    k=100,
+)

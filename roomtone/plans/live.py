@@ -48,7 +48,7 @@ def stream_ten_minute_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "window-unique")
     table = windows.unique_table(spark, path)
     windows.start_unique(_posts(spark, data_dir), table, schedule).wait()
-    return table.read().drop("week")
+    return table.read()
 
 
 STREAM_TEN_MINUTE_UNIQUE_SQL = f"""
@@ -63,7 +63,7 @@ def stream_ten_minute_unique_approx(spark: SparkSession, data_dir: str) -> DataF
     path, schedule = _new_view(spark, "window-estimates")
     table = windows.estimates_table(spark, path)
     windows.start_estimates(_posts(spark, data_dir), table, schedule).wait()
-    return table.read().drop("week")
+    return table.read()
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,8 @@ def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TOP_KEYWORDS_SQL = sql.top(
-    f"""SELECT token, count(*) AS uses FROM (SELECT unnest({sql.TOKENS}) AS token FROM {sql.RECORDS})
+    f"""SELECT token, count(*) AS uses
+    FROM (SELECT unnest({sql.TOKENS}) AS token FROM {sql.RECORDS})
     WHERE {sql.NO_STOP_WORD} GROUP BY token""",
     order="uses DESC, token",
     k=10,
@@ -114,7 +115,7 @@ def stream_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "chatter-growth")
     table = boards.growth_table(spark, path)
     boards.start_chatter_growth(_posts(spark, data_dir), table, schedule).wait()
-    return table.read().drop("bucket")
+    return table.read()
 
 
 STREAM_USER_GROWTH_SQL = f"""
@@ -130,7 +131,7 @@ def stream_mood_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "heatmap")
     table = mood.heatmap_table(spark, path)
     mood.start_heatmap(_posts(spark, data_dir), _lexicon(spark, data_dir), table, schedule).wait()
-    return table.read().drop("week", "score_sum")
+    return table.read().drop("score_sum")
 
 
 STREAM_MOOD_HEATMAP_SQL = f"""

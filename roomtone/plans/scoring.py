@@ -127,7 +127,8 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         except StreamingQueryException as error:
             if store.MESSAGE not in str(error):
                 raise
-    return store.read().groupBy(*POSITION).agg(F.count("*").alias("copies"), F.max(SCORE).alias(SCORE))
+    positions = store.read().groupBy(*POSITION)
+    return positions.agg(F.count("*").alias("copies"), F.max(SCORE).alias(SCORE))
 
 
 SCORE_STREAM_RESTART_SQL = f"""
@@ -192,9 +193,11 @@ def chat_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DATED_MESSAGES = f"""(
-    SELECT split_part(source, '!', 1) AS username, arguments[1] AS message, received_at AS ts, channel
+    SELECT split_part(source, '!', 1) AS username, arguments[1] AS message, received_at AS ts,
+        channel
     FROM {sql.EVENTS}
-    WHERE event_type = 'pubmsg' AND source IS NOT NULL AND message IS NOT NULL AND ts IS NOT NULL)"""
+    WHERE event_type = 'pubmsg' AND source IS NOT NULL
+        AND message IS NOT NULL AND ts IS NOT NULL)"""
 
 CHAT_TO_DASHBOARD_SQL = f"""
 SELECT {sql.HOUR} AS hour_start, channel, {sql.label()} AS label, count(*) AS messages,

@@ -111,13 +111,13 @@ def accumulate_windows(windows: DataFrame, value: str) -> DataFrame:
 
 def timeline(messages: DataFrame, width: timedelta = TEN_MINUTES) -> DataFrame:
     """`window_counts` with silent windows shown as zeros, and the running count of scores."""
-    filled = _time_axis(messages, width).join(window_counts(messages, width), "window_start", "left")
-    return accumulate_windows(filled.fillna(0), "scores")
+    axis, counts = _time_axis(messages, width), window_counts(messages, width)
+    return accumulate_windows(axis.join(counts, "window_start", "left").fillna(0), "scores")
 
 
 def _time_axis(messages: DataFrame, width: timedelta) -> DataFrame:
     """The ``window_start`` of every window from the first message to the last."""
-    span = messages.agg(slot(F.min("ts"), width).alias("first"), slot(F.max("ts"), width).alias("last"))
+    span = messages.agg(slot(F.min("ts"), width), slot(F.max("ts"), width)).toDF("first", "last")
     piece_start = F.explode(F.sequence("first", "last", F.lit(_AXIS_PIECE)))
     pieces = span.select(piece_start.alias("start"), "last").repartition("start")
     piece_end = F.least(F.col("start") + _AXIS_PIECE - 1, F.col("last"))

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtone.functions import wire
@@ -21,7 +21,8 @@ _STRETCH_BITS = 22
 
 def ingest_counters(events: DataFrame) -> DataFrame:
     """Sent, failed and ignored events per collector and UTC day."""
-    return events.groupBy("collector_id", utc_day("received_at").alias("day")).agg(*outcome_counts())
+    day = utc_day("received_at").alias("day")
+    return events.groupBy("collector_id", day).agg(*outcome_counts())
 
 
 def collector_outages(events: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
@@ -37,7 +38,8 @@ def collector_outages(events: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -
         .where(F.col("event_type").isin("welcome", "disconnect"))
         .select("collector_id", "received_at", "event_id", "event_type")
     )
-    parts = with_blocks(signals, ["collector_id"], "received_at", "event_id", max_block_rows).select(
+    blocked = with_blocks(signals, ["collector_id"], "received_at", "event_id", max_block_rows)
+    parts = blocked.select(
         "collector_id",
         "block",
         F.struct("received_at", "event_id").alias("start"),
@@ -45,7 +47,8 @@ def collector_outages(events: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -
         F.when(is_welcome, 0).otherwise(1).alias("disconnects"),
     )
     is_complete = (F.col("spell") > 0) & F.isnotnull("up_at")
-    spells = _join_spells(_join_spells(parts).withColumn("block", F.when(is_complete, F.col("block"))))
+    within_blocks = _join_spells(parts).withColumn("block", F.when(is_complete, F.col("block")))
+    spells = _join_spells(within_blocks)
     return spells.where(F.col("disconnects") > 0).select(
         "start.event_id",
         "collector_id",
@@ -108,7 +111,7 @@ def offset_audit(records: DataFrame) -> DataFrame:
 def _join_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """Fold disjoint spans of offsets into one per key, counting the gaps between them too."""
     in_order = Window.partitionBy(*keys).orderBy("first_offset")
-    gap_before: Column = F.col("first_offset") - F.lag("last_offset").over(in_order) - 1
+    gap_before = F.col("first_offset") - F.lag("last_offset").over(in_order) - 1
     return (
         spans.withColumn("gap_before", gap_before)
         .groupBy(*keys)

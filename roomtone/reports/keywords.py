@@ -44,7 +44,9 @@ def vocabulary(messages: DataFrame) -> DataFrame:
     )
 
 
-def top_keywords(messages: DataFrame, stop_words: DataFrame | None = None, k: int = 10) -> DataFrame:
+def top_keywords(
+    messages: DataFrame, stop_words: DataFrame | None = None, k: int = 10
+) -> DataFrame:
     """The ``k`` most used tokens."""
     return top(without_stop_words(token_uses(messages), stop_words), k, F.desc("uses"), "token")
 
@@ -113,24 +115,18 @@ def frequent_keywords(
     A frequent-items sketch with c counters is off by less than 3.5 / c of all uses; it is sized
     to make that a fifth of ``min_share``, and the cut lies midway between the two shares.
     """
-    counters = math.ceil(3.5 * 5 / min_share)
-    used = messages.select(F.explode(tokens("message")).alias("token"))
-    partial = (
-        without_stop_words(used, stop_words)
-        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(counters)).alias("sketch"),
-            F.count("*").alias("uses"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
-        F.sum("uses").alias("total_uses"),
-    )
+    counters = F.lit(math.ceil(3.5 * 5 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("token"), counters)
+    union = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function(
         "approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share))
     )
+    used = messages.select(F.explode(tokens("message")).alias("token"))
     return (
-        merged.select(F.inline(leaders).alias("token", "uses_estimate"), "total_uses")
+        without_stop_words(used, stop_words)
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
+        .agg(union.alias("sketch"), F.sum("uses").alias("total_uses"))
+        .select(F.inline(leaders).alias("token", "uses_estimate"), "total_uses")
         .where(F.col("uses_estimate") >= 0.75 * min_share * F.col("total_uses"))
     )

@@ -56,15 +56,16 @@ def review_sample(
 ) -> DataFrame:
     """An even, repeatable draw of unreviewed messages from each band.
 
-    The entries with the lowest hash of seed and id win, so row order plays no part.
+    The entries with the lowest hash of seed and id win, so row order plays no part. Texts are
+    fetched for the winners only, so the draw shuffles none.
     """
     candidates = (
         having(entries, "message")
         .where(bands.is_scored())
+        .select("entry_id", bands.label().alias("label"))
         .join(reviews.select("entry_id").distinct(), "entry_id", "left_anti")
-        .select("entry_id", bands.label().alias("label"), "message")
     )
     draw = F.xxhash64(F.lit(seed), "entry_id")
-    return top_per_group(candidates, ["label"], per_label, draw, "entry_id").select(
-        *candidates.columns
-    )
+    winners = top_per_group(candidates, ["label"], per_label, draw, "entry_id")
+    texts = entries.select("entry_id", "message")
+    return F.broadcast(winners).join(texts, "entry_id").drop("rank")

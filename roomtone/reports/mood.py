@@ -98,7 +98,10 @@ def toxicity_concentration(
     order. There are at most about sqrt(2 n) of them for n toxic messages.
     """
     per_chatter = (
-        having(messages, "username").where(bands.is_scored()).groupBy("username").agg(bands.toxic_count())
+        having(messages, "username")
+        .where(bands.is_scored())
+        .groupBy("username")
+        .agg(bands.toxic_count())
     )
     # A tier without members keeps the result's rows in place when nobody has a score.
     empty_tier = messages.sparkSession.range(1, numPartitions=1).select("id", "id")

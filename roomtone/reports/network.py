@@ -42,7 +42,9 @@ def hostile_groups(messages: DataFrame) -> DataFrame:
     return named.select(F.col("node").alias("username"), "group_name", "group_size")
 
 
-def chatter_influence(messages: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def chatter_influence(
+    messages: DataFrame, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """The PageRank of each chatter by the attention they draw, beside their toxic messages."""
     attention = _addressed(messages, messages).select("sender", "addressee", "messages")
     ranks = page_rank(attention.toDF("source", "target", "weight"), iterations, damping)

@@ -7,6 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Fixed when the session starts. Spark's web page opens a port, so it has to be asked for.
+_AT_START = {"spark.ui.enabled": "false"}
+
 # Applied only where the cluster or the caller has not made a choice.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,13 +22,39 @@ _DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {}))
+    spark = builder.getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def single_machine(cores: int, memory: str = "6g") -> dict[str, str]:
+    """Settings for `build_session` that cut the fixed costs of short runs on a local disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        # A heap of fixed shape reuses its pages. Fresh ones are slow on virtual machines.
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory} -XX:NewRatio=7 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        ),
+        # Noting the Python line behind every column makes plans five times slower to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Lets streams share compiled code and Python workers with the session.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Without its native library, Hadoop starts a process for each file and link it touches.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that use them, so workers need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

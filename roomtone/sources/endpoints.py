@@ -64,6 +64,12 @@ class Sink:
         address = {"kafka.bootstrap.servers": servers, "topic": topic}
         return cls(format="kafka", options=address | options)
 
+    @classmethod
+    def search_index(cls, nodes: str, index: str, **options: str) -> Self:
+        """An Elasticsearch index of scored records, each stored under its ``record_id``."""
+        address = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "record_id"}
+        return cls(format="org.elasticsearch.spark.sql", options=address | options)
+
     @classmethod
     def console(cls, rows_per_batch: int = 1000) -> Self:
         """The terminal, for watching a job. It shows only the first rows of a large batch."""

@@ -1,0 +1,47 @@
+"""A stored table for upserts whose keys lie all over it, as the names of chatters do."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roomtone.sources.store import Load, Table
+
+
+class KeyedTable:
+    """One row per key, kept current by a single streaming job.
+
+    Every batch has keys from nearly every file, so rewriting those would cost the whole table.
+    Instead an upsert appends its rows with their ``revision``, and reading keeps the newest row
+    of each key. After ``max_parts`` upserts the next one folds them all together.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_parts: int = 32
+    ):
+        self.revisions = Table(spark, path, schema=f"{schema}, revision bigint")
+        self._keys = keys
+        self._max_parts = max_parts
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match a row of ``among``, which has key columns only."""
+        parts = self.revisions.folders()
+        rows = self.revisions.read(parts)
+        if parts and among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return (self._newest(rows) if len(parts) > 1 else rows).drop("revision")
+
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        """Add rows with distinct keys, in the place of the stored rows with those keys."""
+        self.revisions.require_sole_writer(load)
+        revised = rows.withColumn("revision", F.lit(load.number).cast("bigint"))
+        parts = self.revisions.folders()
+        if len(parts) < self._max_parts:
+            self.revisions.append(revised, load)
+        else:
+            folded = self._newest(self.revisions.read(parts).unionByName(revised))
+            self.revisions.replace(parts, folded, load)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("revision")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

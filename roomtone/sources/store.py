@@ -15,6 +15,7 @@ import json
 import time
 import uuid
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -105,6 +106,14 @@ class Table:
         done = self.progress(load.writer) if load else None
         return done is not None and done >= load.number
 
+    def require_sole_writer(self, load: Load) -> None:
+        """Refuse a table that another writer has filled.
+
+        A stream that has lost its checkpoint is a new writer, and would add every row once more.
+        """
+        if self._latest().loads.keys() - {load.writer}:
+            raise RuntimeError(f"{self.path} was filled under another checkpoint; use a new table")
+
     def partition_name(self) -> Column:
         """The name of a row's partition, as `folders` takes it."""
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -171,21 +180,13 @@ class Table:
 
     def commit(self, draft: Draft, replaces: Collection[str], load: Load | None = None) -> None:
         """Switch readers from the ``replaces`` folders to a draft, in one step."""
-        current, replaced = self._latest(), set(replaces)
-        if not replaced.issubset(current.folders) or self.has(load):
-            raise ConcurrentChangeError(f"{self.path} changed during the write; run the job again")
-        kept = [name for name in current.folders if name not in replaced]
-        columns = {column["name"]: column for column in current.columns if kept}
-        columns |= {column.name: column.jsonValue() for column in draft.schema}
-        following = _Version(
-            number=current.number + 1,
-            partition_by=self.partition_by,
-            columns=list(columns.values()),
-            folders=kept + draft.folders,
-            loads=current.loads | ({load.writer: load.number} if load else {}),
-        )
-        self._folder.create_text(_version_file(following.number), json.dumps(asdict(following)))
-        self._version = following
+        while True:
+            version = self._next_version(draft, set(replaces), load)
+            # If another job has just taken the number, the change goes on top of that job's.
+            with suppress(FileExistsError):
+                self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+                break
+        self._version = version
         self._own_writes |= dict.fromkeys(_writes(draft.folders))
         self._remove_own_replaced_writes()
 
@@ -199,6 +200,21 @@ class Table:
             self._load_version(name)
         return self._version
 
+    def _next_version(self, draft: Draft, replaced: set[str], load: Load | None) -> _Version:
+        current = self._latest()
+        if not replaced.issubset(current.folders) or self.has(load):
+            raise ConcurrentChangeError(f"{self.path} changed during the write; run the job again")
+        kept = [name for name in current.folders if name not in replaced]
+        columns = {column["name"]: column for column in current.columns if kept}
+        columns |= {column.name: column.jsonValue() for column in draft.schema}
+        return _Version(
+            number=current.number + 1,
+            partition_by=self.partition_by,
+            columns=list(columns.values()),
+            folders=kept + draft.folders,
+            loads=current.loads | ({load.writer: load.number} if load else {}),
+        )
+
     def _load_version(self, name: str) -> None:
         self._version = _Version(**json.loads(self._folder.read_text(name)))
 

@@ -3,33 +3,29 @@
 Spark's state holds the full count of every key, and each batch emits the counts that changed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
 from roomtone.operators.filters import having, without_stop_words
-from roomtone.operators.merging import merge
+from roomtone.operators.merging import cached, keep_highest
 from roomtone.operators.ranking import top
 from roomtone.operators.records import with_payload, with_valid_time
 from roomtone.reports.activity import daily_messages, with_cumulative
 from roomtone.reports.keywords import token_uses
+from roomtone.sources.keyed import KeyedTable
 from roomtone.sources.store import Load, Table
 from roomtone.streaming.job import Schedule, StreamJob
 
-CHATTER_BUCKETS = 8
-
-
-def chatter_bucket(buckets: int) -> Column:
-    """The partition of a chatter's rows. The number of buckets is fixed for a table's life."""
-    return F.pmod(F.xxhash64("username"), F.lit(buckets)).cast("int")
-
 
 def chatter_board(spark: SparkSession, path: str) -> Table:
     """The table that `start_top_chatters` maintains."""
     return Table(spark, path, schema="rank int, username string, messages bigint")
 
 
-def start_top_chatters(posts: DataFrame, board: Table, schedule: Schedule, k: int = 100) -> StreamJob:
+def start_top_chatters(
+    posts: DataFrame, board: Table, schedule: Schedule, k: int = 100
+) -> StreamJob:
     """Keep a board of the ``k`` chatters with most posts."""
     counts = having(posts, "username").groupBy("username").agg(bands.message_count())
 
@@ -67,36 +63,34 @@ def start_top_keywords(
 def _update_board(board: Table, changed: DataFrame, k: int, load: Load) -> None:
     """Counts only grow, so a key on the new board was on the old one or has just changed."""
     key, count = changed.columns
-    contenders = board.read().select(key, count).unionByName(changed)
-    latest = contenders.groupBy(key).agg(F.max(count).alias(count))
-    board.overwrite(top(latest, k, F.desc(count), key), load)
+    contenders = keep_highest(board.read().select(key, count).unionByName(changed), key)
+    board.overwrite(top(contenders, k, F.desc(count), key), load)
 
 
-def growth_table(spark: SparkSession, path: str) -> Table:
+def growth_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_chatter_growth` maintains."""
-    columns = "username string, day date, messages bigint, cumulative bigint, bucket int"
-    return Table(spark, path, "bucket", columns)
+    columns = "username string, day date, messages bigint, cumulative bigint"
+    return KeyedTable(spark, path, ["username", "day"], columns)
 
 
-def start_chatter_growth(
-    posts: DataFrame, table: Table, schedule: Schedule, buckets: int = CHATTER_BUCKETS
-) -> StreamJob:
-    """Keep each chatter's posts per day and their running total, correcting it for late posts."""
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        latest = (
-            stored.drop("cumulative")
-            .unionByName(changed)
-            .repartition("username")
-            .groupBy("username", "day")
-            .agg(F.max("messages").alias("messages"))
-        )
-        return with_cumulative(latest).withColumn("bucket", chatter_bucket(buckets))
+def start_chatter_growth(posts: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamJob:
+    """Keep each chatter's posts per day and their running total, correcting it for late posts.
+
+    A batch writes a chatter's curve only from the first day on that it has changed.
+    """
 
     def upsert(changed: DataFrame, load: Load) -> None:
-        merge(table, changed.withColumn("bucket", chatter_bucket(buckets)), combine, load)
+        with cached(changed):
+            stored = table.read(among=changed.select("username")).drop("cumulative")
+            days = stored.withColumn("changed", F.lit(False)).unionByName(
+                changed.withColumn("changed", F.lit(True))
+            )
+            curves = with_cumulative(keep_highest(days.repartition("username"), "username", "day"))
+            outdated = F.max("changed").over(Window.partitionBy("username").orderBy("day"))
+            corrections = curves.withColumn("changed", outdated).where("changed").drop("changed")
+            table.upsert(corrections, load)
 
     counts = daily_messages(with_valid_time(posts))
     return StreamJob(schedule).for_each_batch(
-        "growth", counts, upsert, once_per=table, mode="update", large_state=True
+        "growth", counts, upsert, once_per=table.revisions, mode="update", large_state=True
     )

@@ -1,7 +1,7 @@
 """Live views of the mood: the heat map, score counts, toxicity alerts and chatter profiles.
 
-These jobs keep their state in their tables. Each batch is scored, summed up, and merged into the
-partitions that it touches, in one commit with its load, so a batch that runs twice counts once.
+These jobs keep their state in their tables. Each batch is scored, summed up, and merged in by one
+commit that also records its load, so a batch that runs twice counts once.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,12 @@ from roomtone.functions.bands import SCORE
 from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day, week_of
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
-from roomtone.operators.merging import adding, cached, merge
+from roomtone.operators.merging import add_up, cached, merge
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.sentiment import with_score
 from roomtone.reports.charts import messages_per_score
+from roomtone.sources.keyed import KeyedTable
 from roomtone.sources.store import Load, Table
-from roomtone.streaming.boards import CHATTER_BUCKETS, chatter_bucket
 from roomtone.streaming.job import BatchHandler, Schedule, StreamJob
 
 
@@ -42,25 +42,29 @@ class AlertRule:
 def heatmap_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_heatmap` maintains."""
     columns = (
-        "hour_start timestamp, label string, week date, messages bigint, score_sum double, "
-        "mean_score double"
+        "hour_start timestamp, label string, messages bigint, score_sum double, mean_score double"
     )
-    return Table(spark, path, "week", columns)
+    return Table(spark, path, schema=columns)
 
 
-def start_heatmap(posts: DataFrame, lexicon: Lexicon, table: Table, schedule: Schedule) -> StreamJob:
-    """Keep the number and the mean score of posts per UTC hour and band. Repeats count."""
+def start_heatmap(
+    posts: DataFrame, lexicon: Lexicon, table: Table, schedule: Schedule
+) -> StreamJob:
+    """Keep the number and the mean score of posts per UTC hour and band. Repeats count.
 
-    def combine(stored: DataFrame, cells: DataFrame) -> DataFrame:
-        return _with_mean(adding("hour_start", "label", "week")(stored.drop("mean_score"), cells))
+    The table has at most 120 rows a day, whatever the traffic.
+    """
 
     def add(batch: DataFrame, load: Load) -> None:
-        cells = (
-            _scored(batch, lexicon)
-            .groupBy(period_start("ts", HOUR).alias("hour_start"), bands.label().alias("label"))
-            .agg(bands.message_count(), bands.score_sum())
+        table.require_sole_writer(load)
+        parts = _scored(batch, lexicon).select(
+            period_start("ts", HOUR).alias("hour_start"),
+            bands.label().alias("label"),
+            F.lit(1).alias("messages"),
+            F.col(SCORE).alias("score_sum"),
         )
-        merge(table, cells.withColumn("week", week_of(utc_day("hour_start"))), combine, load)
+        cells = add_up(table.read().drop("mean_score").unionByName(parts), "hour_start", "label")
+        table.overwrite(_with_mean(cells), load)
 
     return StreamJob(schedule).for_each_batch("heatmap", posts, add, once_per=table)
 
@@ -76,8 +80,9 @@ def start_score_counts(
     """Keep the number of posts per exact score, whatever their time. Repeats count."""
 
     def add(batch: DataFrame, load: Load) -> None:
+        table.require_sole_writer(load)
         counts = messages_per_score(with_score(batch, lexicon))
-        table.overwrite(adding(SCORE)(table.read(), counts), load)
+        table.overwrite(add_up(table.read().unionByName(counts), SCORE), load)
 
     return StreamJob(schedule).for_each_batch("scores", posts, add, once_per=table)
 
@@ -125,29 +130,24 @@ def start_alerts(
             *_single_post_counts(),
             F.col(SCORE).alias("worst_score"),
         )
-        weeks = merge(tallies, total(parts), lambda old, new: total(old.unionByName(new)), load)
+        weeks = merge(tallies, total(parts), total, load)
         standing = tallies.read(tallies.folders(weeks)).where(rule.holds())
         alerts.replace(alerts.folders(weeks), standing, load)
 
     return _start_once_per_post("alerts", posts, prepare, update, schedule)
 
 
-def profiles_table(spark: SparkSession, path: str) -> Table:
+def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_profiles` maintains."""
     columns = (
-        "username string, bucket int, messages bigint, toxic bigint, score_sum double, "
-        "last_ts timestamp, last_msg_id bigint, last_channel string, last_score float, "
-        "mean_score double"
+        "username string, messages bigint, toxic bigint, score_sum double, last_ts timestamp, "
+        "last_msg_id bigint, last_channel string, last_score float, mean_score double"
     )
-    return Table(spark, path, "bucket", columns)
+    return KeyedTable(spark, path, ["username"], columns)
 
 
 def start_profiles(
-    posts: DataFrame,
-    lexicon: Lexicon,
-    profiles: Table,
-    schedule: Schedule,
-    buckets: int = CHATTER_BUCKETS,
+    posts: DataFrame, lexicon: Lexicon, profiles: KeyedTable, schedule: Schedule
 ) -> StreamJob:
     """Keep each chatter's totals and their latest post by its own time, counting each post once."""
     latest_post = {
@@ -159,14 +159,11 @@ def start_profiles(
 
     def total(parts: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*latest_post))
-        return parts.groupBy("username", "bucket").agg(
+        return parts.groupBy("username").agg(
             *[F.sum(name).alias(name) for name in ("messages", "toxic", "score_sum")],
             *[latest[name].alias(name) for name in latest_post],
         )
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _with_mean(total(stored.drop("mean_score").unionByName(changes)))
-
     def prepare(batch: DataFrame) -> DataFrame:
         scored = _scored(having(batch, "username"), lexicon)
         return scored.select("arrived_at", "username", *latest_post.values())
@@ -174,12 +171,12 @@ def start_profiles(
     def update(new_posts: DataFrame, load: Load) -> None:
         parts = new_posts.select(
             "username",
-            chatter_bucket(buckets).alias("bucket"),
             *_single_post_counts(),
             F.col(SCORE).alias("score_sum"),
             *[F.col(source).alias(name) for name, source in latest_post.items()],
         )
-        merge(profiles, total(parts), combine, load)
+        stored = profiles.read(among=parts.select("username").distinct()).drop("mean_score")
+        profiles.upsert(_with_mean(total(stored.unionByName(parts))), load)
 
     return _start_once_per_post("profiles", posts, prepare, update, schedule)
 

@@ -12,7 +12,7 @@ from roomtone.learning.abuse import AbuseModel
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import Scorer, with_plugin_score
-from roomtone.operators.records import to_records, with_payload, with_time
+from roomtone.operators.records import POSITION, record_id, to_records, with_payload, with_time
 from roomtone.operators.sentiment import with_score
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.store import Table
@@ -27,7 +27,12 @@ def start_scoring(
     Nothing is left out or merged: an unreadable record is stored as nulls, and a redelivered one
     again. Beside the payload and its score, rows carry ``ts``, ``day`` and whatever the topic
     knows of their position. ``scorer`` is a word list or any function from text to a number.
+
+    A `Sink` also gets the position as ``record_id``. A search index that takes this as its
+    document id holds each record once, even after a lost checkpoint.
     """
+    if isinstance(store, Sink) and set(POSITION) <= set(records.columns):
+        records = records.withColumn("record_id", record_id())
 
     def score(rows: DataFrame) -> DataFrame:
         messages = with_time(with_payload(rows)).drop("value").withColumn("day", utc_day("ts"))
@@ -64,7 +69,7 @@ def start_classifying(
     posts: DataFrame, lexicon: Lexicon, model_path: str, store: Table | Sink, schedule: Schedule
 ) -> StreamJob:
     """Append each post with its score and the saved model's ``probability`` that it is abusive."""
-    model = AbuseModel.load(posts.sparkSession, model_path)
+    model = AbuseModel.load(model_path)
 
     def rate(rows: DataFrame) -> DataFrame:
         return model.rate(with_score(rows, lexicon))

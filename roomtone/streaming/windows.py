@@ -2,16 +2,18 @@
 
 All jobs but `start_closed_windows` count a post however late it is, so they never forget a
 window. That one gives up on late posts, and its state stays small for good.
+
+A result has 144 rows a day, whatever the traffic, so each batch simply publishes it anew.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
-from roomtone.functions.times import TEN_MINUTES, interval_text, period_start, utc_day, week_of
-from roomtone.operators.merging import cached, merge, replacing
+from roomtone.functions.times import TEN_MINUTES, interval_text, period_start
+from roomtone.operators.merging import cached, keep_highest
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.repeats import first_occurrences
 from roomtone.reports.activity import accumulate_windows, window_estimates
@@ -33,8 +35,7 @@ def start_counts(
 ) -> StreamJob:
     """Keep each window's posts, those with a text to score, and the running total of the latter.
 
-    A late post changes the total of every later window, so each batch publishes the whole
-    series. It has one row per window, whatever the traffic.
+    A late post also raises the total of every later window.
     """
     counts = (
         with_valid_time(posts)
@@ -53,8 +54,8 @@ def start_counts(
 
 def unique_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_unique` maintains."""
-    columns = "window_start timestamp, unique_messages bigint, unique_chatters bigint, week date"
-    return Table(spark, path, "week", columns)
+    columns = "window_start timestamp, unique_messages bigint, unique_chatters bigint"
+    return Table(spark, path, schema=columns)
 
 
 def start_unique(
@@ -71,7 +72,7 @@ def start_unique(
         .unpivot("window_start", ["message", "username"], "field", "value")
     )
 
-    def distinct_values(field: str):
+    def distinct_values(field: str) -> Column:
         return F.count(F.when(F.col("field") == field, F.col("value")))
 
     counts = (
@@ -89,8 +90,8 @@ def start_unique(
 
 def estimates_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_estimates` maintains."""
-    columns = "window_start timestamp, messages bigint, unique_estimate bigint, week date"
-    return Table(spark, path, "week", columns)
+    columns = "window_start timestamp, messages bigint, unique_estimate bigint"
+    return Table(spark, path, schema=columns)
 
 
 def start_estimates(
@@ -126,8 +127,7 @@ def start_closed_windows(
 
 
 def _window_upsert(table: Table) -> BatchHandler:
-    def upsert(windows: DataFrame, load: Load) -> None:
-        changes = windows.withColumn("week", week_of(utc_day("window_start")))
-        merge(table, changes, replacing("window_start"), load)
+    def upsert(changed: DataFrame, load: Load) -> None:
+        table.overwrite(keep_highest(table.read().unionByName(changed), "window_start"), load)
 
     return upsert

@@ -4,26 +4,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from roomtone.operators.lexicon import Lexicon
+from roomtone.session import build_session, single_machine
 from roomtone.sources import schemas
+from roomtone.streaming.job import Schedule
 from tests.samples import WORDS, AwkwardChat
 from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
+    own = {
         # A half-hour offset with daylight saving exposes any result that leans on the zone.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/St_Johns",
+        # Tests run many plans on few rows, which does not repay the optimising compiler.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    session = build_session("tests", single_machine(cores=4, memory="4g") | own)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -56,3 +54,8 @@ def words(spark):
 @pytest.fixture(scope="session")
 def lexicon(words):
     return Lexicon(words)
+
+
+@pytest.fixture
+def schedule(tmp_path) -> Schedule:
+    return Schedule(str(tmp_path / "checkpoint"))

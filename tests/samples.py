@@ -47,9 +47,10 @@ def wall(clock: str, day: int = 1) -> datetime:
     return at(clock, day).replace(tzinfo=None)
 
 
-def post(msg_id, clock, message="hi", username="ann", channel="#a", arrived=None) -> tuple:
+def post(msg_id, clock, message="hi", username="ann", channel="#a", arrived=None, day=1) -> tuple:
     """A row of ``chat_posts`` that arrives at its own time unless told otherwise."""
-    return msg_id, username, message, wall(clock).isoformat(), channel, at(arrived or clock)
+    timestamp = wall(clock, day).isoformat()
+    return msg_id, username, message, timestamp, channel, at(arrived or clock, day)
 
 
 def entry(entry_id, ts, score=0.0, message="hi", username="ann", channel="#a", indexed=START):
@@ -82,6 +83,7 @@ _BAD_TIMES = [
 ]
 _SCORES = [-1.0, -0.9, -0.75, -0.6, -0.5, -1e-30, -0.0, 0.0, 0.0, 0.125, 0.3, 0.5, 1.0]
 _BAD_SCORES = [None, math.nan, -1.5, 2.0]
+_EDITED_WORDS = ["zork", " BLIP ", "good", "very", "not", "bad", "a b", "x1", "", "ok\n", None]
 _BROKEN_VALUES = [None, b"", b" ", b"null", b"[]", b"7", b"{}", b'{"message":"cut', b"\x8b\xff\xfe"]
 
 
@@ -135,7 +137,7 @@ class AwkwardChat:
         return rows + self._random.choices(rows, k=60) + [rows[0]] * (len(rows) // 2)
 
     def _event(self, number: int) -> tuple:
-        kind = self._pick(["pubmsg"] * 4 + ["PUBMSG", "join", "welcome", "disconnect", "disconnect"])
+        kind = self._pick(["pubmsg"] * 4 + ["PUBMSG", "join", "welcome"] + ["disconnect"] * 2)
         source = self._pick(["ann!u@h", "bob!u@h", "server", "a!b!c", "!u@h", "", None])
         arguments = self._pick([[self.text()]] * 4 + [[self.text(), "more"], [], None])
         collector, room = self._pick([1, 1, 2, 3]), self._pick(["#main", "#side"])
@@ -178,7 +180,7 @@ class AwkwardChat:
         return number, 4 * self._random.randrange(400), self._maybe("mod"), verdict, self._time()
 
     def _edit(self, number: int) -> tuple:
-        word = self._pick(["zork", " BLIP ", "good", "very", "not", "bad", "a b", "x1", "", "ok\n", None])
+        word = self._pick(_EDITED_WORDS)
         action = self._pick(["put", "put", "put", "drop", "PUT", None])
         kind = self._pick(["polarity", "polarity", "intensifier", "negator", "emote", None])
         weight = self._pick([-1001, -1000, -500, 0, 1, 1000, 1001, None])

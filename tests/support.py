@@ -114,6 +114,24 @@ class Inbox:
         pq.write_table(arrow_table(data, self._schema), hidden)
         hidden.rename(hidden.with_name(f"{next(self._numbers)}.parquet"))
 
+    def add_roughly(self, data: list[tuple], checkpoint: str) -> Iterator[None]:
+        """Deliver rows in three files, pausing for a run of the job after each.
+
+        The second run is made to look as if it had crashed, so that the third repeats its batch.
+        """
+        for number in range(3):
+            self.add(data[number::3])
+            yield
+            if number == 1:
+                forget_last_commit(checkpoint)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a job's checkpoints as a crash would, between writing a batch and noting it as done."""
+    for commits in Path(checkpoint).glob("**/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:

@@ -17,12 +17,15 @@ from roomtone.cli.arguments import (
     source_of,
     stop_words_of,
 )
+from roomtone.functions.bands import SCORE
 from roomtone.jobs import compaction, rescoring, scored_store, training
 from roomtone.jobs.dashboard import refresh_dashboard
 from roomtone.jobs.repair import remove_replays
 from roomtone.jobs.rollup import DailyRollup
 from roomtone.jobs.word_list import publish_word_list
+from roomtone.operators.filters import between
 from roomtone.plans.catalog import all_queries
+from roomtone.reports.search import best_matches
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Source
 from roomtone.sources.store import Table
@@ -31,6 +34,8 @@ from roomtone.sources.topics import read_topic
 INDEX = required("index", "the scored messages: a table of these jobs, or plain Parquet")
 STORE = required("store", "the folder of the table")
 DESTINATION = required("destination", "the folder to write to")
+START = optional("start", "the first moment to include, in UTC", type=datetime.fromisoformat)
+END = optional("end", "the first moment to leave out, in UTC", type=datetime.fromisoformat)
 
 
 def _index(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -40,17 +45,19 @@ def _index(spark: SparkSession, args: Namespace) -> DataFrame:
     return Source(args.index).read(spark, schemas.INDEXED_MESSAGES)
 
 
-@command(
-    INDEX,
-    DESTINATION,
-    optional("start", "the first moment to include, in UTC", type=datetime.fromisoformat),
-    optional("end", "the first moment to leave out, in UTC", type=datetime.fromisoformat),
-)
+@command(INDEX, DESTINATION, START, END)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of all charts."""
     refresh_dashboard(_index(spark, args), args.destination, args.start, args.end)
 
 
+@command(INDEX, START, END, lambda parser: parser.add_argument("terms", nargs="+", metavar="WORD"))
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Show the twenty messages that match some words best."""
+    found = best_matches(between(_index(spark, args), args.start, args.end), args.terms, k=20)
+    found.select("rank", "ts", "channel", "username", "message", SCORE).show(truncate=100)
+
+
 @command(
     endpoint("topic", "the message topic, with positions"),
     WORDS,

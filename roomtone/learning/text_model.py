@@ -1,5 +1,6 @@
 """What the models that learn from message texts have in common."""
 
+import math
 from collections.abc import Sequence
 from typing import ClassVar, Self
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from roomtone.functions.text import tokens
 from roomtone.operators.merging import cached
 
-HASH_SLOTS = 2**18
+# A vocabulary grows with about the square root of the text, and so do the slots for it.
+_SLOTS_PER_ROOT = 256
+_MAX_SLOTS = 2**20
 
 _TEST_EVERY = 5
 
@@ -26,8 +29,8 @@ def split(has_target: Column, otherwise: str) -> Column:
 class TextModel:
     """A linear Spark ML model over the set of tokens in ``message``.
 
-    Tokens are hashed into a fixed number of slots. So there is no vocabulary to build or cut, and
-    the model's size does not grow with the data.
+    Tokens are hashed into slots. So there is no vocabulary to build or cut, and the model takes at
+    most 8 MB however much it has learned from.
     """
 
     model_class: ClassVar[type[MLReadable]]
@@ -54,22 +57,28 @@ class TextModel:
         prior = examples.sparkSession.range(1, numPartitions=1).select(
             F.lit("").alias("message"), F.explode(F.lit(list(extremes))).alias("label")
         )
-        vectors = _with_features(examples.unionByName(prior), HASH_SLOTS)
-        with cached(vectors.select("_features", "label")) as training:
+        with cached(_with_tokens(examples.unionByName(prior)).drop("message")) as training:
+            count = training.count()
+            slots = min(_SLOTS_PER_ROOT * math.isqrt(count), _MAX_SLOTS)
             estimator.setParams(
                 featuresCol="_features",
                 predictionCol="_prediction",
-                regParam=1 / training.count(),
+                regParam=1 / count,
                 standardization=False,
             )
-            return cls(estimator.fit(training))
+            return cls(estimator.fit(_with_features(training, slots)))
 
     def _apply(self, rows: DataFrame, name: str, result: Column) -> DataFrame:
         """Add a ``result`` made of the model's output columns; null for a null message."""
-        predicted = self._model.transform(_with_features(rows, self._model.numFeatures))
+        vectors = _with_features(_with_tokens(rows), self._model.numFeatures)
+        predicted = self._model.transform(vectors)
         return predicted.select(*rows.columns, F.when(F.isnotnull("message"), result).alias(name))
 
 
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_tokens", tokens(F.coalesce("message", F.lit(""))))
+
+
 def _with_features(rows: DataFrame, slots: int) -> DataFrame:
     hasher = HashingTF(numFeatures=slots, binary=True, inputCol="_tokens", outputCol="_features")
-    return hasher.transform(rows.withColumn("_tokens", tokens(F.coalesce("message", F.lit("")))))
+    return hasher.transform(rows)

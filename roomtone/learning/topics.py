@@ -1,10 +1,10 @@
 """What the community talks about, and in what mood.
 
 A single chat line is too short to show a topic, but a room stays on one for a while. So the talk
-is cut into conversations, and Spark sums up in one matrix how often the common words meet in
-them. Its size is set by the vocabulary alone. The leading eigenvectors place words that keep the
-same company in the same direction, and each topic is gathered around an anchor word (Arora et
-al., "A practical algorithm for topic modeling with provable guarantees", ICML 2013).
+is cut into conversations, and Spark correlates the common words over all of them. The size of that
+matrix is set by the vocabulary alone. As in latent semantic analysis (Deerwester et al., 1990),
+its leading eigenvectors place words that keep the same company in the same direction, and each
+topic is gathered around an anchor word that lies far out in one.
 """
 
 from datetime import timedelta
@@ -12,8 +12,7 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +47,8 @@ def learn_topic_words(
     if not vocabulary:
         return spark.createDataFrame(_TOPIC_WORDS.empty_table())
     with Scratch(spark, "topics") as scratch:
-        meetings = _meetings(_with_conversation(messages, scratch), vocabulary)
-    return spark.createDataFrame(_gather(vocabulary, _directions(meetings, topics)))
+        matrix = _correlations(_with_conversation(messages, scratch), vocabulary)
+    return spark.createDataFrame(_gather(vocabulary, _directions(matrix, topics)))
 
 
 def with_topics(messages: DataFrame, topic_words: DataFrame) -> DataFrame:
@@ -99,8 +98,8 @@ def _with_conversation(messages: DataFrame, scratch: Scratch) -> DataFrame:
     return talk.join(busy, "period", "left").select(conversation, "message")
 
 
-def _meetings(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two words share a conversation. One with n words counts 1 / n for each pair."""
+def _correlations(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How much each two words tend to share conversations, short and long ones counting alike."""
     known = talk.sparkSession.createDataFrame(pa.table({"token": vocabulary}))
     # However busy a conversation is, its set of words is no larger than the vocabulary.
     conversations = (
@@ -109,19 +108,17 @@ def _meetings(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
         .groupBy("conversation")
         .agg(F.collect_set("token").alias("tokens"))
     )
+    # One silent conversation keeps the correlations defined if there is only one other.
+    silence = talk.sparkSession.range(1, numPartitions=1).select("id", F.array())
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present")
     scaler = Normalizer(inputCol="present", outputCol="vector")
-    vectors = scaler.transform(counter.transform(conversations)).select("vector")
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+    vectors = scaler.transform(counter.transform(conversations.union(silence)))
+    return Correlation.corr(vectors, "vector").first()[0].toArray()
 
 
-def _directions(meetings: np.ndarray, dimensions: int) -> np.ndarray:
+def _directions(correlations: np.ndarray, dimensions: int) -> np.ndarray:
     """One point per word. It lies the further out, the more the word sticks to its own company."""
-    root_frequency = np.sqrt(meetings.sum(axis=0))
-    by_chance = np.outer(root_frequency, root_frequency)
-    excess = meetings / by_chance - by_chance / meetings.sum()
-    np.fill_diagonal(excess, 0)
-    strengths, axes = np.linalg.eigh(excess)
+    strengths, axes = np.linalg.eigh(correlations - np.identity(len(correlations)))
     return axes[:, -dimensions:] * np.maximum(strengths[-dimensions:], 0)
 
 

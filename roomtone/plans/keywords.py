@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtone.functions import bands
 from roomtone.plans import sql
 from roomtone.reports import keywords
-from roomtone.reports.search import search
+from roomtone.reports.search import best_matches
 from roomtone.sources.tables import read_index, read_table
 
 _TOKEN_USES = f"(SELECT *, {sql.label()} AS label, unnest({sql.TOKENS}) AS token FROM {sql.INDEX})"
@@ -116,7 +116,7 @@ def search_messages(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("stupid", "idiot")
 ) -> DataFrame:
     """The hundred messages that match some search terms best, with who wrote them and where."""
-    return search(read_index(spark, data_dir).drop("indexed_at"), terms)
+    return best_matches(read_index(spark, data_dir).drop("indexed_at"), terms)
 
 
 SEARCH_MESSAGES_SQL = sql.top(

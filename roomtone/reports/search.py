@@ -14,17 +14,17 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
 
-def search(entries: DataFrame, terms: Sequence[str], k: int = 100) -> DataFrame:
-    """The ``k`` entries with the highest BM25 ``relevance`` among those that have any of ``terms``.
+def best_matches(messages: DataFrame, terms: Sequence[str], k: int = 100) -> DataFrame:
+    """The ``k`` messages with the highest BM25 ``relevance`` among those with any of ``terms``.
 
     Terms match whole tokens in any case. Rare terms and short messages weigh most, with length
     taken in characters (Robertson and Zaragoza, "The probabilistic relevance framework", 2009).
-    One scan gathers the statistics and a second ranks; no message is shuffled.
+    Ties go by the messages' own columns. One scan gathers the statistics and a second one ranks.
     """
     if not terms:
         raise ValueError("a search needs at least one term")
     uses = [_uses(term) for term in dict.fromkeys(map(str.lower, terms))]
-    texts, length = having(entries, "message"), F.length("message")
+    texts, length = having(messages, "message"), F.length("message")
 
     rarities = [F.log((F.count("*") + 1) / (F.count_if(count > 0) + 0.5)) for count in uses]
     corpus = texts.agg(
@@ -38,7 +38,7 @@ def search(entries: DataFrame, terms: Sequence[str], k: int = 100) -> DataFrame:
 
     matches = texts.withColumn("_uses", F.array(*uses)).where(F.array_max("_uses") > 0)
     weighed = matches.withColumn("relevance", sum(map(weight, range(len(uses))))).drop("_uses")
-    return top(weighed, k, F.desc("relevance"), "entry_id")
+    return top(weighed, k, F.desc("relevance"), *messages.columns)
 
 
 def _uses(term: str) -> Column:

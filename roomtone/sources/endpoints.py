@@ -25,9 +25,9 @@ class Source:
 
     @classmethod
     def kafka(cls, servers: str, topic: str, **options: str) -> Self:
-        """A Kafka topic, read from its earliest record unless a checkpoint says otherwise."""
+        """A Kafka topic."""
         address = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-        return cls(format="kafka", options=address | {"startingOffsets": "earliest"} | options)
+        return cls(format="kafka", options=address | options)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Everything that the source holds now."""
@@ -36,6 +36,8 @@ class Source:
     def stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Everything that the source holds now and all that arrives later."""
         path, options = self.path, dict(self.options)
+        if self.format == "kafka" and "startingoffsets" not in map(str.lower, options):
+            options["startingOffsets"] = "earliest"
         if path is not None:
             if _BATCH_LIMIT_OPTIONS.isdisjoint(map(str.lower, options)):
                 options["maxBytesPerTrigger"] = str(_BATCH_BYTES)

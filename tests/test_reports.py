@@ -8,7 +8,7 @@ from roomtone.jobs.scored_store import load_entries
 from roomtone.operators.filters import between
 from roomtone.plans.catalog import all_queries
 from roomtone.reports.charts import score_histogram
-from roomtone.reports.search import search
+from roomtone.reports.search import best_matches
 from roomtone.sources import schemas
 from roomtone.sources.store import Table
 from tests.samples import START, at, entry
@@ -49,7 +49,7 @@ def test_search_prefers_rare_terms_and_short_messages_and_matches_whole_tokens(s
     # Made-up messages, from the best match to none.
     texts = ["LAG spike", "spike", "lag", "so much lag again today", "lag" * 2, "flag", "", None]
     given = [entry(number, START, message=text) for number, text in enumerate(texts)]
-    found = search(frame(spark, given, schemas.INDEXED_MESSAGES), ["lag", "Spike", "lag"])
+    found = best_matches(frame(spark, given, schemas.INDEXED_MESSAGES), ["lag", "Spike", "lag"])
     assert rows(found, "rank", "entry_id") == [(1, 0), (2, 1), (3, 2), (4, 3)]
 
 

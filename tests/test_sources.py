@@ -127,7 +127,10 @@ def test_a_folder_sink_takes_each_load_once(spark, tmp_path):
 
 
 def test_a_kafka_topic_is_read_from_its_start_under_the_usual_names(spark):
-    assert Source.kafka("broker:9092", "chat").options["startingOffsets"] == "earliest"
+    # A made-up session that hands back the options, since there is no broker to ask.
+    recorder = SimpleNamespace(readStream=SimpleNamespace(load=lambda *_, **options: options))
+    assert Source.kafka("broker:9092", "chat").stream(recorder)["startingOffsets"] == "earliest"
+
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = from_kafka_columns(frame(spark, [(None, b"{}", 2, 7, START)], columns))
     captured = frame(spark, [(7, 2, START, b"{}")], schemas.TOPIC_RECORDS)

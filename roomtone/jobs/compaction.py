@@ -7,6 +7,9 @@ from roomtone.sources.store import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Runs of 2^16 neighbouring rows stay together, so that Parquet's page statistics stay narrow.
+_RUN_BITS = 16
+
 
 def file_counts(rows: DataFrame, partition: str) -> DataFrame:
     """The number of data ``files`` in each partition of rows read from a `Table`."""
@@ -51,6 +54,6 @@ def _into_files(table: Table, rows: DataFrame, files: dict[str, int]) -> DataFra
     """Deal each partition's rows out evenly over as many tasks as it is to have files."""
     files_by_name = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
     # Hashing where a row lies, not what it holds, also spreads a heap of identical rows.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    place = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", _RUN_BITS))
     dealt = rows.withColumn("_file", F.pmod(place, files_by_name[table.partition_name()]))
     return dealt.repartition(sum(files.values()), table.partition_by, "_file").drop("_file")

@@ -50,19 +50,11 @@ def split_topic(records: DataFrame, destination: str) -> DataFrame:
 def backfill(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Replace the days of the store that ``records`` have messages for, and keep the others.
 
-    ``records`` must therefore hold the whole history of those days, late arrivals included. That
-    is too much to cache, so it is decoded once for each table.
+    ``records`` must therefore hold the whole history of those days, late arrivals included.
     """
-    sorted_out = triage(records)
-
-    def keep_messages() -> None:
-        store.overwrite_partitions(store.arrange(_usable(with_score(sorted_out, lexicon))))
-
-    def keep_dead_letters() -> None:
-        with cached(_dead(sorted_out)) as letters:
-            upsert(quarantine, letters, POSITION)
-
-    run_together(store.spark, keep_messages, keep_dead_letters)
+    with cached(with_score(triage(records), lexicon)) as scored:
+        store.overwrite_partitions(store.arrange(_usable(scored)))
+        upsert(quarantine, _dead(scored), POSITION)
 
 
 def upsert_records(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:

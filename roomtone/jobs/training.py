@@ -17,10 +17,12 @@ def train_abuse_model(entries: DataFrame, reviews: DataFrame, destination: str)
 
     Returns the ratings.
     """
-    judged = abuse.with_verdicts(entries, reviews)
-    AbuseModel.train(judged).save(f"{destination}/model")
-    model = AbuseModel.load(f"{destination}/model")
-    ratings = write_and_read(model.rate(judged).drop("message"), f"{destination}/ratings")
+    AbuseModel.train(abuse.with_verdicts(entries, reviews)).save(f"{destination}/model")
+    # Entries are rated before they meet their verdicts, so that this join shuffles no texts.
+    rated = abuse.with_verdicts(AbuseModel.load(f"{destination}/model").rate(entries), reviews)
+    ratings = write_and_read(
+        rated.select("entry_id", "split", "abusive", "probability"), f"{destination}/ratings"
+    )
     _report(abuse.quality(ratings), destination)
     return ratings
 

@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ _RANK_STEPS = 2**20
 class AbuseModel(TextModel):
     """A logistic regression from a message's tokens to the verdict on it."""
 
-    model_class = LogisticRegressionModel
-
     @classmethod
     def train(cls, judged: DataFrame, iterations: int = 20) -> Self:
         """Learn from ``message`` and ``abusive`` of the ``train`` rows of `with_verdicts`."""
@@ -38,11 +36,9 @@ class AbuseModel(TextModel):
 
 
 def with_verdicts(entries: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The entries that have a text, with ``abusive`` and their ``split``."""
+    """The entries that have a text, with their ``split`` and ``abusive``."""
     judged = having(entries, "message").join(verdicts(reviews), "entry_id", "left")
-    return judged.select(
-        "entry_id", "message", split(F.isnotnull("abusive"), "unlabelled").alias("split"), "abusive"
-    )
+    return judged.withColumn("split", split(F.isnotnull("abusive"), "unlabelled"))
 
 
 def quality(rated: DataFrame) -> DataFrame:

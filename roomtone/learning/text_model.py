@@ -1,21 +1,18 @@
 """What the models that learn from message texts have in common."""
 
-import math
 from collections.abc import Sequence
-from typing import ClassVar, Self
+from typing import Self
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.util import MLReadable
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.text import tokens
 from roomtone.operators.merging import cached
 
-# A vocabulary grows with about the square root of the text, and so do the slots for it.
-_SLOTS_PER_ROOT = 256
-_MAX_SLOTS = 2**20
+# A model weighs the commonest tokens only, so it takes a few MB however much it has learned from.
+VOCABULARY_SIZE = 2**18
 
 _TEST_EVERY = 5
 
@@ -27,58 +24,47 @@ def split(has_target: Column, otherwise: str) -> Column:
 
 
 class TextModel:
-    """A linear Spark ML model over the set of tokens in ``message``.
+    """A Spark ML pipeline from the set of tokens in ``message`` to a linear model."""
 
-    Tokens are hashed into slots. So there is no vocabulary to build or cut, and the model takes at
-    most 8 MB however much it has learned from.
-    """
-
-    model_class: ClassVar[type[MLReadable]]
-
-    def __init__(self, model: Model):
-        self._model = model
+    def __init__(self, pipeline: PipelineModel):
+        self._pipeline = pipeline
 
     @classmethod
     def load(cls, path: str) -> Self:
         """The model saved at ``path``."""
-        return cls(cls.model_class.load(path))
+        return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Save the model to a new folder."""
-        self._model.save(path)
+        self._pipeline.save(path)
 
     @classmethod
     def _fit(cls, estimator: Estimator, examples: DataFrame, extremes: Sequence[float]) -> Self:
         """Fit to ``message`` and ``label``, with a ridge penalty worth one example.
 
-        An empty text with each of the ``extremes`` as its label acts as a prior on the base
-        rate. It keeps the fit defined when the examples are all alike, or when there are none.
+        One more example for each of the ``extremes``, with a token that no text has, keeps the
+        fit defined when the real ones are all alike, or when there are none.
         """
         prior = examples.sparkSession.range(1, numPartitions=1).select(
-            F.lit("").alias("message"), F.explode(F.lit(list(extremes))).alias("label")
+            F.lit([""]).alias("_tokens"), F.explode(F.lit(list(extremes))).alias("label")
+        )
+        vectoriser = CountVectorizer(
+            vocabSize=VOCABULARY_SIZE, binary=True, inputCol="_tokens", outputCol="_features"
         )
-        with cached(_with_tokens(examples.unionByName(prior)).drop("message")) as training:
-            count = training.count()
-            slots = min(_SLOTS_PER_ROOT * math.isqrt(count), _MAX_SLOTS)
+        with cached(_with_tokens(examples).drop("message").unionByName(prior)) as training:
             estimator.setParams(
                 featuresCol="_features",
                 predictionCol="_prediction",
-                regParam=1 / count,
+                regParam=1 / training.count(),
                 standardization=False,
             )
-            return cls(estimator.fit(_with_features(training, slots)))
+            return cls(Pipeline(stages=[vectoriser, estimator]).fit(training))
 
     def _apply(self, rows: DataFrame, name: str, result: Column) -> DataFrame:
         """Add a ``result`` made of the model's output columns; null for a null message."""
-        vectors = _with_features(_with_tokens(rows), self._model.numFeatures)
-        predicted = self._model.transform(vectors)
+        predicted = self._pipeline.transform(_with_tokens(rows))
         return predicted.select(*rows.columns, F.when(F.isnotnull("message"), result).alias(name))
 
 
 def _with_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_tokens", tokens(F.coalesce("message", F.lit(""))))
-
-
-def _with_features(rows: DataFrame, slots: int) -> DataFrame:
-    hasher = HashingTF(numFeatures=slots, binary=True, inputCol="_tokens", outputCol="_features")
-    return hasher.transform(rows)

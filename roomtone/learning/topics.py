@@ -113,7 +113,9 @@ def _correlations(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present")
     scaler = Normalizer(inputCol="present", outputCol="vector")
     vectors = scaler.transform(counter.transform(conversations.union(silence)))
-    return Correlation.corr(vectors, "vector").first()[0].toArray()
+    matrix = Correlation.corr(vectors, "vector").toDF("matrix")
+    cells = matrix.select(F.unwrap_udt("matrix")["values"]).toArrow().column(0)[0].values
+    return cells.to_numpy().reshape(len(vocabulary), -1)
 
 
 def _directions(correlations: np.ndarray, dimensions: int) -> np.ndarray:

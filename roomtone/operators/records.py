@@ -58,7 +58,8 @@ def triage(records: DataFrame) -> DataFrame:
     """Decode each position once, with the ``reason`` why it cannot be used, or null if it can.
 
     A usable record has a ``message`` and a ``ts``. The others are dead letters, and only they
-    keep their original bytes in ``value``.
+    keep their original bytes in ``value``. Decoding follows the shuffle that drops redeliveries,
+    so it uses the whole cluster however few partitions the topic has.
     """
     reason = (
         F.when(F.isnull("value") | (F.octet_length("value") == 0), "unparsed")
@@ -66,9 +67,8 @@ def triage(records: DataFrame) -> DataFrame:
         .when(F.isnull("ts"), "bad_time")
     )
     return (
-        with_time(with_payload(records))
+        with_time(with_payload(records.distinct()))
         .withColumn("reason", reason)
         .withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
         .drop("timestamp")
-        .distinct()
     )

@@ -6,8 +6,11 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roomtone.functions.times import interval_text
+from roomtone.functions.times import from_epoch_micros, instant, interval_text
+
+_AFTER_EPOCH = from_epoch_micros(1)
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,8 +26,10 @@ def first_occurrences_within(
     Copies must carry the same ``clock`` time, and the stream must come in order of that time,
     give or take ``memory``. A row from further back is dropped as late.
     """
-    thinned = _thin_out(stream, keys).withWatermark(clock, interval_text(memory))
-    return thinned.dropDuplicates([*keys, clock])
+    # A watermark starts at the epoch, which would make a row from a clock that was never set late.
+    timed = _thin_out(stream, keys).withColumn("_clock", F.greatest(clock, instant(_AFTER_EPOCH)))
+    expiring = timed.withWatermark("_clock", interval_text(memory))
+    return expiring.dropDuplicates([*keys, "_clock"]).drop("_clock")
 
 
 def _thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

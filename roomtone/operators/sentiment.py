@@ -8,6 +8,8 @@ Values are whole numbers of billionths until the final division, so a score does
 the order of addition, and hits that cancel give exactly 0.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,8 @@ def _sentiment(token_count: Column, hits: Column, total: Column) -> Column:
     )
 
 
+# A stream would otherwise build this expression anew for every batch.
+@lru_cache(maxsize=4)
 def _inline_sentiment(words: InlineMap) -> Column:
     def summarise(roles: Column) -> Column:
         def value_if_hit(role: Column, index: Column) -> Column:

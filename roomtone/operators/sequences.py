@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtone.functions.times import HOUR, slot
 from roomtone.sources.scratch import Scratch
 
-MAX_BLOCK_ROWS = 500_000
+MAX_BLOCK_ROWS = 100_000
 
 
 def with_blocks(
@@ -16,16 +16,18 @@ def with_blocks(
 ) -> DataFrame:
     """Add ``block``, which cuts each key's rows, in order of time and tiebreak, into stretches.
 
-    Blocks are clock hours, unless some key has over ``max_rows`` rows in one hour. Then they are
-    range partitions, which split even a burst at a single instant. Spark samples for those, so
-    they are saved to keep them the same for every later step.
+    Blocks are clock hours, unless some key has over ``max_rows`` rows in one hour. Then all rows
+    are sorted and counted off into blocks of that size, which splits even a burst at one instant.
+    Spark samples in order to sort, so the blocks are saved to keep them the same for later steps.
     """
     hourly = rows.withColumn("block", slot(time, HOUR))
     largest = hourly.groupBy(*keys, "block").count().agg(F.max("count")).first()[0]
     if largest is None or largest <= max_rows:
         return hourly
-    ranged = rows.repartitionByRange(*keys, time, tiebreak)
-    numbered = ranged.withColumn("block", F.spark_partition_id())
+    order = (*keys, time, tiebreak)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(max_rows))
+    numbered = in_order.withColumn("block", block)
     return Scratch(rows.sparkSession, "blocks").save(numbered)
 
 

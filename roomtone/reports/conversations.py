@@ -59,10 +59,16 @@ def chatter_sessions(entries: DataFrame, gap: timedelta = timedelta(minutes=30))
 def message_floods(
     messages: DataFrame, gap: timedelta = timedelta(seconds=60), min_posts: int = 3
 ) -> DataFrame:
-    """Runs in which a chatter repeats one line in one room. Stored copies count as one post."""
+    """Runs in which a chatter repeats one line in one room. Stored copies count as one post.
+
+    Most lines are said once or twice. Counting their hashes rules those out cheaply, and only the
+    rest are compared by their text and put in order.
+    """
     line = ["username", "channel", "message"]
-    posts = having(messages, *line, "ts")
-    slots = session_slots(posts, line, gap, F.count_distinct("ts").alias("posts"))
+    posts = having(messages, *line, "ts").select(*line, "ts", F.xxhash64(*line).alias("hash"))
+    repeated = posts.groupBy("hash").count().where(F.col("count") >= min_posts)
+    suspects = splittable_join(posts, repeated, ["hash"], "left_semi")
+    slots = session_slots(suspects, line, gap, F.count_distinct("ts").alias("posts"))
     runs = fold_sessions(slots, line, F.sum("posts").alias("posts"))
     return runs.where(F.col("posts") >= min_posts)
 

@@ -126,6 +126,8 @@ def frequent_keywords(
         without_stop_words(used, stop_words)
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
+        # Without a group, a task that has no rows would emit a blank sketch, which Spark rejects.
+        .groupBy(F.lit(True))
         .agg(union.alias("sketch"), F.sum("uses").alias("total_uses"))
         .select(F.inline(leaders).alias("token", "uses_estimate"), "total_uses")
         .where(F.col("uses_estimate") >= 0.75 * min_share * F.col("total_uses"))

@@ -82,10 +82,8 @@ class Table:
         self._grace_seconds = grace_seconds
         self._own_writes: dict[str, float | None] = {}
         self._version = _Version()
-        if names := self._folder.children("_versions"):
-            self._load_version(f"_versions/{names[-1]}")
-            if partition_by not in (None, self._version.partition_by):
-                raise ValueError(f"the table at {path} is not split by {partition_by}")
+        if self.exists() and partition_by not in (None, self._version.partition_by):
+            raise ValueError(f"the table at {path} is not split by {partition_by}")
         self.partition_by = partition_by or self._version.partition_by
 
     @property
@@ -196,8 +194,13 @@ class Table:
         return [f"{self.path}/data/{w}" for w in self._folder.children("data") if w not in used]
 
     def _latest(self) -> _Version:
-        while self._folder.exists(name := _version_file(self._version.number + 1)):
-            self._load_version(name)
+        """Version numbers have no gaps, so doubling steps find the last without a listing."""
+        number, step = self._version.number, 1
+        while step:
+            found = self._folder.exists(_version_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._version.number:
+            self._version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
         return self._version
 
     def _next_version(self, draft: Draft, replaced: set[str], load: Load | None) -> _Version:
@@ -215,9 +218,6 @@ class Table:
             loads=current.loads | ({load.writer: load.number} if load else {}),
         )
 
-    def _load_version(self, name: str) -> None:
-        self._version = _Version(**json.loads(self._folder.read_text(name)))
-
     def _remove_own_replaced_writes(self) -> None:
         now = time.monotonic()
         for write in self._own_writes.keys() - _writes(self._version.folders):

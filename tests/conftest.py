@@ -20,6 +20,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         # Tests run many plans on few rows, which does not repay the optimising compiler.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("tests", single_machine(cores=4, memory="4g") | own)
     session.sparkContext.setLogLevel("ERROR")

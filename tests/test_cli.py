@@ -51,6 +51,7 @@ def test_from_client_events_to_the_dashboard(spark, run, tmp_path):
 
     heatmap = read_dashboard(spark, f"{tmp_path}/charts").where("chart = 'heatmap'")
     assert rows(heatmap, "item", "amount") == [("nice", 6), ("toxic", 6)]
+    assert run("search --index /store --start 2024-03-01 IDIOT").count("you idiot") == 6
 
 
 def test_from_word_edits_to_a_rescored_store(spark, run, tmp_path):

@@ -11,7 +11,7 @@ from roomtone.reports.activity import active_chatters, chatter_sketches, window_
 from roomtone.reports.keywords import frequent_keywords
 from roomtone.reports.moderation import review_sample
 from roomtone.sources.tables import read_index, read_table
-from tests.support import rows, run_sql, tuples
+from tests.support import rows, run_sql, settings, tuples
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -91,7 +91,10 @@ def test_frequent_keywords_among_far_more_words_than_counters(spark):
         .otherwise(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
     )
     talk = spark.range(300_000).select(word.alias("message"))
-    assert_frequent(rows(frequent_keywords(talk)), Counter(talk.toArrow()["message"].to_pylist()))
+    with_idle_tasks = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 50}
+    with settings(spark, with_idle_tasks):
+        found = rows(frequent_keywords(talk))
+    assert_frequent(found, Counter(talk.toArrow()["message"].to_pylist()))
 
 
 def test_quantiles_are_scores_near_the_right_rank(spark, folder):

@@ -2,6 +2,7 @@
 
 import json
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from roomtone.sources.topics import topic_folder
 from roomtone.streaming import ingestion, scoring
 from roomtone.streaming.chain import run_chain
 from roomtone.streaming.job import Schedule, StreamJob
-from tests.samples import START, post, record
+from tests.samples import START, at, post, record
 from tests.support import (
     Inbox,
     as_float,
@@ -107,14 +108,16 @@ def test_the_scored_topic_has_five_members_that_any_reader_can_decode(spark, awk
 def test_deduplication_remembers_ids_over_a_restart_and_forgets_old_ones(
     spark, tmp_path, posts, schedule
 ):
-    first, undated = post(1, "10:00"), (2, None, None, "never", None, post(2, "10:01")[-1])
+    first, undated = post(1, "10:00"), (2, None, None, "never", None, at("10:01"))
+    unset_clock = (0, "ann", "hi", None, "#a", datetime(1970, 1, 1, tzinfo=UTC))
     stale, twin = post(3, "00:00", arrived="10:05"), post(4, "10:00")
     output = Sink(f"{tmp_path}/output")
-    for batch in ([first] * 50 + [undated], [first, undated, stale, twin], [post(5, "11:00")]):
+    opening = [unset_clock, *[first] * 50, undated]
+    for batch in (opening, [first, undated, stale, twin], [post(5, "11:00")]):
         posts.add(batch)
         ingestion.start_deduplication(posts.stream, output, schedule).wait()
 
-    assert rows(output.as_source().read(spark), "msg_id") == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows(output.as_source().read(spark), "msg_id") == [(number,) for number in range(6)]
     assert spark.read.format("statestore").load(f"{schedule.checkpoint}/deduplicate").count() == 1
 
 

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from roomtone.cli import batch, streams
+from roomtone.cli import batch, reports, streams
 from roomtone.cli.arguments import SETTINGS, Command
 from roomtone.session import build_session, single_machine
 
@@ -15,9 +15,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     parser.add_argument("--conf", help="a Spark setting", **SETTINGS)
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for member in (*vars(streams).values(), *vars(batch).values()):
-        if isinstance(member, Command):
-            member.add_to(jobs)
+    for module in (streams, batch, reports):
+        for member in vars(module).values():
+            if isinstance(member, Command):
+                member.add_to(jobs)
     return parser
 
 

@@ -3,13 +3,16 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtone.operators.lexicon import Lexicon
+from roomtone.operators.records import has_positions, record_id
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink, Source
+from roomtone.sources.store import Table
 
 Options = Callable[[ArgumentParser], object]
 Run = Callable[[SparkSession, Namespace], object]
@@ -85,6 +88,18 @@ def sink_of(args: Namespace, name: str) -> Sink:
 
 WORDS = required("words", "the word list, as Parquet")
 STOP_WORDS = optional("stop-words", "words to leave out, as Parquet")
+INDEX = required("index", "the scored messages: a table of these jobs, or plain Parquet")
+START = optional("start", "the first moment to include, in UTC", type=datetime.fromisoformat)
+END = optional("end", "the first moment to leave out, in UTC", type=datetime.fromisoformat)
+
+
+def index_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The messages that `INDEX` names. In a store of records, the position serves as entry id."""
+    table = Table(spark, args.index)
+    if not table.exists():
+        return Source(args.index).read(spark, schemas.INDEXED_MESSAGES)
+    messages = table.read()
+    return messages.withColumn("entry_id", record_id()) if has_positions(messages) else messages
 
 
 def lexicon_of(spark: SparkSession, args: Namespace) -> Lexicon:

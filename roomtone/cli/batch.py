@@ -1,61 +1,43 @@
-"""Subcommands of the batch jobs and the ready-made queries."""
+"""Subcommands of the batch jobs."""
 
-import inspect
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import Namespace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from roomtone.cli.arguments import (
+    END,
+    INDEX,
+    START,
     STOP_WORDS,
     WORDS,
     command,
     endpoint,
+    index_of,
     lexicon_of,
     optional,
     required,
     source_of,
     stop_words_of,
 )
-from roomtone.functions.bands import SCORE
 from roomtone.jobs import compaction, rescoring, scored_store, training
 from roomtone.jobs.dashboard import refresh_dashboard
 from roomtone.jobs.repair import remove_replays
 from roomtone.jobs.rollup import DailyRollup
 from roomtone.jobs.word_list import publish_word_list
-from roomtone.operators.filters import between
-from roomtone.plans.catalog import all_queries
-from roomtone.reports.search import best_matches
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Source
 from roomtone.sources.store import Table
 from roomtone.sources.topics import read_topic
 
-INDEX = required("index", "the scored messages: a table of these jobs, or plain Parquet")
 STORE = required("store", "the folder of the table")
 DESTINATION = required("destination", "the folder to write to")
-START = optional("start", "the first moment to include, in UTC", type=datetime.fromisoformat)
-END = optional("end", "the first moment to leave out, in UTC", type=datetime.fromisoformat)
-
-
-def _index(spark: SparkSession, args: Namespace) -> DataFrame:
-    table = Table(spark, args.index)
-    if table.exists():
-        return table.read()
-    return Source(args.index).read(spark, schemas.INDEXED_MESSAGES)
 
 
 @command(INDEX, DESTINATION, START, END)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of all charts."""
-    refresh_dashboard(_index(spark, args), args.destination, args.start, args.end)
-
-
-@command(INDEX, START, END, lambda parser: parser.add_argument("terms", nargs="+", metavar="WORD"))
-def search(spark: SparkSession, args: Namespace) -> None:
-    """Show the twenty messages that match some words best."""
-    found = best_matches(between(_index(spark, args), args.start, args.end), args.terms, k=20)
-    found.select("rank", "ts", "channel", "username", "message", SCORE).show(truncate=100)
+    refresh_dashboard(index_of(spark, args), args.destination, args.start, args.end)
 
 
 @command(
@@ -77,7 +59,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command(INDEX, STORE)
 def load_index(spark: SparkSession, args: Namespace) -> None:
     """Append an exported index to a store that is split by day."""
-    scored_store.load_entries(_index(spark, args), Table(spark, args.store, "day"))
+    scored_store.load_entries(index_of(spark, args), Table(spark, args.store, "day"))
 
 
 @command(STORE, WORDS)
@@ -100,7 +82,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Write the index without the copies that replays have left, and a list of those."""
     tables = [Table(spark, f"{args.destination}/{name}") for name in ("repaired", "removed")]
-    remove_replays(_index(spark, args), *tables)
+    remove_replays(index_of(spark, args), *tables)
 
 
 @command(
@@ -110,7 +92,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 )
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Merge the newly indexed entries into the daily mood table of the rooms."""
-    DailyRollup(spark, args.destination).load(_index(spark, args), args.until)
+    DailyRollup(spark, args.destination).load(index_of(spark, args), args.until)
 
 
 @command(WORDS, required("edits", "the proposed changes, as Parquet"), DESTINATION)
@@ -125,46 +107,22 @@ def publish_words(spark: SparkSession, args: Namespace) -> None:
 def train_abuse(spark: SparkSession, args: Namespace) -> None:
     """Learn to recognise abuse from the verdicts of moderators."""
     reviews = Source(args.reviews).read(spark, schemas.MESSAGE_REVIEWS)
-    training.train_abuse_model(_index(spark, args), reviews, args.destination)
+    training.train_abuse_model(index_of(spark, args), reviews, args.destination)
 
 
 @command(INDEX, DESTINATION)
 def train_scores(spark: SparkSession, args: Namespace) -> None:
     """Learn to predict the index's scores from its texts."""
-    training.train_score_model(_index(spark, args), args.destination)
+    training.train_score_model(index_of(spark, args), args.destination)
 
 
 @command(INDEX, DESTINATION)
 def segments(spark: SparkSession, args: Namespace) -> None:
     """Cluster the chatters by their mix of moods."""
-    training.segment_chatters(_index(spark, args), args.destination)
+    training.segment_chatters(index_of(spark, args), args.destination)
 
 
 @command(INDEX, STOP_WORDS, DESTINATION)
 def topics(spark: SparkSession, args: Namespace) -> None:
     """Discover the topics of the talk and the mood of each."""
-    training.discover_topics(_index(spark, args), stop_words_of(spark, args), args.destination)
-
-
-def _query_choice(parser: ArgumentParser) -> None:
-    queries = all_queries()
-    parser.add_argument("name", choices=queries, metavar="NAME")
-    parser.formatter_class = RawDescriptionHelpFormatter
-    summaries = [
-        f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()
-    ]
-    parser.epilog = "\n".join(["queries:", *summaries]).replace("%", "%%")
-
-
-@command(
-    _query_choice,
-    required("data", "the folder of the input tables"),
-    optional("output", "a new folder for the whole result; default: show the first rows"),
-)
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made queries."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    training.discover_topics(index_of(spark, args), stop_words_of(spark, args), args.destination)

@@ -1,6 +1,9 @@
 """Merging the small files that frequent appends leave in a partitioned table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import accumulate, batched
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roomtone.sources.store import Table
@@ -11,49 +14,58 @@ TARGET_FILE_BYTES = 256 * 2**20
 _RUN_BITS = 16
 
 
-def file_counts(rows: DataFrame, partition: str) -> DataFrame:
-    """The number of data ``files`` in each partition of rows read from a `Table`."""
-    return rows.groupBy(partition).agg(F.count_distinct("_metadata.file_path").alias("files"))
-
-
 def compact(
     table: Table, target_bytes: int = TARGET_FILE_BYTES, partitions_per_commit: int = 31
 ) -> int:
-    """Rewrite the partitions that would fit in fewer files. Returns how many there were.
+    """Merge the small files of each partition. Returns the number of partitions that had some.
 
-    The table switches to the new files only after their rows have been counted. Until then it
-    reads as before, and a stream can go on appending to it throughout.
+    Folders whose files are at least half full are neither read nor rewritten. The table switches
+    to the new files only after their rows have been counted. Until then it reads as before, and a
+    stream can go on appending to it throughout.
     """
-    folders = table.folders()
-    sizes = (
-        table.read(folders)
-        .groupBy(table.partition_by, "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy(table.partition_name().alias("partition"))
-        .agg(
-            F.sum("count").alias("rows"),
-            F.count("*").alias("files"),
-            F.ceil(F.sum("file_size") / target_bytes).alias("needed"),
-        )
-    )
-    crowded = sorted(sizes.where(F.col("needed") < F.col("files")).collect())
-
-    for first in range(0, len(crowded), partitions_per_commit):
-        group = crowded[first : first + partitions_per_commit]
-        needed = {size.partition: size.needed for size in group}
-        old = sorted(set(folders).intersection(table.folders(needed)))
-        draft = table.write_draft(_into_files(table, table.read(old), needed))
-        written = table.read(draft.folders).groupBy(table.partition_name()).count()
-        if dict(written.collect()) != {size.partition: size.rows for size in group}:
+    crowded = sorted(_crowded_partitions(table, target_bytes).collect())
+    for group in batched(crowded, partitions_per_commit):
+        old = [folder for partition in group for folder in partition.folders]
+        draft = table.write_draft(_into_files(table, table.read(old), group))
+        if not _same_counts(table, old, draft.folders):
             raise RuntimeError(f"compaction would change the row counts of {table.path}")
         table.commit(draft, old)
     return len(crowded)
 
 
-def _into_files(table: Table, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+def _crowded_partitions(table: Table, target_bytes: int) -> DataFrame:
+    """Each ``partition`` whose ``folders`` of small files hold more files than are ``needed``."""
+    return (
+        table.files()
+        .groupBy("partition", "folder")
+        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < target_bytes / 2)
+        .groupBy("partition")
+        .agg(
+            F.collect_list("folder").alias("folders"),
+            F.sum("files").alias("files"),
+            F.ceil(F.sum("bytes") / target_bytes).alias("needed"),
+        )
+        .where(F.col("needed") < F.col("files"))
+    )
+
+
+def _into_files(table: Table, rows: DataFrame, partitions: Sequence[Row]) -> DataFrame:
     """Deal each partition's rows out evenly over as many tasks as it is to have files."""
-    files_by_name = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+    names, counts = [row.partition for row in partitions], [row.needed for row in partitions]
+
+    def by_partition(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(names), F.lit(values))[table.partition_name()]
+
     # Hashing where a row lies, not what it holds, also spreads a heap of identical rows.
     place = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", _RUN_BITS))
-    dealt = rows.withColumn("_file", F.pmod(place, files_by_name[table.partition_name()]))
-    return dealt.repartition(sum(files.values()), table.partition_by, "_file").drop("_file")
+    task = by_partition([0, *accumulate(counts[:-1])]) + F.pmod(place, by_partition(counts))
+    dealt = rows.withColumn("_task", task.cast("int"))
+    return dealt.repartitionById(sum(counts), "_task").drop("_task")
+
+
+def _same_counts(table: Table, old: Sequence[str], new: Sequence[str]) -> bool:
+    gone = table.read(old).select(table.partition_by, F.lit(-1).alias("change"))
+    come = table.read(new).select(table.partition_by, F.lit(1).alias("change"))
+    balance = gone.union(come).groupBy(table.partition_by).agg(F.sum("change").alias("change"))
+    return balance.where(F.col("change") != 0).isEmpty()

@@ -58,7 +58,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
         return
 
     content = F.struct(table.partition_by, *mutable)
-    known = _stored_near(table, rows, keys).select(*keys, content.alias("_stored"))
+    known = stored_near(table, rows, keys).select(*keys, content.alias("_stored"))
     differs = ~F.col("_stored").eqNullSafe(content)
     with cached(rows.join(known, list(keys), "left").where(differs)) as changes:
         touched = changes.groupBy(table.partition_name()).agg(F.count("_stored")).collect()
@@ -69,7 +69,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
             table.replace(outdated, table.arrange(merged))
 
 
-def _stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows in the partitions and the key ranges of ``rows``.
 
     Parquet statistics let this skip most files when keys rise with time, as offsets do.

@@ -17,6 +17,11 @@ POSITION = ("log_partition", "log_offset")
 _MAX_PARTITIONS = 2**16
 
 
+def has_positions(rows: DataFrame) -> bool:
+    """Whether rows know their place in the topic. Those from a folder of JSON lines do not."""
+    return set(POSITION) <= set(rows.columns)
+
+
 def record_id() -> Column:
     """A record's position as one number, which stays the same however often it is delivered."""
     return F.col("log_offset") * _MAX_PARTITIONS + F.col("log_partition")
@@ -61,6 +66,8 @@ def triage(records: DataFrame) -> DataFrame:
     keep their original bytes in ``value``. Decoding follows the shuffle that drops redeliveries,
     so it uses the whole cluster however few partitions the topic has.
     """
+    if not has_positions(records):
+        raise ValueError("redeliveries can be told only on a topic with partitions and offsets")
     reason = (
         F.when(F.isnull("value") | (F.octet_length("value") == 0), "unparsed")
         .when(F.isnull("message"), "no_message")

@@ -70,23 +70,23 @@ def compact_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Table(spark, new_folder(spark, "compaction"), "day")
     for load in Instalments(entries, "indexed_at", at_least=3).parts():
         load_entries(load, store)
-    before = compaction.file_counts(store.read(), "day").toDF("day_before", "files_before")
-    compaction.compact(store)
-
-    files = store.read().groupBy("day", "_metadata.file_path")
-    per_file = files.agg(
-        bands.message_count(),
-        F.min("entry_id").alias("first_entry_id"),
-        F.max("entry_id").alias("last_entry_id"),
-        F.sum(F.zeroifnull(F.octet_length("message"))).alias("message_bytes"),
-    )
-    after = per_file.groupBy("day").agg(
-        F.sum("messages").alias("messages"),
-        F.min("first_entry_id").alias("first_entry_id"),
-        F.max("last_entry_id").alias("last_entry_id"),
-        F.sum("message_bytes").alias("message_bytes"),
-        F.count("*").alias("files_after"),
-    )
-    return after.join(before, F.col("day").eqNullSafe(F.col("day_before"))).select(
-        *after.drop("files_after").columns, "files_before", "files_after"
+    before = store.files()
+    compaction.compact(Table(spark, store.path))
+
+    def file_counts(files: DataFrame, name: str) -> DataFrame:
+        return files.groupBy("partition").agg(F.count("*").alias(name))
+
+    return (
+        store.read()
+        .groupBy("day")
+        .agg(
+            bands.message_count(),
+            F.min("entry_id").alias("first_entry_id"),
+            F.max("entry_id").alias("last_entry_id"),
+            F.sum(F.zeroifnull(F.octet_length("message"))).alias("message_bytes"),
+        )
+        .withColumn("partition", store.partition_name())
+        .join(file_counts(before, "files_before"), "partition")
+        .join(file_counts(store.files(), "files_after"), "partition")
+        .drop("partition")
     )

@@ -145,6 +145,17 @@ class Table:
             reader = reader.option("basePath", data)
         return reader.parquet(*paths).select(*schema.names)
 
+    def files(self) -> DataFrame:
+        """The ``folder``, ``partition`` and ``bytes`` of each data file, without opening any."""
+        paths = [f"{self.path}/data/{name}" for name in self.folders()]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("path", r".*/data/(write=.*)/", 1)
+        return listing.select(
+            folder.alias("folder"),
+            F.substring_index(folder, "=", -1).alias("partition"),
+            F.col("length").alias("bytes"),
+        )
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows."""
         self.replace([], rows, load)

@@ -16,7 +16,7 @@ from roomtone.functions.bands import SCORE
 from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day, week_of
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
-from roomtone.operators.merging import add_up, cached, merge
+from roomtone.operators.merging import add_up, cached, merge, stored_near
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.sentiment import with_score
 from roomtone.reports.charts import messages_per_score
@@ -215,10 +215,7 @@ def _start_once_per_post(
     def handle(batch: DataFrame, load: Load) -> None:
         new_posts = prepare(batch).distinct()
         if seen.exists():
-            arrivals = receipts(batch)
-            first, last = arrivals.agg(F.min("arrived_us"), F.max("arrived_us")).first()
-            earlier = seen.read(seen.folders(seen.partitions_of(arrivals)))
-            earlier = earlier.where(F.col("arrived_us").between(first, last))
+            earlier = stored_near(seen, receipts(batch), ["arrived_us", "msg_id"])
             new_posts = new_posts.join(earlier, "msg_id", "left_anti")
         with cached(new_posts):
             update(new_posts, load)

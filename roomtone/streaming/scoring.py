@@ -12,7 +12,7 @@ from roomtone.learning.abuse import AbuseModel
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import Scorer, with_plugin_score
-from roomtone.operators.records import POSITION, record_id, to_records, with_payload, with_time
+from roomtone.operators.records import has_positions, record_id, to_records, with_payload, with_time
 from roomtone.operators.sentiment import with_score
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.store import Table
@@ -31,7 +31,7 @@ def start_scoring(
     A `Sink` also gets the position as ``record_id``. A search index that takes this as its
     document id holds each record once, even after a lost checkpoint.
     """
-    if isinstance(store, Sink) and set(POSITION) <= set(records.columns):
+    if isinstance(store, Sink) and has_positions(records):
         records = records.withColumn("record_id", record_id())
 
     def score(rows: DataFrame) -> DataFrame:

@@ -74,6 +74,20 @@ def test_compaction_leaves_one_file_a_day_and_the_same_rows(store):
     assert compaction.compact(store) == 0
 
 
+def test_compaction_fills_files_up_to_the_target_and_leaves_full_ones_alone(spark, tmp_path):
+    def noise(count: int, files: int):
+        return spark.range(count, numPartitions=files).selectExpr("xxhash64(id) AS x", "1 AS part")
+
+    table = Table(spark, str(tmp_path), "part")
+    table.append(noise(20_000, files=1))
+    (full,) = table.folders()
+    table.append(noise(60_000, files=60))
+
+    assert compaction.compact(table, target_bytes=200_000) == 1
+    assert full in table.folders() and table.files().count() == 4
+    assert table.read().count() == 80_000
+
+
 def test_an_interrupted_compaction_leaves_the_store_whole_and_goes_on(store, monkeypatch):
     before = rows(store.read())
     fail_after_commits(monkeypatch, allowed=1)

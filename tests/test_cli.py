@@ -3,6 +3,7 @@
 import pytest
 
 from roomtone.cli import build_parser, main
+from roomtone.cli.reports import REPORTS
 from roomtone.jobs.dashboard import read_dashboard
 from roomtone.plans.catalog import all_queries
 from roomtone.sources.store import Table
@@ -129,6 +130,17 @@ def test_a_query_is_shown_or_written(spark, run, tables, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(1, "ann", 12, 1.0)]
 
 
+def test_every_report_runs_on_a_store_of_records(spark, run, tmp_path):
+    run(f"backfill {TOPIC} {WORD_LIST} --quarantine /dead --store /store")
+    for name in REPORTS:
+        assert run(f"report {name} --index /store").startswith("+-")
+
+    for end, expected in {"12:00": [], "12:01": [("ann", 12, 6)]}.items():
+        run(f"report chatter_activity --index /store --end 2024-03-01T{end} --output /{end[-1]}")
+        written = spark.read.parquet(f"{tmp_path}/{end[-1]}")
+        assert rows(written, "username", "messages", "toxic") == expected
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "--help"])

@@ -18,6 +18,7 @@ REPORTS = {
     report.__name__: report
     for report in (
         mood.mood_summary,
+        mood.room_verdicts,
         mood.mood_by_weekday_hour,
         mood.daily_mood_trend,
         mood.most_toxic_chatters,

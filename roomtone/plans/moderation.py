@@ -26,6 +26,26 @@ FROM {_JUDGED} GROUP BY label
 """
 
 
+def moderator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the moderators agree among themselves, which bounds what any scorer can reach."""
+    return moderation.moderator_agreement(read_table(spark, data_dir, "message_reviews"))
+
+
+MODERATOR_AGREEMENT_SQL = """
+WITH votes AS (
+    SELECT entry_id, reviewer AS moderator, sum(2 * toxic - 1) AS margin
+    FROM message_reviews WHERE toxic IN (0, 1) GROUP BY ALL),
+judged AS (
+    SELECT *, (
+        SELECT nullif(sum(margin), 0) FROM votes
+        WHERE entry_id = own.entry_id AND moderator IS DISTINCT FROM own.moderator) AS rest
+    FROM votes AS own WHERE moderator IS NOT NULL AND margin <> 0)
+SELECT moderator, count(*) AS judged, avg((margin > 0)::INT) AS abusive_share,
+    count(rest) AS compared, avg((margin * rest > 0)::INT) AS agreement
+FROM judged GROUP BY moderator
+"""
+
+
 def toxic_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against the moderators at every possible cut for toxic."""
     reviews = read_table(spark, data_dir, "message_reviews")

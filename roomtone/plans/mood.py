@@ -25,6 +25,25 @@ UNION ALL SELECT 'user', username, {_SUMMARY} GROUP BY username
 """
 
 
+def room_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rooms that are more or less toxic than the whole chat by more than chance."""
+    return mood.room_verdicts(read_index(spark, data_dir))
+
+
+ROOM_VERDICTS_SQL = f"""
+WITH rooms AS (
+    SELECT channel, {_COUNTS}, {_SHARE} FROM indexed_messages WHERE {sql.SCORED} GROUP BY channel),
+roots AS (
+    SELECT *, scored + 9 AS a, 2 * toxic + 9 AS b, sqrt(b * b - 4 * a * toxic * toxic_share) AS d,
+        sum(toxic) OVER () / sum(scored) OVER () AS overall
+    FROM rooms)
+SELECT channel, scored, toxic, toxic_share, (b - d) / (2 * a) AS low, (b + d) / (2 * a) AS high,
+    CASE WHEN low > overall THEN 'worse' WHEN high < overall THEN 'better' ELSE 'unclear' END
+        AS verdict
+FROM roots WHERE channel IS NOT NULL
+"""
+
+
 def mood_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood in each hour of the week, for planning the shifts of moderators."""
     return mood.mood_by_weekday_hour(read_index(spark, data_dir))

@@ -1,17 +1,22 @@
 """Scores held against the verdicts of moderators."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
 from roomtone.operators.filters import having
+from roomtone.operators.joins import splittable_join
 from roomtone.operators.ranking import top_per_group
 from roomtone.operators.running import running_totals
 
 
+def _vote_margin() -> Column:
+    return F.count_if(F.col("toxic") == 1) - F.count_if(F.col("toxic") == 0)
+
+
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Whether each reviewed entry is ``abusive`` by majority; null for a tie or no vote."""
-    margin = F.count_if(F.col("toxic") == 1) - F.count_if(F.col("toxic") == 0)
+    margin = _vote_margin()
     return reviews.groupBy("entry_id").agg(F.when(margin != 0, margin > 0).alias("abusive"))
 
 
@@ -30,6 +35,30 @@ def review_agreement(entries: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def moderator_agreement(reviews: DataFrame) -> DataFrame:
+    """How strict each named moderator is, and how often they side with their colleagues.
+
+    Of the entries that a moderator has ``judged``, those are ``compared`` on which the other votes
+    have a majority. Taking one's own votes off an entry's total finds it without forming pairs.
+    """
+    votes = reviews.groupBy("entry_id", F.col("reviewer").alias("moderator")).agg(
+        _vote_margin().alias("own")
+    )
+    totals = reviews.groupBy("entry_id").agg(_vote_margin().alias("total"))
+    own, others = F.col("own"), F.col("total") - F.col("own")
+    agrees = F.when(others != 0, (own > 0) == (others > 0))
+    return (
+        splittable_join(having(votes, "moderator").where(own != 0), totals, ["entry_id"])
+        .groupBy("moderator")
+        .agg(
+            F.count("*").alias("judged"),
+            (F.count_if(own > 0) / F.count("*")).alias("abusive_share"),
+            F.count(agrees).alias("compared"),
+            F.try_divide(F.count_if(agrees), F.count(agrees)).alias("agreement"),
+        )
+    )
+
+
 def threshold_curve(entries: DataFrame, reviews: DataFrame) -> DataFrame:
     """Precision and recall of flagging all entries at or below each score that occurs."""
     per_score = (

@@ -30,6 +30,28 @@ def mood_summary(messages: DataFrame) -> DataFrame:
     return overall.unionByName(parts.drop("channel", "username"))
 
 
+def room_verdicts(messages: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Whether each room is ``worse`` or ``better`` than the whole chat, or that is ``unclear``.
+
+    A small room tops any ranking of shares by luck, so the ``verdict`` asks whether the chat's
+    toxic share lies outside the room's Wilson interval, from ``low`` to ``high``. Toxic messages
+    come in bursts and not one by one, which is why the interval is a generous one by default.
+    """
+    scored = messages.where(bands.is_scored())
+    overall = scored.agg(bands.toxic_share()).scalar()
+    toxic, padding = F.col("toxic"), deviations**2
+    margin = deviations * F.sqrt(toxic * (1 - F.col("toxic_share")) + padding / 4)
+    centre, size = toxic + padding / 2, F.col("scored") + padding
+    low, high = (centre - margin) / size, (centre + margin) / size
+    verdict = F.when(low > overall, "worse").when(high < overall, "better").otherwise("unclear")
+    return (
+        having(scored, "channel")
+        .groupBy("channel")
+        .agg(bands.scored_count(), bands.toxic_count(), bands.toxic_share())
+        .withColumns({"low": low, "high": high, "verdict": verdict})
+    )
+
+
 def mood_by_weekday_hour(messages: DataFrame) -> DataFrame:
     """The mood in each of the 168 UTC hours of the week, empty ones included. Monday is 1."""
     hour_of_week = F.pmod(slot("ts", HOUR) + _EPOCH_HOUR_OF_WEEK, F.lit(_HOURS_PER_WEEK))

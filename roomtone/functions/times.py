@@ -45,7 +45,7 @@ def interval_text(duration: timedelta) -> str:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    """Microseconds from one timestamp to another, negative if they are the other way round."""
+    """Microseconds from one timestamp to another, negative if the second is the earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

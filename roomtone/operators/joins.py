@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Lopsided joins: one key holds a large part of the rows, or one side nearly all of them."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,9 @@ ROWS_PER_SALT = 100_000
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 
+# The keys of a batch with up to this many rows are broadcast, as hashes of 8 bytes.
+MAX_SIEVE_ROWS = 2_000_000
+
 
 def salted_join(
     rows: DataFrame,
@@ -55,3 +58,15 @@ def splittable_join(
     route = F.xxhash64(*keys)
     routed, routed_lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
     return routed.join(routed_lookup, [*keys, "_route"], how).drop("_route")
+
+
+def sieve(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """Drop nearly all ``stored`` rows whose keys a small ``batch`` lacks, without a shuffle.
+
+    A join of the two then shuffles about as many rows as the batch has, and not the history. For
+    a batch that is too large to broadcast, all rows are left to that join.
+    """
+    if batch_rows > MAX_SIEVE_ROWS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")

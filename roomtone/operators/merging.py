@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtone.operators.joins import sieve
 from roomtone.sources.store import Load, Table
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -33,17 +34,12 @@ def keep_highest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*maxima)
 
 
-def merge(table: Table, changes: DataFrame, fold: Fold, load: Load | None = None) -> set[str]:
-    """Replace the partitions that ``changes`` touch with ``fold`` of their rows and the changes.
-
-    A load that the table already has is left out. Returns the touched partitions either way.
-    """
+def merge(table: Table, changes: DataFrame, fold: Fold, load: Load | None = None) -> None:
+    """Replace the partitions that ``changes`` touch with ``fold`` of their rows and the changes."""
     with cached(changes):
-        partitions = table.partitions_of(changes)
-        folders = table.folders(partitions)
+        folders = table.folders(table.partitions_of(changes))
         merged = fold(table.read(folders).unionByName(changes))
         table.replace(folders, table.arrange(merged), load)
-    return partitions
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence[str] = ()) -> None:
@@ -70,13 +66,17 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
 
 
 def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows in the partitions and the key ranges of ``rows``.
+    """All stored rows that share their keys with one of ``rows``, and as few others as is cheap.
 
-    Parquet statistics let this skip most files when keys rise with time, as offsets do.
+    Only the partitions and the key ranges of ``rows`` are read. Parquet statistics let this skip
+    most files when keys rise with time, as offsets do.
     """
+    if not table.exists():
+        return table.read()
     ranges = [F.array(F.min(key), F.max(key)) for key in keys]
-    partitions, *bounds = rows.agg(F.collect_set(table.partition_name()), *ranges).first()
+    extent = rows.agg(F.count("*"), F.collect_set(table.partition_name()), *ranges)
+    count, partitions, *bounds = extent.first()
     stored = table.read(table.folders(set(partitions)))
     for key, (low, high) in zip(keys, bounds, strict=True):
         stored = stored.where(F.col(key).between(low, high))
-    return stored
+    return sieve(stored, rows, keys, count)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtone.operators.joins import sieve
 from roomtone.sources.store import Load, Table
 
 
@@ -28,7 +29,8 @@ class KeyedTable:
         parts = self.revisions.folders()
         rows = self.revisions.read(parts)
         if parts and among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            keys = among.columns
+            rows = sieve(rows, among, keys, among.count()).join(among, keys, "left_semi")
         return (self._newest(rows) if len(parts) > 1 else rows).drop("revision")
 
     def upsert(self, rows: DataFrame, load: Load) -> None:

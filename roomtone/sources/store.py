@@ -141,9 +141,10 @@ class Table:
         data = f"{self.path}/data"
         paths = [f"{data}/{name}" for name in (version.folders if folders is None else folders)]
         reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", data)
-        return reader.parquet(*paths).select(*schema.names)
+        if not paths:
+            # The limit tells Spark that there is nothing, so that it drops joins with these rows.
+            return reader.parquet().limit(0)
+        return reader.option("basePath", data).parquet(*paths).select(*schema.names)
 
     def files(self) -> DataFrame:
         """The ``folder``, ``partition`` and ``bytes`` of each data file, without opening any."""

@@ -16,7 +16,7 @@ from roomtone.functions.bands import SCORE
 from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day, week_of
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
-from roomtone.operators.merging import add_up, cached, merge, stored_near
+from roomtone.operators.merging import add_up, cached, stored_near
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.sentiment import with_score
 from roomtone.reports.charts import messages_per_score
@@ -105,13 +105,18 @@ def start_alerts(
 ) -> StreamJob:
     """Keep the rooms and windows for which ``rule`` holds, counting each post once.
 
-    A late post can raise or withdraw an old alert, so the tallies of all windows are kept beside
-    the checkpoint.
+    A late post can raise or withdraw an old alert. So each batch appends its tallies to a table
+    beside the checkpoint, and judges the windows that it touches by all their tallies so far.
     """
-    tallies = alerts_table(posts.sparkSession, f"{schedule.checkpoint}/tallies")
+    columns = (
+        "channel string, window_start timestamp, week date, window_us bigint, messages bigint, "
+        "toxic bigint, worst_score float"
+    )
+    tallies = Table(posts.sparkSession, f"{schedule.checkpoint}/tallies", "week", columns)
+    window = ["channel", "window_start"]
 
     def total(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("channel", "window_start", "week").agg(
+        return parts.groupBy(*window, "week", "window_us").agg(
             F.sum("messages").alias("messages"),
             F.sum("toxic").alias("toxic"),
             F.min("worst_score").alias("worst_score"),
@@ -127,12 +132,19 @@ def start_alerts(
             "channel",
             window_start.alias("window_start"),
             week_of(utc_day(window_start)).alias("week"),
+            F.unix_micros(window_start).alias("window_us"),
             *_single_post_counts(),
             F.col(SCORE).alias("worst_score"),
         )
-        weeks = merge(tallies, total(parts), total, load)
-        standing = tallies.read(tallies.folders(weeks)).where(rule.holds())
-        alerts.replace(alerts.folders(weeks), standing, load)
+        with cached(total(parts)) as added:
+            near = stored_near(tallies, added, ["channel", "window_us"])
+            current = total(near.join(added, window, "left_semi").unionByName(added))
+            standing = current.where(rule.holds()).drop("window_us")
+            folders = alerts.folders(alerts.partitions_of(added))
+            untouched = alerts.read(folders).join(added, window, "left_anti")
+            # The alerts come first, so that a repeated batch never adds to its own tallies.
+            alerts.replace(folders, alerts.arrange(untouched.unionByName(standing)), load)
+            tallies.append(tallies.arrange(added), load)
 
     return _start_once_per_post("alerts", posts, prepare, update, schedule)
 

@@ -117,25 +117,28 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, posts, path, schedule,
     assert states == [[(wall("10:00"), 5, 2)], [(wall("10:00"), 6, 2)], []]
 
 
-@pytest.mark.parametrize("name", ["alerts", "profiles"])
-def test_a_stop_between_the_result_and_the_seen_ids_counts_nothing_twice(
-    spark, posts, path, schedule, lexicon, monkeypatch, name
+@pytest.mark.parametrize(
+    ("name", "failing"), [("alerts", "tallies"), ("alerts", "seen"), ("profiles", "seen")]
+)
+def test_a_stop_between_the_commits_of_one_batch_counts_nothing_twice(
+    spark, posts, path, schedule, lexicon, monkeypatch, name, failing
 ):
     view, append = VIEWS[name], Table.append
 
-    def fail_on_ids(table, *arguments):
-        if table.path.endswith("/seen"):
+    def fail_on_one_table(table, *arguments):
+        if table.path.endswith(failing):
             raise OSError("made-up failure")
         append(table, *arguments)
 
     table = view.open_table(spark, path)
     posts.add([post(number, "10:01", "idiot") for number in range(5)])
-    monkeypatch.setattr(Table, "append", fail_on_ids)
+    monkeypatch.setattr(Table, "append", fail_on_one_table)
     with pytest.raises(Exception, match="made-up failure"):
         view.start(posts.stream, lexicon, table, schedule).wait()
     monkeypatch.undo()
+    posts.add([post(4, "10:01", "idiot"), post(5, "10:02")])
     view.start(posts.stream, lexicon, table, schedule).wait()
-    assert rows(table.read(), "messages", "toxic") == [(5, 5)]
+    assert rows(table.read(), "messages", "toxic") == [(6, 5)]
 
 
 def test_a_view_of_sums_refuses_a_new_checkpoint(spark, posts, path, schedule, words):

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtone.operators.graphs import connected_components, page_rank
-from roomtone.operators.joins import salted_join, splittable_join
+from roomtone.operators.joins import MAX_SIEVE_ROWS, salted_join, sieve, splittable_join
 from roomtone.operators.running import exact_quantiles, ranked_values, running_totals
 from roomtone.operators.sequences import neighbours, with_blocks
 from roomtone.operators.sessions import fold_sessions, session_slots
@@ -87,6 +87,13 @@ def test_spark_can_split_the_hot_key_of_a_splittable_join(spark, many_tasks):
         assert "skew=true" in plan_of(joined, run=True)
 
 
+def test_a_sieve_broadcasts_a_small_batch_and_lets_all_rows_pass_for_a_large_one(spark, many_tasks):
+    stored, batch = spark.range(1000), spark.range(998, 1002)
+    sieved = sieve(stored, batch, ["id"], batch_rows=4)
+    assert rows(sieved) == [(998,), (999,)] and "hashpartitioning" not in plan_of(sieved)
+    assert sieve(stored, batch, ["id"], batch_rows=MAX_SIEVE_ROWS + 1).count() == 1000
+
+
 def test_running_totals_carry_over_blocks_within_each_group(spark):
     draw = random.Random(2)
     data = [(key, n, draw.randrange(9)) for key in ("a", None) for n in draw.sample(range(99), 40)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.operators.joins import salted_join
+from roomtone.operators.joins import salted_join, sieve
 from roomtone.sources.store import Table
 
 _IDENTITY = ("ts", "username", "message", "channel")
@@ -33,12 +33,8 @@ def remove_replays(entries: DataFrame, repaired: Table, removed: Table) -> None:
         .where(F.col("copies") > 1)
         .select(F.col("entry_id").alias("kept_entry_id"), "copies", identity)
     )
-    matched = salted_join(
-        entries.select("entry_id", identity),
-        originals,
-        ["identity"],
-        size="copies",
-        spread_by="entry_id",
-    )
+    key = ["identity"]
+    suspects = sieve(entries.select("entry_id", identity), originals, key, originals.count())
+    matched = salted_join(suspects, originals, key, size="copies", spread_by="entry_id")
     replays = matched.where(F.col("entry_id") != F.col("kept_entry_id"))
     removed.overwrite(replays.select("entry_id", "kept_entry_id"))

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from roomtone.sources.files import Folder, draft_name
 from roomtone.sources.store import Load
 
-# A backlog of files is worked off in batches of about this size, each with its own commit.
+# A backlog is worked off in batches of about these sizes, each with its own commit.
 _BATCH_BYTES = 64 * 2**30
 _BATCH_LIMIT_OPTIONS = {"maxbytespertrigger", "maxfilespertrigger"}
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class Source:
     def stream(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Everything that the source holds now and all that arrives later."""
         path, options = self.path, dict(self.options)
-        if self.format == "kafka" and "startingoffsets" not in map(str.lower, options):
-            options["startingOffsets"] = "earliest"
+        if self.format == "kafka":
+            options = _KAFKA_DEFAULTS | options
         if path is not None:
             if _BATCH_LIMIT_OPTIONS.isdisjoint(map(str.lower, options)):
                 options["maxBytesPerTrigger"] = str(_BATCH_BYTES)

@@ -18,6 +18,7 @@ def spark():
     own = {
         # A half-hour offset with daylight saving exposes any result that leans on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "2",
         # Tests run many plans on few rows, which does not repay the optimising compiler.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.codegen.cache.maxEntries": "3000",

@@ -146,6 +146,8 @@ def test_scoring_stores_every_delivery_once_whatever_the_list_and_the_sink(
     stored = store.read() if into_table else store.as_source().read(spark)
     result = stored.select(*PAYLOAD_FIELDS, "sentiment_score")
     assert_matches_sql(result, awkward_dir, scoring_plans.SCORE_TOPIC_STREAM_SQL)
+    if not into_table:
+        assert len(set(rows(stored, "record_id"))) == len(set(history))
 
 
 def test_a_stored_batch_is_not_scored_again(spark, tmp_path, records, schedule):

@@ -46,7 +46,6 @@ def single_machine(cores: int, memory: str = "6g") -> dict[str, str]:
         # Lets streams share compiled code and Python workers with the session.
         "spark.sql.artifact.isolation.enabled": "false",
         # Without its native library, Hadoop starts a process for each file and link it touches.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"

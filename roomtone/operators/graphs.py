@@ -23,7 +23,7 @@ _BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` of the edges between the names ``source`` and ``target``.
+    """The ``component`` of each ``node`` of the edges between ``source`` and ``target``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", ICDE 2020). Every node draws a hash and merges into the lowest draw that it is
@@ -57,8 +57,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    kind = edges.schema["source"].dataType.simpleString()
     offers = edges.withColumns(draws).mapInArrow(
-        _offer_leaders, "node string, leader string, draw bigint"
+        _offer_leaders, f"node {kind}, leader {kind}, draw bigint"
     )
     return offers.groupBy("node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
 
@@ -74,12 +75,12 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         nodes = pa.concat_tables(ends).group_by(["node", "draw"]).aggregate([]).sort_by("draw")
         sources = pc.index_in(edges["source"], nodes["node"]).to_numpy()
         targets = pc.index_in(edges["target"], nodes["node"]).to_numpy()
-        leaders = nodes.take(_lowest_connected(len(nodes), sources, targets))
+        leaders = nodes.take(lowest_connected(len(nodes), sources, targets))
         offers = {"node": nodes["node"], "leader": leaders["node"], "draw": leaders["draw"]}
         yield from pa.table(offers).to_batches()
 
 
-def _lowest_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The lowest number in each node's component, by hooking roots together and shortcutting."""
     root = np.arange(count)
     while (root[sources] != root[targets]).any():

@@ -1,8 +1,9 @@
 """Spark session set-up. Results do not depend on it; the jobs run in any session."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,9 +21,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=_AT_START | dict(options or {}))
     spark = builder.getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -54,6 +55,27 @@ def single_machine(cores: int, memory: str = "6g") -> dict[str, str]:
     }
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that use them, so workers need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,6 +21,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def address(self, name: str) -> str:
+        """The full address of a name, with the scheme of its file system."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._resolve(name))
@@ -70,3 +74,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove a subfolder. Only for folders that the caller created in this run."""
         self._files.delete(self._resolve(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Like `remove`, but not before the application ends."""
+        self._files.deleteOnExit(self._resolve(name))

@@ -2,11 +2,21 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roomtone.session import settings
 from roomtone.sources.files import Folder
 
+_WHILE_SAVING = {
+    # Nothing reads the shuffles behind a saved result again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a join's hot keys even when the next step must then shuffle once more.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,26 +44,29 @@ class Scratch:
     """Intermediate results of one computation, kept as Parquet in a `new_folder`.
 
     A saved result has no lineage, survives the loss of any executor, and has a known size by
-    which Spark picks the join strategy of the next step. Used in a ``with`` block, the folder
-    is removed at the end of the block.
+    which Spark picks the join strategy of the next step. The folder is removed at the end of a
+    ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._path = new_folder(spark, purpose)
+        parent, _, self._name = new_folder(spark, purpose).rpartition("/")
+        self._parent = Folder(spark, parent)
+        self._parent.make(self._name)
+        self._parent.remove_at_exit(self._name)
+        self.address = self._parent.address(self._name)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        parent, _, name = self._path.rpartition("/")
-        Folder(self._spark, parent).remove(name)
+        self._parent.remove(self._name)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows and return them as read back."""
-        return write_and_read(rows, f"{self._path}/{uuid.uuid4().hex}")
+        with settings(rows.sparkSession, _WHILE_SAVING):
+            return write_and_read(rows, f"{self.address}/{uuid.uuid4().hex}")
 
-    def save_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    def save_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like `save`, and also compute one aggregate of the rows in the same pass."""
         observation = Observation()
         saved = self.save(rows.observe(observation, measure.alias("value")))

@@ -5,7 +5,7 @@ import itertools
 import math
 import struct
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -133,22 +133,6 @@ def forget_last_commit(checkpoint: str) -> None:
         (commits / str(last)).unlink()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(result: DataFrame, *, run: bool = False) -> str:
     """The physical plan, before or after adaptive execution has had its say."""
     if run:

@@ -10,8 +10,9 @@ from roomtone.plans import activity, keywords, live, moderation, mood, sql
 from roomtone.reports.activity import active_chatters, chatter_sketches, window_estimates
 from roomtone.reports.keywords import frequent_keywords
 from roomtone.reports.moderation import review_sample
+from roomtone.session import settings
 from roomtone.sources.tables import read_index, read_table
-from tests.support import rows, run_sql, settings, tuples
+from tests.support import rows, run_sql, tuples
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])

@@ -20,9 +20,10 @@ from roomtone.plans.conversations import MOOD_TRANSITIONS_SQL
 from roomtone.plans.delivery import COLLECTOR_OUTAGES_SQL
 from roomtone.reports.conversations import mood_transitions
 from roomtone.reports.delivery import collector_outages
+from roomtone.session import settings
 from roomtone.sources.tables import read_index, read_table
 from tests.samples import START, at, wall
-from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows
 
 
 @pytest.fixture

@@ -9,10 +9,11 @@ from roomtone.operators.filters import between
 from roomtone.plans.catalog import all_queries
 from roomtone.reports.charts import score_histogram
 from roomtone.reports.search import best_matches
+from roomtone.session import settings
 from roomtone.sources import schemas
 from roomtone.sources.store import Table
 from tests.samples import START, at, entry
-from tests.support import frame, plan_of, rows, settings
+from tests.support import frame, plan_of, rows
 
 QUERIES = all_queries()
 

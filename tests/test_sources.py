@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtone.operators.merging import upsert
+from roomtone.session import settings
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink, Source
 from roomtone.sources.files import Folder
@@ -18,7 +19,7 @@ from roomtone.sources.store import ConcurrentChangeError, Load, Table
 from roomtone.sources.tables import read_table
 from roomtone.sources.topics import from_kafka_columns
 from tests.samples import START
-from tests.support import assert_same_rows, frame, rows, settings
+from tests.support import assert_same_rows, frame, rows
 
 COLUMNS = "id bigint, value string, day date"
 FRIDAY, SATURDAY = date(2024, 3, 1), date(2024, 3, 2)

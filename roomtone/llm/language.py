@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import draw, per_row, text_of, with_fields
+from roomtone.llm.columns import per_row, text_of, with_fields
+from roomtone.operators.ranges import draw
 
 UNDETERMINED = "und"
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import bounded_sample, constant_array
 from roomtone.llm.hilbert import Curves
+from roomtone.operators.ranges import bounded_sample, constant_array
 from roomtone.sources.scratch import Scratch
 
 _FOUND = "query_id bigint, vec_id bigint, score double"

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import constant_array, per_row, text_of
+from roomtone.llm.columns import per_row, text_of
 from roomtone.llm.tokens import ID_BYTES, Encoder, pack_ids
+from roomtone.operators.ranges import constant_array
 from roomtone.session import shuffle_partitions
 from roomtone.sources.scratch import Scratch
 

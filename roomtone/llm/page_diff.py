@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomtone.llm.columns import bounded_sample, constant_array, range_index, text_of
+from roomtone.functions.evaluation import let
+from roomtone.llm.columns import text_of
 from roomtone.llm.html_lines import Line, Zone, read_lines
+from roomtone.operators.ranges import constant_array, range_bounds, range_index
 from roomtone.session import shuffle_partitions
 
 _RESULT = "page_id bigint, url string, text string, partner_id bigint, shared_lines bigint"
@@ -32,7 +34,6 @@ _RESULT = "page_id bigint, url string, text string, partner_id bigint, shared_li
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 _PATH_STEP = re.compile("[^/]+")
 
-_SAMPLES_PER_BLOCK = 20
 _PAGES_PER_BATCH = 256
 
 # A page with no line of its own is a copy of its neighbour, and tells nothing about the template.
@@ -142,9 +143,7 @@ def _blocks_of_page(orders: DataFrame, blocks: int) -> tuple[Column, int]:
 
     The first and last page of each range also go to the adjoining one, as a ``guest``.
     """
-    sample = bounded_sample(orders, blocks * _SAMPLES_PER_BLOCK, orders.count(), ["order"])
-    sampled = sorted({row.order for row in sample.collect()})
-    firsts = sampled[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+    firsts = range_bounds(orders, F.col("order"), blocks)
     own = range_index(F.col("order"), firsts, "string")
     lasts = [last for _, last in sorted(orders.groupBy(own).agg(F.max("order")).collect())]
 
@@ -158,7 +157,7 @@ def _blocks_of_page(orders: DataFrame, blocks: int) -> tuple[Column, int]:
 
         return F.array(place(0), visit(-1, firsts, block - 1), visit(1, lasts[:-1], block))
 
-    return F.array_compact(F.transform(F.array(own), visits)[0]), len(firsts) + 1
+    return F.array_compact(let(own, visits)), len(firsts) + 1
 
 
 def extract_main_text(

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import bounded_sample, per_row, text_of
+from roomtone.llm.columns import per_row, text_of
+from roomtone.operators.ranges import bounded_sample
 
 SAMPLE_DOCUMENTS = 1000
 

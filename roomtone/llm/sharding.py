@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import constant_array, range_index, spare_name
+from roomtone.llm.columns import spare_name
+from roomtone.operators.ranges import constant_array, range_index
 from roomtone.session import shuffle_partitions
 from roomtone.sources.scratch import Scratch
 

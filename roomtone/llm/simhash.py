@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roomtone.llm.columns import bytes_of, constant_array, document_key, per_row, spare_name
+from roomtone.llm.columns import bytes_of, document_key, per_row, spare_name
 from roomtone.operators.graphs import connected_components, lowest_connected
 from roomtone.operators.joins import splittable_join
+from roomtone.operators.ranges import constant_array
 from roomtone.sources.scratch import Scratch
 
 SHINGLE_WORDS = 3

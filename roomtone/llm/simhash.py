@@ -75,7 +75,10 @@ def _cells(widths: list[int], radius: int) -> tuple[Column, list[int]]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """For pairs of tiles, just enough links to connect all fingerprints that are close."""
+    """For each pair of tiles, enough links to connect all fingerprints that are close.
+
+    They depend on that pair alone, so a task that runs again gives the same ones.
+    """
     for batch in filter(len, batches):
         links = []
         for left, right in zip(batch["left"], batch["right"], strict=True):
@@ -85,7 +88,7 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
             close = np.stack([left[rows], right[columns]])
             close = close[:, close[0] != close[1]]
             links.append(close if close.shape[1] <= len(left) else _spanning(close))
-        sources, targets = _spanning(np.concatenate(links, axis=1))
+        sources, targets = np.concatenate(links, axis=1)
         yield pa.record_batch({"source": sources, "target": targets})
 
 
@@ -93,7 +96,7 @@ def _spanning(links: np.ndarray) -> np.ndarray:
     """One link from each node to the lowest that the given links connect it with."""
     nodes, ends = np.unique(links, return_inverse=True)
     lowest = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))]
-    return np.stack([nodes, lowest])[:, nodes != lowest].copy()
+    return np.stack([nodes, lowest])[:, nodes != lowest]
 
 
 def close_links(

@@ -17,7 +17,7 @@ def train_abuse_model(entries: DataFrame, reviews: DataFrame, destination: str)
 
     Returns the ratings.
     """
-    AbuseModel.train(abuse.with_verdicts(entries, reviews)).save(f"{destination}/model")
+    AbuseModel.train(abuse.training_examples(entries, reviews)).save(f"{destination}/model")
     # Entries are rated before they meet their verdicts, so that this join shuffles no texts.
     rated = abuse.with_verdicts(AbuseModel.load(f"{destination}/model").rate(entries), reviews)
     ratings = write_and_read(
@@ -55,11 +55,18 @@ def segment_chatters(messages: DataFrame, destination: str) -> DataFrame:
 
 
 def discover_topics(
-    messages: DataFrame, stop_words: DataFrame | None, destination: str
+    messages: DataFrame, stop_words: DataFrame | None, destination: str, count: int = 20
 ) -> DataFrame:
-    """Write the ``words`` of each topic and the ``moods`` of the topics. Returns the moods."""
-    words = write_and_read(topics.learn_topic_words(messages, stop_words), f"{destination}/words")
-    return write_and_read(topics.topic_mood(messages, words), f"{destination}/moods")
+    """Write the ``conversations``, ``words`` and ``moods`` of up to ``count`` topics.
+
+    Returns the moods.
+    """
+    with Scratch(messages.sparkSession, "topics") as scratch:
+        words = scratch.save(topics.conversation_words(messages, stop_words))
+        found = topics.cluster_conversations(words, count)
+        found = write_and_read(found, f"{destination}/conversations")
+        weights = write_and_read(topics.topic_words(words, found), f"{destination}/words")
+    return write_and_read(topics.topic_mood(messages, found, weights), f"{destination}/moods")
 
 
 def _report(quality: DataFrame, destination: str) -> None:

@@ -11,6 +11,7 @@ from roomtone.learning.text_model import TextModel, split
 from roomtone.operators.filters import having
 from roomtone.operators.running import running_totals
 from roomtone.reports.moderation import verdicts
+from roomtone.sources.scratch import Scratch
 
 # For the quality report, probabilities are told apart to this many steps.
 _RANK_STEPS = 2**20
@@ -20,21 +21,29 @@ class AbuseModel(TextModel):
     """A logistic regression from a message's tokens to the verdict on it."""
 
     @classmethod
-    def train(cls, judged: DataFrame, iterations: int = 20) -> Self:
-        """Learn from ``message`` and ``abusive`` of the ``train`` rows of `with_verdicts`."""
-        examples = judged.where(F.col("split") == "train").select(
-            "message", F.col("abusive").cast("double").alias("label")
-        )
+    def train(cls, examples: DataFrame, iterations: int = 20) -> Self:
+        """Learn from rows of ``message`` and ``abusive``, such as the `training_examples`."""
+        labelled = examples.select("message", F.col("abusive").cast("double").alias("label"))
         estimator = LogisticRegression(
             maxIter=iterations, rawPredictionCol="_margins", probabilityCol="_chances"
         )
-        return cls._fit(estimator, examples, [0.0, 1.0])
+        with Scratch(examples.sparkSession, "examples") as scratch:
+            return cls._fit(estimator, scratch.save(labelled), [0.0, 1.0])
 
     def rate(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` that each ``message`` is abusive. Also works on a stream."""
         return self._apply(rows, "probability", vector_to_array("_chances")[1])
 
 
+def training_examples(entries: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``train`` rows of `with_verdicts`.
+
+    The verdicts are chosen before an inner join, so that Spark can drop all other entries early.
+    """
+    chosen = verdicts(reviews).where(split(F.isnotnull("abusive"), "unlabelled") == "train")
+    return having(entries, "message").join(chosen, "entry_id").select("message", "abusive")
+
+
 def with_verdicts(entries: DataFrame, reviews: DataFrame) -> DataFrame:
     """The entries that have a text, with their ``split`` and ``abusive``."""
     judged = having(entries, "message").join(verdicts(reviews), "entry_id", "left")

@@ -1,9 +1,8 @@
 """Guessing the polarity of unlisted words from the company they keep.
 
-Texts are dealt into blocks of a fixed size, and every block holds its own copy of the values of
-its tokens. An iteration works inside the blocks and then shuffles only those copies, to bring
-them back in line. So nothing is broadcast, a word in every text costs one row per block, and
-pairs of words are never formed.
+Texts are dealt into blocks of a fixed size. An iteration sends every block the values of its own
+tokens, works inside the blocks, and adds up their partial sums for each token. So nothing is
+broadcast, a word in every text costs one row per block, and pairs of words are never formed.
 """
 
 import math
@@ -11,19 +10,20 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.text import distinct_tokens
 from roomtone.operators.filters import having, without_stop_words
 from roomtone.operators.lexicon import POLARITY, UNIT
+from roomtone.operators.merging import add_up
 from roomtone.session import ship_with_tasks
 from roomtone.sources.scratch import Scratch
 
 ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 32 * 2**20
-_SUMS = "block bigint, token string, listed double, texts bigint, total double"
+_SUMS = "token string, texts bigint, total double"
 
 
 def spread_polarity(
@@ -43,20 +43,17 @@ def spread_polarity(
     spark = messages.sparkSession
     with Scratch(spark, "polarity") as scratch:
         texts = scratch.save(_text_blocks(messages))
-        values = _starting_values(texts, words, stop_words)
-        copies = Window.partitionBy("token")
-        value = F.coalesce("listed", F.sum("total").over(copies) / F.sum("texts").over(copies))
+        held = scratch.save(_held_tokens(texts, words, stop_words))
+        values = held.withColumn("value", F.zeroifnull("listed"))
         for _ in range(iterations):
             blocks = texts.groupBy("text_block").cogroup(values.groupBy("block"))
-            sums = blocks.applyInArrow(_sum_text_means, _SUMS)
-            values = sums.select("block", "token", "listed", value.alias("value"))
-
-        suggestions = (
-            sums.groupBy("token")
-            .agg(F.sum("texts").alias("texts"), (F.sum("total") / F.sum("texts")).alias("polarity"))
-            .where(F.col("texts") >= min_texts)
-            .join(words, F.col("token") == F.col("word"), "left_anti")
-        )
+            sums = add_up(blocks.applyInArrow(_sum_text_means, _SUMS), "token")
+            means = scratch.save(sums.selectExpr("token", "texts", "total / texts AS polarity"))
+            value = F.coalesce("listed", "polarity").alias("value")
+            values = held.join(means, "token").select("block", "token", value)
+
+        common = means.where(F.col("texts") >= min_texts)
+        suggestions = common.join(words, F.col("token") == F.col("word"), "left_anti")
         return Scratch(spark, "suggestions").save(suggestions)
 
 
@@ -71,18 +68,15 @@ def _text_blocks(messages: DataFrame) -> DataFrame:
     return texts.select(block.alias("text_block"), tokens.alias("tokens"))
 
 
-def _starting_values(texts: DataFrame, words: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+def _held_tokens(texts: DataFrame, words: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+    """Each ``token`` of each ``block``, with its ``listed`` polarity if it has one."""
     held = texts.where(F.col("tokens") != "").select(
         F.col("text_block").alias("block"), F.explode(F.split("tokens", " ")).alias("token")
     )
     listed = words.where(F.col("kind") == POLARITY).select(
         F.col("word").alias("token"), (F.col("weight") / UNIT).alias("listed")
     )
-    return (
-        without_stop_words(held.distinct(), stop_words)
-        .join(listed, "token", "left")
-        .withColumn("value", F.zeroifnull("listed"))
-    )
+    return without_stop_words(held.distinct(), stop_words).join(listed, "token", "left")
 
 
 def _sum_text_means(texts: pa.Table, values: pa.Table) -> pa.Table:
@@ -96,7 +90,7 @@ def _sum_text_means(texts: pa.Table, values: pa.Table) -> pa.Table:
     value = values["value"].to_numpy()[token]
     text_mean = np.bincount(text, value)[text] / np.bincount(text)[text]
     return (
-        values.select(["block", "token", "listed"])
+        values.select(["token"])
         .append_column("texts", [np.bincount(token, minlength=len(values))])
         .append_column("total", [np.bincount(token, text_mean, len(values)).astype(float)])
     )

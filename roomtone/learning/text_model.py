@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.text import tokens
-from roomtone.operators.merging import cached
 
-# A model weighs the commonest tokens only, so it takes a few MB however much it has learned from.
-VOCABULARY_SIZE = 2**18
+# Every token is hashed to one of this many weights, so a model takes a few MB at most.
+FEATURES = 2**18
 
 _TEST_EVERY = 5
 
@@ -48,17 +47,17 @@ class TextModel:
         prior = examples.sparkSession.range(1, numPartitions=1).select(
             F.lit([""]).alias("_tokens"), F.explode(F.lit(list(extremes))).alias("label")
         )
-        vectoriser = CountVectorizer(
-            vocabSize=VOCABULARY_SIZE, binary=True, inputCol="_tokens", outputCol="_features"
+        hasher = HashingTF(
+            numFeatures=FEATURES, binary=True, inputCol="_tokens", outputCol="_features"
         )
-        with cached(_with_tokens(examples).drop("message").unionByName(prior)) as training:
-            estimator.setParams(
-                featuresCol="_features",
-                predictionCol="_prediction",
-                regParam=1 / training.count(),
-                standardization=False,
-            )
-            return cls(Pipeline(stages=[vectoriser, estimator]).fit(training))
+        estimator.setParams(
+            featuresCol="_features",
+            predictionCol="_prediction",
+            regParam=1 / (examples.count() + len(extremes)),
+            standardization=False,
+        )
+        training = _with_tokens(examples).drop("message").unionByName(prior)
+        return cls(Pipeline(stages=[hasher, estimator]).fit(training))
 
     def _apply(self, rows: DataFrame, name: str, result: Column) -> DataFrame:
         """Add a ``result`` made of the model's output columns; null for a null message."""

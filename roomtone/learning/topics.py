@@ -1,137 +1,97 @@
 """What the community talks about, and in what mood.
 
 A single chat line is too short to show a topic, but a room stays on one for a while. So the talk
-is cut into conversations, and Spark correlates the common words over all of them. The size of that
-matrix is set by the vocabulary alone. As in latent semantic analysis (Deerwester et al., 1990),
-its leading eigenvectors place words that keep the same company in the same direction, and each
-topic is gathered around an anchor word that lies far out in one.
+is cut into conversations, each conversation becomes a hashed TF-IDF vector of all its words, and
+Spark's k-means groups those by their angle. A message has the topic of its conversation.
+
+Toxic messages do not shape the topics, or the most toxic topic would be the insults themselves.
+Nor do links and addressees, and a wording that bots or floods repeat counts once.
 """
 
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
-from roomtone.functions.lookup import InlineMap
-from roomtone.functions.text import distinct_tokens, tokens
-from roomtone.functions.times import micros, slot
+from roomtone.functions.evaluation import once
+from roomtone.functions.text import distinct_tokens
+from roomtone.functions.times import slot
 from roomtone.operators.filters import having, without_stop_words
 from roomtone.operators.ranking import top_per_group
-from roomtone.sources.scratch import Scratch
-
-# A conversation is half an hour in one room, or an equal part of that if the room is busy.
-_CONVERSATION_LENGTH = timedelta(minutes=30)
-_CONVERSATION_MESSAGES = 500
 
-# A word joins the vocabulary with this many messages, and a topic with this cosine to its anchor.
-_MIN_MESSAGES = 8
-_MIN_CLOSENESS = 0.7
+CONVERSATION_LENGTH = timedelta(minutes=30)
 
-_TOPIC_WORDS = pa.schema({"token": pa.string(), "topic": pa.int32(), "weight": pa.float64()})
+# Every word is hashed to one of this many axes, so the centre of a topic takes 512 KB.
+_AXES = 2**16
+# A first, wider hash bounds the set of words of a conversation, however busy it is.
+_WORD_CODES = 2**20
 
-
-def learn_topic_words(
-    messages: DataFrame,
-    stop_words: DataFrame | None = None,
-    topics: int = 20,
-    vocabulary_size: int = 1500,
-) -> DataFrame:
-    """The words of up to ``topics`` topics: ``token``, its ``topic`` and its ``weight`` there."""
-    spark = messages.sparkSession
-    vocabulary = _common_words(messages, stop_words, vocabulary_size)
-    if not vocabulary:
-        return spark.createDataFrame(_TOPIC_WORDS.empty_table())
-    with Scratch(spark, "topics") as scratch:
-        matrix = _correlations(_with_conversation(messages, scratch), vocabulary)
-    return spark.createDataFrame(_gather(vocabulary, _directions(matrix, topics)))
+_LINK_OR_ADDRESSEE = r"https?://\S+|\A\S+: "
 
 
-def with_topics(messages: DataFrame, topic_words: DataFrame) -> DataFrame:
-    """Each message once for every ``topic`` that it has a word of, or once with a null topic."""
-    topic_of = InlineMap.of(topic_words.select("token", "topic"))
-    touched = F.array_compact(F.array_distinct(F.transform(tokens("message"), topic_of.get)))
-    return messages.withColumn("topic", F.explode_outer(touched))
+def conversation() -> Column:
+    """An id that the messages of one room share for `CONVERSATION_LENGTH`."""
+    return F.xxhash64("channel", slot("ts", CONVERSATION_LENGTH)).alias("conversation")
 
 
-def topic_mood(messages: DataFrame, topic_words: DataFrame, keywords: int = 8) -> DataFrame:
-    """Each topic's leading ``keywords``, and the mood of the messages that touch on it.
+def conversation_words(messages: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
+    """The pairs of ``conversation`` and ``token`` that topics are learned from."""
+    civil = having(messages, "message").where(~bands.is_toxic().eqNullSafe(True))
+    wording = distinct_tokens(F.regexp_replace("message", _LINK_OR_ADDRESSEE, " "))
+    wordings = (
+        civil.select(conversation(), once(wording).alias("wording"))
+        .groupBy("wording")
+        .agg(F.min("conversation").alias("conversation"))
+    )
+    used = wordings.select("conversation", F.explode("wording").alias("token"))
+    return without_stop_words(used, stop_words).distinct()
+
+
+def cluster_conversations(words: DataFrame, topics: int = 20, iterations: int = 8) -> DataFrame:
+    """The ``topic`` of each ``conversation`` of `conversation_words`, which is read repeatedly."""
+    codes = F.collect_set(F.pmod(F.hash("token"), F.lit(_WORD_CODES))).alias("codes")
+    hasher = HashingTF(numFeatures=_AXES, binary=True, inputCol="codes", outputCol="present")
+    conversations = hasher.transform(words.groupBy("conversation").agg(codes))
+    # With one silent conversation more, even a word that is in all others keeps some weight.
+    silence = words.sparkSession.range(1, numPartitions=1).select("id", F.array().alias("codes"))
+    everything = conversations.union(hasher.transform(silence))
+    vectors = IDF(inputCol="present", outputCol="features").fit(everything).transform(conversations)
+
+    # Spark's k-means fails on fewer than two different points.
+    if len(vectors.select("features").distinct().take(2)) < 2:
+        return vectors.select("conversation", F.lit(0).alias("topic"))
+    means = KMeans(k=topics, maxIter=iterations, seed=1, distanceMeasure="cosine")
+    model = means.setInitMode("random").setPredictionCol("topic").fit(vectors)
+    return model.transform(vectors).select("conversation", "topic")
+
+
+def topic_words(words: DataFrame, topics: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``token`` in each ``topic``: by how much it is overused there."""
+    uses = words.join(topics, "conversation").groupBy("topic", "token").count()
+    sizes = uses.groupBy("topic").agg(F.sum("count").alias("size"))
+    # Both windows see one row for each topic.
+    shares = sizes.withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy()))
+    expected = F.col("share") * F.sum("count").over(Window.partitionBy("token"))
+    weight = (F.col("count") * F.log(F.col("count") / expected)).alias("weight")
+    return uses.join(shares, "topic").select("topic", "token", weight)
+
+
+def topic_mood(
+    messages: DataFrame, topics: DataFrame, weights: DataFrame, keywords: int = 8
+) -> DataFrame:
+    """Each topic's leading ``keywords`` and the mood of its messages, toxic ones included.
 
-    Insults tend to form a topic of their own. As a message counts for all its topics, they do not
-    draw the toxic messages away from the subjects that provoked them.
+    The messages of conversations without a word to learn from have a null topic.
     """
     ranked = F.sort_array(F.collect_list(F.struct("rank", "token")))
     names = (
-        top_per_group(topic_words, ["topic"], keywords, F.desc("weight"), "token")
+        top_per_group(weights, ["topic"], keywords, F.desc("weight"), "token")
         .groupBy("topic")
         .agg(F.array_join(ranked["token"], " ").alias("keywords"))
     )
-    moods = (
-        with_topics(having(messages, "message"), topic_words)
-        .groupBy("topic")
-        .agg(*bands.mood_measures())
-    )
+    talk = having(messages, "message").select(conversation(), bands.SCORE)
+    moods = talk.join(topics, "conversation", "left").groupBy("topic").agg(*bands.mood_measures())
     return moods.join(names, "topic", "left").select(*names.columns, *moods.columns[1:])
-
-
-def _common_words(messages: DataFrame, stop_words: DataFrame | None, size: int) -> list[str]:
-    used = messages.select(F.explode(distinct_tokens("message")).alias("token"))
-    counts = used.groupBy("token").count().where(F.col("count") >= _MIN_MESSAGES)
-    commonest = without_stop_words(counts, stop_words).orderBy(F.desc("count"), "token")
-    return [row.token for row in commonest.take(size)]
-
-
-def _with_conversation(messages: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``message`` with an id of its ``conversation``."""
-    period = F.xxhash64("channel", slot("ts", _CONVERSATION_LENGTH))
-    talk = having(messages, "message").withColumn("period", period)
-    parts = F.ceil(F.count("*") / _CONVERSATION_MESSAGES).alias("parts")
-    busy = scratch.save(talk.groupBy("period").agg(parts).where(F.col("parts") > 1))
-
-    length = micros(_CONVERSATION_LENGTH)
-    part = F.floor(F.pmod(F.unix_micros("ts"), F.lit(length)) / length * F.col("parts"))
-    conversation = F.xxhash64("period", part).alias("conversation")
-    return talk.join(busy, "period", "left").select(conversation, "message")
-
-
-def _correlations(talk: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much each two words tend to share conversations, short and long ones counting alike."""
-    known = talk.sparkSession.createDataFrame(pa.table({"token": vocabulary}))
-    # However busy a conversation is, its set of words is no larger than the vocabulary.
-    conversations = (
-        talk.select("conversation", F.explode(tokens("message")).alias("token"))
-        .join(F.broadcast(known), "token")
-        .groupBy("conversation")
-        .agg(F.collect_set("token").alias("tokens"))
-    )
-    # One silent conversation keeps the correlations defined if there is only one other.
-    silence = talk.sparkSession.range(1, numPartitions=1).select("id", F.array())
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "present")
-    scaler = Normalizer(inputCol="present", outputCol="vector")
-    vectors = scaler.transform(counter.transform(conversations.union(silence)))
-    matrix = Correlation.corr(vectors, "vector").toDF("matrix")
-    cells = matrix.select(F.unwrap_udt("matrix")["values"]).toArrow().column(0)[0].values
-    return cells.to_numpy().reshape(len(vocabulary), -1)
-
-
-def _directions(correlations: np.ndarray, dimensions: int) -> np.ndarray:
-    """One point per word. It lies the further out, the more the word sticks to its own company."""
-    strengths, axes = np.linalg.eigh(correlations - np.identity(len(correlations)))
-    return axes[:, -dimensions:] * np.maximum(strengths[-dimensions:], 0)
-
-
-def _gather(vocabulary: list[str], points: np.ndarray) -> pa.Table:
-    """Make the outermost word that has no topic yet the anchor of the next, while any is left."""
-    lengths = np.linalg.norm(points, axis=1)
-    topic, weight = np.full(len(points), -1), _MIN_CLOSENESS * lengths
-    for number in range(points.shape[1]):
-        free = np.where(topic < 0, lengths, 0)
-        if np.isclose(free.max(), 0):
-            break
-        pull = points @ points[free.argmax()] / free.max()
-        topic, weight = np.where(pull > weight, number, topic), np.maximum(pull, weight)
-    return pa.table([vocabulary, topic, weight], schema=_TOPIC_WORDS).filter(topic >= 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtone.jobs import training
-from roomtone.learning.abuse import AbuseModel, with_verdicts
+from roomtone.learning.abuse import AbuseModel, training_examples
 from roomtone.learning.slang import spread_polarity
 from roomtone.operators.lexicon import Lexicon
 from roomtone.plans import sql
@@ -24,7 +24,7 @@ def stream_classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the abuse model, then rate the stream of posts with it and the word list."""
     root = new_folder(spark, "classifying")
     entries, reviews = read_index(spark, data_dir), read_table(spark, data_dir, "message_reviews")
-    AbuseModel.train(with_verdicts(entries, reviews)).save(f"{root}/model")
+    AbuseModel.train(training_examples(entries, reviews)).save(f"{root}/model")
 
     posts, store = stream_table(spark, data_dir, "chat_posts"), Sink(f"{root}/rated")
     lexicon = Lexicon(read_table(spark, data_dir, "mood_words"))

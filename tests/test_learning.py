@@ -1,24 +1,27 @@
 """The learned jobs, judged on held-out entries and on made-up chats with a known answer."""
 
 import random
+from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roomtone.jobs import training
-from roomtone.learning.abuse import AbuseModel, with_verdicts
+from roomtone.learning.abuse import AbuseModel, training_examples
 from roomtone.learning.score_model import ScoreModel, with_split
 from roomtone.learning.segments import SHARES
 from roomtone.plans import learning
 from roomtone.plans.scoring import SCORE_MESSAGES_SQL
+from roomtone.session import settings
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.tables import read_index, read_table
 from roomtone.streaming.scoring import start_classifying
 from tests.samples import START, entry
-from tests.support import Inbox, assert_matches_sql, assert_same_rows, frame, rows
+from tests.support import Inbox, assert_matches_sql, assert_same_rows, frame, plan_of, rows
 
 ODD_TEXTS = [("idiot",), ("never seen before",), ("",), (None,)]
 
@@ -60,15 +63,32 @@ def test_held_out_entries_teach_the_models_nothing(spark):
     given = [entry(1, START, 1, "hi"), entry(2, START, -1, "idiot"), entry(5, START, -1, "zork")]
     entries = frame(spark, given, schemas.INDEXED_MESSAGES)
     votes = [(number, number, "mod", int(number > 1), START) for number in (1, 2, 5)]
-    judged = with_verdicts(entries, frame(spark, votes, schemas.MESSAGE_REVIEWS))
+    judged = training_examples(entries, frame(spark, votes, schemas.MESSAGE_REVIEWS))
 
     chances = dict(rows(AbuseModel.train(judged).rate(texts)))
     scores = dict(rows(ScoreModel.train(with_split(entries)).predict(texts)))
     assert chances["zork"] == chances[""] and scores["zork"] == scores[""]
 
 
+def test_the_rarest_slang_reaches_the_model_however_many_words_are_commoner(spark):
+    word = "translate(string(id DIV 2 * 1000 + n), '0123456789', 'abcdefghij')"
+    filler = f"array_join(transform(sequence(0, 999), n -> {word}), ' ')"
+    fine = spark.range(600).selectExpr(f"{filler} AS message", "false AS abusive")
+    model = AbuseModel.train(fine.union(frame(spark, [("zork", True)], fine.schema.toDDL())))
+
+    chances = dict(rows(model.rate(frame(spark, [("zork",), ("",)], "message string"))))
+    assert chances["zork"] > chances[""]
+
+
+def test_only_reviewed_entries_are_joined_for_training(spark, data_dir):
+    reviews = read_table(spark, data_dir, "message_reviews")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(training_examples(read_index(spark, data_dir), reviews))
+    assert "Inner" in plan and "Outer" not in plan
+
+
 def test_a_model_that_saw_one_class_still_rates_any_text(spark):
-    judged = frame(spark, [("hi", "train", False)], "message string, split string, abusive boolean")
+    judged = frame(spark, [("hi", False)], "message string, abusive boolean")
     chances = dict(rows(AbuseModel.train(judged).rate(frame(spark, ODD_TEXTS, "message string"))))
     assert chances.pop(None) is None
     assert all(0 < chance < 0.5 for chance in chances.values())
@@ -128,23 +148,35 @@ def test_equal_chatters_share_a_segment_and_rare_ones_have_none(spark, tmp_path)
     assert rows(chatters, "username", "toxic_share", "segment") == [("a", 1.0, 0), ("b", 1.0, 0)]
 
 
-def test_planted_topics_are_found_with_their_mood(spark, tmp_path):
-    subjects = {
-        "referee penalty offside goal keeper": -0.9,
-        "pasta oven garlic basil sauce": 0.6,
-        "guitar chord amp solo tuning": 0.0,
-    }
-    draw, talk = random.Random(5), [entry(-1, None, message=None), entry(-2, None, message="")]
-    for number in range(900):
-        words, score = list(subjects.items())[number // 3 % 3]
-        text = " ".join(["The", *draw.sample(words.split(), 2)])
-        talk.append(entry(number, START + timedelta(hours=number // 3), score, text))
-    stop_words = frame(spark, [("THE",)], schemas.STOP_WORDS)
+def test_overlapping_topics_are_found_among_thousands_of_words_bots_and_insults(spark, tmp_path):
+    draw = random.Random(5)
+    vocabulary = ["".join(letters) for letters in product("bcdfghklmnprstvwz", repeat=3)]
+    draw.shuffle(vocabulary)
+    # Each subject shares a third of its words with the next. All draw on the same small talk.
+    subjects, small_talk = [vocabulary[200 * n :][:300] for n in range(4)], vocabulary[1000:]
+
+    def pick(words: list[str], count: int) -> list[str]:
+        return [words[int(len(words) ** draw.random()) - 1] for _ in range(count)]
+
+    talk = [entry(-1, None, message=None), entry(-2, None, message="")]
+    for number in range(6000):
+        hour, subject = START + timedelta(hours=number // 15), number // 15 % 4
+        text = " ".join(["The", *pick(subjects[subject], 3), *pick(small_talk, 3)])
+        if number % 15 == 0:
+            text = f"next round starts in {number} minutes https://bot.example/{subject}"
+        toxic = subject == 0 and number % 3 == 1
+        talk.append(entry(number, hour, -0.9 * toxic, "stupid idiot" if toxic else text))
 
     entries = frame(spark, talk, schemas.INDEXED_MESSAGES)
-    moods = training.discover_topics(entries, stop_words, str(tmp_path))
-    found = rows(moods.where("topic IS NOT NULL"), "keywords", "messages", "toxic_share")
-    assert {frozenset(words.split()): rest for words, *rest in found} == {
-        frozenset(words.split()): [300, float(score < -0.5)] for words, score in subjects.items()
-    }
+    stop_words = frame(spark, [("THE",)], schemas.STOP_WORDS)
+    moods = training.discover_topics(entries, stop_words, str(tmp_path), count=10)
+    messages = Counter()
+    for keywords, count, share in rows(moods, "keywords", "messages", "toxic_share"):
+        if count >= 200:
+            matches = [len(set(keywords.split()) & set(words[:100])) for words in subjects]
+            subject = matches.index(max(matches))
+            messages[subject] += count
+            assert max(matches) >= 5 and share == pytest.approx((subject == 0) / 3, abs=0.03)
+            assert {"the", "idiot", "round", "https"}.isdisjoint(keywords.split())
+    assert len(messages) == 4 and min(messages.values()) >= 1000
     assert rows(moods.where("topic IS NULL"), "messages") == [(1,)]

@@ -3,36 +3,61 @@
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtone.functions import bands
 from roomtone.functions.bands import SCORE
-from roomtone.operators.filters import between
-from roomtone.reports import activity, charts, keywords
+from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day
+from roomtone.operators.filters import between, having
+from roomtone.operators.ranking import top
+from roomtone.reports import activity, keywords
 from roomtone.session import run_together
+from roomtone.sources.scratch import Scratch
 from roomtone.sources.store import Table
 
 CHARTS = ("heatmap", "scores", "growth", "keywords", "chatters", "unique", "cumulative")
 
+_TOP_CHATTERS = 100
 _POINT = {"item": "string", "bucket": "timestamp", "score": "float", "amount": "bigint"}
 
 
-def chart_points(messages: DataFrame) -> dict[str, DataFrame]:
+def chart_points(messages: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """The points of each chart as ``chart``, ``item``, ``bucket``, ``score`` and ``amount``.
 
-    ``unique`` and ``cumulative`` are the two lines of the ten-minute chart.
+    ``unique`` and ``cumulative`` are the two lines of the ten-minute chart. Five charts come from
+    two saved sums, so that only ``keywords`` and ``unique`` read the messages again.
     """
-    windows = activity.window_counts(messages)
-    running = activity.accumulate_windows(windows.select("window_start", "scores"), "scores")
+
+    def counted(*keys: Column | str) -> DataFrame:
+        return messages.groupBy(*keys).agg(bands.message_count())
+
+    def summed(counts: DataFrame, *keys: Column | str) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("messages").alias("messages"))
+
+    window_start = period_start("ts", TEN_MINUTES).alias("window_start")
+    by_score, by_chatter = scratch.save_together(
+        counted(window_start, bands.unsigned_zero().alias(SCORE)),
+        counted("username", utc_day("ts").alias("day")),
+    )
+
+    dated = having(by_score, "window_start")
+    hour_start = period_start("window_start", HOUR).alias("hour_start")
+    heatmap = summed(dated.where(bands.is_scored()), hour_start, bands.label().alias("label"))
+    with_score = F.sum(F.col("messages") * F.isnotnull(SCORE).cast("int")).alias("scores")
+    running = activity.accumulate_windows(dated.groupBy("window_start").agg(with_score), "scores")
+
+    named = having(by_chatter, "username")
     midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)
-    growth = activity.chatter_growth(messages).withColumn("midnight", midnight)
+    growth = activity.with_cumulative(having(named, "day")).withColumn("midnight", midnight)
+    busiest = top(summed(named, "username"), _TOP_CHATTERS, F.desc("messages"), "username")
     axes = {
-        "heatmap": (charts.heatmap_by_hour(messages), "label", "hour_start", None, "messages"),
-        "scores": (charts.messages_per_score(messages), None, None, SCORE, "messages"),
+        "heatmap": (heatmap, "label", "hour_start", None, "messages"),
+        "scores": (summed(having(by_score, SCORE), SCORE), None, None, SCORE, "messages"),
         "growth": (growth, "username", "midnight", None, "cumulative"),
         "keywords": (keywords.top_keywords(messages), "token", None, None, "uses"),
-        "chatters": (activity.top_chatters(messages), "username", None, None, "messages"),
-        "unique": (windows, None, "window_start", None, "unique_messages"),
+        "chatters": (busiest, "username", None, None, "messages"),
+        "unique": (activity.window_counts(messages), None, "window_start", None, "unique_messages"),
         "cumulative": (running, None, "window_start", None, "cumulative_scores"),
     }
     return {chart: _as_points(chart, *axes[chart]) for chart in CHARTS}
@@ -54,11 +79,12 @@ def refresh_dashboard(
 ) -> None:
     """Replace the table of every chart under ``destination``, optionally for a time range only."""
     spark = messages.sparkSession
-    writes = [
-        partial(Table(spark, f"{destination}/{chart}").overwrite, points)
-        for chart, points in chart_points(between(messages, start, end)).items()
-    ]
-    run_together(spark, *writes)
+    with Scratch(spark, "dashboard") as scratch:
+        writes = [
+            partial(Table(spark, f"{destination}/{chart}").overwrite, points)
+            for chart, points in chart_points(between(messages, start, end), scratch).items()
+        ]
+        run_together(spark, *writes)
 
 
 def read_dashboard(spark: SparkSession, destination: str) -> DataFrame:

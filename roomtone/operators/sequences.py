@@ -5,30 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.functions.times import HOUR, slot
-from roomtone.sources.scratch import Scratch
+from roomtone.operators.ranges import range_bounds, range_index
+from roomtone.session import shuffle_partitions
 
-MAX_BLOCK_ROWS = 100_000
 
+def with_blocks(rows: DataFrame, time: str, tiebreak: str, blocks: int | None = None) -> DataFrame:
+    """Add ``block``, which cuts the rows, in order of time and tiebreak, into even stretches.
 
-def with_blocks(
-    rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, max_rows: int = MAX_BLOCK_ROWS
-) -> DataFrame:
-    """Add ``block``, which cuts each key's rows, in order of time and tiebreak, into stretches.
-
-    Blocks are clock hours, unless some key has over ``max_rows`` rows in one hour. Then all rows
-    are sorted and counted off into blocks of that size, which splits even a burst at one instant.
-    Spark samples in order to sort, so the blocks are saved to keep them the same for later steps.
+    By default there are as many as shuffle partitions. That spreads any one key over the cluster,
+    and splits even a burst at one instant.
     """
-    hourly = rows.withColumn("block", slot(time, HOUR))
-    largest = hourly.groupBy(*keys, "block").count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_rows:
-        return hourly
-    order = (*keys, time, tiebreak)
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(max_rows))
-    numbered = in_order.withColumn("block", block)
-    return Scratch(rows.sparkSession, "blocks").save(numbered)
+    place = F.struct(F.unix_micros(time).alias("time"), F.col(tiebreak).cast("long").alias("id"))
+    bounds = range_bounds(rows, place, blocks or shuffle_partitions(rows.sparkSession))
+    block = range_index(place, [bound.asDict() for bound in bounds], "struct<time: long, id: long>")
+    return rows.withColumn("block", block)
 
 
 def neighbours(blocked: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:

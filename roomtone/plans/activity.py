@@ -4,12 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtone.jobs.scored_store import load_entries
 from roomtone.operators.filters import between
 from roomtone.plans import sql
 from roomtone.reports import activity
 from roomtone.sources.scratch import new_folder, write_and_read
-from roomtone.sources.store import Table
 from roomtone.sources.tables import read_index
 
 
@@ -45,13 +43,11 @@ def range_chatters(
     start: datetime = datetime(2024, 3, 1, 12, tzinfo=UTC),
     end: datetime = datetime(2024, 3, 8, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Each chatter's activity from ``start`` up to ``end``, read from a store split by day.
+    """Each chatter's activity from ``start`` up to ``end``.
 
-    The store is first loaded with the columns of the index that the report needs.
+    The range reaches the scan, which skips all other days if the index is split by day.
     """
-    store = Table(spark, new_folder(spark, "day-store"), "day")
-    load_entries(read_index(spark, data_dir).select("username", "ts", "sentiment_score"), store)
-    return activity.chatter_activity(between(store.read(), start, end))
+    return activity.chatter_activity(between(read_index(spark, data_dir), start, end))
 
 
 RANGE_CHATTERS_SQL = f"""

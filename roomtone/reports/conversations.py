@@ -11,7 +11,7 @@ from roomtone.functions.times import TEN_MINUTES, micros, micros_between, slot,
 from roomtone.operators.filters import having
 from roomtone.operators.joins import splittable_join
 from roomtone.operators.ranking import top_per_group
-from roomtone.operators.sequences import MAX_BLOCK_ROWS, neighbours, with_blocks
+from roomtone.operators.sequences import neighbours, with_blocks
 from roomtone.operators.sessions import fold_sessions, session_slots
 
 
@@ -74,17 +74,17 @@ def message_floods(
 
 
 def mood_transitions(
-    entries: DataFrame, reply_within: timedelta = TEN_MINUTES, max_block_rows: int = MAX_BLOCK_ROWS
+    entries: DataFrame, reply_within: timedelta = TEN_MINUTES, blocks: int | None = None
 ) -> DataFrame:
     """How often each band is followed by each band when the next chatter in a room speaks."""
-    sequence = (["channel"], "ts", "entry_id")
+    order = ("ts", "entry_id")
     talk = (
         having(entries, "username", "channel", "ts")
         .where(bands.is_scored())
         .select("channel", "ts", "entry_id", "username", SCORE)
     )
     counts = (
-        neighbours(with_blocks(talk, *sequence, max_block_rows), *sequence)
+        neighbours(with_blocks(talk, *order, blocks), ["channel"], *order)
         .where(F.col("previous.username") != F.col("next.username"))
         .where(micros_between("previous.ts", "next.ts") <= micros(reply_within))
         .groupBy(

@@ -12,7 +12,7 @@ from roomtone.operators.events import outcome_counts
 from roomtone.operators.filters import having
 from roomtone.operators.records import POSITION, with_payload, with_valid_time
 from roomtone.operators.running import exact_quantiles, ranked_values
-from roomtone.operators.sequences import MAX_BLOCK_ROWS, with_blocks
+from roomtone.operators.sequences import with_blocks
 
 # Offsets are audited as bitmaps of 2^6, which are joined into stretches of 2^22.
 _BITMAP_BITS = 6
@@ -25,7 +25,7 @@ def ingest_counters(events: DataFrame) -> DataFrame:
     return events.groupBy("collector_id", day).agg(*outcome_counts())
 
 
-def collector_outages(events: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def collector_outages(events: DataFrame, blocks: int | None = None) -> DataFrame:
     """Each stretch from a collector's disconnect to its next welcome, if one came.
 
     A *spell* is some disconnects and the welcome that ends them. Spells are put together within
@@ -38,7 +38,7 @@ def collector_outages(events: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -
         .where(F.col("event_type").isin("welcome", "disconnect"))
         .select("collector_id", "received_at", "event_id", "event_type")
     )
-    blocked = with_blocks(signals, ["collector_id"], "received_at", "event_id", max_block_rows)
+    blocked = with_blocks(signals, "received_at", "event_id", blocks)
     parts = blocked.select(
         "collector_id",
         "block",

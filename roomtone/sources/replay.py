@@ -12,37 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.times import from_epoch_micros, instant
+from roomtone.operators.ranges import range_index
 from roomtone.sources.files import Folder
 
 ROWS_PER_INSTALMENT = 500_000_000
 
 
 class Instalments:
-    """A table cut into equally long stretches of its ``arrival`` time, which is never null.
+    """A table cut by its ``arrival`` time, which is never null, into about equal numbers of rows.
 
-    There are ``at_least`` as many as asked for, and more for a table that is large.
+    There are ``at_least`` as many as asked for, and more for a table that is large. Rows that
+    arrived at one instant stay together.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, at_least: int):
         self._rows = rows
         self._column = arrival
+        count = max(at_least, math.ceil(rows.count() / ROWS_PER_INSTALMENT))
         time = F.unix_micros(arrival)
-        total, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
-        self._count = max(at_least, math.ceil(total / ROWS_PER_INSTALMENT))
-        self._first = first if total else 0
-        self._length = (last - first) // self._count + 1 if total else 1
+        quantiles = F.percentile_approx(time, [n / count for n in range(count)], 1000 * count)
+        first, starts, last = rows.agg(F.min(time), quantiles, F.max(time)).first()
+        self._bounds = [first, *starts[1:], last + 1] if starts else [0] * (count + 1)
 
     def ends(self) -> list[datetime]:
         """The first moment after each instalment, in order."""
-        numbers = range(1, self._count + 1)
-        return [from_epoch_micros(self._first + number * self._length) for number in numbers]
+        return [from_epoch_micros(bound) for bound in self._bounds[1:]]
 
     def parts(self) -> list[DataFrame]:
         """The rows of each instalment, in order."""
         arrival = F.col(self._column)
         return [
             self._rows.where((arrival >= instant(start)) & (arrival < instant(end)))
-            for start, end in pairwise([from_epoch_micros(self._first), *self.ends()])
+            for start, end in pairwise(map(from_epoch_micros, self._bounds))
         ]
 
     def deliver(self, path: str) -> Iterator[DataFrame]:
@@ -51,13 +52,12 @@ class Instalments:
         Yields the inbox as a stream after each move. Drain it before asking for the next one.
         """
         spark = self._rows.sparkSession
-        elapsed = F.unix_micros(self._column) - self._first
-        number = F.call_function("div", elapsed, F.lit(self._length))
+        number = range_index(F.unix_micros(self._column), self._bounds[1:], "bigint")
         self._rows.withColumn("number", number).write.partitionBy("number").parquet(f"{path}/held")
         folder = Folder(spark, path)
         folder.make("inbox")
         inbox = spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", "true")
-        for index in range(self._count):
+        for index in range(len(self._bounds) - 1):
             if folder.exists(held := f"held/number={index}"):
                 folder.rename(held, f"inbox/{index}")
             yield inbox.parquet(f"{path}/inbox")

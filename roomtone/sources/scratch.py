@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from roomtone.session import settings
+from roomtone.session import run_together, settings
 from roomtone.sources.files import Folder
 
 _WHILE_SAVING = {
@@ -66,6 +67,12 @@ class Scratch:
         with settings(rows.sparkSession, _WHILE_SAVING):
             return write_and_read(rows, f"{self.address}/{uuid.uuid4().hex}")
 
+    def save_together(self, *results: DataFrame) -> list[DataFrame]:
+        """`save` several results at the same time."""
+        spark = results[0].sparkSession
+        with settings(spark, _WHILE_SAVING):
+            return run_together(spark, *(partial(self.save, rows) for rows in results))
+
     def save_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like `save`, and also compute one aggregate of the rows in the same pass."""
         observation = Observation()

@@ -61,10 +61,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB, in this process, over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE_NAME:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

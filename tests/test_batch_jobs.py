@@ -200,6 +200,19 @@ def test_a_refresh_replaces_every_chart_with_that_of_the_chosen_range(spark, tmp
     assert rows(points.where("chart = 'chatters'"), "item") == [("bob",)]
 
 
+def test_a_refresh_reads_the_index_four_times(spark, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    entries = index(spark, entry(1, at("10:00")))
+    refresh_dashboard(entries.mapInArrow(counted, entries.schema), str(tmp_path))
+    assert scans.value == 4
+
+
 def test_word_list_versions_pile_up_and_repeated_edits_change_nothing(spark, tmp_path, words):
     proposed = [
         (1, " Zork", "put", "polarity", -900, START),

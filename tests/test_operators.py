@@ -136,18 +136,18 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
 
 def test_a_burst_at_one_instant_is_split_without_losing_a_neighbour(spark, many_tasks):
     burst = frame(spark, [("#a", START, n) for n in range(800)], "key string, ts timestamp, n int")
-    blocked = with_blocks(burst, ["key"], "ts", "n", max_rows=200)
+    blocked = with_blocks(burst, "ts", "n")
 
     assert max(count for _, count in rows(blocked.groupBy("block").count())) <= 200
     pairs = neighbours(blocked, ["key"], "ts", "n").select(F.col("previous.n").alias("m"), "next.n")
     assert sorted(rows(pairs)) == list(pairwise(range(800)))
 
 
-def test_transitions_are_the_same_when_hours_are_split(spark, awkward_dir, many_tasks):
-    result = mood_transitions(read_index(spark, awkward_dir), max_block_rows=5)
+def test_transitions_are_the_same_in_many_small_blocks(spark, awkward_dir, many_tasks):
+    result = mood_transitions(read_index(spark, awkward_dir), blocks=100)
     assert_matches_sql(result, awkward_dir, MOOD_TRANSITIONS_SQL)
 
 
-def test_outages_are_the_same_when_hours_are_split(spark, awkward_dir, many_tasks):
-    result = collector_outages(read_table(spark, awkward_dir, "chat_events"), max_block_rows=2)
+def test_outages_are_the_same_in_many_small_blocks(spark, awkward_dir, many_tasks):
+    result = collector_outages(read_table(spark, awkward_dir, "chat_events"), blocks=100)
     assert_matches_sql(result, awkward_dir, COLLECTOR_OUTAGES_SQL)

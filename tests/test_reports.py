@@ -70,6 +70,11 @@ def test_a_report_reads_only_the_columns_it_needs(plan, name, columns):
     assert set(re.findall(r"(\w+):", read)) == columns
 
 
+def test_the_time_range_reaches_the_scan_of_the_index(plan):
+    (pushed,) = re.findall(r"indexed_messages.* PushedFilters: \[(.*?)\]", plan("range_chatters"))
+    assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed
+
+
 def test_the_toxic_filter_reaches_the_parquet_reader(plan):
     for pushed in re.findall(r"PushedFilters: \[(.*?)\]", plan("toxic_episodes")):
         assert "LessThan(sentiment_score,-0.5)" in pushed

@@ -4,6 +4,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,10 @@ from roomtone.operators.plugins import Scorer, TextBlobScorer
 from roomtone.operators.records import as_posts
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
-from roomtone.sources.store import Table
+from roomtone.sources.store import BUCKETS
 from roomtone.sources.topics import read_topic
 from roomtone.streaming import boards, ingestion, mood, scoring, windows
-from roomtone.streaming.chain import run_chain
+from roomtone.streaming.chain import Chain
 from roomtone.streaming.job import Schedule, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,8 @@ TOPIC_IN = endpoint("topic", "the topic: text for JSON lines, parquet for a capt
 TOPIC_OUT = endpoint("output", "the topic to publish to", "text")
 OUTPUT = endpoint("output", "where to append the result")
 TABLE = required("table", "the folder of the table to keep current")
+PARTS = optional("buckets", "the table's parts; default: %(default)s", type=int, default=BUCKETS)
+EVERY = optional("every", "run until stopped, at an interval such as '10 seconds'")
 
 
 def stream_command(*options: Options) -> Callable[[Start], Command]:
@@ -55,11 +58,8 @@ def stream_command(*options: Options) -> Callable[[Start], Command]:
             totals = start(spark, args, Schedule(args.checkpoint, args.every)).wait()
             logger.info("%s has caught up %s", args.job, dict(totals) or "")
 
-        return command(
-            *options,
-            required("checkpoint", "the folder that the job resumes from"),
-            optional("every", "run until stopped, at an interval such as '10 seconds'"),
-        )(run)
+        checkpoint = required("checkpoint", "the folder that the job resumes from")
+        return command(*options, checkpoint, EVERY)(run)
 
     return declare
 
@@ -99,17 +99,23 @@ def ingest(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJo
     return ingestion.start_ingestion(_events(spark, args), topic, rejects, schedule)
 
 
-@stream_command(POSTS, TOPIC_OUT, optional("echo", "the folder for the chat log; default: console"))
+@stream_command(
+    POSTS,
+    TOPIC_OUT,
+    optional("echo", "the chat log's folder, or - for the terminal; default: in the checkpoint"),
+)
 def relay(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Publish every post, and echo it for the operator."""
-    echo = Sink(args.echo, "text") if args.echo else Sink.console()
+    folder = args.echo or f"{args.checkpoint}/chat-log"
+    echo = Sink.console() if folder == "-" else Sink(folder, "text")
     return ingestion.start_relay(_posts(spark, args), sink_of(args, "output"), echo, schedule)
 
 
-@stream_command(POSTS, OUTPUT)
+@stream_command(POSTS, OUTPUT, required("stragglers", "the folder for posts far out of order"))
 def deduplicate(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Pass each post on once."""
-    return ingestion.start_deduplication(_posts(spark, args), sink_of(args, "output"), schedule)
+    sinks = sink_of(args, "output"), Sink(args.stragglers)
+    return ingestion.start_deduplication(_posts(spark, args), *sinks, schedule)
 
 
 @stream_command(POSTS, required("output", "the folder for both kinds of posts"))
@@ -118,11 +124,11 @@ def split_late(spark: SparkSession, args: Namespace, schedule: Schedule) -> Stre
     return ingestion.start_late_split(_posts(spark, args), args.output, schedule)
 
 
-@stream_command(TOPIC_IN, _scorer_options, endpoint("store", "where to append the rows", "table"))
+@stream_command(TOPIC_IN, _scorer_options, endpoint("store", "where to append the rows"))
 def score(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Score every record of the topic and append it to the store."""
     sink = sink_of(args, "store")
-    store = Table(spark, sink.path, "day") if sink.format == "table" else sink
+    store = replace(sink, partition_by=["day"]) if sink.path else sink
     return scoring.start_scoring(_records(spark, args), _scorer(spark, args), store, schedule)
 
 
@@ -194,10 +200,10 @@ def live_keywords(spark: SparkSession, args: Namespace, schedule: Schedule) -> S
     return boards.start_top_keywords(_records(spark, args), board, schedule, stop_words)
 
 
-@stream_command(POSTS, TABLE)
+@stream_command(POSTS, TABLE, PARTS)
 def live_growth(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Keep each chatter's running total of posts."""
-    table = boards.growth_table(spark, args.table)
+    table = boards.growth_table(spark, args.table, args.buckets)
     return boards.start_chatter_growth(_posts(spark, args), table, schedule)
 
 
@@ -222,14 +228,18 @@ def live_alerts(spark: SparkSession, args: Namespace, schedule: Schedule) -> Str
     return mood.start_alerts(_posts(spark, args), lexicon_of(spark, args), table, schedule)
 
 
-@stream_command(POSTS, WORDS, TABLE)
+@stream_command(POSTS, WORDS, TABLE, PARTS)
 def live_profiles(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Keep one mood record per chatter."""
-    table = mood.profiles_table(spark, args.table)
+    table = mood.profiles_table(spark, args.table, args.buckets)
     return mood.start_profiles(_posts(spark, args), lexicon_of(spark, args), table, schedule)
 
 
-@command(EVENTS, WORDS, required("root", "the folder for the output of all stages"))
+@command(EVENTS, WORDS, required("root", "the folder for the output of all stages"), EVERY)
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Take new client events through topic, scoring and store to the heat map of each room."""
-    run_chain(_events(spark, args), lexicon_of(spark, args), args.root)
+    stages = Chain(_events(spark, args), lexicon_of(spark, args), args.root)
+    if args.every:
+        stages.start(args.every).wait()
+    else:
+        stages.drain()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 # A table of up to this many words travels inside the query plan, at about 40 bytes a word.
-MAX_INLINE_ENTRIES = 50_000
+MAX_INLINE_ENTRIES = 250_000
 
 
 class TooLargeToInlineError(ValueError):

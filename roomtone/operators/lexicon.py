@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.functions.lookup import MAX_INLINE_ENTRIES, InlineMap, TooLargeToInlineError
+from roomtone.functions.lookup import MAX_INLINE_ENTRIES, InlineMap
 
 POLARITY, INTENSIFIER, NEGATOR = KINDS = ("polarity", "intensifier", "negator")
 
@@ -15,16 +15,13 @@ NEGATOR_WEIGHT = -500
 class Lexicon:
     """A table of ``word``, ``kind`` and ``weight`` in which no word occurs twice.
 
-    ``roles`` is its `word_roles`. ``inline`` holds the same for lookups, or is None if the list
-    has over ``max_inline_words`` words and must be joined.
+    ``roles`` is its `word_roles`, and ``inline`` holds the same for lookups. That travels with
+    every query plan, so a list of over ``max_words`` words is refused unless the limit is raised.
     """
 
-    def __init__(self, words: DataFrame, max_inline_words: int = MAX_INLINE_ENTRIES):
+    def __init__(self, words: DataFrame, max_words: int = MAX_INLINE_ENTRIES):
         self.roles = word_roles(words)
-        try:
-            self.inline: InlineMap | None = InlineMap.of(self.roles, max_inline_words)
-        except TooLargeToInlineError:
-            self.inline = None
+        self.inline = InlineMap.of(self.roles, max_words)
 
     def fingerprint(self) -> str:
         """A short text that changes whenever a word, kind or weight does."""

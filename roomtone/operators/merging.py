@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.operators.joins import sieve
@@ -42,6 +42,20 @@ def merge(table: Table, changes: DataFrame, fold: Fold, load: Load | None = None
         table.replace(folders, table.arrange(merged), load)
 
 
+def replace_keys(
+    table: Table, changed: DataFrame, keys: Sequence[str], load: Load, keep: Column | None = None
+) -> None:
+    """Put ``changed`` rows in the place of those with their keys, in the partitions they touch.
+
+    A changed row that fails the test ``keep`` only takes its predecessor away.
+    """
+    with cached(changed):
+        folders = table.folders(table.partitions_of(changed))
+        untouched = table.read(folders).join(changed, list(keys), "left_anti")
+        current = changed if keep is None else changed.where(keep)
+        table.replace(folders, table.arrange(untouched.unionByName(current)), load)
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence[str] = ()) -> None:
     """Store rows with distinct keys in a partitioned table that is too large to rewrite.
 

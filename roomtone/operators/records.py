@@ -27,6 +27,12 @@ def record_id() -> Column:
     return F.col("log_offset") * _MAX_PARTITIONS + F.col("log_partition")
 
 
+def with_entry_id(records: DataFrame) -> DataFrame:
+    """Add an ``entry_id`` that a replay does not change: the position, or a hash of the value."""
+    by_content = F.shiftrightunsigned(F.xxhash64("value"), 1)
+    return records.withColumn("entry_id", record_id() if has_positions(records) else by_content)
+
+
 def to_records(rows: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """One JSON ``value`` per row, ready for a topic."""
     return rows.select(wire.encode(fields).alias("value"))
@@ -43,9 +49,15 @@ def with_payload(
 
 
 def as_posts(records: DataFrame) -> DataFrame:
-    """Records in the shape of the relay's posts, so that the live views can follow a topic."""
-    return with_payload(records).select(
-        record_id().alias("msg_id"), *PAYLOAD_FIELDS, F.col("broker_ts").alias("arrived_at")
+    """Records in the shape of the relay's posts, so that the live views can follow a topic.
+
+    A record keeps the ``msg_id`` that the relay published with it. Any other gets one from its
+    position, which is negative so that the two kinds never meet.
+    """
+    msg_id = F.coalesce("msg_id", -1 - record_id()).alias("msg_id")
+    posts = with_payload(records, msg_id="string")
+    return posts.withColumn("msg_id", F.col("msg_id").try_cast("bigint")).select(
+        msg_id, *PAYLOAD_FIELDS, F.col("broker_ts").alias("arrived_at")
     )
 
 

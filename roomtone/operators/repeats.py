@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.times import from_epoch_micros, instant, interval_text
@@ -18,18 +18,22 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _thin_out(stream, keys).dropDuplicates(list(keys))
 
 
+def watermark_clock(time: str) -> Column:
+    """A time held after the epoch, where a watermark starts. An unset clock is then not late."""
+    return F.greatest(time, instant(_AFTER_EPOCH))
+
+
 def first_occurrences_within(
     stream: DataFrame, keys: Sequence[str], clock: str, memory: timedelta
 ) -> DataFrame:
-    """The first row of each key, forgetting a key once ``clock`` is ``memory`` past its row.
+    """The first row of each key, forgetting a key once ``clock`` is well past its row.
 
-    Copies must carry the same ``clock`` time, and the stream must come in order of that time,
-    give or take ``memory``. A row from further back is dropped as late.
+    Copies may be up to ``memory`` apart in time, and the stream may be out of order by as much.
+    A row from further back is dropped as late.
     """
-    # A watermark starts at the epoch, which would make a row from a clock that was never set late.
-    timed = _thin_out(stream, keys).withColumn("_clock", F.greatest(clock, instant(_AFTER_EPOCH)))
+    timed = _thin_out(stream, keys).withColumn("_clock", watermark_clock(clock))
     expiring = timed.withWatermark("_clock", interval_text(memory))
-    return expiring.dropDuplicates([*keys, "_clock"]).drop("_clock")
+    return expiring.dropDuplicatesWithinWatermark(list(keys)).drop("_clock")
 
 
 def _thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,6 @@ from roomtone.functions.bands import SCORE
 from roomtone.functions.evaluation import let, once
 from roomtone.functions.lookup import InlineMap
 from roomtone.functions.text import tokens
-from roomtone.operators.joins import splittable_join
 from roomtone.operators.lexicon import NEGATOR_WEIGHT, UNIT, Lexicon
 
 VALUE_SCALE = UNIT**3
@@ -32,14 +31,9 @@ def with_score(rows: DataFrame, lexicon: Lexicon, name: str = SCORE) -> DataFram
 def with_sentiment(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``sentiment``, a struct of the ``tokens``, ``hits`` and ``score`` of each ``message``.
 
-    With an inline lexicon this is one expression: no shuffle, no Python, and fit for streams.
-    A larger lexicon is joined, which a stream can do only batch by batch.
+    This is one expression: no shuffle, no Python, and fit for streams.
     """
-    if lexicon.inline:
-        return rows.withColumn("sentiment", once(_inline_sentiment(lexicon.inline)))
-    if rows.isStreaming:
-        raise ValueError("a word list this large must be applied to each batch of the stream")
-    return _joined_sentiment(rows, lexicon.roles)
+    return rows.withColumn("sentiment", once(_inline_sentiment(lexicon.inline)))
 
 
 def explode_hits(rows: DataFrame, roles: DataFrame, key: str) -> DataFrame:
@@ -110,18 +104,3 @@ def _inline_sentiment(words: InlineMap) -> Column:
 
     roles = F.transform(tokens("message"), words.get)
     return F.when(F.isnotnull("message"), let(roles, summarise))
-
-
-def _joined_sentiment(rows: DataFrame, roles: DataFrame) -> DataFrame:
-    # Hits carry a digest of their message, since a copy of a long text per token would not scale.
-    digest = F.unhex(F.sha2("message", 256))
-    texts = rows.select("message").distinct().withColumn("_digest", digest)
-    sums = (
-        explode_hits(texts, roles, "_digest")
-        .groupBy("_digest")
-        .agg(F.count("*").alias("_hits"), F.sum("value").alias("_total"))
-    )
-    sentiment = _sentiment(F.size(tokens("message")), F.zeroifnull("_hits"), F.col("_total"))
-    return splittable_join(rows.withColumn("_digest", digest), sums, ["_digest"], "left").select(
-        *rows.columns, F.when(F.isnotnull("message"), sentiment).alias("sentiment")
-    )

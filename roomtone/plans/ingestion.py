@@ -11,6 +11,7 @@ from roomtone.operators.records import POSITION
 from roomtone.plans import sql
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
+from roomtone.sources.files import Folder
 from roomtone.sources.replay import Instalments
 from roomtone.sources.scratch import new_folder, write_and_read
 from roomtone.sources.tables import read_table, stream_table
@@ -93,8 +94,9 @@ def stream_deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     output, schedule = Sink(f"{root}/posts"), Schedule(f"{root}/checkpoint")
     history = Instalments(read_table(spark, data_dir, "chat_posts"), "arrived_at", at_least=2)
     for posts in history.deliver(f"{root}/replay"):
-        ingestion.start_deduplication(posts, output, schedule).wait()
-    return output.as_source().read(spark, schemas.CHAT_POSTS).drop("arrived_at")
+        ingestion.start_deduplication(posts, output, Sink(f"{root}/stragglers"), schedule).wait()
+    Folder(spark, root).make("posts")
+    return output.as_source().read(spark, schemas.CHAT_POSTS).select("msg_id", *PAYLOAD_FIELDS)
 
 
 STREAM_DEDUPLICATE_POSTS_SQL = """

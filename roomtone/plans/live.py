@@ -115,7 +115,7 @@ def stream_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "chatter-growth")
     table = boards.growth_table(spark, path)
     boards.start_chatter_growth(_posts(spark, data_dir), table, schedule).wait()
-    return table.read()
+    return table.read().drop(table.partition_by)
 
 
 STREAM_USER_GROWTH_SQL = f"""
@@ -160,7 +160,7 @@ def stream_toxicity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "alerts")
     table = mood.alerts_table(spark, path)
     mood.start_alerts(_posts(spark, data_dir), _lexicon(spark, data_dir), table, schedule).wait()
-    return table.read().drop("week")
+    return table.read().drop("day")
 
 
 STREAM_TOXICITY_ALERTS_SQL = f"""
@@ -176,9 +176,7 @@ def stream_chatter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path, schedule = _new_view(spark, "profiles")
     table = mood.profiles_table(spark, path)
     mood.start_profiles(_posts(spark, data_dir), _lexicon(spark, data_dir), table, schedule).wait()
-    return table.read().select(
-        "username", "messages", "toxic", "mean_score", "last_ts", "last_channel", "last_score"
-    )
+    return table.read().drop(table.partition_by)
 
 
 STREAM_CHATTER_PROFILES_SQL = f"""

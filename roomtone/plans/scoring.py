@@ -1,9 +1,5 @@
 """Scoring posts and topic records, and storing the result."""
 
-import importlib.util
-import logging
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +10,19 @@ from roomtone.jobs import scored_store
 from roomtone.operators import plugins
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.records import POSITION, with_payload
-from roomtone.operators.sentiment import with_score, with_sentiment
+from roomtone.operators.sentiment import with_sentiment
 from roomtone.plans import sql
 from roomtone.sources import schemas
+from roomtone.sources.endpoints import Sink
+from roomtone.sources.files import Folder
 from roomtone.sources.replay import Instalments
 from roomtone.sources.scratch import new_folder
-from roomtone.sources.store import Load, Table
 from roomtone.sources.tables import read_table, stream_table
 from roomtone.sources.topics import topic_folder
 from roomtone.streaming import scoring
-from roomtone.streaming.chain import run_chain
+from roomtone.streaming.chain import Chain
 from roomtone.streaming.job import Schedule
 
-logger = logging.getLogger(__name__)
-
 _USABLE_RECORDS = f"(FROM {sql.DISTINCT_RECORDS} WHERE message IS NOT NULL AND ts IS NOT NULL)"
 
 
@@ -66,30 +61,13 @@ FROM faces
 """
 
 
-def score_with_outside_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's score by the optional ``textblob`` package, which every worker must have.
-
-    Where the package is not installed the word list stands in. ``scorer`` says which was used.
-    """
-    posts = read_table(spark, data_dir, "chat_posts")
-    if importlib.util.find_spec("textblob"):
-        scorer, scored = "textblob", plugins.with_plugin_score(posts, plugins.TextBlobScorer())
-    else:
-        logger.warning("textblob is not installed; scoring with the word list instead")
-        status = F.when(F.isnull("message"), "no_message").otherwise("ok")
-        scorer = "word_list"
-        scored = with_score(posts, _lexicon(spark, data_dir)).withColumn("status", status)
-    return scored.select("msg_id", SCORE, "status", F.lit(scorer).alias("scorer"))
-
-
 def score_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job on the whole topic, and return what it has stored."""
     root = new_folder(spark, "scoring")
-    store = Table(spark, f"{root}/store", "day", schemas.SCORED_MESSAGES)
+    store, schedule = Sink.by_day(f"{root}/store"), Schedule(f"{root}/checkpoint")
     records = stream_table(spark, data_dir, "topic_records")
-    schedule = Schedule(f"{root}/checkpoint")
     scoring.start_scoring(records, _lexicon(spark, data_dir), store, schedule).wait()
-    return store.read().select(*PAYLOAD_FIELDS, SCORE)
+    return store.as_source().read(spark, schemas.SCORED_MESSAGES).select(*PAYLOAD_FIELDS, SCORE)
 
 
 SCORE_TOPIC_STREAM_SQL = f"""
@@ -97,37 +75,22 @@ SELECT username, message, "timestamp", channel, sentiment_score FROM {sql.scored
 """
 
 
-class _TableWithPowerCut(Table):
-    """A table that can end its writer right after an append, before Spark notes the batch."""
-
-    MESSAGE = "planned stop between write and commit"
-    cut_after_append = False
-
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        super().append(rows, load)
-        if self.cut_after_append:
-            raise InterruptedError(self.MESSAGE)
-
-
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill for the scoring job: how often each position ends up in the store.
 
-    The topic comes in instalments, and the job is started anew for each. Its first run is cut
-    off at the worst moment, when the batch is stored but the checkpoint does not know it yet.
+    The topic comes in instalments, and the job is started anew for each. Its first run is left as
+    a stop at the worst moment would: the batch is stored, but the checkpoint does not know it.
     """
     root = new_folder(spark, "restart-drill")
-    columns = f"log_partition bigint, log_offset bigint, {schemas.SCORED_MESSAGES}"
-    store = _TableWithPowerCut(spark, f"{root}/store", "day", columns)
-    lexicon, schedule = _lexicon(spark, data_dir), Schedule(f"{root}/checkpoint")
+    store, schedule = Sink.by_day(f"{root}/store"), Schedule(f"{root}/checkpoint")
+    lexicon = _lexicon(spark, data_dir)
     history = Instalments(read_table(spark, data_dir, "topic_records"), "broker_ts", at_least=3)
     for number, records in enumerate(history.deliver(f"{root}/replay")):
-        store.cut_after_append = number == 0
-        try:
-            scoring.start_scoring(records, lexicon, store, schedule).wait()
-        except StreamingQueryException as error:
-            if store.MESSAGE not in str(error):
-                raise
-    positions = store.read().groupBy(*POSITION)
+        scoring.start_scoring(records, lexicon, store, schedule).wait()
+        if number == 0:
+            Folder(spark, root).remove("checkpoint/score/commits/0")
+    columns = f"log_partition bigint, log_offset bigint, {schemas.SCORED_MESSAGES}"
+    positions = store.as_source().read(spark, columns).groupBy(*POSITION)
     return positions.agg(F.count("*").alias("copies"), F.max(SCORE).alias(SCORE))
 
 
@@ -189,7 +152,9 @@ def publish_scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the client events through every stage, up to the hourly heat map of each room."""
     events = stream_table(spark, data_dir, "chat_events")
-    return run_chain(events, _lexicon(spark, data_dir), new_folder(spark, "chain"))
+    chain = Chain(events, _lexicon(spark, data_dir), new_folder(spark, "chain"))
+    chain.drain()
+    return chain.report()
 
 
 _DATED_MESSAGES = f"""(

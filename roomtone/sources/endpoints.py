@@ -69,14 +69,19 @@ class Sink:
 
     @classmethod
     def search_index(cls, nodes: str, index: str, **options: str) -> Self:
-        """An Elasticsearch index of scored records, each stored under its ``record_id``."""
-        address = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "record_id"}
+        """An Elasticsearch index of scored records, each stored under its ``entry_id``."""
+        address = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "entry_id"}
         return cls(format="org.elasticsearch.spark.sql", options=address | options)
 
     @classmethod
-    def console(cls, rows_per_batch: int = 1000) -> Self:
-        """The terminal, for watching a job. It shows only the first rows of a large batch."""
-        return cls(format="console", options={"numRows": str(rows_per_batch), "truncate": "false"})
+    def console(cls) -> Self:
+        """The terminal, for watching a quiet stream. Every row of a batch is fetched and shown."""
+        return cls(format="console", options={"numRows": str(2**31 - 1), "truncate": "false"})
+
+    @classmethod
+    def by_day(cls, path: str) -> Self:
+        """Ordinary Parquet, with a folder for each ``day``."""
+        return cls(path, partition_by=["day"])
 
     def as_source(self) -> Source:
         """The folder that this sink fills, for the next job to read."""
@@ -85,19 +90,26 @@ class Sink:
         return Source(self.path, self.format)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream to this sink."""
+        """A writer that appends a stream to this sink, in few files for each partition."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.writeStream.format(self.format).options(**self.options)
         if self.path is not None:
             writer = writer.option("path", self.path)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        """Append one batch. A folder takes it as a subfolder that appears whole, and only once."""
+        """Append one batch. A folder takes it as a subfolder that appears whole, and only once.
+
+        A folder that `stream_writer` has filled is refused, as its readers would miss the batch.
+        """
         writer = rows.write.format(self.format).options(**self.options).mode("append")
         if self.path is None:
             writer.save()
             return
         folder = Folder(rows.sparkSession, self.path)
+        if folder.exists("_spark_metadata"):
+            raise RuntimeError(f"{self.path} belongs to another kind of job; use a new folder")
         name = f"load={load.writer}-{load.number}"
         if not folder.exists(name):
             draft = draft_name()

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -61,15 +62,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file so that readers see either all of it or nothing."""
+    def claim(self, name: str, file: str, text: str) -> bool:
+        """Try to create the folder ``name`` with one small file, in one step.
+
+        Of several jobs that try at once, exactly one succeeds: a rename can replace a file, but
+        never a folder that has something in it.
+        """
         draft = draft_name()
-        stream = self._files.create(self._resolve(draft), False)
+        stream = self._files.create(self._resolve(f"{draft}/{file}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        with suppress(OSError):
+            self.rename(draft, name)
+        return self.read_text(f"{name}/{file}") == text
 
     def remove(self, name: str) -> None:
         """Remove a subfolder. Only for folders that the caller created in this run."""

@@ -36,6 +36,6 @@ BY_TABLE_NAME = {
 
 # What the scoring stream stores of every record, whatever its source.
 SCORED_MESSAGES = (
-    "username string, message string, timestamp string, channel string, ts timestamp, "
-    "sentiment_score float, day date"
+    "entry_id bigint, username string, message string, timestamp string, channel string, "
+    "ts timestamp, sentiment_score float, indexed_at timestamp, day date"
 )

@@ -1,21 +1,19 @@
-"""Parquet tables that change in one step.
+"""Parquet tables whose rows can be replaced in one step.
 
-Overwriting plain Parquet destroys the old files before the new ones are complete, and leaves no
-record of which batch was written. So every write here goes to a new folder, and a small JSON
-file then names the folders that make up the table::
+Rows that are only ever appended belong in a plain `Sink`. But overwriting plain Parquet destroys
+the old files before the new ones are complete. So every write here goes to a new folder, and a
+small JSON file then names the folders that make up the table::
 
     data/write=<id>/day=2024-03-01/part-....parquet
-    _versions/0000000007.json
+    _versions/0000000007/table.json
 
 Readers see the table before a change or after it, a job that dies changes nothing, and a load
 that was committed is recognised when it comes again.
 """
 
 import json
-import time
 import uuid
 from collections.abc import Collection
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -27,6 +25,10 @@ from roomtone.sources.files import Folder
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSION_FILE = "table.json"
+
+# Suits up to about a hundred million rows. A larger community should ask for more.
+BUCKETS = 16
 
 
 class Load(NamedTuple):
@@ -56,16 +58,15 @@ class _Version:
     loads: dict[str, int] = field(default_factory=dict)
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def _version_folder(number: int) -> str:
+    return f"_versions/{number:010d}"
 
 
 class Table:
     """A stored table, optionally split by one date or integer column.
 
     ``partition_by`` may be left out for a table that exists. ``schema`` is what reading returns
-    before the first write. Folders that this object wrote and later replaced are removed after
-    ``grace_seconds``, which lets running readers finish; nothing else is ever removed.
+    before the first write. Replaced folders stay, so running readers can finish.
     """
 
     def __init__(
@@ -74,13 +75,10 @@ class Table:
         path: str,
         partition_by: str | None = None,
         schema: str | None = None,
-        grace_seconds: float = 3600,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._empty_schema = schema
-        self._grace_seconds = grace_seconds
-        self._own_writes: dict[str, float | None] = {}
         self._version = _Version()
         if self.exists() and partition_by not in (None, self._version.partition_by):
             raise ValueError(f"the table at {path} is not split by {partition_by}")
@@ -193,26 +191,25 @@ class Table:
         while True:
             version = self._next_version(draft, set(replaces), load)
             # If another job has just taken the number, the change goes on top of that job's.
-            with suppress(FileExistsError):
-                self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-                break
-        self._version = version
-        self._own_writes |= dict.fromkeys(_writes(draft.folders))
-        self._remove_own_replaced_writes()
+            text = json.dumps(asdict(version))
+            if self._folder.claim(_version_folder(version.number), _VERSION_FILE, text):
+                self._version = version
+                return
 
     def unused_paths(self) -> list[str]:
-        """Folders that earlier runs replaced or never committed, for an operator to clear."""
-        used = _writes(self.folders())
+        """Folders that were replaced or never committed, for an operator to clear."""
+        used = {name.partition("/")[0] for name in self.folders()}
         return [f"{self.path}/data/{w}" for w in self._folder.children("data") if w not in used]
 
     def _latest(self) -> _Version:
         """Version numbers have no gaps, so doubling steps find the last without a listing."""
         number, step = self._version.number, 1
         while step:
-            found = self._folder.exists(_version_file(number + step))
+            found = self._folder.exists(_version_folder(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
         if number > self._version.number:
-            self._version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+            text = self._folder.read_text(f"{_version_folder(number)}/{_VERSION_FILE}")
+            self._version = _Version(**json.loads(text))
         return self._version
 
     def _next_version(self, draft: Draft, replaced: set[str], load: Load | None) -> _Version:
@@ -230,14 +227,17 @@ class Table:
             loads=current.loads | ({load.writer: load.number} if load else {}),
         )
 
-    def _remove_own_replaced_writes(self) -> None:
-        now = time.monotonic()
-        for write in self._own_writes.keys() - _writes(self._version.folders):
-            replaced_at = self._own_writes[write] = self._own_writes[write] or now
-            if now - replaced_at >= self._grace_seconds:
-                self._folder.remove(f"data/{write}")
-                del self._own_writes[write]
 
+class ChatterTable(Table):
+    """A table split by a hash of ``username``, so that a change rewrites only a part of it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = BUCKETS):
+        # With the number in the column's name, opening the table with another number is refused.
+        column = f"bucket_of_{buckets}"
+        super().__init__(spark, path, column, f"{schema}, {column} int")
+        self._buckets = buckets
 
-def _writes(folders: Collection[str]) -> set[str]:
-    return {name.partition("/")[0] for name in folders}
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the column that the table is split by."""
+        bucket = F.pmod(F.xxhash64("username"), F.lit(self._buckets))
+        return rows.withColumn(self.partition_by, bucket.cast("int"))

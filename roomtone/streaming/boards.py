@@ -3,18 +3,17 @@
 Spark's state holds the full count of every key, and each batch emits the counts that changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
 from roomtone.operators.filters import having, without_stop_words
-from roomtone.operators.merging import cached, keep_highest
+from roomtone.operators.merging import keep_highest, merge
 from roomtone.operators.ranking import top
 from roomtone.operators.records import with_payload, with_valid_time
 from roomtone.reports.activity import daily_messages, with_cumulative
 from roomtone.reports.keywords import token_uses
-from roomtone.sources.keyed import KeyedTable
-from roomtone.sources.store import Load, Table
+from roomtone.sources.store import BUCKETS, ChatterTable, Load, Table
 from roomtone.streaming.job import Schedule, StreamJob
 
 
@@ -67,30 +66,25 @@ def _update_board(board: Table, changed: DataFrame, k: int, load: Load) -> None:
     board.overwrite(top(contenders, k, F.desc(count), key), load)
 
 
-def growth_table(spark: SparkSession, path: str) -> KeyedTable:
+def growth_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> ChatterTable:
     """The table that `start_chatter_growth` maintains."""
     columns = "username string, day date, messages bigint, cumulative bigint"
-    return KeyedTable(spark, path, ["username", "day"], columns)
+    return ChatterTable(spark, path, columns, buckets)
 
 
-def start_chatter_growth(posts: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamJob:
+def start_chatter_growth(posts: DataFrame, table: ChatterTable, schedule: Schedule) -> StreamJob:
     """Keep each chatter's posts per day and their running total, correcting it for late posts.
 
-    A batch writes a chatter's curve only from the first day on that it has changed.
+    A batch reads and rewrites only the buckets of the chatters who have posted.
     """
 
+    def curves(days: DataFrame) -> DataFrame:
+        return with_cumulative(keep_highest(days.repartition("username"), "username", "day"))
+
     def upsert(changed: DataFrame, load: Load) -> None:
-        with cached(changed):
-            stored = table.read(among=changed.select("username")).drop("cumulative")
-            days = stored.withColumn("changed", F.lit(False)).unionByName(
-                changed.withColumn("changed", F.lit(True))
-            )
-            curves = with_cumulative(keep_highest(days.repartition("username"), "username", "day"))
-            outdated = F.max("changed").over(Window.partitionBy("username").orderBy("day"))
-            corrections = curves.withColumn("changed", outdated).where("changed").drop("changed")
-            table.upsert(corrections, load)
+        merge(table, table.with_bucket(changed).withColumn("cumulative", F.lit(0)), curves, load)
 
     counts = daily_messages(with_valid_time(posts))
     return StreamJob(schedule).for_each_batch(
-        "growth", counts, upsert, once_per=table.revisions, mode="update", large_state=True
+        "growth", counts, upsert, once_per=table, mode="update", large_state=True
     )

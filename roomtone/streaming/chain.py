@@ -1,39 +1,87 @@
 """The whole way in one job: client events, topic, scored store, heat map of each room."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from roomtone.functions.times import utc_day
 from roomtone.operators.lexicon import Lexicon
+from roomtone.operators.merging import add_up, cached
 from roomtone.reports.charts import room_heatmap
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
-from roomtone.sources.store import Table
+from roomtone.sources.store import Load, Table
 from roomtone.sources.topics import read_topic, topic_folder
 from roomtone.streaming.ingestion import start_ingestion
-from roomtone.streaming.job import Schedule
+from roomtone.streaming.job import Schedule, StreamJob
 from roomtone.streaming.scoring import start_scoring
 
+_REPORT = "hour_start timestamp, channel string, label string, messages bigint, chatters bigint"
 
-def run_chain(events: DataFrame, lexicon: Lexicon, root: str) -> DataFrame:
-    """Take the events that are new through every stage, and return the refreshed report.
 
-    ``root`` gets the folders ``topic``, ``rejects``, ``store``, ``report`` and ``checkpoints``.
-    Every stage resumes from its own checkpoint, so the chain can be stopped anywhere and run
-    again. The report is replaced only if the store holds as many messages as were published.
+class Chain:
+    """All stages, with the folders that they fill under one ``root``.
+
+    Every stage takes only what is new and resumes from its own checkpoint, so the chain can be
+    stopped anywhere and run again. ``balance`` holds how many messages were ``published`` to the
+    topic and how many are ``stored``.
     """
-    spark = events.sparkSession
-    schedule = Schedule(f"{root}/checkpoints")
-    topic = topic_folder(f"{root}/topic")
-    store = Table(spark, f"{root}/store", "day", schemas.SCORED_MESSAGES)
-
-    start_ingestion(events, topic, Sink(f"{root}/rejects"), schedule.for_stage("ingest")).wait()
-    records = read_topic(spark, topic.as_source(), streaming=True)
-    start_scoring(records, lexicon, store, schedule.for_stage("score")).wait()
-
-    messages = store.read()
-    published, stored = read_topic(spark, topic.as_source()).count(), messages.count()
-    if published != stored:
-        raise RuntimeError(f"{published} messages were published, but {stored} are stored")
-
-    report = Table(spark, f"{root}/report")
-    report.overwrite(room_heatmap(messages))
-    return report.read()
+
+    def __init__(self, events: DataFrame, lexicon: Lexicon, root: str):
+        self._events, self._lexicon, self._root = events, lexicon, root
+        self._spark = events.sparkSession
+        self._topic, self._store = topic_folder(f"{root}/topic"), Sink.by_day(f"{root}/store")
+        self._report = Table(self._spark, f"{root}/report", "day", f"{_REPORT}, day date")
+        self.balance = Table(self._spark, f"{root}/balance", schema="published long, stored long")
+
+    def report(self) -> DataFrame:
+        """Messages and chatters per hour, room and band, as last published."""
+        return self._report.read().drop("day")
+
+    def drain(self) -> None:
+        """Take the waiting events through one stage after the other, and check the counts."""
+        schedule = Schedule(f"{self._root}/checkpoints")
+        for stage in (self._ingest, self._score, self._refresh):
+            stage(schedule).wait()
+        for published, stored in self.balance.read().collect():
+            if published != stored:
+                raise RuntimeError(f"{published} messages were published, but {stored} are stored")
+
+    def start(self, every: str) -> StreamJob:
+        """Run all stages side by side until the job is stopped. The store trails the topic."""
+        schedule = Schedule(f"{self._root}/checkpoints", every)
+        job = StreamJob(schedule)
+        try:
+            for stage in (self._ingest, self._score, self._refresh):
+                job.include(stage(schedule))
+        except Exception:
+            job.stop()
+            raise
+        return job
+
+    def _records(self) -> DataFrame:
+        return read_topic(self._spark, self._topic.as_source(), streaming=True)
+
+    def _ingest(self, schedule: Schedule) -> StreamJob:
+        return start_ingestion(self._events, self._topic, Sink(f"{self._root}/rejects"), schedule)
+
+    def _score(self, schedule: Schedule) -> StreamJob:
+        return start_scoring(self._records(), self._lexicon, self._store, schedule)
+
+    def _refresh(self, schedule: Schedule) -> StreamJob:
+        """Count what is new in topic and store, and rebuild the days that the latter touches."""
+        published = self._records().selectExpr("1L AS published", "0L AS stored", "date(NULL) day")
+        stored = self._store.as_source().stream(self._spark, "ts timestamp, day date")
+        arrivals = published.union(stored.select(F.lit(0), F.lit(1), utc_day("ts")))
+
+        def refresh(batch: DataFrame, load: Load) -> None:
+            with cached(add_up(batch, "day")) as counts:
+                if days := [row.day for row in counts.collect() if row.day]:
+                    messages = self._store.as_source().read(self._spark, schemas.SCORED_MESSAGES)
+                    cells = room_heatmap(messages.where(F.col("day").isin(days)))
+                    cells = cells.withColumn("day", utc_day("hour_start"))
+                    self._report.overwrite_partitions(self._report.arrange(cells))
+                so_far = self.balance.read().unionByName(counts.drop("day"))
+                self.balance.overwrite(add_up(so_far), load)
+
+        job = StreamJob(schedule)
+        return job.for_each_batch("report", arrivals, refresh, once_per=self.balance)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from roomtone.functions import wire
 from roomtone.functions.times import TEN_MINUTES, micros, micros_between, period_start
 from roomtone.operators.events import outcome_counts, rejected_events, to_payloads
+from roomtone.operators.merging import cached
 from roomtone.operators.records import to_records, with_valid_time
-from roomtone.operators.repeats import first_occurrences_within
+from roomtone.operators.repeats import first_occurrences_within, watermark_clock
 from roomtone.sources.endpoints import Sink
-from roomtone.streaming.job import Schedule, StreamJob
+from roomtone.sources.store import Load
+from roomtone.streaming.job import Schedule, StreamJob, late_until
 
 
 def start_ingestion(events: DataFrame, topic: Sink, rejects: Sink, schedule: Schedule) -> StreamJob:
@@ -37,14 +39,33 @@ def start_relay(posts: DataFrame, topic: Sink, echo: Sink, schedule: Schedule) -
 
 
 def start_deduplication(
-    posts: DataFrame, output: Sink, schedule: Schedule, memory: timedelta = TEN_MINUTES
+    posts: DataFrame,
+    output: Sink,
+    stragglers: Sink,
+    schedule: Schedule,
+    memory: timedelta = TEN_MINUTES,
 ) -> StreamJob:
-    """Pass on the first delivery of each ``msg_id``. Posts must come in order of arrival.
+    """Pass on the first delivery of each ``msg_id``.
 
     Ids expire by ``arrived_at`` and not by the post's own time, which may be missing or days old.
+    If a post turns up over ``memory`` behind later arrivals, its id may be forgotten already. It
+    then goes to ``stragglers``, so it is neither lost nor passed on twice.
     """
+    name = "deduplicate"
     firsts = first_occurrences_within(posts, ["msg_id"], "arrived_at", memory)
-    return StreamJob(schedule).append("deduplicate", firsts, output, large_state=True)
+    # Spark hides the rows that it drops as late, so each batch also gets all of its deliveries.
+    both = firsts.withColumn("_first", F.lit(True)).union(posts.withColumn("_first", F.lit(False)))
+
+    def route(batch: DataFrame, load: Load) -> None:
+        checkpoint = schedule.for_stage(name).checkpoint
+        limit = late_until(batch.sparkSession, checkpoint, load.number)
+        is_first, is_late = F.col("_first"), watermark_clock("arrived_at") <= limit
+        with cached(batch.where(is_first | is_late)) as routed:
+            output.append(routed.where(is_first).drop("_first"), load)
+            if routed.where(~is_first).count():
+                stragglers.append(routed.where(~is_first).drop("_first"), load)
+
+    return StreamJob(schedule).for_each_batch(name, both, route, large_state=True)
 
 
 def start_late_split(

@@ -5,14 +5,15 @@ import logging
 import math
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roomtone.session import settings
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.files import Folder
 from roomtone.sources.store import Load, Table
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Load], object]
 
+# Gets the number of a finished batch and its counts, which it may correct.
+Audit = Callable[[int, Counter[str]], object]
+
 # For state that grows with the traffic: kept off the heap, and checkpointed as a log of changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,12 +58,21 @@ class StreamJob:
     def __init__(self, schedule: Schedule):
         self._schedule = schedule
         self._last_batches: dict[str, int] = {}
+        self._audits: dict[str, Audit] = {}
         self.queries: dict[str, StreamingQuery] = {}
         self.totals: Counter[str] = Counter()
 
-    def append(self, name: str, rows: DataFrame, sink: Sink, *, large_state: bool = False) -> Self:
-        """Start a query that appends rows to a sink."""
-        return self._start(name, rows.sparkSession, sink.stream_writer(rows), large_state)
+    def append(self, name: str, rows: DataFrame, sink: Sink, audit: Audit | None = None) -> Self:
+        """Start a query that appends rows to a sink. `wait` calls ``audit`` after each batch."""
+        if audit:
+            self._audits[name] = audit
+        return self._start(name, rows.sparkSession, sink.stream_writer(rows), large_state=False)
+
+    def include(self, other: "StreamJob") -> Self:
+        """Take over the running queries of another job."""
+        self.queries |= other.queries
+        self._audits |= other._audits
+        return self
 
     def for_each_batch(
         self,
@@ -74,8 +87,8 @@ class StreamJob:
         """Start a query that calls ``handle`` with each batch and the `Load` that identifies it.
 
         After a crash Spark offers the last batch again, under the same load. It is not handled
-        again if the table ``once_per`` has that load. ``mode`` is ``update`` or ``complete`` for
-        an aggregation, and ``append`` for rows that need no state.
+        again if the table ``once_per`` has that load, and a table that was filled under another
+        checkpoint is refused. ``mode`` is ``update`` or ``complete`` for an aggregation.
         """
         checkpoint = self._schedule.for_stage(name).checkpoint
 
@@ -83,6 +96,8 @@ class StreamJob:
             # A new checkpoint counts batches from 0 again, but it also has a new query id.
             metadata = Folder(batch.sparkSession, checkpoint).read_text("metadata")
             load = Load(json.loads(metadata)["id"], number)
+            if once_per is not None:
+                once_per.require_sole_writer(load)
             if once_per is None or not once_per.has(load):
                 handle(batch, load)
             elif mode != "append":
@@ -126,8 +141,11 @@ class StreamJob:
         stage = self._schedule.for_stage(name)
         trigger = {"processingTime": stage.every} if stage.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", stage.checkpoint).trigger(**trigger)
+        wanted = _STATE_ON_DISK if large_state else {}
+        unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         try:
-            with _defaults(spark, _STATE_ON_DISK) if large_state else nullcontext():
+            # A query keeps the settings that it started with.
+            with settings(spark, unset):
                 self.queries[name] = writer.start()
         except Exception:
             self.stop()
@@ -145,6 +163,8 @@ class StreamJob:
                 counts.update(observed.asDict())
             for state in progress.stateOperators:
                 counts["late_drops"] += state.numRowsDroppedByWatermark
+            if name in self._audits:
+                self._audits[name](progress.batchId, counts)
             self.totals.update(counts)
             logger.info(
                 "%s: batch %d read %d rows %s",
@@ -155,14 +175,9 @@ class StreamJob:
             )
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query keeps the settings that it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def late_until(spark: SparkSession, checkpoint: str, batch: int) -> Column:
+    """The time up to which the stateful steps of a query treat the rows of a batch as late."""
+    if batch == 0:
+        return F.timestamp_millis(F.lit(0))
+    _, details, *_ = Folder(spark, checkpoint).read_text(f"offsets/{batch - 1}").splitlines()
+    return F.timestamp_millis(F.lit(json.loads(details)["batchWatermarkMs"]))

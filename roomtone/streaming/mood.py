@@ -1,10 +1,10 @@
 """Live views of the mood: the heat map, score counts, toxicity alerts and chatter profiles.
 
-These jobs keep their state in their tables. Each batch is scored, summed up, and merged in by one
-commit that also records its load, so a batch that runs twice counts once.
+The heat map and the score counts are small, and simply add each batch to their tables. Alerts and
+profiles count each post once: Spark's state store holds the ids seen and the running totals, and a
+batch rewrites only the parts of the table in which a total has changed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from roomtone.functions import bands
 from roomtone.functions.bands import SCORE
-from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day, week_of
+from roomtone.functions.times import HOUR, TEN_MINUTES, period_start, utc_day
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
-from roomtone.operators.merging import add_up, cached, stored_near
+from roomtone.operators.merging import add_up, replace_keys
 from roomtone.operators.records import with_valid_time
+from roomtone.operators.repeats import first_occurrences
 from roomtone.operators.sentiment import with_score
 from roomtone.reports.charts import messages_per_score
-from roomtone.sources.keyed import KeyedTable
-from roomtone.sources.store import Load, Table
-from roomtone.streaming.job import BatchHandler, Schedule, StreamJob
+from roomtone.sources.store import BUCKETS, ChatterTable, Load, Table
+from roomtone.streaming.job import Schedule, StreamJob
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ def start_heatmap(
     """
 
     def add(batch: DataFrame, load: Load) -> None:
-        table.require_sole_writer(load)
         parts = _scored(batch, lexicon).select(
             period_start("ts", HOUR).alias("hour_start"),
             bands.label().alias("label"),
@@ -64,7 +63,7 @@ def start_heatmap(
             F.col(SCORE).alias("score_sum"),
         )
         cells = add_up(table.read().drop("mean_score").unionByName(parts), "hour_start", "label")
-        table.overwrite(_with_mean(cells), load)
+        table.overwrite(cells.withColumn("mean_score", F.expr("score_sum / messages")), load)
 
     return StreamJob(schedule).for_each_batch("heatmap", posts, add, once_per=table)
 
@@ -80,7 +79,6 @@ def start_score_counts(
     """Keep the number of posts per exact score, whatever their time. Repeats count."""
 
     def add(batch: DataFrame, load: Load) -> None:
-        table.require_sole_writer(load)
         counts = messages_per_score(with_score(batch, lexicon))
         table.overwrite(add_up(table.read().unionByName(counts), SCORE), load)
 
@@ -90,10 +88,10 @@ def start_score_counts(
 def alerts_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_alerts` maintains."""
     columns = (
-        "channel string, window_start timestamp, week date, messages bigint, toxic bigint, "
-        "worst_score float"
+        "channel string, window_start timestamp, messages bigint, toxic bigint, "
+        "worst_score float, day date"
     )
-    return Table(spark, path, "week", columns)
+    return Table(spark, path, "day", columns)
 
 
 def start_alerts(
@@ -105,132 +103,63 @@ def start_alerts(
 ) -> StreamJob:
     """Keep the rooms and windows for which ``rule`` holds, counting each post once.
 
-    A late post can raise or withdraw an old alert. So each batch appends its tallies to a table
-    beside the checkpoint, and judges the windows that it touches by all their tallies so far.
+    A late post can raise or withdraw an old alert.
     """
-    columns = (
-        "channel string, window_start timestamp, week date, window_us bigint, messages bigint, "
-        "toxic bigint, worst_score float"
+    tallies = (
+        _scored_once(having(posts, "channel"), lexicon, "channel")
+        .groupBy("channel", period_start("ts", rule.width).alias("window_start"))
+        .agg(bands.message_count(), bands.toxic_count(), F.min(SCORE).alias("worst_score"))
     )
-    tallies = Table(posts.sparkSession, f"{schedule.checkpoint}/tallies", "week", columns)
-    window = ["channel", "window_start"]
-
-    def total(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*window, "week", "window_us").agg(
-            F.sum("messages").alias("messages"),
-            F.sum("toxic").alias("toxic"),
-            F.min("worst_score").alias("worst_score"),
-        )
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        scored = _scored(having(batch, "channel"), lexicon)
-        return scored.select("msg_id", "arrived_at", "channel", "ts", SCORE)
-
-    def update(new_posts: DataFrame, load: Load) -> None:
-        window_start = period_start("ts", rule.width)
-        parts = new_posts.select(
-            "channel",
-            window_start.alias("window_start"),
-            week_of(utc_day(window_start)).alias("week"),
-            F.unix_micros(window_start).alias("window_us"),
-            *_single_post_counts(),
-            F.col(SCORE).alias("worst_score"),
-        )
-        with cached(total(parts)) as added:
-            near = stored_near(tallies, added, ["channel", "window_us"])
-            current = total(near.join(added, window, "left_semi").unionByName(added))
-            standing = current.where(rule.holds()).drop("window_us")
-            folders = alerts.folders(alerts.partitions_of(added))
-            untouched = alerts.read(folders).join(added, window, "left_anti")
-            # The alerts come first, so that a repeated batch never adds to its own tallies.
-            alerts.replace(folders, alerts.arrange(untouched.unionByName(standing)), load)
-            tallies.append(tallies.arrange(added), load)
+    def publish(changed: DataFrame, load: Load) -> None:
+        dated = changed.withColumn("day", utc_day("window_start"))
+        replace_keys(alerts, dated, ["channel", "window_start"], load, keep=rule.holds())
 
-    return _start_once_per_post("alerts", posts, prepare, update, schedule)
+    return StreamJob(schedule).for_each_batch(
+        "alerts", tallies, publish, once_per=alerts, mode="update", large_state=True
+    )
 
 
-def profiles_table(spark: SparkSession, path: str) -> KeyedTable:
+def profiles_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> ChatterTable:
     """The table that `start_profiles` maintains."""
     columns = (
-        "username string, messages bigint, toxic bigint, score_sum double, last_ts timestamp, "
-        "last_msg_id bigint, last_channel string, last_score float, mean_score double"
+        "username string, messages bigint, toxic bigint, mean_score double, last_ts timestamp, "
+        "last_channel string, last_score float"
     )
-    return KeyedTable(spark, path, ["username"], columns)
+    return ChatterTable(spark, path, columns, buckets)
 
 
 def start_profiles(
-    posts: DataFrame, lexicon: Lexicon, profiles: KeyedTable, schedule: Schedule
+    posts: DataFrame, lexicon: Lexicon, profiles: ChatterTable, schedule: Schedule
 ) -> StreamJob:
     """Keep each chatter's totals and their latest post by its own time, counting each post once."""
-    latest_post = {
-        "last_ts": "ts",
-        "last_msg_id": "msg_id",
-        "last_channel": "channel",
-        "last_score": SCORE,
-    }
-
-    def total(parts: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*latest_post))
-        return parts.groupBy("username").agg(
-            *[F.sum(name).alias(name) for name in ("messages", "toxic", "score_sum")],
-            *[latest[name].alias(name) for name in latest_post],
+    latest = F.max(F.struct("ts", "msg_id", "channel", SCORE))
+    totals = (
+        _scored_once(having(posts, "username"), lexicon, "username", "channel")
+        .groupBy("username")
+        .agg(
+            bands.message_count(),
+            bands.toxic_count(),
+            bands.mean_score(),
+            latest["ts"].alias("last_ts"),
+            latest["channel"].alias("last_channel"),
+            latest[SCORE].alias("last_score"),
         )
+    )
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        scored = _scored(having(batch, "username"), lexicon)
-        return scored.select("arrived_at", "username", *latest_post.values())
-
-    def update(new_posts: DataFrame, load: Load) -> None:
-        parts = new_posts.select(
-            "username",
-            *_single_post_counts(),
-            F.col(SCORE).alias("score_sum"),
-            *[F.col(source).alias(name) for name, source in latest_post.items()],
-        )
-        stored = profiles.read(among=parts.select("username").distinct()).drop("mean_score")
-        profiles.upsert(_with_mean(total(stored.unionByName(parts))), load)
+    def publish(changed: DataFrame, load: Load) -> None:
+        replace_keys(profiles, profiles.with_bucket(changed), ["username"], load)
 
-    return _start_once_per_post("profiles", posts, prepare, update, schedule)
+    return StreamJob(schedule).for_each_batch(
+        "profiles", totals, publish, once_per=profiles, mode="update", large_state=True
+    )
 
 
 def _scored(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return with_score(with_valid_time(having(posts, "message")), lexicon)
 
 
-def _single_post_counts() -> list[Column]:
-    return [F.lit(1).alias("messages"), bands.is_toxic().cast("int").alias("toxic")]
-
-
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("mean_score", F.col("score_sum") / F.col("messages"))
-
-
-def _start_once_per_post(
-    name: str,
-    posts: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    update: BatchHandler,
-    schedule: Schedule,
-) -> StreamJob:
-    """Call ``update`` with the prepared rows of the posts that no earlier batch has had.
-
-    The ids seen go to a table beside the checkpoint, which needs no watermark and so no order of
-    arrival. Copies share their ``arrived_at``, so a batch looks up only its own span of that.
-    The ids are committed last and thereby mark the batch as done.
-    """
-    seen = Table(posts.sparkSession, f"{schedule.checkpoint}/seen", "week")
-
-    def receipts(rows: DataFrame) -> DataFrame:
-        week = week_of(utc_day("arrived_at")).alias("week")
-        return rows.select("msg_id", F.unix_micros("arrived_at").alias("arrived_us"), week)
-
-    def handle(batch: DataFrame, load: Load) -> None:
-        new_posts = prepare(batch).distinct()
-        if seen.exists():
-            earlier = stored_near(seen, receipts(batch), ["arrived_us", "msg_id"])
-            new_posts = new_posts.join(earlier, "msg_id", "left_anti")
-        with cached(new_posts):
-            update(new_posts, load)
-            seen.append(seen.arrange(receipts(new_posts)), load)
-
-    return StreamJob(schedule).for_each_batch(name, posts, handle, once_per=seen)
+def _scored_once(posts: DataFrame, lexicon: Lexicon, *columns: str) -> DataFrame:
+    """Each post once. Scoring comes first, so that no text is shuffled."""
+    scored = _scored(posts, lexicon).select("msg_id", "ts", SCORE, *columns)
+    return first_occurrences(scored, ["msg_id"])

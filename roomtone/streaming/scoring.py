@@ -1,8 +1,7 @@
 """The jobs that read the message topic and score it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomtone.functions.bands import SCORE
 from roomtone.functions.times import utc_day
@@ -12,7 +11,7 @@ from roomtone.learning.abuse import AbuseModel
 from roomtone.operators.filters import having
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import Scorer, with_plugin_score
-from roomtone.operators.records import has_positions, record_id, to_records, with_payload, with_time
+from roomtone.operators.records import to_records, with_entry_id, with_payload, with_time
 from roomtone.operators.sentiment import with_score
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.store import Table
@@ -20,37 +19,28 @@ from roomtone.streaming.job import Schedule, StreamJob
 
 
 def start_scoring(
-    records: DataFrame, scorer: Lexicon | Scorer, store: Table | Sink, schedule: Schedule
+    records: DataFrame, scorer: Lexicon | Scorer, store: Sink, schedule: Schedule
 ) -> StreamJob:
     """Decode and score every record, and append it to the store.
 
     Nothing is left out or merged: an unreadable record is stored as nulls, and a redelivered one
-    again. Beside the payload and its score, rows carry ``ts``, ``day`` and whatever the topic
-    knows of their position. ``scorer`` is a word list or any function from text to a number.
-
-    A `Sink` also gets the position as ``record_id``. A search index that takes this as its
-    document id holds each record once, even after a lost checkpoint.
+    again. Beside the payload and its score, rows carry ``entry_id``, ``ts``, ``day``,
+    ``indexed_at`` and whatever the topic knows of their position. A search index that takes
+    ``entry_id`` as its document id holds each record once, even after a lost checkpoint.
+    ``scorer`` is a word list or any function from text to a number.
     """
-    if isinstance(store, Sink) and has_positions(records):
-        records = records.withColumn("record_id", record_id())
-
-    def score(rows: DataFrame) -> DataFrame:
-        messages = with_time(with_payload(rows)).drop("value").withColumn("day", utc_day("ts"))
-        return _with_score(messages, scorer)
-
-    return _append_scored("score", records, score, scorer, store, schedule)
+    messages = with_time(with_payload(with_entry_id(records))).drop("value")
+    dated = messages.withColumns({"indexed_at": F.current_timestamp(), "day": utc_day("ts")})
+    return StreamJob(schedule).append("score", _with_score(dated, scorer), store)
 
 
 def start_scored_topic(
     records: DataFrame, scorer: Lexicon | Scorer, topic: Sink, schedule: Schedule
 ) -> StreamJob:
     """Publish every record that has a message to a second topic, with its score added."""
-
-    def score(rows: DataFrame) -> DataFrame:
-        messages = having(with_payload(rows), "message").select(*PAYLOAD_FIELDS)
-        return to_records(_with_score(messages, scorer), [*PAYLOAD_FIELDS, SCORE])
-
-    return _append_scored("publish", records, score, scorer, topic, schedule)
+    messages = having(with_payload(records), "message").select(*PAYLOAD_FIELDS)
+    published = to_records(_with_score(messages, scorer), [*PAYLOAD_FIELDS, SCORE])
+    return StreamJob(schedule).append("publish", published, topic)
 
 
 def start_upserting(
@@ -66,39 +56,14 @@ def start_upserting(
 
 
 def start_classifying(
-    posts: DataFrame, lexicon: Lexicon, model_path: str, store: Table | Sink, schedule: Schedule
+    posts: DataFrame, lexicon: Lexicon, model_path: str, store: Sink, schedule: Schedule
 ) -> StreamJob:
     """Append each post with its score and the saved model's ``probability`` that it is abusive."""
-    model = AbuseModel.load(model_path)
-
-    def rate(rows: DataFrame) -> DataFrame:
-        return model.rate(with_score(rows, lexicon))
-
-    return _append_scored("classify", posts, rate, lexicon, store, schedule)
+    rated = AbuseModel.load(model_path).rate(with_score(posts, lexicon))
+    return StreamJob(schedule).append("classify", rated, store)
 
 
 def _with_score(rows: DataFrame, scorer: Lexicon | Scorer) -> DataFrame:
     if isinstance(scorer, Lexicon):
         return with_score(rows, scorer)
     return with_plugin_score(rows, scorer)
-
-
-def _append_scored(
-    name: str,
-    stream: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    scorer: Lexicon | Scorer,
-    destination: Table | Sink,
-    schedule: Schedule,
-) -> StreamJob:
-    """Stream straight into a sink where possible. A table or a joined word list takes batches."""
-    job = StreamJob(schedule)
-    needs_join = isinstance(scorer, Lexicon) and not scorer.inline
-    if isinstance(destination, Sink) and not needs_join:
-        return job.append(name, score(stream), destination)
-    return job.for_each_batch(
-        name,
-        stream,
-        lambda batch, load: destination.append(score(batch), load),
-        once_per=destination if isinstance(destination, Table) else None,
-    )

@@ -6,23 +6,26 @@ window. That one gives up on late posts, and its state stays small for good.
 A result has 144 rows a day, whatever the traffic, so each batch simply publishes it anew.
 """
 
-from datetime import timedelta
+from collections import Counter
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
-from roomtone.functions.times import TEN_MINUTES, interval_text, period_start
+from roomtone.functions.times import TEN_MINUTES, interval_text, micros, period_start
 from roomtone.operators.merging import cached, keep_highest
 from roomtone.operators.records import with_valid_time
 from roomtone.operators.repeats import first_occurrences
 from roomtone.reports.activity import accumulate_windows, window_estimates
-from roomtone.sources.endpoints import Sink
+from roomtone.sources.endpoints import Sink, Source
 from roomtone.sources.store import Load, Table
 from roomtone.streaming.job import BatchHandler, Schedule, StreamJob
 
 CLOSED_WINDOWS_SCHEMA = "window_start timestamp, messages bigint"
 
+_YEAR_ONE_TO_EPOCH = date(1970, 1, 1) - date.min
+
 
 def counts_table(spark: SparkSession, path: str) -> Table:
     """The table that `start_counts` maintains."""
@@ -63,12 +66,13 @@ def start_unique(
 ) -> StreamJob:
     """Keep the exact numbers of different texts and of different chatters in each window.
 
-    Each value that a window has seen is a state key of its own, so a busy window is spread over
-    the cluster. That state grows with the history; `start_estimates` avoids it.
+    The SHA-256 of each value that a window has seen is a state key of its own, so a busy window
+    is spread over the cluster. That state grows with the history; `start_estimates` avoids it.
     """
+    digests = [F.unhex(F.sha2(name, 256)).alias(name) for name in ("message", "username")]
     sightings = (
         with_valid_time(posts)
-        .select(period_start("ts", width).alias("window_start"), "message", "username")
+        .select(period_start("ts", width).alias("window_start"), *digests)
         .unpivot("window_start", ["message", "username"], "field", "value")
     )
 
@@ -113,17 +117,48 @@ def start_closed_windows(
 ) -> StreamJob:
     """Append each window's count once, when a post from ``wait`` after its end has been seen.
 
-    The window's state is then released, and later posts for it are dropped. They show in the
-    job's total ``late_drops``, where Spark counts one batch's posts for one window as one.
+    The window's state is then released, and later posts for it are dropped. They are counted in
+    the job's total ``late_drops``, and batch by batch in the `late_drops_log`.
     """
+    spark, name = posts.sparkSession, "close"
+    # A watermark starts at the epoch, so all times are moved past that by whole windows.
+    shift = micros((_YEAR_ONE_TO_EPOCH // width + 1) * width)
+
+    def moved(time: str, by: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + by)
+
     counts = (
         with_valid_time(posts)
+        .select(moved("ts", shift).alias("ts"))
+        .observe("arrived", F.count("*").alias("posts"))
         .withWatermark("ts", interval_text(wait))
         .groupBy(F.window("ts", interval_text(width)))
         .agg(bands.message_count())
-        .select(F.col("window.start").alias("window_start"), "messages")
+        .select(moved("window.start", -shift).alias("window_start"), "messages")
+        .observe("closed", F.zeroifnull(F.sum("messages")).alias("closed_posts"))
     )
-    return StreamJob(schedule).append("close", counts, output)
+
+    def posts_in_open_windows(batch: int) -> int:
+        if batch < 0:
+            return 0
+        state = spark.read.load(schedule.for_stage(name).checkpoint, "statestore", batchId=batch)
+        return state.agg(F.zeroifnull(F.sum("value.count"))).first()[0]
+
+    def count_drops(batch: int, counts: Counter[str]) -> None:
+        """Spark counts dropped partial sums. The dropped posts are those that no window got."""
+        if counts["late_drops"]:
+            still_open = posts_in_open_windows(batch) - posts_in_open_windows(batch - 1)
+            counts["late_drops"] = counts["posts"] - counts["closed_posts"] - still_open
+            figure = spark.range(1, numPartitions=1).select(F.lit(counts["late_drops"]))
+            path = f"{late_drops_log(output, schedule).path}/batch={batch}"
+            figure.toDF("late_drops").write.json(path, mode="ignore")
+
+    return StreamJob(schedule).append(name, counts, output, audit=count_drops)
+
+
+def late_drops_log(output: Sink, schedule: Schedule) -> Source:
+    """Where `start_closed_windows` notes each ``batch`` that had ``late_drops``, if any had."""
+    return Source(f"{(output.path or schedule.checkpoint).rstrip('/')}-late-drops", "json")
 
 
 def _window_upsert(table: Table) -> BatchHandler:

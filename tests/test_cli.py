@@ -47,16 +47,28 @@ def run(spark, tables, tmp_path, capsys):
 def test_from_client_events_to_the_dashboard(spark, run, tmp_path):
     run("ingest --events @chat_events --output /topic --rejects /rejects --checkpoint /c1")
     run("score --topic /topic --words @mood_words --store /store --checkpoint /c2")
-    run("compact --store /store")
     run("dashboard --index /store --destination /charts --start 2024-03-01 --end 2024-03-02")
 
     heatmap = read_dashboard(spark, f"{tmp_path}/charts").where("chart = 'heatmap'")
     assert rows(heatmap, "item", "amount") == [("nice", 6), ("toxic", 6)]
     assert run("search --index /store --start 2024-03-01 IDIOT").count("you idiot") == 6
 
+    for name in REPORTS:
+        assert run(f"report {name} --index /store").startswith("+-")
+    for job in ("repair", "train-scores", "rollup --until 9999-01-01"):
+        run(f"{job} --index /store --destination /{job.split()[0]}")
+    assert rows(Table(spark, f"{tmp_path}/rollup").read(), "messages") == [(12,)]
+
+
+def test_the_relay_echoes_every_post_of_a_large_batch(spark, run, tmp_path):
+    write_tables(tmp_path / "busy", {"chat_posts": [post(n, "10:00") for n in range(1500)]})
+    run("relay --posts /busy/chat_posts.parquet --output /topic --checkpoint /c")
+    assert spark.read.text(f"{tmp_path}/c/chat-log").count() == 1500
+
 
 def test_from_word_edits_to_a_rescored_store(spark, run, tmp_path):
     run("load-index --index @indexed_messages --store /store")
+    run("compact --store /store")
     words = run("publish-words --words @mood_words --edits @word_edits --destination /words")
     assert run("rescore --store /store --words", words.strip()) == "rescored 1 days\n"
 
@@ -93,7 +105,6 @@ INDEX = "--index @indexed_messages"
         (f"live-keywords {TOPIC} --stop-words @stop_words --checkpoint /c --table /out", 4),
         (f"upsert {TOPIC} {WORD_LIST} --quarantine /dead --checkpoint /c --store /out", 12),
         (f"backfill {TOPIC} {WORD_LIST} --quarantine /dead --store /out", 12),
-        (f"score {TOPIC} --scorer builtins:len --checkpoint /c --store /out", 12),
         (f"rollup {INDEX} --until 2024-03-02 --destination /out", 1),
     ],
     ids=lambda value: str(value).split()[0],
@@ -106,8 +117,9 @@ def test_a_command_fills_its_table(spark, run, tmp_path, line, expected_rows):
 @pytest.mark.parametrize(
     ("line", "written"),
     [
-        (f"relay {POSTS} --output /out", "out/*.txt"),
-        (f"deduplicate {POSTS} --output /out --output-format json", "out/*.json"),
+        (f"relay {POSTS} --output /out --echo -", "out/*.txt"),
+        (f"deduplicate {POSTS} --stragglers /s --output /out --output-format json", "out/*/*.json"),
+        (f"score {TOPIC} --scorer builtins:len --checkpoint /c --store /out", "out/day=*/part-*"),
         (f"split-late {POSTS} --output /out", "out/arrival=timely/*.parquet"),
         (f"close-windows {POSTS} --output /out --output-option compression=gzip", "out/*.gz.*"),
         (f"publish-scored {TOPIC} {WORD_LIST} --output /out --checkpoint /c", "out/*.txt"),
@@ -130,9 +142,9 @@ def test_a_query_is_shown_or_written(spark, run, tables, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(1, "ann", 12, 1.0)]
 
 
-def test_every_report_runs_on_a_store_of_records(spark, run, tmp_path):
+def test_reports_run_on_a_table_of_records_and_take_a_time_range(spark, run, tmp_path):
     run(f"backfill {TOPIC} {WORD_LIST} --quarantine /dead --store /store")
-    for name in REPORTS:
+    for name in ("most_toxic_chatters", "chatter_sessions", "mood_transitions", "newcomer_return"):
         assert run(f"report {name} --index /store").startswith("+-")
 
     for end, expected in {"12:00": [], "12:01": [("ann", 12, 6)]}.items():

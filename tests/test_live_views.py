@@ -1,11 +1,12 @@
 """The live views under restarts, repeated batches and late posts. All posts are made up."""
 
 from dataclasses import dataclass
+from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import pytest
 
-from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.records import with_valid_time
 from roomtone.plans import live
 from roomtone.reports.activity import window_estimates
@@ -15,7 +16,7 @@ from roomtone.sources.store import Table
 from roomtone.sources.tables import read_table
 from roomtone.streaming import boards, mood, windows
 from roomtone.streaming.job import Schedule
-from tests.samples import post, wall
+from tests.samples import START, post, wall
 from tests.support import Inbox, assert_matches_sql, forget_last_commit, rows, run_sql
 
 
@@ -96,15 +97,36 @@ def test_a_chatter_who_returns_to_the_board_keeps_the_full_count(spark, posts, p
     assert leaders == [(1, "ann", 2), (1, "bob", 3), (1, "ann", 4)]
 
 
-def test_a_late_post_rewrites_only_its_chatters_curve_from_that_day(spark, posts, path, schedule):
+@pytest.mark.parametrize("name", ["growth", "profiles", "alerts"])
+def test_a_single_post_opens_only_its_own_part_of_the_table(
+    spark, posts, path, schedule, lexicon, name
+):
+    view = VIEWS[name]
+    table, inputs = view.open_table(spark, path), [posts.stream, lexicon][: 1 + view.scores]
+    posts.add([post(n, "10:00", "idiot", f"u{n % 9}", day=1 + n % 9) for n in range(45)])
+    view.start(*inputs, table, schedule).wait()
+
+    own = table.read().where("day = '2024-03-01'" if name == "alerts" else "username = 'u0'")
+    (part,) = table.partitions_of(own)
+    others = [file for file in Path(path).rglob("*.parquet") if f"={part}/" not in str(file)]
+    for file in others:
+        file.write_text("spoilt on purpose, so that reading it fails")
+    posts.add([post(99, "10:01", "idiot", "u0")])
+    view.start(*inputs, table, schedule).wait()
+    assert others and (6,) in rows(table.read(table.folders({part})), "messages")
+
+
+def test_a_late_post_raises_the_later_days_of_its_chatter(spark, posts, path, schedule):
     table = boards.growth_table(spark, path)
     history = [post(1, "10:00", username=name, day=day) for name in "ab" for day in (1, 3)]
     for batch in (history, [post(2, "10:00", username="a", day=2)]):
         posts.add(batch)
         boards.start_chatter_growth(posts.stream, table, schedule).wait()
 
-    written = rows(table.revisions.read().where("revision = 1"), "username", "day", "cumulative")
-    assert [(name, day.day, total) for name, day, total in written] == [("a", 2, 2), ("a", 3, 3)]
+    curves = rows(table.read().selectExpr("username", "day(day)", "cumulative"))
+    assert curves == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 1), ("b", 3, 2)]
+    with pytest.raises(ValueError, match="not split by"):
+        boards.growth_table(spark, path, buckets=5)
 
 
 def test_an_alert_is_raised_updated_and_withdrawn(spark, posts, path, schedule, lexicon):
@@ -118,36 +140,39 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, posts, path, schedule,
 
 
 @pytest.mark.parametrize(
-    ("name", "failing"), [("alerts", "tallies"), ("alerts", "seen"), ("profiles", "seen")]
+    ("name", "committed"), [("alerts", False), ("alerts", True), ("profiles", True)]
 )
-def test_a_stop_between_the_commits_of_one_batch_counts_nothing_twice(
-    spark, posts, path, schedule, lexicon, monkeypatch, name, failing
+def test_a_stop_before_or_after_the_commit_of_a_batch_counts_nothing_twice(
+    spark, posts, path, schedule, lexicon, monkeypatch, name, committed
 ):
-    view, append = VIEWS[name], Table.append
+    view, commit = VIEWS[name], Table.commit
 
-    def fail_on_one_table(table, *arguments):
-        if table.path.endswith(failing):
-            raise OSError("made-up failure")
-        append(table, *arguments)
+    def fail(*arguments):
+        if committed:
+            commit(*arguments)
+        raise OSError("made-up failure")
 
     table = view.open_table(spark, path)
     posts.add([post(number, "10:01", "idiot") for number in range(5)])
-    monkeypatch.setattr(Table, "append", fail_on_one_table)
+    monkeypatch.setattr(Table, "commit", fail)
     with pytest.raises(Exception, match="made-up failure"):
         view.start(posts.stream, lexicon, table, schedule).wait()
     monkeypatch.undo()
-    posts.add([post(4, "10:01", "idiot"), post(5, "10:02")])
+    posts.add([post(4, "10:01", "idiot", arrived="11:00"), post(5, "10:02")])
     view.start(posts.stream, lexicon, table, schedule).wait()
     assert rows(table.read(), "messages", "toxic") == [(6, 5)]
 
 
-def test_a_view_of_sums_refuses_a_new_checkpoint(spark, posts, path, schedule, words):
-    table, joined_lexicon = mood.heatmap_table(spark, path), Lexicon(words, max_inline_words=0)
+@pytest.mark.parametrize("name", ["heatmap", "chatters", "unique"])
+def test_a_view_refuses_a_new_checkpoint(spark, posts, path, schedule, lexicon, name):
+    view = VIEWS[name]
+    table, inputs = view.open_table(spark, path), [posts.stream, lexicon][: 1 + view.scores]
     posts.add([post(1, "10:00", "good")])
-    mood.start_heatmap(posts.stream, joined_lexicon, table, schedule).wait()
+    view.start(*inputs, table, schedule).wait()
+    before = rows(table.read())
     with pytest.raises(Exception, match="another checkpoint"):
-        mood.start_heatmap(posts.stream, joined_lexicon, table, Schedule(f"{path}-new")).wait()
-    assert rows(table.read(), "label", "messages") == [("nice", 1)]
+        view.start(*inputs, table, Schedule(f"{path}-new")).wait()
+    assert len(before) == 1 and rows(table.read()) == before
 
 
 def test_a_closed_window_is_final_and_frees_its_state(spark, posts, path, schedule):
@@ -162,3 +187,18 @@ def test_a_closed_window_is_final_and_frees_its_state(spark, posts, path, schedu
     closed = [(wall("00:00"), 2), (wall("00:10"), 1), (wall("00:20"), 1)]
     assert run("00:07", "03:00") == (closed, 1)
     assert spark.read.format("statestore").load(f"{schedule.checkpoint}/close").count() == 1
+
+
+def test_every_late_post_is_counted_and_a_punctual_one_from_before_1970_is_kept(
+    spark, posts, path, schedule
+):
+    ancient = (0, "ann", "hi", "1969-12-31T23:00:00", "#a", START)
+    opening = [ancient, post(1, "00:05"), post(2, "01:00")]
+    for batch in (opening, [*[post(3, "00:06")] * 50, post(4, "01:01"), post(5, "02:00")]):
+        posts.add(batch)
+        totals = windows.start_closed_windows(posts.stream, Sink(path), schedule).wait()
+
+    closed = [(datetime(1969, 12, 31, 23), 1), (wall("00:00"), 1), (wall("01:00"), 2)]
+    assert sorted(rows(spark.read.parquet(path))) == closed
+    log = windows.late_drops_log(Sink(path), schedule).read(spark)
+    assert totals["late_drops"] == 50 and rows(log, "late_drops") == [(50,)]

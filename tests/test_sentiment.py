@@ -8,10 +8,10 @@ import pytest
 import regex
 from pyspark import cloudpickle
 
+from roomtone.functions.lookup import TooLargeToInlineError
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import TextBlobScorer, with_plugin_score
 from roomtone.operators.sentiment import with_score
-from roomtone.plans.scoring import score_with_outside_model
 from roomtone.sources import schemas
 from roomtone.sources.tables import read_table
 from tests.samples import WORDS, AwkwardChat
@@ -40,11 +40,6 @@ HAND_SCORES = {
 }
 
 
-@pytest.fixture(params=["inline", "joined"])
-def either_lexicon(request, words):
-    return Lexicon(words) if request.param == "inline" else Lexicon(words, max_inline_words=3)
-
-
 def scores_of(spark, texts, lexicon) -> dict:
     messages = frame(spark, [(text,) for text in texts], "message string")
     scored = rows(with_score(messages, lexicon))
@@ -65,20 +60,20 @@ def exact_score(text: str) -> float:
     return as_float(sum(values) / len(values)) if values else 0.0
 
 
-def test_hand_worked_scores(spark, either_lexicon):
+def test_hand_worked_scores(spark, lexicon):
     expected = {text: as_float(score) for text, score in HAND_SCORES.items()} | {None: None}
-    assert scores_of(spark, expected, either_lexicon) == expected
+    assert scores_of(spark, expected, lexicon) == expected
 
 
-def test_scores_equal_exact_arithmetic_on_random_texts(spark, either_lexicon):
+def test_scores_equal_exact_arithmetic_on_random_texts(spark, lexicon):
     chat = AwkwardChat(seed=3)
     texts = [text for _ in range(2000) if (text := chat.text()) is not None]
-    assert scores_of(spark, texts, either_lexicon) == {text: exact_score(text) for text in texts}
+    assert scores_of(spark, texts, lexicon) == {text: exact_score(text) for text in texts}
 
 
-def test_a_long_text_is_read_to_its_end(spark, either_lexicon):
+def test_a_long_text_is_read_to_its_end(spark, lexicon):
     text = "filler " * 50_000 + "not good"
-    assert scores_of(spark, [text], either_lexicon) == {text: as_float(-0.35)}
+    assert scores_of(spark, [text], lexicon) == {text: as_float(-0.35)}
 
 
 def test_a_huge_intensifier_saturates_without_overflow(spark):
@@ -87,7 +82,12 @@ def test_a_huge_intensifier_saturates_without_overflow(spark):
     assert scores_of(spark, ["so meh"], lexicon) == {"so meh": -1.0}
 
 
-def test_a_small_word_list_needs_no_shuffle_and_no_python(spark, data_dir, lexicon):
+def test_a_word_list_beyond_the_limit_is_refused(words):
+    with pytest.raises(TooLargeToInlineError, match="over 3 entries"):
+        Lexicon(words, max_words=3)
+
+
+def test_scoring_needs_no_shuffle_and_no_python(spark, data_dir, lexicon):
     plan = plan_of(with_score(read_table(spark, data_dir, "chat_posts"), lexicon))
     assert "Exchange" not in plan and "Python" not in plan
 
@@ -127,18 +127,3 @@ def test_the_outside_scorer_is_loaded_anew_wherever_it_is_unpickled(monkeypatch)
     monkeypatch.setitem(sys.modules, "textblob.sentiments", None)
     with pytest.raises(ImportError):
         cloudpickle.loads(shipped)
-
-
-def test_the_outside_query_scores_every_post_and_names_its_scorer(
-    spark, awkward_dir, awkward_tables
-):
-    scored = rows(score_with_outside_model(spark, awkward_dir))
-    texts = {post[0]: post[2] for post in awkward_tables["chat_posts"]}
-
-    assert len(scored) == len(awkward_tables["chat_posts"])
-    for msg_id, score, status, scorer in scored:
-        assert scorer in ("textblob", "word_list")
-        if texts[msg_id] is None:
-            assert (score, status) == (None, "no_message")
-        else:
-            assert -1 <= score <= 1 and status == "ok"

@@ -1,5 +1,6 @@
 """Stored tables, working folders, topics and replays."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,9 @@ from roomtone.session import settings
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink, Source
 from roomtone.sources.files import Folder
-from roomtone.sources.keyed import KeyedTable
 from roomtone.sources.replay import Instalments
 from roomtone.sources.scratch import Scratch, new_folder
-from roomtone.sources.store import ConcurrentChangeError, Load, Table
+from roomtone.sources.store import ConcurrentChangeError, Draft, Load, Table
 from roomtone.sources.tables import read_table
 from roomtone.sources.topics import from_kafka_columns
 from tests.samples import START
@@ -75,22 +75,33 @@ def test_replacing_rows_that_another_job_has_replaced_is_refused(spark, table):
 
 
 def test_a_commit_that_loses_the_race_goes_on_top_of_the_winner(spark, table, monkeypatch):
-    def let_another_job_in(folder, name, text):
+    def let_another_job_in(folder, *arguments):
         monkeypatch.undo()
         Table(spark, table.path).append(frame(spark, [(4, "d", FRIDAY)], COLUMNS))
-        folder.create_text(name, text)
+        return folder.claim(*arguments)
 
-    monkeypatch.setattr(Folder, "create_text", let_another_job_in)
+    monkeypatch.setattr(Folder, "claim", let_another_job_in)
     table.append(frame(spark, [(5, "e", FRIDAY)], COLUMNS))
     assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
-def test_a_table_removes_only_what_it_wrote_itself(spark, table):
+def test_racing_commits_all_take_effect(spark, table):
+    schema = table.read().schema
+
+    def commit_many(writer: int) -> None:
+        own = Table(spark, table.path)
+        for number in range(25):
+            own.commit(Draft([f"write={writer}-{number}"], schema), replaces=[])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit_many, range(4)))
+    assert len(set(table.folders())) == len(table.folders()) == 3 + 100
+
+
+def test_replaced_folders_stay_and_are_listed_as_unused(spark, table):
     (earlier_write,) = Path(table.path, "data").iterdir()
-    later_run = Table(spark, table.path, grace_seconds=0)
-    for number in range(3):
-        later_run.overwrite(frame(spark, [(number, "x", FRIDAY)], COLUMNS))
-    assert later_run.unused_paths() == [str(earlier_write)]
+    table.overwrite(frame(spark, [(1, "x", FRIDAY)], COLUMNS))
+    assert table.unused_paths() == [str(earlier_write)]
 
 
 def test_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, table):
@@ -105,21 +116,6 @@ def test_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, table):
     assert table.folders() == folders
 
 
-def test_a_keyed_table_shows_the_newest_rows_before_and_after_folding(spark, tmp_path):
-    columns = "name string, value int"
-    keyed, expected = KeyedTable(spark, str(tmp_path), ["name"], columns, max_parts=2), {}
-    for number, names in enumerate(["abc", "a", "bd", "", "da"]):
-        changes = dict.fromkeys(names, -number)
-        keyed.upsert(frame(spark, list(changes.items()), columns), Load("job", number))
-        expected |= changes
-        assert rows(keyed.read()) == sorted(expected.items())
-        assert len(keyed.revisions.folders()) <= 2
-
-    assert rows(keyed.read(among=frame(spark, [("b",), ("b",)], "name string"))) == [("b", -2)]
-    with pytest.raises(RuntimeError, match="another checkpoint"):
-        keyed.upsert(keyed.read(), Load("other job", 0))
-
-
 def test_a_folder_sink_takes_each_load_once(spark, tmp_path):
     sink = Sink(str(tmp_path))
     for number in (0, 0, 1):
@@ -127,6 +123,12 @@ def test_a_folder_sink_takes_each_load_once(spark, tmp_path):
     assert rows(sink.as_source().read(spark), "id") == [(0,), (1,)]
 
 
+def test_a_load_is_not_hidden_in_the_folder_of_a_file_stream(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(RuntimeError, match="another kind of job"):
+        Sink(str(tmp_path)).append(spark.range(1), Load("job", 0))
+
+
 def test_a_kafka_topic_is_read_from_its_start_under_the_usual_names(spark):
     # A made-up session that hands back the options, since there is no broker to ask.
     recorder = SimpleNamespace(readStream=SimpleNamespace(load=lambda *_, **options: options))
@@ -159,3 +161,9 @@ def test_instalments_hold_every_row_once_in_order_of_arrival(spark, awkward_dir)
 
     assert_same_rows(parts[0] + parts[1], rows(posts))
     assert max(row[-1] for row in parts[0]) < min(row[-1] for row in parts[1])
+
+
+def test_instalments_are_even_despite_a_clock_that_was_never_set(spark):
+    arrival = F.timestamp_seconds(F.when(F.col("id") > 0, 1_700_000_000 + F.col("id")).otherwise(0))
+    parts = Instalments(spark.range(900).withColumn("arrival", arrival), "arrival", 3).parts()
+    assert [part.count() for part in parts] == pytest.approx([300] * 3, abs=2)

@@ -2,25 +2,25 @@
 
 import json
 import time
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from roomtone.functions.wire import PAYLOAD_FIELDS
 from roomtone.jobs.scored_store import message_store, quarantine_store
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import emoticon_balance
-from roomtone.operators.records import POSITION, with_payload
+from roomtone.operators.records import POSITION, as_posts, with_payload
 from roomtone.plans import ingestion as ingestion_plans
 from roomtone.plans import scoring as scoring_plans
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink, Source
-from roomtone.sources.store import Table
 from roomtone.sources.topics import topic_folder
 from roomtone.streaming import ingestion, scoring
-from roomtone.streaming.chain import run_chain
+from roomtone.streaming.chain import Chain
 from roomtone.streaming.job import Schedule, StreamJob
 from tests.samples import START, at, post, record
 from tests.support import (
@@ -111,14 +111,45 @@ def test_deduplication_remembers_ids_over_a_restart_and_forgets_old_ones(
     first, undated = post(1, "10:00"), (2, None, None, "never", None, at("10:01"))
     unset_clock = (0, "ann", "hi", None, "#a", datetime(1970, 1, 1, tzinfo=UTC))
     stale, twin = post(3, "00:00", arrived="10:05"), post(4, "10:00")
-    output = Sink(f"{tmp_path}/output")
+    output, stragglers = Sink(f"{tmp_path}/output"), Sink(f"{tmp_path}/stragglers")
     opening = [unset_clock, *[first] * 50, undated]
-    for batch in (opening, [first, undated, stale, twin], [post(5, "11:00")]):
+    again = [post(1, "10:00", arrived="10:04"), undated, stale, twin]
+    for batch in (opening, again, [post(5, "11:00")], [post(6, "10:50"), post(7, "10:51")]):
         posts.add(batch)
-        ingestion.start_deduplication(posts.stream, output, schedule).wait()
+        ingestion.start_deduplication(posts.stream, output, stragglers, schedule).wait()
+
+    assert rows(output.as_source().read(spark), "msg_id") == [(n,) for n in [*range(6), 7]]
+    assert rows(stragglers.as_source().read(spark), "msg_id") == [(6,)]
+    assert spark.read.format("statestore").load(f"{schedule.checkpoint}/deduplicate").count() == 2
+
 
-    assert rows(output.as_source().read(spark), "msg_id") == [(number,) for number in range(6)]
-    assert spark.read.format("statestore").load(f"{schedule.checkpoint}/deduplicate").count() == 1
+def test_relayed_posts_keep_their_ids_on_a_topic_with_positions(
+    spark, tmp_path, records, schedule, data_dir
+):
+    relayed = rows(ingestion_plans.relay_posts_to_topic(spark, data_dir), "value")
+    step = timedelta(milliseconds=1)
+    logged = [(n, 0, START + n * step, value.encode()) for n, (value,) in enumerate(relayed)]
+    output = Sink(f"{tmp_path}/output")
+    for batch in (logged[::2], [*logged[1::2], record(0, partition=1), record(1, partition=1)]):
+        records.add(batch)
+        job = ingestion.start_deduplication(as_posts(records.stream), output, Sink(), schedule)
+        job.wait()
+
+    passed = output.as_source().read(spark).select("msg_id", *PAYLOAD_FIELDS)
+    distinct = ingestion_plans.STREAM_DEDUPLICATE_POSTS_SQL
+    assert_matches_sql(passed.where("msg_id >= 0"), data_dir, distinct)
+    assert passed.where("msg_id < 0").count() == 2
+
+
+def test_the_scored_topic_keeps_every_record_when_the_word_list_grows(
+    spark, tmp_path, records, schedule, words
+):
+    more = spark.range(60_000).selectExpr("concat('w', id)", "'polarity'", "id % 1000")
+    topic = topic_folder(f"{tmp_path}/topic")
+    for listed, offsets in [(words, range(2)), (words.union(more), range(2, 5))]:
+        records.add([record(offset) for offset in offsets])
+        scoring.start_scored_topic(records.stream, Lexicon(listed), topic, schedule).wait()
+    assert topic.as_source().read(spark).count() == 5
 
 
 def test_a_post_is_late_from_one_microsecond_after_its_window_is_due(
@@ -132,22 +163,48 @@ def test_a_post_is_late_from_one_microsecond_after_its_window_is_due(
     assert written == [(1, "timely", 0), (2, "late", 1)]
 
 
-@pytest.mark.parametrize("max_inline_words", [1000, 0])
-@pytest.mark.parametrize("into_table", [True, False])
-def test_scoring_stores_every_delivery_once_whatever_the_list_and_the_sink(
-    spark, tmp_path, records, schedule, words, awkward_dir, into_table, max_inline_words
+def test_scoring_stores_every_delivery_once_as_ordinary_parquet(
+    spark, tmp_path, records, schedule, lexicon, awkward_dir
 ):
-    lexicon, path = Lexicon(words, max_inline_words), f"{tmp_path}/store"
-    store = Table(spark, path, "day") if into_table else Sink(path)
-    history = tuples(run_sql(awkward_dir, "FROM topic_records"))
+    history, path = tuples(run_sql(awkward_dir, "FROM topic_records")), f"{tmp_path}/store"
     for _ in records.add_roughly(history, schedule.checkpoint):
-        scoring.start_scoring(records.stream, lexicon, store, schedule).wait()
+        scoring.start_scoring(records.stream, lexicon, Sink.by_day(path), schedule).wait()
 
-    stored = store.read() if into_table else store.as_source().read(spark)
+    stored = spark.read.parquet(path)
     result = stored.select(*PAYLOAD_FIELDS, "sentiment_score")
     assert_matches_sql(result, awkward_dir, scoring_plans.SCORE_TOPIC_STREAM_SQL)
-    if not into_table:
-        assert len(set(rows(stored, "record_id"))) == len(set(history))
+    assert len(set(rows(stored, "entry_id"))) == len(set(history))
+
+
+def test_a_small_batch_from_many_tasks_writes_one_file_a_day(tmp_path, records, schedule, lexicon):
+    for offset in range(4):
+        records.add([record(offset, day=day, partition=day) for day in (1, 2, 3)])
+    store = Sink.by_day(f"{tmp_path}/store")
+    scoring.start_scoring(records.stream, lexicon, store, schedule).wait()
+    assert len(list(tmp_path.glob("store/day=*/*.parquet"))) == 3
+
+
+def test_the_connectors_get_their_addresses_and_the_columns_that_they_need(
+    records, schedule, lexicon, monkeypatch
+):
+    # The writer only records what it is given, since there is no service to talk to.
+    options, columns, stream_writer = {}, [], Sink.stream_writer
+
+    def recording_writer(sink, written):
+        columns[:] = written.columns
+        return stream_writer(sink, written)
+
+    monkeypatch.setattr(Sink, "stream_writer", recording_writer)
+    monkeypatch.setattr(DataStreamWriter, "options", lambda self, **kw: options.update(kw) or self)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self: None)
+
+    for topic in (records.stream, records.stream.select("value")):
+        scoring.start_scoring(topic, lexicon, Sink.search_index("node", "chat"), schedule)
+        assert (options["es.nodes"], options["es.resource"]) == ("node", "chat")
+        assert options["es.mapping.id"] in columns
+    scoring.start_scored_topic(records.stream, lexicon, Sink.kafka("broker:9092", "out"), schedule)
+    assert (options["kafka.bootstrap.servers"], options["topic"]) == ("broker:9092", "out")
+    assert columns == ["value"]
 
 
 def test_a_stored_batch_is_not_scored_again(spark, tmp_path, records, schedule):
@@ -157,13 +214,13 @@ def test_a_stored_batch_is_not_scored_again(spark, tmp_path, records, schedule):
         calls.add(1)
         return emoticon_balance(text)
 
-    store = Table(spark, f"{tmp_path}/store", "day")
+    store = Sink.by_day(f"{tmp_path}/store")
     for batch in ([record(1, ":)"), record(2, "")], [record(3, ":(")]):
         records.add(batch)
         scoring.start_scoring(records.stream, scorer, store, schedule).wait()
         forget_last_commit(schedule.checkpoint)
 
-    stored = rows(store.read(), "log_offset", "sentiment_score", "status")
+    stored = rows(store.as_source().read(spark), "log_offset", "sentiment_score", "status")
     assert stored == [(1, 1.0, "ok"), (2, None, "failed"), (3, -1.0, "ok")]
     assert calls.value == 3
 
@@ -194,25 +251,38 @@ def test_a_replay_with_another_word_list_updates_the_scores(spark, tmp_path, rec
     assert rows(tables[0].read(), "log_offset", "label") == [(1, "toxic"), (2, "neutral")]
 
 
-def test_the_chain_resumes_every_stage(tmp_path, events, lexicon, awkward_tables, awkward_dir):
-    root = f"{tmp_path}/chain"
-    for _ in events.add_roughly(awkward_tables["chat_events"], f"{root}/checkpoints"):
-        report = run_chain(events.stream, lexicon, root)
-    assert_matches_sql(report, awkward_dir, scoring_plans.CHAT_TO_DASHBOARD_SQL)
+def said(day: int) -> tuple:
+    return 1, 1, "#a", "pubmsg", "ann!u@h", ["hi"], at("10:00", day)
 
 
-def test_the_chain_keeps_its_old_report_if_store_and_topic_disagree(
-    spark, tmp_path, events, lexicon
-):
-    root = f"{tmp_path}/chain"
-    events.add([(1, 1, "#a", "pubmsg", "ann!u@h", ["hi"], START)])
-    report = rows(run_chain(events.stream, lexicon, root))
-    store = Table(spark, f"{root}/store")
-    store.append(store.read())
+def test_the_chain_resumes_every_stage(tmp_path, events, lexicon, awkward_tables, awkward_dir):
+    chain = Chain(events.stream, lexicon, f"{tmp_path}/chain")
+    for _ in events.add_roughly(awkward_tables["chat_events"], f"{tmp_path}/chain/checkpoints"):
+        chain.drain()
+    assert_matches_sql(chain.report(), awkward_dir, scoring_plans.CHAT_TO_DASHBOARD_SQL)
+
 
+def test_the_chain_fails_if_store_and_topic_disagree(tmp_path, events, lexicon, monkeypatch):
+    monkeypatch.setattr(scoring, "with_entry_id", lambda given: given.union(given))
+    events.add([said(day=1)])
     with pytest.raises(RuntimeError, match="1 messages were published, but 2 are stored"):
-        run_chain(events.stream, lexicon, root)
-    assert rows(Table(spark, f"{root}/report").read()) == report
+        Chain(events.stream, lexicon, f"{tmp_path}/chain").drain()
+
+
+def test_the_running_chain_takes_new_events_and_rebuilds_only_their_days(tmp_path, events, lexicon):
+    chain = Chain(events.stream, lexicon, f"{tmp_path}/chain")
+    job = chain.start(every="100 milliseconds")
+    try:
+        for day in (1, 2):
+            events.add([said(day)])
+            deadline = time.monotonic() + 60
+            while chain.report().count() < day and time.monotonic() < deadline:
+                assert all(query.isActive for query in job.queries.values())
+                time.sleep(0.2)
+    finally:
+        job.wait(seconds=0)
+    written = sorted(path.name for path in tmp_path.glob("chain/report/data/*/day=*"))
+    assert written == ["day=2024-03-01", "day=2024-03-02"]
 
 
 def test_a_job_with_an_interval_takes_new_files_until_it_is_stopped(tmp_path, posts):

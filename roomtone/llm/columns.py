@@ -1,8 +1,10 @@
-"""Column expressions and small DataFrame steps that several corpus operators share."""
+"""Helpers for text columns, in Spark and in Arrow, that several corpus operators share."""
 
 import uuid
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +50,36 @@ def per_row(function: Callable, returns: str) -> Callable[..., Column]:
         return pa.array(results, result_type)
 
     return F.arrow_udf(apply, returns)
+
+
+def per_portion(function: Callable, returns: str, size: int) -> Callable[[Column], Column]:
+    """Like `per_row`, for a function that gives the results of several texts: see `portions`."""
+    result_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(function(texts[rows]), result_type) for rows in portions(texts, size)]
+        return pa.concat_arrays(parts)
+
+    return F.arrow_udf(apply, returns)
+
+
+def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts end to end, and the bounds between them, without a copy."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The opposite of `as_bytes`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def portions(texts: pa.Array, size: int) -> list[slice]:
+    """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
+    data, bounds = as_bytes(texts)
+    even_size = len(data) // max(round(len(data) / size), 1) + 1
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // even_size)) + 1
+    return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]

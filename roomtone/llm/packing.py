@@ -11,17 +11,18 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import per_row, text_of
-from roomtone.llm.tokens import ID_BYTES, Encoder, pack_ids
+from roomtone.llm.columns import as_bytes, from_bytes, portions, text_of
+from roomtone.llm.tokens import ID_TYPE, PORTION_BYTES, Encoder, pack_ids
 from roomtone.operators.ranges import constant_array
 from roomtone.session import shuffle_partitions
 from roomtone.sources.scratch import Scratch
 
-_PIECES = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 # No task ranks more pieces of one length than about this many.
@@ -35,15 +36,29 @@ def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int)
     32-bit numbers) and no other input column. Only a document longer than ``capacity`` is cut. A
     null or empty text is one piece that holds just ``end_id``; a repeated row is encoded again.
     """
-    ending = pack_ids([end_id])
 
-    def cut(text: str) -> list[tuple]:
-        ids = encoder.encode(text) + ending
-        total = len(ids) // ID_BYTES
-        spans = ((start, min(start + capacity, total)) for start in range(0, total, capacity))
-        return [(a, b - a, total, ids[a * ID_BYTES : b * ID_BYTES]) for a, b in spans]
+    def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        encoded = encoder.encode(texts)
+        packed, id_bounds = as_bytes(encoded.ids)
+        text_bounds = id_bounds[encoded.text_bounds] // ID_TYPE.itemsize
+        ids = np.insert(packed.view(ID_TYPE), text_bounds[1:], end_id)
 
-    return docs.select("doc_id", F.inline(per_row(cut, _PIECES)(text_of())))
+        totals = np.diff(text_bounds) + 1
+        owners = np.repeat(np.arange(len(totals)), -(-totals // capacity))
+        starts = (np.arange(len(owners)) - np.searchsorted(owners, owners)) * capacity
+        lengths = np.minimum(totals[owners] - starts, capacity)
+        piece_bounds = np.cumulative_sum(lengths, include_initial=True) * ID_TYPE.itemsize
+        pieces = from_bytes(ids.view(np.uint8), piece_bounds).cast(pa.binary())
+        columns = [doc_ids.take(owners), starts, lengths, totals[owners], pieces]
+        return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["text"], PORTION_BYTES):
+                yield cut(*batch[rows].columns)
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    return texts.mapInArrow(cut_all, _PIECES)
 
 
 class Pattern(NamedTuple):
@@ -155,5 +170,5 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
-        F.rpad(ids, capacity * ID_BYTES, F.lit(pack_ids([pad_id]))).alias("ids"),
+        F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(pack_ids([pad_id]))).alias("ids"),
     )

@@ -6,17 +6,25 @@ document's count. An edit finds its leaves by the character sums, re-encodes onl
 the sums above them. The trees are plain arrays that can be stored with the documents.
 """
 
+import re
+from collections.abc import Iterator
 from itertools import accumulate, batched, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.llm.columns import per_row, spare_name, text_of, with_fields
-from roomtone.llm.tokens import ID_BYTES, Encoder, segments
+from roomtone.llm.columns import as_bytes, per_portion, per_row, spare_name, text_of, with_fields
+from roomtone.llm.tokens import ID_TYPE, PORTION_BYTES, WHITE_SPACE, Encoder
 
 # A new leaf has this many segments. One that edits fill beyond four times as many is split.
 LEAF_SEGMENTS = 16
 
+# White space and the word after it: the tokenizer splits at both ends of that.
+_SEGMENT = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+
 _TREE = "token_tree: struct<chars: array<int>, tokens: array<int>>"
 _COUNTED = f"struct<n_tokens: bigint, {_TREE}>"
 _EDITED = f"struct<text: string, n_tokens: bigint, {_TREE}, reencoded_chars: bigint>"
@@ -34,8 +42,8 @@ def _sums(leaves: list[int]) -> list[int]:
 
 def _encode_leaves(parts: list[str], per_leaf: int, encoder: Encoder) -> tuple[list, list]:
     """The texts and token counts of leaves of ``per_leaf`` segments."""
-    ids = map(b"".join, batched(encoder.encode_segments(parts), per_leaf))
-    return list(map("".join, batched(parts, per_leaf))), [len(leaf) // ID_BYTES for leaf in ids]
+    texts = list(map("".join, batched(parts, per_leaf)))
+    return texts, list(map(encoder.count, texts))
 
 
 class TokenTree:
@@ -75,7 +83,7 @@ class TokenTree:
         old = "".join(self._leaves[first : last + 1])
         region = old[: start - origin] + inserted + old[end - origin :]
 
-        parts, room = segments(region), last + 1 - first
+        parts, room = _SEGMENT.findall(region), last + 1 - first
         if len(parts) > room * 4 * LEAF_SEGMENTS:
             self._regrow(slice(first, last + 1), *_encode_leaves(parts, LEAF_SEGMENTS, encoder))
         else:
@@ -108,11 +116,19 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     A null or empty text has no tokens. No special tokens are added.
     """
 
-    def build(text: str) -> tuple:
-        texts, tokens = _encode_leaves(segments(text), LEAF_SEGMENTS, encoder)
-        return sum(tokens), (_sums(list(map(len, texts))), _sums(tokens))
-
-    return with_fields(docs, per_row(build, _COUNTED)(text_of()))
+    def build(texts: pa.Array) -> Iterator[tuple]:
+        encoded = encoder.encode(texts)
+        lengths = pc.utf8_length(encoded.segments.view(pa.large_string()))
+        chars_before = np.cumulative_sum(lengths, include_initial=True)
+        tokens_before = as_bytes(encoded.ids)[1] // ID_TYPE.itemsize
+        for first, stop in pairwise(encoded.text_bounds.tolist()):
+            bounds = np.minimum(np.arange(first, stop + LEAF_SEGMENTS, LEAF_SEGMENTS), stop)
+            chars, tokens = (
+                _sums(np.diff(before[bounds]).tolist()) for before in (chars_before, tokens_before)
+            )
+            yield tokens[1], (chars, tokens)
+
+    return with_fields(docs, per_portion(build, _COUNTED, PORTION_BYTES)(text_of()))
 
 
 def apply_edits(counted: DataFrame, edits: Column, encoder: Encoder) -> DataFrame:

@@ -1,31 +1,44 @@
-"""Encoding text with a public tokenizer, one segment at a time.
+"""Encoding text with a public tokenizer, one distinct segment at a time.
 
-A *segment* is a run of white space and the word that follows it. The supported tokenizers never
-let a pre-token run from a word into the white space after it, so the ids of a text are those of
-its segments in a row. That lets a worker encode each distinct segment once, and lets an edit be
+The supported tokenizers never let a pre-token run from a word into the white space, comma or full
+stop after it. Cut at those places, a text falls into *segments*, and its ids are those of the
+segments in a row. That lets a worker encode each distinct segment once, and lets an edit be
 re-encoded without the rest of its document.
 """
 
 import os
-import re
-import struct
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
+from roomtone.llm.columns import as_bytes, from_bytes
+
+ID_TYPE = np.dtype("<u4")
+
+# How much text to encode at a time.
+PORTION_BYTES = 6 << 20
 
 # The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_SEGMENT = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+# A worker remembers this many segments, or this many bytes of them and their ids.
+_REMEMBERED_SEGMENTS = 1_500_000
+_REMEMBERED_BYTES = 64 << 20
 
-# A worker remembers this many segments of up to this many characters: under 100 MB for prose.
-_REMEMBERED_SEGMENTS = 600_000
-_REMEMBERED_LENGTH = 32
+# New segments go to the tokenizer in runs of this many, which halves the cost of each.
+_RUN = 64
 
 # Has the kinds of boundary at which other tokenizers merge across the end of a word.
-_BOUNDARY_PROBE = "One two.\n\nIt's  3 of 45;\r\n\tend:\nnext "
+_BOUNDARY_PROBE = "One two.\n\nIt's  3,4 of a.b;\r\n\tend:\nnext, last "
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,47 +46,119 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def segments(text: str) -> list[str]:
-    """The segments of a text, which add up to all of it."""
-    return _SEGMENT.findall(text)
-
-
 def pack_ids(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, ID_TYPE).tobytes()
+
+
+def _space_endings() -> np.ndarray:
+    """For any two bytes in a row, whether they may be the end of a white space character."""
+    endings = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, WHITE_SPACE):
+        endings[lead[-1] if lead else slice(None), last] = True
+    return endings.ravel()
+
+
+_SPACE_ENDINGS = _space_endings()
+
 
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    lead, last = (data.take(places - back, mode="clip").astype(np.uint16) for back in (2, 1))
+    return ~_SPACE_ENDINGS.take(lead << 8 | last)
 
-class _Vocabulary(dict):
-    """The packed ids of each segment, encoded when first asked for."""
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    cuts = np.append(_is_blank(data), True)
+    blanks = np.flatnonzero(cuts[:-1])
+    cuts[blanks[~_follows_word(data, blanks)]] = False
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data.take(stops - 1) | 0x20
+    cuts[stops] = (before >= ord("a")) & (before <= ord("z"))
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
+
+
+class Encoded(NamedTuple):
+    """The ``segments`` of some texts, their packed ``ids``, and where each text's ones begin."""
+
+    segments: pa.Array
+    ids: pa.Array
+    text_bounds: np.ndarray
+
+
+class _Vocabulary:
+    """A tokenizer with the segments that it has encoded so far."""
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def __missing__(self, segment: str) -> bytes:
-        ids = pack_ids(self._tokenizer.encode(segment, add_special_tokens=False).ids)
-        if len(self) >= _REMEMBERED_SEGMENTS:
-            # Common segments are met early, so the latest ones are the least missed.
-            for _ in range(_REMEMBERED_SEGMENTS // 8):
-                self.popitem()
-        if len(segment) <= _REMEMBERED_LENGTH:
-            self[segment] = ids
-        return ids
+        self._tokenizer.post_processor = None
+        self._segments = self._ids = pa.array([], pa.large_binary())
+
+    def plain_ids(self, text: str) -> list[int]:
+        """The ids of one text, straight from the tokenizer."""
+        return self._tokenizer.encode(text).ids
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Cut texts into segments, and encode those that are new."""
+        data, text_bounds = as_bytes(texts)
+        bounds = _segment_bounds(data, text_bounds)
+        segments = from_bytes(data, bounds)
+        numbered = segments.dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return Encoded(segments, ids, np.searchsorted(bounds, text_bounds))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self._segments, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._segments) + np.arange(len(new))
+        segments = pa.concat_arrays([self._segments, new])
+        ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+
+        # Common segments are met early, so the latest ones are the least missed.
+        sizes = as_bytes(segments)[1] + as_bytes(ids)[1]
+        kept = min(_REMEMBERED_SEGMENTS, np.searchsorted(sizes, _REMEMBERED_BYTES) - 1)
+        self._segments, self._ids = segments[:kept], ids[:kept]
+        return ids.take(rows)
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        """Segments are strung together wherever the tokenizer is sure to split between them."""
+        data, bounds = as_bytes(segments)
+        starts_run = ~(_is_blank(data[bounds[:-1]]) & _follows_word(data, bounds[:-1]))
+        starts_run[::_RUN] = True
+        char_ends = np.cumsum(pc.utf8_length(segments.view(pa.large_string())))
+
+        ids, id_ends, total = [], [np.zeros(1, np.int64)], 0
+        for first, stop in pairwise([*np.flatnonzero(starts_run).tolist(), len(segments)]):
+            run = self._tokenizer.encode(data[bounds[first] : bounds[stop]].tobytes().decode())
+            own_ends = char_ends[first:stop] - (char_ends[first - 1] if first else 0)
+            id_ends.append(total + np.searchsorted([start for start, _ in run.offsets], own_ends))
+            ids.append(pack_ids(run.ids))
+            total += len(run)
+        packed = np.frombuffer(b"".join(ids), np.uint8)
+        return from_bytes(packed, np.concatenate(id_ends) * ID_TYPE.itemsize)
 
 
 class Encoder:
     """A tokenizer in the JSON format of the ``tokenizers`` package, for use inside tasks.
 
     The file is read once and broadcast; its size does not depend on the corpus. A tokenizer that
-    would give other ids for segments than for a whole text is refused.
+    would give other ids for segments than for a whole text is refused. No special tokens are added.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         trial = _Vocabulary(definition)
-        if b"".join(trial[part] for part in segments(_BOUNDARY_PROBE)) != trial[_BOUNDARY_PROBE]:
+        parts = trial.encode(pa.array([_BOUNDARY_PROBE])).segments.to_pylist()
+        apart = chain.from_iterable(trial.plain_ids(part.decode()) for part in parts)
+        if list(apart) != trial.plain_ids(_BOUNDARY_PROBE):
             raise ValueError(f"the tokenizer {path} does not split text at the ends of words")
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -84,10 +169,10 @@ class Encoder:
             state["vocabulary"] = _Vocabulary(state["definition"])
         return state["vocabulary"]
 
-    def encode_segments(self, parts: list[str]) -> list[bytes]:
-        """The packed ids of each segment."""
-        return list(map(self._vocabulary().__getitem__, parts))
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of about `PORTION_BYTES` of texts, none of them null."""
+        return self._vocabulary().encode(texts)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text, without any special tokens added."""
-        return b"".join(self.encode_segments(segments(text)))
+    def count(self, text: str) -> int:
+        """The number of tokens in one short text."""
+        return len(self._vocabulary().plain_ids(text))

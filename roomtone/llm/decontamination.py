@@ -12,10 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from roomtone.llm.columns import bytes_of, document_key, spare_name
+from roomtone.llm.columns import bytes_of, document_key, per_portion, spare_name
 from roomtone.llm.winnowing import Words
 from roomtone.sources.scratch import Scratch
 
@@ -37,36 +35,21 @@ _FILTER_OFFSETS = (32, 38, 44, 50)
 _Selector = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    chunk, size = [], 0
-    for value in texts:
-        chunk.append(value.as_py())
-        size += len(chunk[-1])
-        if size >= _BYTES_AT_ONCE:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
-
-
 def _fingerprints(spans: Sequence[int], select: _Selector) -> Column:
     """A text's number of words and its selected fingerprints, each with its context."""
-    result_type = to_arrow_type(DataType.fromDDL(_FINGERPRINTS))
 
-    def of_chunk(texts: list[bytes]) -> pa.Array:
-        words = Words(texts)
-        found: list[list[dict]] = [[] for _ in texts]
+    def winnow(texts: pa.Array) -> Iterator[tuple]:
+        words = Words(texts.to_pylist())
+        found: list[list[dict]] = [[] for _ in words.counts]
         for span in spans:
             numbers, hashes = words.winnow(span)
             owners = words.owners(numbers)
             for at in np.flatnonzero(select(span, hashes, words.counts[owners])):
                 context = words.context(numbers[at], owners[at], span)
                 found[owners[at]].append({"span": span, "fingerprint": hashes[at], **context})
-        return pa.array(zip(words.counts.tolist(), found, strict=True), result_type)
-
-    def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_chunk(chunk) for chunk in _chunks(texts)])
+        return zip(words.counts.tolist(), found, strict=True)
 
-    return F.arrow_udf(of_batch, _FINGERPRINTS)(bytes_of())
+    return per_portion(winnow, _FINGERPRINTS, _BYTES_AT_ONCE)(bytes_of())
 
 
 def _bloom_filter(prints: DataFrame, count: int) -> _Selector:

@@ -2,8 +2,8 @@
 
 After Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory" (2013).
 A suffix is *large* or *small* as it compares with the suffix after it, and a small one after a
-large one is a *star*. Once the stars are in order, an upward sweep puts the large suffixes in order,
-and a downward sweep the small ones: a priority queue hands out tuples of (symbol, position, common
+large one is a *star*. Once the stars are in order, an upward sweep orders the large suffixes and a
+downward sweep the small ones: a priority queue hands out tuples of (symbol, position, common
 prefix), and each suffix that leaves it induces the one a symbol longer. The order of the stars
 comes from the same procedure, applied to the names of the substrings between them.
 

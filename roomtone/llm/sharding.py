@@ -43,7 +43,7 @@ def document_size() -> Column:
 
 
 def shuffled_key() -> Column:
-    """A key that mixes documents well and keeps equal texts in a row, ordered by their ids' hash."""
+    """A key that mixes documents well and keeps equal texts in a row, yet tells them apart."""
     by_text = F.shiftleft(F.xxhash64("text"), _ID_BITS)
     return by_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS))
 

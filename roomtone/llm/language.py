@@ -39,6 +39,8 @@ ROWS_PER_LANGUAGE = 1000
 MIN_SCORE = 0.2
 
 _FEATURE_BITS = 17
+_BYTES_AT_ONCE = 1 << 17
+
 # A machine takes 512 KB, so the broadcast model stays within 512 MB.
 _MAX_MACHINES = 1024
 
@@ -49,15 +51,24 @@ _EXCERPT_WORDS = (2, 8)
 _LETTER_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256))
 
 
-def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse unit vector: the roots of the shares of the hashed 2-, 3- and 4-byte grams."""
-    data = f" {text.lower()}   ".encode().translate(_LETTER_BYTES)
+def _count_grams(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash slots of the 2-, 3- and 4-byte grams before the last three bytes, with counts."""
     grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
     grams = np.concatenate([grams & 0xFFFF, grams & 0xFFFFFF, grams])
     slots = np.sort(grams * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS)
     edges = np.concatenate([[0], np.flatnonzero(slots[1:] != slots[:-1]) + 1, [len(slots)]])
-    counts = (edges[1:] - edges[:-1]).astype(np.float32)
-    return slots.take(edges[:-1]).astype(np.int32), np.sqrt(counts / len(slots))
+    return slots.take(edges[:-1]), edges[1:] - edges[:-1]
+
+
+def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A sparse unit vector: the roots of the shares of a text's hashed grams."""
+    data = f" {text.lower()}   ".encode().translate(_LETTER_BYTES)
+    slots, counts = _count_grams(data[: _BYTES_AT_ONCE + 3])
+    for start in range(_BYTES_AT_ONCE, len(data) - 3, _BYTES_AT_ONCE):
+        more_slots, more = _count_grams(data[start : start + _BYTES_AT_ONCE + 3])
+        totals = np.bincount(np.append(slots, more_slots), np.append(counts, more))
+        slots, counts = np.flatnonzero(totals), totals[totals > 0]
+    return slots.astype(np.int32), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
 def _has_letter(text: str) -> bool:

@@ -7,7 +7,8 @@ A larger corpus is cut into more fields, which keeps the work per fingerprint ne
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -30,15 +31,30 @@ TILE_ROWS = 1024
 _HASH_SEED = 42
 _MAX_FIELDS = 12
 
+# 64 KB of a text, and the rest of the word in which they end.
+_PART = re.compile(rb"(?s).{1,65536}\S*")
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, in parts that keep even a huge one from taking much memory."""
+    words, too_few = [], True
+    for part in _PART.finditer(text):
+        words += part[0].lower().split()
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(words[offset:] for offset in range(width)), strict=False))
+            words, too_few = words[len(words) - width + 1 :], False
+    if words and too_few:
+        yield [b" ".join(words)]
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit number whose bits are set in over half of the shingles' hashes."""
-    words = text.lower().split()
-    shifted = (words[offset:] for offset in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -1,5 +1,6 @@
 """Arrays and a priority queue that live on disk, for work that outgrows a task's memory."""
 
+import io
 import tempfile
 from collections import deque
 from collections.abc import Iterator
@@ -23,19 +24,20 @@ class Workspace:
     """A folder for one task's files, and the ``block`` of items that it handles at a time.
 
     The files have no names. They vanish when they are closed or their process dies, so a lost
-    executor leaves nothing behind and a repeated task starts afresh.
+    executor leaves nothing behind and a repeated task starts afresh. Without a folder, all stays
+    in memory.
     """
 
-    folder: str
+    folder: str | None
     block: int
 
     def file(self) -> BinaryIO:
         """A new, empty file."""
-        return tempfile.TemporaryFile(dir=self.folder)
+        return tempfile.TemporaryFile(dir=self.folder) if self.folder else io.BytesIO()
 
     def array(self, length: int, dtype: np.dtype) -> np.ndarray:
         """An array of zeros, mapped from a file if it is longer than a block."""
-        if length <= self.block:
+        if length <= self.block or not self.folder:
             return np.zeros(length, dtype)
         with self.file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))

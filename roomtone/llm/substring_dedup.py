@@ -14,7 +14,6 @@ a crowded anchor are cut again by longer grams, until no anchor is crowded.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +41,8 @@ class Sorting:
 
     A task sorts about ``shard_bytes`` at a time, with ``block`` tuples in each step of a sweep. An
     anchor is crowded with over ``crowd`` different stretches. The queues and arrays go to unnamed
-    files in ``spill_dir``, by default a folder under ``spark.checkpoint.dir``; if that is not a
-    mounted path, one has to be named.
+    files in ``spill_dir``, by default a folder under ``spark.checkpoint.dir``. If that is not a
+    mounted path and none is named, they stay in memory, at about 40 bytes for each of a shard.
     """
 
     shard_bytes: int = 2 << 20
@@ -180,11 +179,9 @@ def _cut_out(text: bytes, ranges: list[dict] | None) -> tuple[list[tuple], bytes
     return spans, b"".join([*kept, text[done:]])
 
 
-def _mounted(path: str) -> str:
-    address = urlsplit(path)
-    if address.scheme != "file":
-        raise ValueError(f"tasks cannot map files in {path}; name a mounted folder as spill_dir")
-    return address.path
+def _mounted(address: str) -> str | None:
+    """The path at which tasks can map files in a shared folder, if there is one."""
+    return address.removeprefix("file:") if address.startswith("file:") else None
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, sorting: Sorting | None = None) -> DataFrame:

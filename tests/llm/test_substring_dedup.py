@@ -41,7 +41,7 @@ def brute_force(data: list[tuple], window: int) -> list[tuple]:
 
 @pytest.mark.parametrize("block", [2, 7, 64, 1000])
 def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, block):
-    draw = random.Random(block)
+    draw, space = random.Random(block), Workspace(None if block == 7 else str(tmp_path), block)
     fibonacci = [[1], [1, 2]]
     while len(fibonacci[-1]) < 200:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
@@ -52,7 +52,7 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, block):
         texts += [noise, noise + noise[30:], noise[:7] * 20 + noise[:30], runs]
 
     for text in ([*text, 0] for text in texts):
-        found = sort_suffixes(np.array(text, np.uint16), 21, Workspace(str(tmp_path), block))
+        found = sort_suffixes(np.array(text, np.uint16), 21, space)
         order = sorted(range(len(text)), key=lambda at, text=text: text[at:])
         shared = [len(commonprefix([text[a:], text[b:]])) for a, b in pairwise(order)]
         assert (found.positions.tolist(), found.shared.tolist()) == (order, [0, *shared, 0])

@@ -24,7 +24,8 @@ def bytes_of(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # This is the type that the key has when read back. Any other would cost a join a shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def spare_name() -> str:

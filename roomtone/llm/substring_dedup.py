@@ -14,6 +14,7 @@ a crowded anchor are cut again by longer grams, until no anchor is crowded.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from roomtone.llm.columns import bytes_of, document_key, per_row, spare_name, with_fields
+from roomtone.llm.columns import as_bytes, bytes_of, document_key, per_row, spare_name, with_fields
 from roomtone.llm.induced_sort import sort_suffixes
 from roomtone.llm.spill import Workspace
 from roomtone.llm.stretches import Cutter
@@ -40,14 +41,13 @@ class Sorting:
     """How the work of `remove_repeats` is divided. None of this changes its result.
 
     A task sorts about ``shard_bytes`` at a time, with ``block`` tuples in each step of a sweep. An
-    anchor is crowded with over ``crowd`` different stretches. The queues and arrays go to unnamed
+    anchor is crowded if its stretches alone exceed a shard. The queues and arrays go to unnamed
     files in ``spill_dir``, by default a folder under ``spark.checkpoint.dir``. If that is not a
     mounted path and none is named, they stay in memory, at about 40 bytes for each of a shard.
     """
 
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 4 << 20
     block: int = 1 << 16
-    crowd: int = 2048
     spill_dir: str | None = None
 
 
@@ -55,11 +55,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[
     """The stretches of each text, with their anchors and digests but without their bytes."""
     cutter = Cutter(window, gram)
     for batch in filter(len, batches):
-        texts = batch["text"].cast(pa.large_binary())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
+        data, offsets = as_bytes(batch["text"])
         if pieces := list(cutter.cut(data, offsets[1:])):
             starts, ends, anchors, recurs = map(np.concatenate, zip(*pieces, strict=True))
             digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts, ends, strict=True)]
@@ -114,13 +110,13 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
         yield shard
 
 
-def _repeats_in(shard: list[dict], window: int, space: Workspace) -> Iterator[dict]:
-    """The bytes of each stretch that repeated windows cover. These overlap, so it is one range."""
-    starts = np.cumsum([0, *(len(stretch["text"]) + 1 for stretch in shard)]).tolist()
+def _twins(texts: list[bytes], window: int, space: Workspace) -> list[np.ndarray]:
+    """For each window of each text, whether the suffix array shows it to occur once more."""
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)]).tolist()
     symbols = space.array(starts[-1] + 1, np.uint16)
     symbols[:-1] = _FIRST_BYTE
-    for stretch, start, stop in zip(shard, starts, starts[1:], strict=False):
-        symbols[start : stop - 1] += np.frombuffer(stretch["text"], np.uint8)
+    for text, (start, stop) in zip(texts, pairwise(starts), strict=True):
+        symbols[start : stop - 1] += np.frombuffer(text, np.uint8)
         symbols[stop - 1] = _SEPARATOR
 
     positions, shared = sort_suffixes(symbols, _ALPHABET, space)
@@ -128,10 +124,21 @@ def _repeats_in(shard: list[dict], window: int, space: Workspace) -> Iterator[di
     for part in space.blocks(len(symbols)):
         longest = np.maximum(shared[part], shared[part.start + 1 : part.stop + 1])
         has_twin[positions[part][longest >= window]] = True
+    return [has_twin[start : stop - window] for start, stop in pairwise(starts)]
+
 
-    for stretch, start, stop in zip(shard, starts, starts[1:], strict=False):
-        repeated = np.flatnonzero(has_twin[start : stop - window] + stretch["copies"] > 1)
-        if len(repeated):
+def _repeats_in(shard: list[dict], window: int, space: Workspace) -> Iterator[dict]:
+    """The bytes of each stretch that repeated windows cover. These overlap, so it is one range.
+
+    A stretch with copies repeats whole, so it is sorted only if one without may depend on it.
+    """
+    in_doubt = {stretch["anchor"] for stretch in shard if stretch["copies"] == 1}
+    texts = {stretch["key"]: stretch["text"] for stretch in shard if stretch["anchor"] in in_doubt}
+    twins = dict(zip(texts, _twins(list(texts.values()), window, space), strict=True))
+    for stretch in shard:
+        if stretch["copies"] > 1:
+            yield {"key": stretch["key"], "start": 0, "end": len(stretch["text"])}
+        elif len(repeated := np.flatnonzero(twins[stretch["key"]])):
             yield {"key": stretch["key"], "start": repeated[0], "end": repeated[-1] + window}
 
 
@@ -154,8 +161,9 @@ def _repeated_ranges(
     """Ranges (``key``, ``start``, ``end``) that together cover all repeated windows of texts."""
     places = _shared_stretches(texts, window, grams[0], scratch)
     stretches = scratch.save(_distinct_stretches(texts, places))
+    sizes = stretches.groupBy("anchor").agg(F.sum(F.length("text")).alias("size"))
     crowded, crowded_count = scratch.save_and_measure(
-        stretches.groupBy("anchor").count().where(F.col("count") > sorting.crowd), F.count("*")
+        sizes.where(F.col("size") > sorting.shard_bytes), F.count("*")
     )
     if crowded_count and len(grams) > 1:
         crowds = stretches.join(crowded, "anchor", "left_semi").drop("anchor")

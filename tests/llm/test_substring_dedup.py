@@ -116,7 +116,7 @@ def test_odd_documents_and_passages_just_at_and_below_the_window(spark):
 def test_crowded_anchors_and_tiny_shards_change_nothing(spark):
     draw = random.Random(4)
     data = [(number, "".join(draw.choices("aab", k=draw.randint(0, 150)))) for number in range(60)]
-    cut = remove_repeats(documents(spark, data), 20, Sorting(shard_bytes=3000, block=512, crowd=2))
+    cut = remove_repeats(documents(spark, data), 20, Sorting(shard_bytes=50, block=32))
     assert_same_rows(rows(cut, "doc_id", "spans", "kept"), brute_force(data, 20))
 
 

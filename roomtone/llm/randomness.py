@@ -118,8 +118,15 @@ def _identifier(words: list[str], chance: random.Random) -> str:
     return chance.choice(("", "", "_", "_", "-", "/")).join(parts)
 
 
+def _filler(chance: random.Random) -> str:
+    """A ruled line or a placeholder: one character over and over, or two that draw tables."""
+    unit = chance.choice([chance.choices(CHARACTERS), chance.choices("+/_-", k=2)])
+    return "".join(chance.choices(unit, k=chance.randint(8, 30)))
+
+
 def _labelled_strings(text: str, seed: int) -> list[tuple[str, bool]]:
-    chance, samples = random.Random(seed), []
+    chance = random.Random(seed)
+    samples = [(_filler(chance), False) for _ in range(_SAMPLES_PER_DOCUMENT // 4)]
     vocabularies = (_PLAIN_WORD.findall(text) or _CODE_WORDS, _CODE_WORDS)
     for _ in range(_SAMPLES_PER_DOCUMENT):
         key = chance.choices(chance.choice(_KEY_ALPHABETS), k=chance.randint(20, 48))

@@ -53,13 +53,13 @@ def per_row(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, returns)
 
 
-def per_portion(function: Callable, returns: str, size: int) -> Callable[[Column], Column]:
-    """Like `per_row`, for a function that gives the results of several texts: see `portions`."""
+def per_portion(function: Callable, returns: str, size: int) -> Callable[..., Column]:
+    """Like `per_row`, for a function of arrays. The first has texts, and decides the `portions`."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(texts[rows]), result_type) for rows in portions(texts, size)]
-        return pa.concat_arrays(parts)
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = ([column[rows] for column in columns] for rows in portions(columns[0], size))
+        return pa.concat_arrays([pa.array(function(*part), result_type) for part in parts])
 
     return F.arrow_udf(apply, returns)
 

@@ -8,6 +8,7 @@ the sums above them. The trees are plain arrays that can be stored with the docu
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, batched, pairwise
 
 import numpy as np
@@ -27,7 +28,8 @@ _SEGMENT = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 _TREE = "token_tree: struct<chars: array<int>, tokens: array<int>>"
 _COUNTED = f"struct<n_tokens: bigint, {_TREE}>"
-_EDITED = f"struct<text: string, n_tokens: bigint, {_TREE}, reencoded_chars: bigint>"
+_EDITED = f"""struct<
+    text: string, n_tokens: bigint, {_TREE}, n_tokens_before: bigint, reencoded_chars: bigint>"""
 
 
 def _sums(leaves: list[int]) -> list[int]:
@@ -110,25 +112,39 @@ class TokenTree:
         self._leaves = texts + [""] * (len(self.chars) // 2 - len(texts))
 
 
+def _trees(texts: pa.Array, encoder: Encoder) -> Iterator[dict[str, list[int]]]:
+    """The ``token_tree`` of each text."""
+    encoded = encoder.encode(texts)
+    lengths = pc.utf8_length(encoded.segments.view(pa.large_string()))
+    before = {
+        "chars": np.cumulative_sum(lengths, include_initial=True),
+        "tokens": as_bytes(encoded.ids)[1] // ID_TYPE.itemsize,
+    }
+    for first, stop in pairwise(encoded.text_bounds.tolist()):
+        bounds = np.minimum(np.arange(first, stop + LEAF_SEGMENTS, LEAF_SEGMENTS), stop)
+        yield {name: _sums(np.diff(totals[bounds]).tolist()) for name, totals in before.items()}
+
+
+def _edited(text: str, tree: dict | None, edits: list | None, encoder: Encoder) -> tuple:
+    if tree is None:
+        raise ValueError("token_tree is missing; call count_tokens first")
+    document, before, work = TokenTree(text, **tree), tree["tokens"][1], 0
+    for edit in edits or ():
+        if edit and edit["start"] is not None:
+            work += document.replace(edit["start"], edit["end"] or 0, edit["text"] or "", encoder)
+    return document.text(), document.tokens[1], (document.chars, document.tokens), before, work
+
+
 def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``n_tokens`` and the ``token_tree`` that `apply_edits` needs, without a shuffle.
 
     A null or empty text has no tokens. No special tokens are added.
     """
 
-    def build(texts: pa.Array) -> Iterator[tuple]:
-        encoded = encoder.encode(texts)
-        lengths = pc.utf8_length(encoded.segments.view(pa.large_string()))
-        chars_before = np.cumulative_sum(lengths, include_initial=True)
-        tokens_before = as_bytes(encoded.ids)[1] // ID_TYPE.itemsize
-        for first, stop in pairwise(encoded.text_bounds.tolist()):
-            bounds = np.minimum(np.arange(first, stop + LEAF_SEGMENTS, LEAF_SEGMENTS), stop)
-            chars, tokens = (
-                _sums(np.diff(before[bounds]).tolist()) for before in (chars_before, tokens_before)
-            )
-            yield tokens[1], (chars, tokens)
+    def count(texts: pa.Array) -> Iterator[tuple]:
+        return ((tree["tokens"][1], tree) for tree in _trees(texts, encoder))
 
-    return with_fields(docs, per_portion(build, _COUNTED, PORTION_BYTES)(text_of()))
+    return with_fields(docs, per_portion(count, _COUNTED, PORTION_BYTES)(text_of()))
 
 
 def apply_edits(counted: DataFrame, edits: Column, encoder: Encoder) -> DataFrame:
@@ -137,20 +153,21 @@ def apply_edits(counted: DataFrame, edits: Column, encoder: Encoder) -> DataFram
     ``edits`` is an array of ``start``, ``end`` (code points, end exclusive) and the ``text`` that
     replaces the range. Each edit refers to the result of those before it. A range is clamped to
     the text, a null end means the start, a null text means none, and an edit without a start is
-    skipped. A null document text becomes empty. Adds ``reencoded_chars``, the work that it took.
+    skipped. A null document text becomes empty. Adds ``n_tokens_before``, and ``reencoded_chars``
+    for the work that it took.
     """
+    edit = per_row(partial(_edited, encoder=encoder), _EDITED)
+    return with_fields(counted, edit(text_of(), "token_tree", edits))
+
+
+def count_and_edit(docs: DataFrame, edits: Column, encoder: Encoder) -> DataFrame:
+    """`count_tokens` and then `apply_edits`, in one Python worker for each task instead of two."""
+
+    def both(texts: pa.Array, changes: pa.Array) -> Iterator[tuple]:
+        for text, tree, own in zip(texts, _trees(texts, encoder), changes, strict=True):
+            yield _edited(text.as_py(), tree, own.as_py(), encoder)
 
-    def edit(text: str, tree: dict | None, changes: list[dict | None] | None) -> tuple:
-        if tree is None:
-            raise ValueError("token_tree is missing; call count_tokens first")
-        document, work = TokenTree(text, **tree), 0
-        for change in changes or ():
-            if change and change["start"] is not None:
-                start, end, inserted = change["start"], change["end"] or 0, change["text"] or ""
-                work += document.replace(start, end, inserted, encoder)
-        return document.text(), document.tokens[1], (document.chars, document.tokens), work
-
-    return with_fields(counted, per_row(edit, _EDITED)(text_of(), "token_tree", edits))
+    return with_fields(docs, per_portion(both, _EDITED, PORTION_BYTES)(text_of(), edits))
 
 
 def apply_edit_log(counted: DataFrame, log: DataFrame, encoder: Encoder) -> DataFrame:

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from roomtone.llm.token_counts import TokenTree, apply_edit_log, apply_edits, count_tokens
+from roomtone.llm.token_counts import (
+    TokenTree,
+    apply_edit_log,
+    apply_edits,
+    count_and_edit,
+    count_tokens,
+)
 from roomtone.llm.tokens import Encoder, tokenizer_path
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, frame, plan_of, rows
@@ -64,12 +70,14 @@ def test_stored_trees_follow_a_log_of_odd_edits(spark, tmp_path, counting):
     assert [row[4] < 300 for row in result if row[0] == 9006] == [True]
 
 
-def test_counting_and_editing_need_no_shuffle_and_take_an_empty_table(spark, counting):
+@pytest.mark.parametrize("data", [ODD_DOCUMENTS, []])
+def test_counting_and_editing_need_no_shuffle_and_are_the_same_in_one_step(spark, counting, data):
     encoder, _ = counting
-    docs = frame(spark, [], "doc_id bigint, text string")
-    no_edits = F.lit(None).cast("array<struct<start: int, end: int, text: string>>")
-    edited = apply_edits(count_tokens(docs, encoder), no_edits, encoder)
-    assert "Exchange" not in plan_of(edited) and rows(edited) == []
+    docs = frame(spark, data, "doc_id bigint, text string")
+    edits = F.expr("if(doc_id % 2 = 0, array(struct(1 start, 3 `end`, ' x' text), NULL), NULL)")
+    edited = apply_edits(count_tokens(docs, encoder), edits, encoder)
+    assert "Exchange" not in plan_of(edited)
+    assert rows(edited) == rows(count_and_edit(docs, edits, encoder))
 
 
 def test_a_tree_of_another_text_is_refused():

@@ -118,9 +118,11 @@ def _places(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """Each ``piece`` with its ``rank`` in its ``length``. Common lengths are ranked in lots."""
-    fair_share = sum(histogram.values()) // shuffle_partitions(pieces.sparkSession) + 1
-    lot_size = min(fair_share, _MAX_RANKED_TOGETHER)
-    lots = [histogram.get(length, 0) // lot_size + 1 for length in range(capacity + 1)]
+    tasks = shuffle_partitions(pieces.sparkSession)
+    fair_rows = min(sum(histogram.values()) // tasks, _MAX_RANKED_TOGETHER) + 1
+    fair_tokens = sum(length * count for length, count in histogram.items()) // tasks + 1
+    counts = [histogram.get(length, 0) for length in range(capacity + 1)]
+    lots = [max(n // fair_rows, n * length // fair_tokens) + 1 for length, n in enumerate(counts)]
     own_lots = F.get(constant_array(lots, "bigint"), F.col("length").cast("int"))
     lot = F.pmod(F.xxhash64("doc_id", "start"), own_lots).alias("lot")
     dealt = pieces.select("length", lot, F.struct("*").alias("piece"))

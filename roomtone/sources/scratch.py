@@ -15,6 +15,8 @@ _WHILE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a join's hot keys even when the next step must then shuffle once more.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Executors and their Python workers hold on to the memory of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -7,6 +7,7 @@ kept. All but the last return the columns of ``documents``. An empty table stays
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtone.llm.columns import spare_name
 from roomtone.llm.decontamination import drop_contaminated
 from roomtone.llm.language import fit_languages, keep_identified
 from roomtone.llm.packing import place_pieces
@@ -36,9 +37,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets and recount ``n_chars``. Every row stays, and a null text stays null."""
-    masked = mask_secrets(docs, fit_randomness(labelled_samples(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask all secrets, and correct ``n_chars`` there. All else stays, null texts included."""
+    before, length = spare_name(), F.length("text")
+    masked = mask_secrets(docs.withColumn(before, length), fit_randomness(labelled_samples(docs)))
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop(before)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ STORE = required("store", "the folder of the table")
 DESTINATION = required("destination", "the folder to write to")
 
 
+def _stored_table(spark: SparkSession, args: Namespace) -> Table:
+    table = Table(spark, args.store)
+    if not table.exists():
+        raise SystemExit(f"{args.store} is no table; load-index makes one from plain Parquet")
+    return table
+
+
 @command(INDEX, DESTINATION, START, END)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of all charts."""
@@ -65,14 +72,14 @@ def load_index(spark: SparkSession, args: Namespace) -> None:
 @command(STORE, WORDS)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the stored messages anew, keeping their original scores."""
-    days = rescoring.rescore(Table(spark, args.store), lexicon_of(spark, args))
+    days = rescoring.rescore(_stored_table(spark, args), lexicon_of(spark, args))
     print(f"rescored {days} days")
 
 
 @command(STORE, optional("target-mb", "the size to aim for; default: 256", type=int, default=256))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's small files, and print the folders that it no longer uses."""
-    table = Table(spark, args.store)
+    table = _stored_table(spark, args)
     compaction.compact(table, args.target_mb * 2**20)
     for path in table.unused_paths():
         print(path)

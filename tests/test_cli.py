@@ -162,3 +162,8 @@ def test_the_help_lists_every_query(capsys):
 def test_a_source_without_an_address_is_refused(run):
     with pytest.raises(SystemExit, match="give --posts"):
         run("live-counts --table /out --checkpoint /c")
+
+
+def test_plain_parquet_is_not_compacted_in_place(run):
+    with pytest.raises(SystemExit, match="load-index"):
+        run("compact --store /")

@@ -1,7 +1,7 @@
 """Connected components and PageRank as repeated joins.
 
 Every step is saved to shared storage, so a lost executor costs at most the step under way. Hubs
-are folded on the map side in aggregations, and Spark splits their partitions in joins.
+are folded on the map side in aggregations, and split among tasks in joins.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtone.session import ship_with_tasks
+from roomtone.operators.merging import cached
+from roomtone.session import ship_with_tasks, shuffle_partitions
 from roomtone.sources.scratch import Scratch
 
 ship_with_tasks(__name__)
@@ -21,6 +22,8 @@ ship_with_tasks(__name__)
 # A task looks at this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
 
+LINKS_PER_LANE = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the edges between ``source`` and ``target``.
@@ -98,37 +101,58 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple(edges)
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, links_per_lane: int = LINKS_PER_LANE
+) -> DataFrame:
     """The ``rank`` of each ``node`` of the distinct edges ``source``, ``target``, ``weight``.
 
     Ranks start equal and always sum to 1. In each iteration a node passes its rank on in
     proportion to the weights of its edges, or to all nodes alike if it has none.
+
+    The links are partitioned once and then stay put; only ranks travel to them. Those of a hub
+    are dealt into lanes of about ``links_per_lane``, and each lane gets a copy of its rank.
     """
     spark = edges.sparkSession
     with Scratch(spark, "page-rank") as scratch:
         edges = scratch.save(edges)
-        nodes, node_count = scratch.save_and_measure(_out_weights(edges), F.count("*"))
-        share = (F.col("weight") / F.col("out_weight")).alias("share")
-        senders = nodes.withColumnRenamed("node", "source")
-        links = scratch.save(edges.join(senders, "source").select("source", "target", share))
-
-        # A rank is what came along edges plus an equal part of all that did not.
-        inflows, passed = nodes.select("node", F.lit(0.0).alias("inflow")), 0.0
-
-        def rank() -> Column:
-            return F.zeroifnull("inflow") + (1.0 - passed) / max(node_count, 1)
-
-        for _ in range(iterations if node_count else 0):
-            flows = links.join(inflows.withColumnRenamed("node", "source"), "source", "left")
-            inflow = (damping * F.sum(rank() * F.col("share"))).alias("inflow")
-            received = flows.groupBy(F.col("target").alias("node")).agg(inflow)
-            inflows, passed = scratch.save_and_measure(received, F.sum("inflow"))
-
-        ranks = nodes.join(inflows, "node", "left").select("node", rank().alias("rank"))
-        return Scratch(spark, "ranks").save(ranks)
+        nodes, node_count = scratch.save_and_measure(outflows(edges, links_per_lane), F.count("*"))
+
+        ranked = nodes.withColumn("rank", F.lit(1.0 / max(node_count, 1)))
+        with cached(links_in_lanes(edges, nodes)) as links:
+            for _ in range(iterations if node_count else 0):
+                received, passed = scratch.save_and_measure(
+                    inflows(links, ranked, damping), F.sum("inflow")
+                )
+                # A rank is what came along edges plus an equal part of all that did not.
+                rank = F.zeroifnull("inflow") + (1.0 - passed) / node_count
+                ranked = nodes.join(received, "node", "left").withColumn("rank", rank)
+        return Scratch(spark, "ranks").save(ranked.select("node", "rank"))
+
+
+def outflows(edges: DataFrame, links_per_lane: int) -> DataFrame:
+    """Each ``node``, with the ``out_weight`` of its edges and the ``lanes`` that they fill."""
+    sources = edges.select(F.col("source").alias("node"), "weight")
+    targets = edges.select(F.col("target").alias("node"), F.lit(None).alias("weight"))
+    lanes = F.ceil(F.count("weight") / links_per_lane).alias("lanes")
+    return sources.union(targets).groupBy("node").agg(F.sum("weight").alias("out_weight"), lanes)
+
+
+def links_in_lanes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with its ``share`` of its source's weight, partitioned and sorted for `inflows`."""
+    lane = F.pmod(F.xxhash64("target"), F.greatest("lanes", F.lit(1))).alias("lane")
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    return (
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
+        .select("source", lane, "target", share)
+        .repartition(shuffle_partitions(edges.sparkSession), "source", "lane")
+        .sortWithinPartitions("source", "lane")
+    )
 
 
-def _out_weights(edges: DataFrame) -> DataFrame:
-    sources = edges.select(F.col("source").alias("node"), "weight")
-    targets = edges.select(F.col("target").alias("node"), F.lit(0).alias("weight"))
-    return sources.unionByName(targets).groupBy("node").agg(F.sum("weight").alias("out_weight"))
+def inflows(links: DataFrame, ranked: DataFrame, damping: float) -> DataFrame:
+    """The ``inflow`` that links bring to each ``node``, from `outflows` with a ``rank``."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    senders = ranked.where("lanes > 0").select(F.col("node").alias("source"), every_lane, "rank")
+    inflow = (damping * F.sum(F.col("rank") * F.col("share"))).alias("inflow")
+    flows = links.join(senders, ["source", "lane"])
+    return flows.groupBy(F.col("target").alias("node")).agg(inflow)

@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roomtone.operators import graphs
 from roomtone.operators.graphs import connected_components, page_rank
 from roomtone.operators.joins import MAX_SIEVE_ROWS, salted_join, sieve, splittable_join
+from roomtone.operators.merging import cached
 from roomtone.operators.running import exact_quantiles, ranked_values, running_totals
 from roomtone.operators.sequences import neighbours, with_blocks
 from roomtone.operators.sessions import fold_sessions, session_slots
@@ -52,7 +54,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, many_tasks):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
-def test_page_rank_equals_the_matrix_form(spark):
+@pytest.mark.parametrize("links_per_lane", [1, 1000])
+def test_page_rank_equals_the_matrix_form(spark, links_per_lane):
     weights = np.array([[0, 3, 1, 0], [1, 0, 0, 0], [0, 0, 0, 0], [0, 0, 5, 0]])
     edges = [(str(a), str(b), int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
     shares = np.array([line / line.sum() if line.any() else np.full(4, 0.25) for line in weights])
@@ -61,10 +64,22 @@ def test_page_rank_equals_the_matrix_form(spark):
         expected = 0.2 / 4 + 0.8 * expected @ shares
 
     graph = frame(spark, edges, "source string, target string, weight bigint")
-    ranks = rows(page_rank(graph, iterations=3, damping=0.8))
+    ranks = rows(page_rank(graph, iterations=3, damping=0.8, links_per_lane=links_per_lane))
     assert_same_rows(ranks, list(zip("0123", expected.tolist(), strict=True)))
 
 
+def test_page_rank_spreads_a_hub_and_does_not_move_its_links_again(spark, many_tasks):
+    edges = spark.range(4000).selectExpr("if(id < 3000, 0, id) source", "id target", "1L weight")
+    nodes = graphs.outflows(edges, links_per_lane=50)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), cached(graphs.links_in_lanes(edges, nodes)) as links:
+        assert max(Counter(rows(links.select(F.spark_partition_id()))).values()) < 1000
+        step = graphs.inflows(links, nodes.withColumn("rank", F.lit(1.0)), damping=1.0)
+        assert sum(inflow for _, inflow in rows(step)) == pytest.approx(1001)
+        down_to_links = plan_of(step).partition("InMemoryTableScan")[0].rpartition("Join")[2]
+    assert "Exchange" not in down_to_links and "Sort" not in down_to_links
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, many_tasks):
     key = F.when(F.col("id") < 3000, 0).otherwise(F.col("id"))
     left = spark.range(4000).withColumn("key", key)

@@ -101,8 +101,13 @@ def _best(
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` finds with their ``rank``, each once however many curves met it.
+
+    Repeated finds share a dense rank, so every task drops all but its best before the one shuffle.
+    """
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
 def _needed_reach(
@@ -224,4 +229,4 @@ def nearest_neighbours(
         width=width,
         k=search.k,
     )
-    return _top(found.distinct(), search.k).select("query_id", "rank", "vec_id", "score")
+    return _top(found, search.k).select("query_id", "rank", "vec_id", "score")

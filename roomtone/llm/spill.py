@@ -1,10 +1,12 @@
 """Arrays and a priority queue that live on disk, for work that outgrows a task's memory."""
 
 import io
+import struct
 import tempfile
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -12,6 +14,9 @@ import numpy as np
 # A queue moves its tuples to disk when it holds more than this many blocks of them.
 _BUFFERED_BLOCKS = 8
 
+# Opens each extent on disk: the offset and rows of its band's next extent, or zeros.
+_LINK = struct.Struct("<qq")
+
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """Like a stable ``argsort`` of whole numbers, but several times faster."""
@@ -42,6 +47,14 @@ class Workspace:
         with self.file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
+    def mapped(self, file: BinaryIO, dtype: np.dtype) -> np.ndarray:
+        """All that was written to a `file`, which must not be empty, as an array to read from."""
+        file.flush()
+        file.seek(0)
+        if not self.folder:
+            return np.frombuffer(file.read(), dtype)
+        return np.asarray(np.memmap(file, dtype, "r"))
+
     def blocks(self, length: int, start: int = 0) -> list[slice]:
         """The blocks of a range of indexes, in order."""
         return [slice(at, min(at + self.block, length)) for at in range(start, length, self.block)]
@@ -57,12 +70,14 @@ class BandQueue:
 
     Nothing may be pushed below the band that is being drained. The ascending ``bounds`` cut the
     keys into bands, each of which must either be one key or get about a block of tuples at most.
+    A band's extents are chained in the file, so memory holds only the two ends of each chain.
     """
 
     def __init__(self, bounds: np.ndarray, fields: int, dtype: np.dtype, space: Workspace):
         self._bounds, self._fields, self._dtype, self._space = bounds, fields, dtype, space
-        self._on_disk: list[deque[_Extent]] = [deque() for _ in bounds[1:]]
-        self._in_memory: list[deque[np.ndarray]] = [deque() for _ in bounds[1:]]
+        self._first_on_disk: dict[int, _Extent] = {}
+        self._last_on_disk: dict[int, _Extent] = {}
+        self._in_memory: dict[int, deque[np.ndarray]] = defaultdict(deque)
         self._buffered = 0
         self._file = space.file()
 
@@ -83,22 +98,36 @@ class BandQueue:
             self._flush()
 
     def _flush(self) -> None:
-        self._file.seek(0, 2)
-        for extents, chunks in zip(self._on_disk, self._in_memory, strict=True):
+        for band, chunks in self._in_memory.items():
             if chunks:
                 tuples = np.concatenate(chunks, axis=1)
-                chunks.clear()
                 for part in self._space.blocks(tuples.shape[1]):
-                    extents.append(_Extent(self._file.tell(), part.stop - part.start))
-                    self._file.write(tuples[:, part].tobytes())
+                    self._write(band, tuples[:, part])
+        self._in_memory.clear()
         self._buffered = 0
 
+    def _write(self, band: int, tuples: np.ndarray) -> None:
+        extent = _Extent(self._file.seek(0, io.SEEK_END), tuples.shape[1])
+        self._file.write(_LINK.pack(0, 0) + tuples.tobytes())
+        if band in self._first_on_disk:
+            self._file.seek(self._last_on_disk[band].offset)
+            self._file.write(_LINK.pack(*extent))
+        else:
+            self._first_on_disk[band] = extent
+        self._last_on_disk[band] = extent
+
+    def _holds(self, band: int) -> bool:
+        return band in self._first_on_disk or bool(self._in_memory.get(band))
+
     def _oldest(self, band: int) -> np.ndarray:
-        if not self._on_disk[band]:
+        if band not in self._first_on_disk:
             return self._in_memory[band].popleft()
-        extent = self._on_disk[band].popleft()
-        tuples = np.empty((self._fields, extent.rows), self._dtype)
+        extent = self._first_on_disk.pop(band)
         self._file.seek(extent.offset)
+        following = _Extent(*_LINK.unpack(self._file.read(_LINK.size)))
+        if following.rows:
+            self._first_on_disk[band] = following
+        tuples = np.empty((self._fields, extent.rows), self._dtype)
         self._file.readinto(tuples)
         return tuples
 
@@ -108,12 +137,11 @@ class BandQueue:
         A band of one key comes a block at a time and takes new tuples meanwhile. A wider band
         comes whole.
         """
-        for band, (extents, chunks) in enumerate(zip(self._on_disk, self._in_memory, strict=True)):
-            low, high = self._bounds[band : band + 2].tolist()
+        for band, (low, high) in enumerate(pairwise(self._bounds.tolist())):
             wide = high - low > 1
-            while extents or chunks:
+            while self._holds(band):
                 taken, rows = [], 0
-                while (extents or chunks) and (wide or rows < self._space.block):
+                while self._holds(band) and (wide or rows < self._space.block):
                     taken.append(self._oldest(band))
                     rows += taken[-1].shape[1]
                 tuples = np.concatenate(taken, axis=1)

@@ -14,7 +14,7 @@ a crowded anchor are cut again by longer grams, until no anchor is crowded.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from roomtone.llm.columns import as_bytes, bytes_of, document_key, per_row, spare_name, with_fields
-from roomtone.llm.induced_sort import sort_suffixes
+from roomtone.llm.shard_repeats import Stretch, repeats_in, shards
 from roomtone.llm.spill import Workspace
 from roomtone.llm.stretches import Cutter
 from roomtone.operators.joins import splittable_join
 from roomtone.session import shuffle_partitions
 from roomtone.sources.scratch import Scratch
 
-# In a shard, 0 closes the text, 1 closes a stretch, and the bytes follow.
-_SEPARATOR, _FIRST_BYTE, _ALPHABET = 1, 2, 258
-
 _CUT = "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
 
 
@@ -41,9 +38,10 @@ class Sorting:
     """How the work of `remove_repeats` is divided. None of this changes its result.
 
     A task sorts about ``shard_bytes`` at a time, with ``block`` tuples in each step of a sweep. An
-    anchor is crowded if its stretches alone exceed a shard. The queues and arrays go to unnamed
-    files in ``spill_dir``, by default a folder under ``spark.checkpoint.dir``. If that is not a
-    mounted path and none is named, they stay in memory, at about 40 bytes for each of a shard.
+    anchor is crowded if its stretches alone exceed a shard. A shard's text, queues and arrays go
+    to unnamed files in ``spill_dir``, so it need not fit in memory. The default is a folder under
+    ``spark.checkpoint.dir``. If that is not a mounted path and none is named, they stay in memory,
+    at about 40 bytes for each of a shard.
     """
 
     shard_bytes: int = 4 << 20
@@ -96,63 +94,21 @@ def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
     return sources.select(F.inline(per_row(fetch, returns)("text", "wanted")))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[list[dict]]:
-    """Stretches that come sorted by anchor, in shards that never divide an anchor."""
-    shard, size = [], 0
-    for batch in batches:
-        for stretch in batch.to_pylist():
-            if size >= shard_bytes and stretch["anchor"] != shard[-1]["anchor"]:
-                yield shard
-                shard, size = [], 0
-            shard.append(stretch)
-            size += len(stretch["text"])
-    if shard:
-        yield shard
-
-
-def _twins(texts: list[bytes], window: int, space: Workspace) -> list[np.ndarray]:
-    """For each window of each text, whether the suffix array shows it to occur once more."""
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)]).tolist()
-    symbols = space.array(starts[-1] + 1, np.uint16)
-    symbols[:-1] = _FIRST_BYTE
-    for text, (start, stop) in zip(texts, pairwise(starts), strict=True):
-        symbols[start : stop - 1] += np.frombuffer(text, np.uint8)
-        symbols[stop - 1] = _SEPARATOR
-
-    positions, shared = sort_suffixes(symbols, _ALPHABET, space)
-    has_twin = space.array(len(symbols), bool)
-    for part in space.blocks(len(symbols)):
-        longest = np.maximum(shared[part], shared[part.start + 1 : part.stop + 1])
-        has_twin[positions[part][longest >= window]] = True
-    return [has_twin[start : stop - window] for start, stop in pairwise(starts)]
-
-
-def _repeats_in(shard: list[dict], window: int, space: Workspace) -> Iterator[dict]:
-    """The bytes of each stretch that repeated windows cover. These overlap, so it is one range.
-
-    A stretch with copies repeats whole, so it is sorted only if one without may depend on it.
-    """
-    in_doubt = {stretch["anchor"] for stretch in shard if stretch["copies"] == 1}
-    texts = {stretch["key"]: stretch["text"] for stretch in shard if stretch["anchor"] in in_doubt}
-    twins = dict(zip(texts, _twins(list(texts.values()), window, space), strict=True))
-    for stretch in shard:
-        if stretch["copies"] > 1:
-            yield {"key": stretch["key"], "start": 0, "end": len(stretch["text"])}
-        elif len(repeated := np.flatnonzero(twins[stretch["key"]])):
-            yield {"key": stretch["key"], "start": repeated[0], "end": repeated[-1] + window}
-
-
 def _sort_shards(stretches: DataFrame, window: int, sorting: Sorting) -> DataFrame:
+    """The repeated range (``key``, ``start``, ``end``) of each stretch that has one."""
     schema = pa.schema({"key": pa.binary(), "start": pa.int32(), "end": pa.int32()})
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = Workspace(sorting.spill_dir, sorting.block)
-        for shard in _shards(batches, sorting.shard_bytes):
-            yield pa.RecordBatch.from_pylist(list(_repeats_in(shard, window, space)), schema)
+        arriving = (Stretch(**row) for batch in batches for row in batch.to_pylist())
+        for shard in shards(arriving, sorting.shard_bytes):
+            for found in batched(repeats_in(shard, window, space), sorting.block):
+                yield pa.RecordBatch.from_pylist(found, schema)
 
     # Sorting takes far longer per byte than most steps, so small partitions are not merged.
     dealt = stretches.repartition(shuffle_partitions(stretches.sparkSession), "anchor")
-    return dealt.sortWithinPartitions("anchor").mapInArrow(sort, "key binary, start int, end int")
+    in_order = dealt.sortWithinPartitions("anchor", "copies")
+    return in_order.mapInArrow(sort, "key binary, start int, end int")
 
 
 def _repeated_ranges(

@@ -13,6 +13,7 @@ import pytest
 
 from roomtone.llm import queries
 from roomtone.llm.induced_sort import sort_suffixes
+from roomtone.llm.shard_repeats import Stretch, repeats_in, shards
 from roomtone.llm.spill import BandQueue, Workspace
 from roomtone.llm.stretches import Cutter
 from roomtone.llm.substring_dedup import Sorting, remove_repeats
@@ -72,6 +73,30 @@ def test_sorting_takes_less_memory_than_its_result_and_leaves_no_files(tmp_path)
         assert data[left + shared] < data[right + shared]
 
 
+def test_a_shard_is_searched_in_less_memory_than_its_text_takes(tmp_path):
+    count, size, passage = 4000, 750, prose(1, 200).encode()[:400]
+
+    def stretch(number: int) -> Stretch:
+        text = random.Random(number).randbytes(size)
+        planted = {7: passage.ljust(size, b"x"), count - 1: passage.rjust(size, b"x")}
+        return Stretch(number.to_bytes(16), 0, 1, planted.get(number, text))
+
+    tracemalloc.start()
+    found = list(repeats_in(map(stretch, range(count)), 400, Workspace(str(tmp_path), 4096)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    ranges = [(int.from_bytes(hit["key"]), hit["start"], hit["end"]) for hit in found]
+    assert ranges == [(7, 0, 400), (count - 1, size - 400, size)]
+    assert peak < count * size and not list(tmp_path.iterdir())
+
+
+def test_a_full_shard_ends_only_where_its_anchor_does():
+    stretches = (Stretch(b"", anchor, 1, b"12345") for anchor in (1, 2, 2, 2, 3, 4, 5))
+    anchors = [[stretch.anchor for stretch in shard] for shard in shards(stretches, 10)]
+    assert anchors == [[1, 2, 2, 2], [3, 4], [5]]
+
+
 def test_the_queue_keeps_the_order_of_ties_through_the_disk(tmp_path):
     draw, pushed = random.Random(1), []
     with BandQueue(np.array([0, 5, 6, 9]), 2, np.int32, Workspace(str(tmp_path), 2)) as queue:

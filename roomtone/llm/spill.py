@@ -15,7 +15,7 @@ import numpy as np
 _BUFFERED_BLOCKS = 8
 
 # Opens each extent on disk: the offset and rows of its band's next extent, or zeros.
-_LINK = struct.Struct("<qq")
+_LINK = "<qq"
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -108,10 +108,10 @@ class BandQueue:
 
     def _write(self, band: int, tuples: np.ndarray) -> None:
         extent = _Extent(self._file.seek(0, io.SEEK_END), tuples.shape[1])
-        self._file.write(_LINK.pack(0, 0) + tuples.tobytes())
+        self._file.write(struct.pack(_LINK, 0, 0) + tuples.tobytes())
         if band in self._first_on_disk:
             self._file.seek(self._last_on_disk[band].offset)
-            self._file.write(_LINK.pack(*extent))
+            self._file.write(struct.pack(_LINK, *extent))
         else:
             self._first_on_disk[band] = extent
         self._last_on_disk[band] = extent
@@ -124,7 +124,7 @@ class BandQueue:
             return self._in_memory[band].popleft()
         extent = self._first_on_disk.pop(band)
         self._file.seek(extent.offset)
-        following = _Extent(*_LINK.unpack(self._file.read(_LINK.size)))
+        following = _Extent(*struct.unpack(_LINK, self._file.read(struct.calcsize(_LINK))))
         if following.rows:
             self._first_on_disk[band] = following
         tuples = np.empty((self._fields, extent.rows), self._dtype)

@@ -80,6 +80,23 @@ def test_page_rank_spreads_a_hub_and_does_not_move_its_links_again(spark, many_t
     assert "Exchange" not in down_to_links and "Sort" not in down_to_links
 
 
+def test_page_rank_recovers_when_its_cached_links_are_lost(spark, monkeypatch):
+    edges = spark.range(200).selectExpr("id % 17 source", "id % 23 target", "1 + id % 3 weight")
+    expected = rows(page_rank(edges, iterations=3, damping=0.8))
+    intact, lost = graphs.inflows, []
+
+    def after_a_loss(*arguments):
+        context = spark.sparkContext._jsc.sc()
+        for stored in context.getRDDStorageInfo():
+            context.env().blockManager().master().removeRdd(stored.id(), True)
+            lost.append(stored.id())
+        return intact(*arguments)
+
+    monkeypatch.setattr(graphs, "inflows", after_a_loss)
+    assert_same_rows(rows(page_rank(edges, iterations=3, damping=0.8)), expected)
+    assert lost
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, many_tasks):
     key = F.when(F.col("id") < 3000, 0).otherwise(F.col("id"))
     left = spark.range(4000).withColumn("key", key)

@@ -1,7 +1,7 @@
 """Subcommands of the batch jobs."""
 
 from argparse import Namespace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +20,7 @@ from roomtone.cli.arguments import (
     source_of,
     stop_words_of,
 )
-from roomtone.jobs import compaction, rescoring, scored_store, training
+from roomtone.jobs import compaction, expiry, rescoring, scored_store, training
 from roomtone.jobs.dashboard import refresh_dashboard
 from roomtone.jobs.repair import remove_replays
 from roomtone.jobs.rollup import DailyRollup
@@ -85,6 +85,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+@command(
+    STORE,
+    required("archive", "the folder for the counts of expired messages"),
+    required("cutoff", "the first UTC day to keep", type=date.fromisoformat),
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Archive the counts of old messages, drop those from a table, and print its unused folders."""
+    table = _stored_table(spark, args)
+    expiry.expire(table, expiry.Archive(spark, args.archive), args.cutoff)
+    for path in table.unused_paths():
+        print(path)
+
+
 @command(INDEX, DESTINATION)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Write the index without the copies that replays have left, and a list of those."""

@@ -1,10 +1,12 @@
 """Looking after the stored history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtone.functions import bands
-from roomtone.jobs import compaction, rescoring
+from roomtone.jobs import compaction, expiry, rescoring
 from roomtone.jobs.repair import remove_replays
 from roomtone.jobs.rollup import DailyRollup
 from roomtone.jobs.scored_store import load_entries
@@ -90,3 +92,26 @@ def compact_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(file_counts(store.files(), "files_after"), "partition")
         .drop("partition")
     )
+
+
+def expire_old_messages(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 4)
+) -> DataFrame:
+    """Load the index bit by bit, expiring after each load and once more; count what is where."""
+    root = new_folder(spark, "expiry")
+    store, archive = Table(spark, f"{root}/store", "day"), expiry.Archive(spark, f"{root}/archive")
+    for load in Instalments(read_index(spark, data_dir), "indexed_at", at_least=3).parts():
+        load_entries(load, store)
+        expiry.expire(store, archive, cutoff)
+    expiry.expire(store, archive, cutoff)
+    return expiry.mood_history(store, archive)
+
+
+EXPIRE_OLD_MESSAGES_SQL = f"""
+WITH entries AS (
+    SELECT coalesce(ts, {sql.utc('indexed_at')})::DATE AS day, channel, {sql.label()} AS label
+    FROM {sql.INDEX})
+SELECT *, count(*) FILTER (day >= DATE '2024-03-04') AS kept,
+    count(*) FILTER (day < DATE '2024-03-04') AS expired
+FROM entries GROUP BY ALL
+"""

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from roomtone.sources.files import Folder
 
 # The name that Spark gives the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_FILE = "table.json"
 
 # Suits up to about a hundred million rows. A larger community should ask for more.
@@ -80,6 +80,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._empty_schema = schema
         self._version = _Version()
+        self._written: set[str] = set()
         if self.exists() and partition_by not in (None, self._version.partition_by):
             raise ValueError(f"the table at {path} is not split by {partition_by}")
         self.partition_by = partition_by or self._version.partition_by
@@ -93,6 +94,11 @@ class Table:
         """Whether anything was ever committed."""
         return self._latest().number > 0
 
+    def create(self) -> None:
+        """Commit the table without rows unless it exists, so that readers need not wait."""
+        if not self.exists():
+            self.commit(Draft([], self.read().schema), [])
+
     def progress(self, writer: str) -> int | None:
         """The number of a writer's last committed load."""
         return self._latest().loads.get(writer)
@@ -112,13 +118,17 @@ class Table:
 
     def partition_name(self) -> Column:
         """The name of a row's partition, as `folders` takes it."""
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that rows belong to: one per day, week or bucket."""
         names = rows.select(self.partition_by).distinct().select(self.partition_name())
         return {name for (name,) in names.collect()}
 
+    def partitions(self) -> set[str]:
+        """The names of the partitions that now hold rows."""
+        return {name.rpartition("=")[2] for name in self.folders()}
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that now make up the table, or only the named partitions of it."""
         return [
@@ -181,10 +191,9 @@ class Table:
         """Write rows beside the table, where they can be checked before `commit`."""
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        if not self.partition_by:
-            return Draft([write], rows.schema)
-        names = self._folder.children(f"data/{write}")
-        return Draft([f"{write}/{name}" for name in names if "=" in name], rows.schema)
+        folders = self._partition_folders(write) if self.partition_by else [write]
+        self._written.update(folders)
+        return Draft(folders, rows.schema)
 
     def commit(self, draft: Draft, replaces: Collection[str], load: Load | None = None) -> None:
         """Switch readers from the ``replaces`` folders to a draft, in one step."""
@@ -196,10 +205,25 @@ class Table:
                 self._version = version
                 return
 
+    def erase_own(self, replaced: Collection[str]) -> None:
+        """Remove those replaced folders that this very object wrote. All others stay on disk."""
+        for name in self._written.intersection(replaced).difference(self.folders()):
+            self._folder.remove(f"data/{name}")
+            self._written.remove(name)
+
     def unused_paths(self) -> list[str]:
         """Folders that were replaced or never committed, for an operator to clear."""
-        used = {name.partition("/")[0] for name in self.folders()}
-        return [f"{self.path}/data/{w}" for w in self._folder.children("data") if w not in used]
+        used, unused = set(self.folders()), []
+        partly_used = {name.partition("/")[0] for name in used}
+        for write in self._folder.children("data"):
+            if write not in partly_used:
+                unused.append(write)
+            elif self.partition_by:
+                unused += [name for name in self._partition_folders(write) if name not in used]
+        return [f"{self.path}/data/{name}" for name in unused]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.children(f"data/{write}") if "=" in name]
 
     def _latest(self) -> _Version:
         """Version numbers have no gaps, so doubling steps find the last without a listing."""
@@ -237,7 +261,7 @@ class ChatterTable(Table):
         super().__init__(spark, path, column, f"{schema}, {column} int")
         self._buckets = buckets
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the column that the table is split by."""
-        bucket = F.pmod(F.xxhash64("username"), F.lit(self._buckets))
+    def with_bucket(self, rows: DataFrame, name: str = "username") -> DataFrame:
+        """Add the column that the table is split by, from the one with the chatter's ``name``."""
+        bucket = F.pmod(F.xxhash64(name), F.lit(self._buckets))
         return rows.withColumn(self.partition_by, bucket.cast("int"))

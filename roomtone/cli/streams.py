@@ -24,6 +24,7 @@ from roomtone.cli.arguments import (
     stop_words_of,
 )
 from roomtone.jobs.scored_store import message_store, quarantine_store
+from roomtone.jobs.search_index import SearchIndex
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.plugins import Scorer, TextBlobScorer
 from roomtone.operators.records import as_posts
@@ -31,8 +32,8 @@ from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.store import BUCKETS
 from roomtone.sources.topics import read_topic
-from roomtone.streaming import boards, ingestion, mood, scoring, windows
-from roomtone.streaming.chain import Chain
+from roomtone.streaming import boards, indexing, ingestion, mood, scoring, windows
+from roomtone.streaming.chain import Chain, LiveDashboard
 from roomtone.streaming.job import Schedule, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ TOPIC_OUT = endpoint("output", "the topic to publish to", "text")
 OUTPUT = endpoint("output", "where to append the result")
 TABLE = required("table", "the folder of the table to keep current")
 PARTS = optional("buckets", "the table's parts; default: %(default)s", type=int, default=BUCKETS)
+ROOT = required("root", "the folder for the output of all stages")
 EVERY = optional("every", "run until stopped, at an interval such as '10 seconds'")
 
 
@@ -132,6 +134,30 @@ def score(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob
     return scoring.start_scoring(_records(spark, args), _scorer(spark, args), store, schedule)
 
 
+@stream_command(TOPIC_IN, _scorer_options, required("index", "the folder to append the entries to"))
+def index(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
+    """Score every record of the topic and append it to the index, under an id of its own."""
+    records = _records(spark, args)
+    return indexing.start_indexing(records, _scorer(spark, args), args.index, schedule)
+
+
+@stream_command(
+    TOPIC_IN,
+    _scorer_options,
+    required("name", "the name of the search index"),
+    optional("id-column", "default: %(default)s", default=SearchIndex.id_column),
+    optional("host", "default: %(default)s", default=SearchIndex.host),
+    optional("port", "default: %(default)s", type=int, default=SearchIndex.port),
+    optional("folder", "a folder to stand in for the server"),
+    required("rejects", "the folder for records without an id"),
+)
+def feed_search(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
+    """Send each relayed post to a search index, as one scored document per id."""
+    target = SearchIndex(args.name, args.id_column, args.host, args.port, args.folder)
+    records, scorer = _records(spark, args), _scorer(spark, args)
+    return indexing.start_search_delivery(records, scorer, target, Sink(args.rejects), schedule)
+
+
 @stream_command(TOPIC_IN, _scorer_options, TOPIC_OUT)
 def publish_scored(spark: SparkSession, args: Namespace, schedule: Schedule) -> StreamJob:
     """Publish each message with its score to a second topic."""
@@ -235,11 +261,21 @@ def live_profiles(spark: SparkSession, args: Namespace, schedule: Schedule) -> S
     return mood.start_profiles(_posts(spark, args), lexicon_of(spark, args), table, schedule)
 
 
-@command(EVENTS, WORDS, required("root", "the folder for the output of all stages"), EVERY)
+@command(EVENTS, WORDS, ROOT, EVERY)
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Take new client events through topic, scoring and store to the heat map of each room."""
-    stages = Chain(_events(spark, args), lexicon_of(spark, args), args.root)
-    if args.every:
-        stages.start(args.every).wait()
+    _run(Chain(_events(spark, args), lexicon_of(spark, args), args.root), args.every)
+
+
+@command(EVENTS, WORDS, ROOT, PARTS, EVERY)
+def live_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Take new client events through topic, scoring and store to all charts of the dashboard."""
+    events, lexicon = _events(spark, args), lexicon_of(spark, args)
+    _run(LiveDashboard(events, lexicon, args.root, args.buckets), args.every)
+
+
+def _run(stages: Chain | LiveDashboard, every: str | None) -> None:
+    if every:
+        stages.start(every).wait()
     else:
         stages.drain()

@@ -18,8 +18,8 @@ from roomtone.sources.store import Table
 
 CHARTS = ("heatmap", "scores", "growth", "keywords", "chatters", "unique", "cumulative")
 
-_TOP_CHATTERS = 100
-_POINT = {"item": "string", "bucket": "timestamp", "score": "float", "amount": "bigint"}
+TOP_LISTS = {"keywords": 10, "chatters": 100}
+POINT = {"item": "string", "bucket": "timestamp", "score": "float", "amount": "bigint"}
 
 
 def chart_points(messages: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
@@ -50,23 +50,25 @@ def chart_points(messages: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     named = having(by_chatter, "username")
     midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)
     growth = activity.with_cumulative(having(named, "day")).withColumn("midnight", midnight)
-    busiest = top(summed(named, "username"), _TOP_CHATTERS, F.desc("messages"), "username")
+    busiest = top(summed(named, "username"), TOP_LISTS["chatters"], F.desc("messages"), "username")
+    commonest = keywords.top_keywords(messages, k=TOP_LISTS["keywords"])
     axes = {
         "heatmap": (heatmap, "label", "hour_start", None, "messages"),
         "scores": (summed(having(by_score, SCORE), SCORE), None, None, SCORE, "messages"),
         "growth": (growth, "username", "midnight", None, "cumulative"),
-        "keywords": (keywords.top_keywords(messages), "token", None, None, "uses"),
+        "keywords": (commonest, "token", None, None, "uses"),
         "chatters": (busiest, "username", None, None, "messages"),
         "unique": (activity.window_counts(messages), None, "window_start", None, "unique_messages"),
         "cumulative": (running, None, "window_start", None, "cumulative_scores"),
     }
-    return {chart: _as_points(chart, *axes[chart]) for chart in CHARTS}
+    return {chart: as_points(chart, *axes[chart]) for chart in CHARTS}
 
 
-def _as_points(chart: str, report: DataFrame, *sources: str | None) -> DataFrame:
+def as_points(chart: str, report: DataFrame, *sources: str | None) -> DataFrame:
+    """A report as points, given the column behind each of `POINT`, or None where it has none."""
     columns = [
         (F.col(source) if source else F.lit(None)).cast(kind).alias(name)
-        for source, (name, kind) in zip(sources, _POINT.items(), strict=True)
+        for source, (name, kind) in zip(sources, POINT.items(), strict=True)
     ]
     return report.select(F.lit(chart).alias("chart"), *columns)
 
@@ -90,4 +92,4 @@ def refresh_dashboard(
 def read_dashboard(spark: SparkSession, destination: str) -> DataFrame:
     """The published points of all charts."""
     tables = [Table(spark, f"{destination}/{chart}").read() for chart in CHARTS]
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(DataFrame.union, (table.select("chart", *POINT) for table in tables))

@@ -7,20 +7,22 @@ from roomtone.functions import bands
 from roomtone.functions.bands import SCORE
 from roomtone.functions.wire import PAYLOAD_FIELDS
 from roomtone.jobs import scored_store
+from roomtone.jobs.search_index import SearchIndex
 from roomtone.operators import plugins
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.records import POSITION, with_payload
 from roomtone.operators.sentiment import with_sentiment
 from roomtone.plans import sql
+from roomtone.plans.charts import DASHBOARD_REFRESH_SQL
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
 from roomtone.sources.files import Folder
 from roomtone.sources.replay import Instalments
 from roomtone.sources.scratch import new_folder
-from roomtone.sources.tables import read_table, stream_table
-from roomtone.sources.topics import topic_folder
-from roomtone.streaming import scoring
-from roomtone.streaming.chain import Chain
+from roomtone.sources.tables import read_index, read_table, stream_table
+from roomtone.sources.topics import read_topic, topic_folder
+from roomtone.streaming import indexing, ingestion, scoring
+from roomtone.streaming.chain import Chain, LiveDashboard
 from roomtone.streaming.job import Schedule
 
 _USABLE_RECORDS = f"(FROM {sql.DISTINCT_RECORDS} WHERE message IS NOT NULL AND ts IS NOT NULL)"
@@ -169,3 +171,67 @@ SELECT {sql.HOUR} AS hour_start, channel, {sql.label()} AS label, count(*) AS me
     count(DISTINCT username) AS chatters
 FROM {sql.scored(_DATED_MESSAGES)} GROUP BY ALL
 """
+
+_SCORED_EVENTS = sql.scored(f"""(
+    SELECT split_part(source, '!', 1) AS username, arguments[1] AS message, received_at AS ts,
+        channel
+    FROM {sql.EVENTS} WHERE event_type = 'pubmsg' AND source IS NOT NULL AND len(arguments) > 0)""")
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start all stages once, feed them the client events bit by bit, and return the charts."""
+    root = new_folder(spark, "live-dashboard")
+    history = Instalments(read_table(spark, data_dir, "chat_events"), "event_id", at_least=3)
+    dashboard = LiveDashboard(history.inbox(f"{root}/replay"), _lexicon(spark, data_dir), root)
+    job = dashboard.start(every="100 milliseconds")
+    try:
+        for _ in history.deliver(f"{root}/replay"):
+            job.catch_up()
+    finally:
+        job.stop()
+    return dashboard.charts()
+
+
+LIVE_DASHBOARD_SQL = DASHBOARD_REFRESH_SQL.replace(sql.INDEX, _SCORED_EVENTS)
+
+
+def index_chat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the message index from the client events, restarting on the way, and return it."""
+    root = new_folder(spark, "indexing")
+    topic, index = topic_folder(f"{root}/topic"), f"{root}/indexed_messages.parquet"
+    lexicon, schedule = _lexicon(spark, data_dir), Schedule(f"{root}/checkpoint")
+    history = Instalments(read_table(spark, data_dir, "chat_events"), "event_id", at_least=3)
+    for events in history.deliver(f"{root}/replay"):
+        ingestion.start_ingestion(events, topic, Sink(f"{root}/rejects"), schedule).wait()
+        records = read_topic(spark, topic.as_source(), streaming=True)
+        indexing.start_indexing(records, lexicon, index, schedule).wait()
+    return read_index(spark, root).drop("load", "day")
+
+
+# The index without ``entry_id`` and ``indexed_at``, which depend on the run.
+INDEXED_EVENTS_SQL = f"SELECT username, message, ts, channel, sentiment_score FROM {_SCORED_EVENTS}"
+
+
+def relay_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay the posts to a search index, and return each document beside what it decodes to."""
+    root = new_folder(spark, "search-delivery")
+    topic, schedule = topic_folder(f"{root}/topic"), Schedule(f"{root}/checkpoint")
+    posts = stream_table(spark, data_dir, "chat_posts")
+    ingestion.start_relay(posts, topic, Sink(f"{root}/echo", "text"), schedule).wait()
+
+    index, rejects = SearchIndex("chat-sentiments", folder=root), Sink(f"{root}/rejects")
+    lexicon = _lexicon(spark, data_dir)
+    records = read_topic(spark, topic.as_source(), streaming=True)
+    indexing.start_search_delivery(records, lexicon, index, rejects, schedule).wait()
+
+    stored = index.documents(spark).withColumn("value", F.col("document"))
+    decoded = with_payload(stored, sentiment_score="float")
+    return decoded.select("index_name", "doc_id", *PAYLOAD_FIELDS, SCORE, "document")
+
+
+# The documents without their JSON text, which can be written in more than one way.
+SEARCH_DOCUMENTS_SQL = f"""
+SELECT 'chat-sentiments' AS index_name, msg_id::VARCHAR AS doc_id, username, message, "timestamp",
+    channel, sentiment_score
+FROM {sql.scored(sql.DISTINCT_POSTS)}
+"""

@@ -22,14 +22,15 @@ class Instalments:
     """A table cut by its ``arrival`` time, which is never null, into about equal numbers of rows.
 
     There are ``at_least`` as many as asked for, and more for a table that is large. Rows that
-    arrived at one instant stay together.
+    arrived at one instant stay together. For `deliver`, ``arrival`` may also be a log number.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, at_least: int):
         self._rows = rows
         self._column = arrival
         count = max(at_least, math.ceil(rows.count() / ROWS_PER_INSTALMENT))
-        time = F.unix_micros(arrival)
+        is_time = dict(rows.dtypes)[arrival] == "timestamp"
+        time = self._order = F.unix_micros(arrival) if is_time else F.col(arrival)
         quantiles = F.percentile_approx(time, [n / count for n in range(count)], 1000 * count)
         first, starts, last = rows.agg(F.min(time), quantiles, F.max(time)).first()
         self._bounds = [first, *starts[1:], last + 1] if starts else [0] * (count + 1)
@@ -46,18 +47,22 @@ class Instalments:
             for start, end in pairwise(map(from_epoch_micros, self._bounds))
         ]
 
+    def inbox(self, path: str) -> DataFrame:
+        """The stream that `deliver` feeds, for a job that is to run before anything arrives."""
+        spark = self._rows.sparkSession
+        Folder(spark, path).make("inbox")
+        reader = spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{path}/inbox")
+
     def deliver(self, path: str) -> Iterator[DataFrame]:
         """Move the instalments one by one into an inbox under ``path``, a new folder.
 
         Yields the inbox as a stream after each move. Drain it before asking for the next one.
         """
-        spark = self._rows.sparkSession
-        number = range_index(F.unix_micros(self._column), self._bounds[1:], "bigint")
+        number = range_index(self._order, self._bounds[1:], "bigint")
         self._rows.withColumn("number", number).write.partitionBy("number").parquet(f"{path}/held")
-        folder = Folder(spark, path)
-        folder.make("inbox")
-        inbox = spark.readStream.schema(self._rows.schema).option("recursiveFileLookup", "true")
+        folder = Folder(self._rows.sparkSession, path)
         for index in range(len(self._bounds) - 1):
             if folder.exists(held := f"held/number={index}"):
                 folder.rename(held, f"inbox/{index}")
-            yield inbox.parquet(f"{path}/inbox")
+            yield self.inbox(path)

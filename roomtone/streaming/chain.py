@@ -1,16 +1,20 @@
-"""The whole way in one job: client events, topic, scored store, heat map of each room."""
+"""The whole way in one job: client events, topic, scored store, and charts."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtone.functions.times import utc_day
+from roomtone.jobs.dashboard import read_dashboard
 from roomtone.operators.lexicon import Lexicon
 from roomtone.operators.merging import add_up, cached
 from roomtone.reports.charts import room_heatmap
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
-from roomtone.sources.store import Load, Table
+from roomtone.sources.store import BUCKETS, Load, Table
 from roomtone.sources.topics import read_topic, topic_folder
+from roomtone.streaming.dashboard import start_charts
 from roomtone.streaming.ingestion import start_ingestion
 from roomtone.streaming.job import Schedule, StreamJob
 from roomtone.streaming.scoring import start_scoring
@@ -18,33 +22,23 @@ from roomtone.streaming.scoring import start_scoring
 _REPORT = "hour_start timestamp, channel string, label string, messages bigint, chatters bigint"
 
 
-class Chain:
-    """All stages, with the folders that they fill under one ``root``.
+class _Stages(ABC):
+    """Ingestion, scoring and a report, with the folders that they fill under one ``root``.
 
     Every stage takes only what is new and resumes from its own checkpoint, so the chain can be
-    stopped anywhere and run again. ``balance`` holds how many messages were ``published`` to the
-    topic and how many are ``stored``.
+    stopped anywhere and run again.
     """
 
     def __init__(self, events: DataFrame, lexicon: Lexicon, root: str):
         self._events, self._lexicon, self._root = events, lexicon, root
         self._spark = events.sparkSession
         self._topic, self._store = topic_folder(f"{root}/topic"), Sink.by_day(f"{root}/store")
-        self._report = Table(self._spark, f"{root}/report", "day", f"{_REPORT}, day date")
-        self.balance = Table(self._spark, f"{root}/balance", schema="published long, stored long")
-
-    def report(self) -> DataFrame:
-        """Messages and chatters per hour, room and band, as last published."""
-        return self._report.read().drop("day")
 
     def drain(self) -> None:
-        """Take the waiting events through one stage after the other, and check the counts."""
+        """Take the waiting events through one stage after the other."""
         schedule = Schedule(f"{self._root}/checkpoints")
         for stage in (self._ingest, self._score, self._refresh):
             stage(schedule).wait()
-        for published, stored in self.balance.read().collect():
-            if published != stored:
-                raise RuntimeError(f"{published} messages were published, but {stored} are stored")
 
     def start(self, every: str) -> StreamJob:
         """Run all stages side by side until the job is stopped. The store trails the topic."""
@@ -67,6 +61,49 @@ class Chain:
     def _score(self, schedule: Schedule) -> StreamJob:
         return start_scoring(self._records(), self._lexicon, self._store, schedule)
 
+    @abstractmethod
+    def _refresh(self, schedule: Schedule) -> StreamJob:
+        """Start the stage that reports from the store."""
+
+
+class LiveDashboard(_Stages):
+    """From client events to all charts. The curves of the chatters are split into ``buckets``."""
+
+    def __init__(self, events: DataFrame, lexicon: Lexicon, root: str, buckets: int = BUCKETS):
+        super().__init__(events, lexicon, root)
+        self._buckets = buckets
+
+    def charts(self) -> DataFrame:
+        """The points of all charts, as last published."""
+        return read_dashboard(self._spark, f"{self._root}/charts")
+
+    def _refresh(self, schedule: Schedule) -> StreamJob:
+        messages = self._store.as_source().stream(self._spark, schemas.SCORED_MESSAGES)
+        return start_charts(messages, f"{self._root}/charts", schedule, self._buckets)
+
+
+class Chain(_Stages):
+    """From client events to the heat map of each room.
+
+    ``balance`` holds how many messages were ``published`` to the topic and how many are ``stored``.
+    """
+
+    def __init__(self, events: DataFrame, lexicon: Lexicon, root: str):
+        super().__init__(events, lexicon, root)
+        self._report = Table(self._spark, f"{root}/report", "day", f"{_REPORT}, day date")
+        self.balance = Table(self._spark, f"{root}/balance", schema="published long, stored long")
+
+    def report(self) -> DataFrame:
+        """Messages and chatters per hour, room and band, as last published."""
+        return self._report.read().drop("day")
+
+    def drain(self) -> None:
+        """Take the waiting events through one stage after the other, and check the counts."""
+        super().drain()
+        for published, stored in self.balance.read().collect():
+            if published != stored:
+                raise RuntimeError(f"{published} messages were published, but {stored} are stored")
+
     def _refresh(self, schedule: Schedule) -> StreamJob:
         """Count what is new in topic and store, and rebuild the days that the latter touches."""
         published = self._records().selectExpr("1L AS published", "0L AS stored", "date(NULL) day")

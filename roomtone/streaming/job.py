@@ -121,6 +121,11 @@ class StreamJob:
             self.stop()
         return self.totals
 
+    def catch_up(self) -> None:
+        """Block until the running queries have worked off their input, in the order started."""
+        for query in self.queries.values():
+            query.processAllAvailable()
+
     def stop(self) -> None:
         """Stop all queries. A batch under way is done again at the next start."""
         for query in self.queries.values():

@@ -31,7 +31,7 @@ def start_scoring(
     """
     messages = with_time(with_payload(with_entry_id(records))).drop("value")
     dated = messages.withColumns({"indexed_at": F.current_timestamp(), "day": utc_day("ts")})
-    return StreamJob(schedule).append("score", _with_score(dated, scorer), store)
+    return StreamJob(schedule).append("score", scored_by(dated, scorer), store)
 
 
 def start_scored_topic(
@@ -39,7 +39,7 @@ def start_scored_topic(
 ) -> StreamJob:
     """Publish every record that has a message to a second topic, with its score added."""
     messages = having(with_payload(records), "message").select(*PAYLOAD_FIELDS)
-    published = to_records(_with_score(messages, scorer), [*PAYLOAD_FIELDS, SCORE])
+    published = to_records(scored_by(messages, scorer), [*PAYLOAD_FIELDS, SCORE])
     return StreamJob(schedule).append("publish", published, topic)
 
 
@@ -63,7 +63,8 @@ def start_classifying(
     return StreamJob(schedule).append("classify", rated, store)
 
 
-def _with_score(rows: DataFrame, scorer: Lexicon | Scorer) -> DataFrame:
+def scored_by(rows: DataFrame, scorer: Lexicon | Scorer) -> DataFrame:
+    """Add the score of each ``message`` by a word list or by a function."""
     if isinstance(scorer, Lexicon):
         return with_score(rows, scorer)
     return with_plugin_score(rows, scorer)

@@ -21,8 +21,8 @@ from roomtone.llm.columns import as_bytes, from_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# How much text to encode at a time.
-PORTION_BYTES = 6 << 20
+# How much text to encode at a time. The working arrays are many times as large.
+PORTION_BYTES = 3 << 20
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -171,7 +171,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of about `PORTION_BYTES` of texts, none of them null."""
-        return self._vocabulary().encode(texts)
+        encoded = self._vocabulary().encode(texts)
+        # Arrow would keep the freed hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def count(self, text: str) -> int:
         """The number of tokens in one short text."""

@@ -14,7 +14,7 @@ from roomtone.functions import bands
 from roomtone.functions.times import utc_day
 from roomtone.operators.merging import add_up
 from roomtone.sources.files import Folder
-from roomtone.sources.store import NULL_PARTITION, Load, Table
+from roomtone.sources.store import NULL_PARTITION, Draft, Load, Table
 
 MOOD_KEYS = ("day", "channel", "label")
 
@@ -80,8 +80,10 @@ def expire(store: Table, archive: Archive, cutoff: date) -> None:
     mixed = [] if store.read(undated).where(is_due).isEmpty() else undated
     if folders := folders + mixed:
         run = archive.prepare(_mood_counts(store.read(folders).where(is_due)), last_run)
-        store.replace(folders, store.arrange(store.read(mixed).where(~is_due)), Load(_WRITER, run))
-        archive.publish(store.progress(_WRITER))
+        rest = store.read(mixed).where(~is_due)
+        draft = store.write_draft(store.arrange(rest)) if mixed else Draft([], rest.schema)
+        store.commit(draft, folders, Load(_WRITER, run))
+        archive.publish(run)
         store.erase_own(folders)
 
 

@@ -44,9 +44,10 @@ def run(spark, tables, tmp_path, capsys):
     return run
 
 
-def test_from_client_events_to_the_dashboard(spark, run, tmp_path):
+@pytest.mark.parametrize("storing", ["score --store", "index --index"])
+def test_from_client_events_to_the_dashboard(spark, run, tmp_path, storing):
     run("ingest --events @chat_events --output /topic --rejects /rejects --checkpoint /c1")
-    run("score --topic /topic --words @mood_words --store /store --checkpoint /c2")
+    run(f"{storing} /store --topic /topic --words @mood_words --checkpoint /c2")
     run("dashboard --index /store --destination /charts --start 2024-03-01 --end 2024-03-02")
 
     heatmap = read_dashboard(spark, f"{tmp_path}/charts").where("chart = 'heatmap'")
@@ -66,6 +67,28 @@ def test_the_relay_echoes_every_post_of_a_large_batch(spark, run, tmp_path):
     assert spark.read.text(f"{tmp_path}/c/chat-log").count() == 1500
 
 
+def test_from_the_relay_to_a_search_index(spark, run, tmp_path):
+    run("relay --posts @chat_posts --output /topic --checkpoint /relay")
+    feed = "feed-search --topic /topic --words @mood_words --name chat --folder /s --rejects /r"
+    for checkpoint in ("/first", "/after-losing-it"):
+        run(f"{feed} --checkpoint {checkpoint}")
+        assert Table(spark, f"{tmp_path}/s/chat").read().count() == 12
+
+
+def test_from_client_events_to_the_live_charts(spark, run, tmp_path):
+    run("live-dashboard --events @chat_events --words @mood_words --root /live")
+    heatmap = read_dashboard(spark, f"{tmp_path}/live/charts").where("chart = 'heatmap'")
+    assert rows(heatmap, "item", "amount") == [("nice", 6), ("toxic", 6)]
+
+
+def test_expiry_prints_the_folders_to_clear(spark, run, tmp_path):
+    run("load-index --index @indexed_messages --store /store")
+    (folder,) = run("expire --store /store --archive /archive --cutoff 2024-03-02").split()
+    assert spark.read.parquet(folder).count() == 12
+    assert Table(spark, f"{tmp_path}/store").read().count() == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/archive"), "label", "messages") == [("nice", 12)]
+
+
 def test_from_word_edits_to_a_rescored_store(spark, run, tmp_path):
     run("load-index --index @indexed_messages --store /store")
     run("compact --store /store")

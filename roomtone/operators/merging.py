Compare upserted rows without shuffling their texts

Symptom: The replay in score_stream_replay shuffled and sorted every whole message only to learn that the store already had it.
Evidence: On 500,000 records the batch side of the comparison wrote 41 MB of shuffle against 5 MB for the stored side, because the cached join kept every column.
Fix: upsert compares only the keys, the partition and the mutable columns, and writes a batch of new keys as it is. A batch that mixes new and stored keys, or changes stored rows, still gets the whole-row join and now pays for the narrow one too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 944 s, shuffle 1.82 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 5.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2635 -> 1106 s, shuffle 10.91 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 30.72 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1040 -> 319 s, shuffle 1.82 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 5.08 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -70,13 +70,35 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], mutable: Sequence
     content = F.struct(table.partition_by, *mutable)
     known = stored_near(table, rows, keys).select(*keys, content.alias("_stored"))
     differs = ~F.col("_stored").eqNullSafe(content)
-    with cached(rows.join(known, list(keys), "left").where(differs)) as changes:
-        touched = changes.groupBy(table.partition_name()).agg(F.count("_stored")).collect()
-        if touched:
-            outdated = table.folders({partition for partition, updates in touched if updates})
-            kept = table.read(outdated).join(changes, list(keys), "left_anti")
-            merged = kept.unionByName(changes.drop("_stored"), allowMissingColumns=True)
-            table.replace(outdated, table.arrange(merged))
+
+    def changed(delivered: DataFrame) -> DataFrame:
+        return delivered.join(known, list(keys), "left").where(differs)
+
+    # The comparison goes without the other columns, as most batches are all repeats or all new.
+    others = set(rows.columns) - {*keys, table.partition_by, *mutable}
+    with cached(changed(rows.drop(*others))) as changes:
+        counts = F.count("*"), F.count("_stored")
+        touched = changes.groupBy(table.partition_name()).agg(*counts).collect()
+        if not touched:
+            return
+        updated = {partition for partition, _, updates in touched if updates}
+        if not others:
+            _write_changes(table, changes, keys, updated)
+            return
+
+    if not updated and sum(new for _, new, _ in touched) == rows.count():
+        _write_changes(table, rows, keys, updated)
+    else:
+        with cached(changed(rows)) as changes:
+            _write_changes(table, changes, keys, updated)
+
+
+def _write_changes(table: Table, rows: DataFrame, keys: Sequence[str], updated: set[str]) -> None:
+    """Add rows, and drop their predecessors from the ``updated`` partitions."""
+    outdated = table.folders(updated)
+    kept = table.read(outdated).join(rows, list(keys), "left_anti")
+    merged = kept.unionByName(rows.drop("_stored"), allowMissingColumns=True)
+    table.replace(outdated, table.arrange(merged))
 
 
 def stored_near(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from roomtone.sources.store import ConcurrentChangeError, Draft, Load, Table
 from roomtone.sources.tables import read_table
 from roomtone.sources.topics import from_kafka_columns
 from tests.samples import START
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan_of, rows
 
 COLUMNS = "id bigint, value string, day date"
 FRIDAY, SATURDAY = date(2024, 3, 1), date(2024, 3, 2)
@@ -116,6 +116,39 @@ def test_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, table):
     assert table.folders() == folders
 
 
+def test_upsert_tells_repeats_without_shuffling_their_other_columns(spark, table):
+    folders = table.folders()
+    unreadable = F.raise_error("made-up failure").cast("string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert(table, table.read().withColumn("value", unreadable), ["id"])
+    assert table.folders() == folders
+
+
+def test_upsert_writes_new_keys_without_a_join_or_a_cached_copy(spark, table, monkeypatch):
+    plans = []
+    monkeypatch.setattr(table, "replace", lambda _, merged: plans.append(plan_of(merged)))
+    upsert(table, frame(spark, [(0, "x", FRIDAY), (4, "y", FRIDAY)], COLUMNS), ["id"])
+    (plan,) = plans
+    assert "Join" not in plan and "InMemory" not in plan
+
+
+@pytest.mark.parametrize("mutable", [[], ["value"]])
+@pytest.mark.parametrize("repeats", [[], FIRST_ROWS * 2])
+@pytest.mark.parametrize("new", [[], [(4, None, None), (5, "", FRIDAY), (5, "", FRIDAY)]])
+def test_upsert_adds_new_rows_as_they_come_and_no_repeats(spark, table, new, repeats, mutable):
+    for _ in range(2):
+        upsert(table, frame(spark, repeats + new, COLUMNS), ["id"], mutable)
+        assert_same_rows(rows(table.read()), FIRST_ROWS + new)
+
+
+@pytest.mark.parametrize("repeats", [[], FIRST_ROWS])
+def test_upsert_never_takes_a_null_key_for_a_repeat(spark, table, repeats):
+    keyless = (None, "x", FRIDAY)
+    for _ in range(2):
+        upsert(table, frame(spark, [*repeats, keyless], COLUMNS), ["id"])
+    assert_same_rows(rows(table.read()), [*FIRST_ROWS, keyless, keyless])
+
+
 def test_a_folder_sink_takes_each_load_once(spark, tmp_path):
     sink = Sink(str(tmp_path))
     for number in (0, 0, 1):

Score an upserted batch once for both of its writers

Symptom: score_stream_replay launched its decoding and scoring stage twice for each batch.
Evidence: The store and quarantine writers started together on an empty cache. In five of six runs on 500,000 records, different executors scored between 122,004 and 245,121 rows a second time, and read up to 14 MB more shuffle than was written in the reported runs.
Fix: upsert_records fills the cache before it starts the two writers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 944 s, shuffle 1.82 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 5.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2635 -> 1106 s, shuffle 10.91 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 30.72 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1040 -> 319 s, shuffle 1.82 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 5.08 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -60,6 +60,8 @@ def backfill(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Tab
 def upsert_records(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Add a batch's positions that the tables lack, and update the scores of the others."""
     with cached(with_score(triage(records), lexicon)) as scored:
+        # Fill the cache first, or both writers would set out to decode and score the batch.
+        scored.select("reason").write.format("noop").mode("append").save()
         run_together(
             store.spark,
             lambda: upsert(store, _usable(scored), POSITION, mutable=[SCORE]),

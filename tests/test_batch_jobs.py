@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtone.jobs import compaction, rescoring, scored_store
 from roomtone.jobs.dashboard import CHARTS, read_dashboard, refresh_dashboard
@@ -45,6 +46,37 @@ def store(spark, tmp_path) -> Table:
     return store
 
 
+@pytest.fixture
+def scorings(spark, monkeypatch):
+    """Counts the rows that the jobs of the scored store score, and gives each a made-up 0."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("float")
+    def score(_):
+        calls.add(1)
+        return 0.0
+
+    def with_score(messages, _):
+        return messages.withColumn("sentiment_score", score("message"))
+
+    monkeypatch.setattr(scored_store, "with_score", with_score)
+    return calls
+
+
+def test_a_batch_is_scored_before_its_two_writers_start(
+    spark, tmp_path, lexicon, scorings, monkeypatch
+):
+    scored_at_start = []
+    monkeypatch.setattr(
+        scored_store, "upsert", lambda *_, **__: scored_at_start.append(scorings.value)
+    )
+    store = scored_store.message_store(spark, f"{tmp_path}/store")
+    dead = scored_store.quarantine_store(spark, f"{tmp_path}/dead")
+    records = frame(spark, [record(1), record(2), (3, 0, START, None)] * 2, schemas.TOPIC_RECORDS)
+    scored_store.upsert_records(records, lexicon, store, dead)
+    assert scored_at_start == [3, 3]
+
+
 def test_a_backfill_replaces_its_own_days_and_quarantines_once(spark, tmp_path, lexicon):
     store = scored_store.message_store(spark, f"{tmp_path}/store")
     dead = scored_store.quarantine_store(spark, f"{tmp_path}/dead")

Let repeated backfills share one scoring of the topic

Symptom: backfill_scored_store read, deduplicated, decoded and scored the whole topic once for each of its two writes.
Evidence: On 500,000 records the scan with its 42 MB shuffle and the 9 s scoring stage each ran twice, because the first backfill dropped the cache that the second then rebuilt.
Fix: The new scored_once holds the scored records for a block, and backfills of the same records and word list inside it reuse them. Both backfills still replace their days and update the quarantine. A backfill on its own works and costs as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 281 -> 242 s, shuffle 1.73 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 906 -> 656 s, shuffle 10.38 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 20.64 -> 19.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 279 -> 231 s, shuffle 1.73 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,5 +1,8 @@
 """Filling a store of scored messages that is split by day."""
 
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +50,22 @@ def split_topic(records: DataFrame, destination: str) -> DataFrame:
     return written.where(F.col("route") == "dead").drop("route")
 
 
+def scored_once(records: DataFrame, lexicon: Lexicon) -> AbstractContextManager[DataFrame]:
+    """Hold each position of ``records``, decoded and scored, for a block.
+
+    Every `backfill` of the same records with the same word list in that block writes these rows,
+    instead of reading and scoring the topic again.
+    """
+    scored = with_score(triage(records), lexicon)
+    return cached(scored) if scored.storageLevel == StorageLevel.NONE else nullcontext(scored)
+
+
 def backfill(records: DataFrame, lexicon: Lexicon, store: Table, quarantine: Table) -> None:
     """Replace the days of the store that ``records`` have messages for, and keep the others.
 
     ``records`` must therefore hold the whole history of those days, late arrivals included.
     """
-    with cached(with_score(triage(records), lexicon)) as scored:
+    with scored_once(records, lexicon) as scored:
         store.overwrite_partitions(store.arrange(_usable(scored)))
         upsert(quarantine, _dead(scored), POSITION)
 

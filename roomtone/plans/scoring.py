@@ -127,8 +127,9 @@ def backfill_scored_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scored_store.message_store(spark, f"{root}/store")
     quarantine = scored_store.quarantine_store(spark, f"{root}/quarantine")
     lexicon, records = _lexicon(spark, data_dir), read_table(spark, data_dir, "topic_records")
-    for _ in range(2):
-        scored_store.backfill(records, lexicon, store, quarantine)
+    with scored_store.scored_once(records, lexicon):
+        for _ in range(2):
+            scored_store.backfill(records, lexicon, store, quarantine)
     span = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
     days = store.read().groupBy("day")
     return days.agg(bands.message_count(), bands.toxic_count(), bands.mean_score(), *span)

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from roomtone.jobs import compaction, rescoring, scored_store
@@ -13,11 +14,12 @@ from roomtone.jobs.word_list import publish_word_list
 from roomtone.operators.lexicon import Lexicon
 from roomtone.plans import sql
 from roomtone.plans.maintenance import compact_message_store
+from roomtone.plans.scoring import backfill_scored_store
 from roomtone.sources import schemas
 from roomtone.sources.store import Table
 from roomtone.sources.tables import read_index, read_table
 from tests.samples import START, WORDS, at, entry, record
-from tests.support import as_float, assert_matches_sql, frame, rows
+from tests.support import as_float, assert_matches_sql, frame, rows, write_tables
 
 
 def index(spark, *entries):
@@ -88,6 +90,51 @@ def test_a_backfill_replaces_its_own_days_and_quarantines_once(spark, tmp_path,
     assert rows(dead.read(), "log_offset", "value", "reason") == [(9, b"{cut", "no_message")]
 
 
+def test_the_backfill_query_scores_once_and_writes_twice(spark, tmp_path, scorings, monkeypatch):
+    overwrite, written = Table.overwrite_partitions, []
+
+    def noting(table, messages):
+        overwrite(table, messages)
+        written.extend(table.folders())
+
+    monkeypatch.setattr(Table, "overwrite_partitions", noting)
+    folder = write_tables(tmp_path, {"topic_records": [record(1), record(1), record(2, day=2)]})
+    assert rows(backfill_scored_store(spark, folder), "messages") == [(1,), (1,)]
+    assert len(set(written)) == 4
+    assert scorings.value == 2
+
+
+def test_backfills_that_share_a_scoring_store_what_separate_ones_do(
+    spark, tmp_path, lexicon, awkward_tables
+):
+    odd = [record(None), record(-1, None), record(-2, "good"), record(-2, "bad"), (None,) * 4]
+    records = frame(spark, awkward_tables["topic_records"] + odd * 2, schemas.TOPIC_RECORDS)
+
+    def backfill_twice(name: str) -> tuple[list, list]:
+        store = scored_store.message_store(spark, f"{tmp_path}/{name}/store")
+        dead = scored_store.quarantine_store(spark, f"{tmp_path}/{name}/dead")
+        for _ in range(2):
+            scored_store.backfill(records, lexicon, store, dead)
+        return rows(store.read()), rows(dead.read())
+
+    with scored_store.scored_once(records, lexicon) as scored:
+        shared = backfill_twice("shared")
+        assert scored.storageLevel != StorageLevel.NONE
+    assert scored.storageLevel == StorageLevel.NONE
+    assert shared == backfill_twice("separate")
+
+
+def test_a_backfill_does_not_take_the_scores_of_another_word_list(spark, tmp_path, lexicon):
+    store = scored_store.message_store(spark, f"{tmp_path}/store")
+    dead = scored_store.quarantine_store(spark, f"{tmp_path}/dead")
+    records = frame(spark, [record(1, "idiot")], schemas.TOPIC_RECORDS)
+    without_words = Lexicon(frame(spark, [], schemas.MOOD_WORDS))
+    with scored_store.scored_once(records, lexicon):
+        for listed, band in [(lexicon, "toxic"), (without_words, "neutral")]:
+            scored_store.backfill(records, listed, store, dead)
+            assert rows(store.read(), "label") == [(band,)]
+
+
 def test_usable_and_dead_positions_together_are_the_whole_topic(spark, tmp_path, awkward_dir):
     records = read_table(spark, awkward_dir, "topic_records")
     dead = scored_store.split_topic(records, f"{tmp_path}/split")

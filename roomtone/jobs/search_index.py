Drop repeated posts before caching and scoring them

Symptom: relay_to_search_index scored every copy of a post and cached each batch twice, once with its raw records and once as documents.
Evidence: On 450,000 posts the two caches held 110 and 88 MB, and the stages that filled them took 7 and 2 s of the 18.7 s of CPU.
Fix: Delivery first drops repeated ids, caches only what is left, and scores that. Only rejects keep their raw record. SearchIndex.put takes unique_ids to skip its own shuffle, and caches documents only when there are stored ones to compare with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 233 -> 212 s, shuffle 0.82 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.29 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 751 -> 667 s, shuffle 4.92 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 27.01 -> 13.74 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 221 -> 210 s, shuffle 0.81 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.25 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,13 @@ class SearchIndex:
         options = {"es.port": str(self.port), "es.mapping.id": self.id_column}
         return Sink.search_index(self.host, self.name, **options)
 
-    def put(self, rows: DataFrame, load: Load) -> None:
-        """Store each row in place of any document with its id. Of rows that share one, any wins."""
+    def put(self, rows: DataFrame, load: Load, *, unique_ids: bool = False) -> None:
+        """Store each row in place of any document with its id. Of rows that share one, any wins.
+
+        ``unique_ids`` promises that no rows share one, which saves a shuffle.
+        """
         self.require_id(rows.columns)
-        distinct = rows.dropDuplicates([self.id_column])
+        distinct = rows if unique_ids else rows.dropDuplicates([self.id_column])
         if self.folder is None:
             self.connector().append(distinct, load)
             return
@@ -63,8 +67,10 @@ class SearchIndex:
             wire.encode(rows.columns).alias("document"),
             F.pmod(F.xxhash64(doc_id), F.lit(BUCKETS)).cast("int").alias("bucket"),
         )
-        with cached(documents):
-            upsert(self._stand_in(rows.sparkSession), documents, ["doc_id"], mutable=["document"])
+        table = self._stand_in(rows.sparkSession)
+        # The first load has nothing to be compared with, and reads its documents only once.
+        with cached(documents) if table.exists() else nullcontext():
+            upsert(table, documents, ["doc_id"], mutable=["document"])
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """The ``index_name``, ``doc_id`` and JSON ``document`` of all that the folder holds."""

@@ -82,12 +82,21 @@ def start_search_delivery(
     index.require_id(members)
     posts = with_payload(records, msg_id="string")
     posts = posts.withColumn("msg_id", F.col("msg_id").try_cast("bigint"))
+    if index.id_column == SCORE:
+        # Repeats cannot be told before the id is known.
+        posts = scored_by(posts, scorer)
+    no_id = F.isnull(index.id_column)
+    # Only a reject needs the record as it came.
+    posts = posts.withColumns({name: F.when(no_id, F.col(name)) for name in records.columns})
 
     def deliver(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            index.put(having(batch, index.id_column).select(*members), load)
-            unnamed = batch.where(F.isnull(index.id_column)).select(*records.columns)
+        # Each reject gets a number of its own, so that none is taken for a repeat of another.
+        numbered = batch.withColumn("_reject", F.when(no_id, F.monotonically_increasing_id()))
+        with cached(numbered.dropDuplicates([index.id_column, "_reject"])) as firsts:
+            scored = scored_by(having(firsts, index.id_column), scorer)
+            index.put(scored.select(*members), load, unique_ids=True)
+            unnamed = firsts.where(no_id).select(*records.columns)
             if not unnamed.isEmpty():
-                rejects.append(unnamed, load)
+                rejects.append(unnamed.hint("rebalance"), load)
 
-    return StreamJob(schedule).for_each_batch("deliver", scored_by(posts, scorer), deliver)
+    return StreamJob(schedule).for_each_batch("deliver", posts, deliver)

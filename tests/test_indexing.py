@@ -9,10 +9,18 @@ from roomtone.jobs.search_index import SearchIndex
 from roomtone.plans import scoring as plans
 from roomtone.sources import schemas
 from roomtone.sources.endpoints import Sink
+from roomtone.sources.store import Load
 from roomtone.streaming.indexing import start_indexing, start_search_delivery
 from roomtone.streaming.job import Schedule
 from tests.samples import START, record
-from tests.support import Inbox, assert_matches_sql, forget_last_commit, rows
+from tests.support import (
+    Inbox,
+    assert_matches_sql,
+    assert_same_rows,
+    forget_last_commit,
+    frame,
+    rows,
+)
 
 
 @pytest.fixture
@@ -74,6 +82,53 @@ def test_a_document_replaces_the_one_with_its_id(spark, tmp_path, records, lexic
     assert rows(rejects.as_source().read(spark), "value") == [first[-1][-1:]]
 
 
+def test_each_id_of_a_batch_is_scored_once(spark, tmp_path, records, schedule):
+    calls = spark.sparkContext.accumulator(0)
+
+    def scorer(_):
+        calls.add(1)
+        return 0.5
+
+    index, rejects = SearchIndex("chat", folder=str(tmp_path)), Sink(f"{tmp_path}/rejects")
+    for number in (1, 2):
+        records.add([relayed(0, "again"), relayed(number, "new"), relayed(None, "no id")] * 3)
+        start_search_delivery(records.stream, scorer, index, rejects, schedule).wait()
+        assert calls.value == 2 * number
+    assert rows(index.documents(spark), "doc_id") == [("0",), ("1",), ("2",)]
+
+
+def test_every_record_without_an_id_is_kept_as_it_came(spark, tmp_path, records, lexicon, schedule):
+    # Broken records, made up for the test.
+    broken = [(1, 0, START, b"{cut"), (2, 0, START, b""), (3, 0, START, None), (None,) * 4]
+    unnamed = [relayed(None, "no id"), relayed("seven", "no number"), *broken] * 2
+    index, rejects = SearchIndex("chat", folder=str(tmp_path)), Sink(f"{tmp_path}/rejects")
+    for batch in (unnamed, [], unnamed + [relayed(1, None), relayed(2, "")] * 2):
+        records.add(batch)
+        start_search_delivery(records.stream, lexicon, index, rejects, schedule).wait()
+
+    kept = rejects.as_source().read(spark).drop("load")
+    assert_same_rows(rows(kept), rows(frame(spark, unnamed * 2, schemas.TOPIC_RECORDS)))
+    stored = [json.loads(text) for _, text in rows(index.documents(spark), "doc_id", "document")]
+    assert [(one["message"], one["sentiment_score"]) for one in stored] == [(None, None), ("", 0.0)]
+
+
+@pytest.mark.parametrize(
+    ("id_column", "ids"), [("message", ["good", "hi"]), ("sentiment_score", ["0.0", "0.7"])]
+)
+def test_another_member_can_be_the_id(spark, tmp_path, records, lexicon, schedule, id_column, ids):
+    index, rejects = SearchIndex("chat", id_column, folder=str(tmp_path)), Sink(f"{tmp_path}/r")
+    records.add([relayed(1, "hi"), relayed(2, "hi"), relayed(None, "good"), relayed(3, None)])
+    start_search_delivery(records.stream, lexicon, index, rejects, schedule).wait()
+    assert rows(index.documents(spark), "doc_id") == [(doc_id,) for doc_id in ids]
+    assert rows(rejects.as_source().read(spark), "value") == [relayed(3, None)[-1:]]
+
+
+def test_rows_that_share_an_id_become_one_document(spark, tmp_path):
+    index = SearchIndex("chat", folder=str(tmp_path))
+    index.put(frame(spark, [(1, "a"), (1, "b")], "msg_id bigint, message string"), Load("job", 0))
+    assert rows(index.documents(spark), "doc_id") == [("1",)]
+
+
 def test_the_server_gets_its_address_and_each_document_once(
     tmp_path, records, lexicon, schedule, monkeypatch
 ):
